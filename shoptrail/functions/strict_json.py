@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shoptrail.functions.nested import any_leaf_sql, field_sql, typed_paths, with_text_leaves
+from shoptrail.functions.nested import field_sql, joined_texts_sql, typed_paths, with_text_leaves
 from shoptrail.schemas import BOOLEAN, STRING, record
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -25,8 +25,10 @@ _STRICT = (
     f"'columnNameOfCorruptRecord', '{_DAMAGE}')"
 )
 
-# Text that may have been an object, an array or a number that the parser has respelled.
-_DOUBTFUL_TEXT = r'^(?:[{\["]|(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?)\z)'
+# NUL-separated texts, none of which can have been an object, an array or a respelled number.
+_PLAIN_TEXTS = (
+    r'^(?:(?![{\["]|(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?)(?![^\x00]))[^\x00]*+\x00?)*+\z'
+)
 
 
 def is_json_sql(text: str, opening: str) -> str:
@@ -49,7 +51,7 @@ def masked_sql(text: str) -> str:
 
     Read as text, a value of the result starts with a bracket only if it is an object or array.
     """
-    return rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '" ')"""
+    return rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '"_')"""
 
 
 def string_sql(variant: str) -> str:
@@ -76,13 +78,13 @@ def read_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     parsed = f"from_json({sealed}, '{_SEAL} array<{entry}>, {_DAMAGE} string', {_STRICT})"
     first, second = f"get(_sealed.{_SEAL}, 0)", f"get(_sealed.{_SEAL}, 1)"
     intact = f"_sealed.{_DAMAGE} IS NULL AND {first} IS NOT NULL AND {second}.{_SEAL} IS TRUE"
-    doubtful = any_leaf_sql("_first", schema, _doubtful_sql)
+    texts = joined_texts_sql("_first", schema, "char(0)")
     has_text = any(kind == STRING for _, kind in typed_paths(schema))
     reread = f"from_json({_quoted_numbers_sql(text) if has_text else text}, '{entry}', {_STRICT})"
     return (
         rows.selectExpr("*", f"{parsed} AS _sealed")
         .selectExpr("* EXCEPT (_sealed)", f"{first} AS _first", f"{intact} AS _intact")
-        .selectExpr("*", f"_intact AND NOT {doubtful} AS _ordinary")
+        .selectExpr("*", f"_intact AND {texts} RLIKE r'{_PLAIN_TEXTS}' AS _ordinary")
         .selectExpr(
             "* EXCEPT (_first, _intact, _ordinary)",
             f"if(_intact, true, {is_json_sql(text, '{')}) AS _is_object",
@@ -92,10 +94,6 @@ def read_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     )
 
 
-def _doubtful_sql(leaf: str, leaf_type: DataType) -> str | None:
-    return f"{leaf} RLIKE r'{_DOUBTFUL_TEXT}'" if leaf_type == STRING else None
-
-
 def _quoted_numbers_sql(text: str) -> str:
     # A quote between a word character and a colon can only close a key.
     return rf"""regexp_replace({text}, r'(?<=\w)"\s*:\s*({JSON_NUMBER})', '":"$1"')"""

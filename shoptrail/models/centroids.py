@@ -85,13 +85,13 @@ class Deployments:
     def load(cls, centroids: DataFrame) -> "Deployments":
         """Read a table of `deployed_at`, `centroid_no` and features, after checking its size."""
         keyed = centroids.select(F.unix_micros("deployed_at"), *CENTROID.names)
-        rows = sorted(set(keyed.take(MAX_DEPLOYED_CENTROIDS + 1)))
+        rows = keyed.take(MAX_DEPLOYED_CENTROIDS + 1)
         if len(rows) > MAX_DEPLOYED_CENTROIDS:
             raise ValueError(f"over {MAX_DEPLOYED_CENTROIDS} centroids; pass fewer model versions")
         return cls(
             {
                 deployed_at: ClusterModel(tuple(Centroid(*row[1:]) for row in version))
-                for deployed_at, version in groupby(rows, key=lambda row: row[0])
+                for deployed_at, version in groupby(sorted(set(rows)), key=lambda row: row[0])
             }
         )
 

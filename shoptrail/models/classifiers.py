@@ -1,5 +1,6 @@
 """Classifiers that learn `anomaly` from the features, and repeatable splits to test them on."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, classification
@@ -89,6 +90,27 @@ class Classifier:
         flag = F.when(is_usable(), F.col("_prediction") == 1)
         return predicted.select(*purchases.columns, flag.alias(output))
 
+    def with_leaf(self, purchases: DataFrame) -> DataFrame:
+        """For a single tree, add the `leaf` that each row reaches, as an index into `leaf_paths`."""
+        if self.model is None:
+            return purchases.withColumn("leaf", F.lit(0))
+        vectors = purchases.withColumn("_features", _feature_vector())
+        placed = self.model.transform(vectors, {self.model.leafCol: "leaf"})
+        return placed.select(*purchases.columns, F.col("leaf").cast("int"))
+
+    def leaf_paths(self) -> list[str]:
+        """For a single tree, list the turns from the root to each leaf, like 'LRL', left to right."""
+        if self.model is None:
+            return [""]
+        paths, turns = [], ""
+        for indent, word in re.findall(r"^  ( *)(If|Else|Predict)", self.model.toDebugString, re.M):
+            turns = turns[: len(indent)]
+            if word == "Predict":
+                paths.append(turns)
+            else:
+                turns += "L" if word == "If" else "R"
+        return paths
+
     def save(self, folder: Folder) -> None:
         """Write the model, in MLlib's own format, into a folder."""
         folder.write_json("classifier.json", {"class": self.model and type(self.model).__name__})

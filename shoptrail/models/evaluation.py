@@ -1,22 +1,20 @@
 """Measuring detectors: against labels, against each other, and by how well their clusters fit."""
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.models.centroids import ClusterModel, Deployments, is_anomalous
 from shoptrail.models.classifiers import Classifier, decision_tree, fold_of, is_held_out
 from shoptrail.models.registry import Detector
-from shoptrail.operators.skew import top_rows
+from shoptrail.operators.skew import join_lookup, top_rows
 from shoptrail.schemas import BIGINT, BOOLEAN, CENTROID, DOUBLE, INT, STRING, record
-from shoptrail.session import cached, small_table
+from shoptrail.session import cached, concurrently, small_table
 
-_CONCURRENT_FITS = 8
 _OUTCOMES = {
     "true_pos": "predicted AND anomaly",
     "false_pos": "predicted AND NOT anomaly",
@@ -80,7 +78,7 @@ def profile_deployments(purchases: DataFrame, centroids: DataFrame) -> DataFrame
             F.avg("squared_distance").alias("mean_squared_distance"),
         )
     )
-    return centroids.select(*keys).join(clusters, keys, "left").fillna(0, ["purchases"])
+    return join_lookup(centroids.select(*keys), clusters, keys).fillna(0, ["purchases"])
 
 
 def describe_clusters(model: ClusterModel, purchases: DataFrame) -> DataFrame:
@@ -110,59 +108,63 @@ def worst_fitting(model: ClusterModel, purchases: DataFrame, count: int = 100) -
 
 def compare_estimators(labeled: DataFrame, estimators: Mapping[str, Estimator]) -> DataFrame:
     """Fit every estimator to the same three quarters of the rows and test it on the rest."""
+
+    def trial(name: str) -> dict:
+        classifier = Classifier.fit(labeled.where(~is_held_out()), estimators[name])
+        result = assess(classifier, labeled.where(is_held_out()))
+        return {"model": name, "usable_rows": usable_rows, **result.asDict()}
+
     with cached(labeled):
         usable_rows = labeled.count()
-        split = labeled.where(~is_held_out()), labeled.where(is_held_out())
-        trials = {name: partial(_trial, estimator, *split) for name, estimator in estimators.items()}
-        results = _concurrently(labeled.sparkSession, trials)
-    rows = [
-        {"model": name, "usable_rows": usable_rows, **result.asDict()}
-        for name, result in results.items()
-    ]
+        rows = concurrently(labeled.sparkSession, *(partial(trial, name) for name in estimators))
     return small_table(labeled.sparkSession, rows, _COMPARISON)
 
 
 def cross_validate_depths(
     labeled: DataFrame, depths: Sequence[int] = (1, 2, 4, 8, 16), folds: int = 4
 ) -> DataFrame:
-    """Test a tree of each depth on each fold, and choose the most accurate, then the shallowest."""
-    fold = fold_of(folds)
+    """Test a tree of each depth on each fold, and choose the most accurate, then the shallowest.
+
+    A tree grows greedily from the top, so each shallower one is the top of the deepest. A fold
+    therefore needs one fit and one count of the rows in its leaves, whatever the number of depths.
+    """
+
+    def trial(fold: int) -> list[dict]:
+        is_test = fold_of(folds) == fold
+        tree = Classifier.fit(labeled.where(~is_test), decision_tree(max(depths)))
+        placed = tree.with_leaf(labeled.withColumn("is_test", is_test))
+        counts = placed.groupBy("leaf", "is_test", "anomaly").count().collect()
+        test_rows = sum(row["count"] for row in counts if row.is_test)
+        paths = tree.leaf_paths()
+        return [
+            {
+                "max_depth": depth,
+                "fold": fold,
+                "test_rows": test_rows,
+                "correct": _correct_at(depth, counts, paths),
+            }
+            for depth in depths
+        ]
+
     with cached(labeled):
         usable_rows = labeled.count()
-        trials = {
-            (depth, no): partial(
-                _trial, decision_tree(depth), labeled.where(fold != no), labeled.where(fold == no)
-            )
-            for depth in sorted(depths, reverse=True)
-            for no in range(1, folds + 1)
-        }
-        results = _concurrently(labeled.sparkSession, trials)
-    correct = {trial: result.true_pos + result.true_neg for trial, result in results.items()}
-    totals = {depth: sum(correct[depth, no] for no in range(1, folds + 1)) for depth in depths}
+        trials = (partial(trial, fold) for fold in range(1, folds + 1))
+        rows = [row for rows in concurrently(labeled.sparkSession, *trials) for row in rows]
+    totals = {depth: sum(row["correct"] for row in rows if row["max_depth"] == depth) for depth in depths}
     chosen = max(sorted(depths), key=totals.get)
-    rows = [
-        {
-            "max_depth": depth,
-            "fold": no,
-            "usable_rows": usable_rows,
-            "test_rows": sum(result[name] for name in _OUTCOMES),
-            "correct": correct[depth, no],
-            "depth_accuracy": totals[depth] / usable_rows if usable_rows else None,
-            "chosen": depth == chosen,
-        }
-        for (depth, no), result in sorted(results.items())
-    ]
+    for row in rows:
+        accuracy = totals[row["max_depth"]] / usable_rows if usable_rows else None
+        row.update(usable_rows=usable_rows, depth_accuracy=accuracy, chosen=row["max_depth"] == chosen)
     return small_table(labeled.sparkSession, rows, _DEPTH_TRIAL)
 
 
-def _trial(estimator: Estimator, training: DataFrame, test: DataFrame) -> Row:
-    return assess(Classifier.fit(training, estimator), test)
-
-
-def _concurrently(spark: SparkSession, trials: Mapping[Hashable, Callable[[], Row]]) -> dict:
-    """Run trials side by side, since one fit is a chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = {
-            key: pool.submit(inheritable_thread_target(spark)(trial)) for key, trial in trials.items()
-        }
-        return {key: future.result() for key, future in running.items()}
+def _correct_at(depth: int, leaf_counts: Sequence[Row], paths: Sequence[str]) -> int:
+    """Count the test rows that share the commoner training label of their node at `depth`."""
+    training, test = Counter(), Counter()
+    for leaf, is_test, anomaly, count in leaf_counts:
+        (test if is_test else training)[paths[leaf][:depth], anomaly] += count
+    return sum(
+        count
+        for (node, anomaly), count in test.items()
+        if anomaly == (training[node, True] > training[node, False])
+    )

@@ -102,14 +102,15 @@ def fit_clusters(
     deviations of each feature. The cost never rises with k.
     """
     with cached(purchases.select(*FEATURES)) as points:
-        rows, *deviations = points.agg(F.count("*"), *map(F.stddev, FEATURES)).first()
+        moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev))
+        rows, mean, deviations = points.agg(F.count("*"), *moments).first()
         if rows == 0:
             return {}
         scale = ClusterModel().scale
         if standardize:
             scale = tuple(1 / deviation if deviation else 0.0 for deviation in deviations)
         size = max(_MIN_SMALL_CLUSTERS, _SMALL_CLUSTERS_PER_CLUSTER * max(counts))
-        centers, weights = _small_clusters(points, scale, size, seed)
+        centers, weights = _small_clusters(points, mean, scale, size, seed)
         random = np.random.default_rng(seed)
         starts = {
             k: _numbered(_best_start(centers, weights, np.array(scale), k, random), scale)
@@ -143,13 +144,15 @@ def _renumbered(fit: Fit) -> Fit:
 
 
 def _small_clusters(
-    points: DataFrame, scale: tuple[float, ...], size: int, seed: int
+    points: DataFrame, mean: Sequence[float], scale: tuple[float, ...], size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Summarize the points as about `size` centers, in original units, and their row counts."""
     scaled = F.array(*(F.col(name) * factor for name, factor in zip(FEATURES, scale)))
     estimator = KMeans(k=size, initSteps=3, maxIter=2, seed=seed)
     fitted = estimator.fit(points.select(array_to_vector(scaled).alias("features")))
     centers = np.array(fitted.clusterCenters()) / [factor or 1.0 for factor in scale]
+    # A constant feature has no weight, so the centers say nothing about it.
+    centers = np.where(np.array(scale) > 0, centers, mean)
     if len(centers) == size:
         weights = np.array(fitted.summary.clusterSizes)
     else:

@@ -8,6 +8,7 @@ from shoptrail.functions.times import utc_date, utc_hour, week_start, weekday_na
 from shoptrail.operators.events import each_message_once
 from shoptrail.operators.skew import join_lookup
 from shoptrail.schemas import CART, PURCHASE, VIEW
+from shoptrail.session import checkpointed
 
 
 def weekly_rhythm(events: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def page_moves(events: DataFrame) -> DataFrame:
         page_path("page_previous").alias("from_page"),
         page_path("page").alias("to_page"),
     ).where("from_page <> '' AND to_page <> '' AND from_page <> to_page")
-    moves = (
+    moves = checkpointed(
         each_message_once(steps)
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))

@@ -33,7 +33,7 @@ def added_items(activity: DataFrame) -> DataFrame:
         .selectExpr("message_id", "user_id", "event_datetime AS added_at", "inline(lines)")
         .where("item_id IS NOT NULL")
         .groupBy("message_id", "item_id", "user_id", "added_at")
-        .agg(F.sum("quantity").alias("quantity"))
+        .agg(F.try_sum("quantity").alias("quantity"))
     )
 
 

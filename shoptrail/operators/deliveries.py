@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, MINUTE, period_number, period_start, utc_date
 from shoptrail.operators.envelopes import parse_deliveries
+from shoptrail.operators.events import each_message_once
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import parse_events
 
@@ -27,6 +28,12 @@ def not_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
     return join_lookup(messages, ids_in_range(stored, messages), ["message_id"], "left_anti")
 
 
+def new_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep each message that `stored` lacks once. Both steps share one shuffle of the messages."""
+    known = ids_in_range(stored, messages)
+    return each_message_once(messages).join(known, "message_id", "left_anti")
+
+
 def hourly_backlog(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Sort each publishing hour's messages into stored, refused as invalid, and still pending."""
     distinct = (

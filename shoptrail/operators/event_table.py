@@ -1,15 +1,15 @@
 """Writing, reading and maintaining the day-partitioned event table."""
 
 from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shoptrail.operators.deliveries import not_stored
+from shoptrail.operators.deliveries import new_messages
 from shoptrail.operators.events import each_message_once, with_weekday
 from shoptrail.operators.wire import parse_events, reread_times, split_rejects
-from shoptrail.session import cached
+from shoptrail.session import cached, checkpointed, concurrently
 from shoptrail.sources.tables import AppendTable
 
 
@@ -21,8 +21,11 @@ def load_history(table: AppendTable, events: DataFrame) -> None:
 def store_parsed(parsed: DataFrame, table: AppendTable, quarantine: AppendTable, label: str) -> None:
     """Append the valid events with their weekday, and quarantine the rest with their reason."""
     accepted, refused = split_rejects(parsed)
-    table.append(with_weekday(accepted), label)
-    quarantine.append(refused, label)
+    concurrently(
+        parsed.sparkSession,
+        lambda: table.append(with_weekday(accepted), label),
+        lambda: quarantine.append(refused, label),
+    )
 
 
 def scan_range(table: AppendTable, start: datetime, end: datetime) -> DataFrame:
@@ -36,9 +39,9 @@ def scan_range(table: AppendTable, start: datetime, end: datetime) -> DataFrame:
     return days.where((time >= start) & (time < end))
 
 
-def on_days(days: Sequence[date | None]) -> Column:
-    """A partition filter for the listed event days, among which None stands for undated events."""
-    listed = F.col("event_date").isin([day for day in days if day is not None])
+def on_days(days: Sequence[int | None]) -> Column:
+    """A partition filter for event days, counted from 1970. None stands for the undated events."""
+    listed = F.unix_date("event_date").isin([day for day in days if day is not None])
     return listed | F.isnull("event_date") if None in days else listed
 
 
@@ -48,7 +51,7 @@ def merge_messages(messages: DataFrame, table: AppendTable, quarantine: AppendTa
     Only the days that gain events get new files. A rerun finds nothing left to write.
     """
     known = table.read().select("message_id").union(quarantine.read().select("message_id"))
-    with cached(parse_events(each_message_once(not_stored(messages, known)))) as parsed:
+    with cached(parse_events(new_messages(messages, known))) as parsed:
         accepted, refused = split_rejects(parsed)
         _append_if_any(table, with_weekday(accepted))
         _append_if_any(quarantine, refused)
@@ -56,9 +59,9 @@ def merge_messages(messages: DataFrame, table: AppendTable, quarantine: AppendTa
 
 def quarantine_invalid(messages: DataFrame, quarantine: AppendTable) -> None:
     """Put each invalid message that the quarantine lacks into it, once."""
-    _, refused = split_rejects(parse_events(not_stored(messages, quarantine.read())))
-    with cached(each_message_once(refused.to(quarantine.schema))) as new:
-        _append_if_any(quarantine, new)
+    _, refused = split_rejects(parse_events(messages))
+    with cached(refused.select(*quarantine.schema.names)) as invalid:
+        _append_if_any(quarantine, new_messages(invalid, quarantine.read()))
 
 
 def recover_times(quarantine: AppendTable, table: AppendTable) -> DataFrame:
@@ -67,12 +70,10 @@ def recover_times(quarantine: AppendTable, table: AppendTable) -> DataFrame:
     Returns all messages whose only fault is their time, with a null time where it stays unreadable.
     The quarantine remains a full record of refusals; `not_stored` tells which are still open.
     """
-    candidates = with_weekday(
-        reread_times(quarantine.read().where("reject_reason = 'bad_timestamp'"))
-    )
-    candidates = each_message_once(candidates)
-    with cached(candidates.where("event_datetime IS NOT NULL")) as recovered:
-        _append_if_any(table, not_stored(recovered, table.read()))
+    mistimed = each_message_once(quarantine.read().where("reject_reason = 'bad_timestamp'"))
+    candidates = checkpointed(with_weekday(reread_times(mistimed)))
+    recovered = candidates.where("event_datetime IS NOT NULL")
+    _append_if_any(table, new_messages(recovered, table.read()))
     return candidates
 
 
@@ -83,20 +84,20 @@ def compact(table: AppendTable, rows_per_step: int = 2_000_000_000) -> None:
     no message, and a rerun only takes up the days that still hold copies.
     """
     events = table.read()
-    days = events.groupBy("event_date").agg(
+    days = events.groupBy(F.unix_date("event_date").alias("number")).agg(
         F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages")
     )
     for step in _steps(days.where("rows > messages").collect(), rows_per_step):
         table.replace_partitions(each_message_once(events.where(on_days(step))))
 
 
-def _steps(days: Sequence[Row], rows_per_step: int) -> Iterator[list[date | None]]:
+def _steps(days: Sequence[Row], rows_per_step: int) -> Iterator[list[int | None]]:
     step, rows = [], 0
     for day in days:
         if step and rows + day.rows > rows_per_step:
             yield step
             step, rows = [], 0
-        step.append(day.event_date)
+        step.append(day.number)
         rows += day.rows
     if step:
         yield step

@@ -115,8 +115,8 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
     differs = " OR ".join(f"NOT (`{name}` <=> {sql})" for name, sql in columns.items())
     with cached(each_message_once(sent)) as sent:
         events = join_lookup(table.read(), sent, ["message_id"])
-        outdated = events.where(f"_sent IS NOT NULL AND ({differs})").select("event_date")
-        if days := [row.event_date for row in outdated.distinct().collect()]:
+        outdated = events.where(f"_sent IS NOT NULL AND ({differs})")
+        if days := [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]:
             filled = {name: F.expr(sql) for name, sql in columns.items()}
             table.replace_partitions(events.where(on_days(days)).withColumns(filled))
 

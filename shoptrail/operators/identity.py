@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.operators.skew import join_lookup
 from shoptrail.schemas import PURCHASE
-from shoptrail.session import checkpointed
+from shoptrail.session import checkpointed, written
 
 
 def device_groups(events: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Chains shorten geometrically, the links never grow in number, and
     a node's neighbours are only ever aggregated, never gathered.
     """
-    links = checkpointed(links.distinct())
+    links = written(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links
 
 

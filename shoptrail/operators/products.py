@@ -23,7 +23,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     viewed_or_bought = F.when(event == VIEW, F.array(first_item("item_id"))).otherwise(
         F.col("ecommerce.purchase.items.item_id")
     )
-    ends = (
+    ends = checkpointed(
         dated.where(event.isin(VIEW, PURCHASE))
         .withColumn("item_id", F.explode(viewed_or_bought))
         .groupBy(*shopper)

@@ -73,29 +73,31 @@ def _failed_checks() -> dict[str, Column]:
 
 def repeated_orders(events: DataFrame) -> DataFrame:
     """Find transactions sent under several message ids, and the value that the repeats add."""
-    orders = filter_events(events, PURCHASE).select(
-        "message_id",
-        "user_id",
-        "ecommerce.purchase.transaction_id",
-        finite("ecommerce.purchase.value").alias("value"),
+    orders = (
+        filter_events(events, PURCHASE)
+        .select(
+            "message_id",
+            "user_id",
+            "ecommerce.purchase.transaction_id",
+            finite("ecommerce.purchase.value").alias("value"),
+        )
+        .where("transaction_id <> ''")
     )
-    orders = each_message_once(orders.where(F.col("transaction_id") != ""))
     repeated = (
         orders.groupBy("transaction_id")
+        .agg(F.min("message_id").alias("first_id"), F.max("message_id").alias("last_id"))
+        .where("first_id < last_id")
+    )
+    is_repeat = F.col("message_id") > F.col("first_id")
+    return (
+        each_message_once(join_lookup(orders, repeated, ["transaction_id"], "inner"))
+        .groupBy("transaction_id")
         .agg(
             F.count("*").alias("messages"),
             F.min("message_id").alias("first_message_id"),
             F.min_by("user_id", "message_id").alias("user_id"),
             F.min_by("value", "message_id").alias("first_value"),
+            sum_or_zero(F.when(is_repeat, F.col("value"))).alias("repeated_value"),
             (F.min("value") < F.max("value")).eqNullSafe(True).alias("values_differ"),
         )
-        .where("messages > 1")
-    )
-    # Summing the repeats themselves keeps small ones exact beside a huge first value.
-    repeats = join_lookup(orders.drop("user_id"), repeated, ["transaction_id"], "inner")
-    return (
-        repeats.where("message_id > first_message_id")
-        .groupBy(*repeated.columns)
-        .agg(sum_or_zero("value").alias("repeated_value"))
-        .select(*repeated.columns[:-1], "repeated_value", "values_differ")
     )

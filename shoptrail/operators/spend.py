@@ -103,7 +103,8 @@ def value_distribution(purchases: DataFrame, width: float = 100.0) -> DataFrame:
     value = F.col("value")
     quotient = F.floor(value / width)
     # The division can land on an edge for a value that lies just below it.
-    bucket = quotient - (quotient * float(width) > value).cast("long")
+    overshoot = (quotient * float(width) > value).cast("long")
+    bucket = F.coalesce(F.try_subtract(quotient, overshoot), quotient)
     buckets = checkpointed(
         purchases.groupBy(bucket.alias("bucket")).agg(
             F.count("*").alias("purchases"),

@@ -107,26 +107,30 @@ def _inspect(messages: DataFrame, payload: str, schema: StructType) -> DataFrame
     added = {**typed, "_time_text": "_fields.event_datetime", "_faults": faults}
     columns = ", ".join(f"{sql} AS `{name}`" for name, sql in added.items())
     # Filters cannot be pushed through a generator, so they never repeat the parsing.
-    return read_objects(messages, payload, schema).selectExpr(
-        "* EXCEPT (_is_object, _fits_shape, _fields)", f"inline(array(struct({columns})))"
+    return (
+        read_objects(messages, payload, schema)
+        .selectExpr("* EXCEPT (_is_object, _fits_shape, _fields)", f"struct({columns}) AS _event")
+        .selectExpr("* EXCEPT (_event)", "inline(array(_event))")
     )
 
 
 def _typed_sql(text: str, leaf_type: DataType) -> str:
-    if leaf_type == STRING:
-        return text
-    source = f"concat({text}, 'Z')" if leaf_type == TIMESTAMP else text
-    value = f"try_cast({source} AS {leaf_type.simpleString()})"
-    return rf"if({text} RLIKE r'^{_SPELLINGS[leaf_type]}\z', {value}, NULL)"
+    if leaf_type == TIMESTAMP:
+        return f"if({_is_spelled_sql(text, leaf_type)}, try_cast({text} || 'Z' AS timestamp), NULL)"
+    return text if leaf_type == STRING else f"try_cast({text} AS {leaf_type.simpleString()})"
+
+
+def _is_spelled_sql(text: str, leaf_type: DataType) -> str:
+    """Casts also take spellings like ' 1', '1d' or a time with a 'T', which the format does not."""
+    return rf"{text} RLIKE r'^{_SPELLINGS[leaf_type]}\z'"
 
 
 def _misfit_sql(text: str, leaf_type: DataType) -> str | None:
     if leaf_type in (STRING, TIMESTAMP):
         return None
     value = _typed_sql(text, leaf_type)
-    if leaf_type == DOUBLE:
-        return f"{text} IS NOT NULL AND (abs({value}) < double('inf')) IS NOT TRUE"
-    return f"{text} IS NOT NULL AND {value} IS NULL"
+    out_of_range = f"abs({value}) = double('inf')" if leaf_type == DOUBLE else f"{value} IS NULL"
+    return f"if({_is_spelled_sql(text, leaf_type)}, {out_of_range}, {text} IS NOT NULL)"
 
 
 def _sendable_sql(leaf: str, leaf_type: DataType) -> str:

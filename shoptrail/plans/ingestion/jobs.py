@@ -32,7 +32,8 @@ def publish_tag_posts(spark: SparkSession, data_dir: str, work_dir: str | None =
 def land_raw_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append every topic message, valid or not, untouched to the raw table, and return that."""
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_raw_landing(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages", spread=False)
+    drain(ingestion.start_raw_landing(messages, warehouse))
     return warehouse.raw_messages.read()
 
 
@@ -41,7 +42,8 @@ def stream_dedupe_messages(
 ) -> DataFrame:
     """Pass on only the first delivery of each topic message, and return the resulting table."""
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_deduplication(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages", spread=False)
+    drain(ingestion.start_deduplication(messages, warehouse))
     return warehouse.unique_messages.read()
 
 
@@ -107,7 +109,8 @@ def raw_events_view(spark: SparkSession, data_dir: str, view: str = "raw_events"
 
 def raw_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both item lists of every valid message, taken once, into one typed table of lines."""
-    return item_lines(valid_events(each_message_once(read_table(spark, data_dir, "topic_messages"))))
+    messages = read_table(spark, data_dir, "topic_messages", spread=False)
+    return item_lines(valid_events(each_message_once(messages)))
 
 
 def stream_item_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -150,7 +153,8 @@ def run_three_consumers(
     """
     warehouse = Warehouse(spark, work_dir)
     drain(*ingestion.start_consumers(read_stream(spark, data_dir, "topic_messages"), warehouse))
-    return sink_counts(_checked_sinks(read_table(spark, data_dir, "topic_messages"), warehouse))
+    topic = read_table(spark, data_dir, "topic_messages", spread=False)
+    return sink_counts(_checked_sinks(topic, warehouse))
 
 
 def collect_and_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

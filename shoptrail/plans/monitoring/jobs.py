@@ -15,7 +15,7 @@ def stream_message_throughput(
 ) -> DataFrame:
     """Monitor the topic's traffic: deliveries, bytes and rate in each minute."""
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages")
+    messages = read_stream(spark, data_dir, "topic_messages", spread=False)
     drain(dashboards.start_minute_traffic(messages, warehouse))
     return warehouse.minute_traffic.read()
 
@@ -38,7 +38,8 @@ def push_outcomes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: the JSON paths and types in the topic, and whether they are declared."""
-    return census.field_census(read_table(spark, data_dir, "topic_messages")).drop("all_integers")
+    messages = read_table(spark, data_dir, "topic_messages", spread=False)
+    return census.field_census(messages).drop("all_integers")
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.operators import event_table, evolution
-from shoptrail.operators.deliveries import not_stored
+from shoptrail.operators.deliveries import new_messages
 from shoptrail.operators.events import each_message_once, first_item, with_item_counts, with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.operators.skew import join_lookup
@@ -105,12 +105,10 @@ def apply_default_cleaning(
     """
     warehouse = Warehouse(spark, work_dir)
     cleaned, unusable = clean_events(read_table(spark, data_dir, "click_events"))
-    for table, rows in (
-        (warehouse.clean_events, with_weekday(cleaned)),
-        (warehouse.unusable_events, unusable),
-    ):
-        table.append(each_message_once(not_stored(rows, table.read()) if table.writes() else rows))
-    return warehouse.clean_events.read().select(
+    table, quarantine = warehouse.clean_events, warehouse.unusable_events
+    table.append(with_weekday(new_messages(cleaned, table.read())))
+    quarantine.append(new_messages(unusable, quarantine.read()))
+    return table.read().select(
         "message_id",
         "event",
         "user_id",

@@ -2,14 +2,22 @@
 
 import json
 import tempfile
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+T = TypeVar("T")
+
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(
@@ -19,8 +27,7 @@ def build_session(
     builder = SparkSession.builder.appName("shoptrail")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -67,6 +74,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a table in the shared folder and read that back.
+
+    Loops use this instead of `checkpointed`. A checkpoint keeps the planner's size estimate, whose
+    digits multiply with every join until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/shoptrail-step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
@@ -79,6 +98,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
+
+    Returns their results in order, or raises the first failure, once all have ended.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in running]
+
+
 def constant(value: object, data_type: DataType) -> Column:
     """Turn a small structure of dicts, lists and scalars into one typed literal."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

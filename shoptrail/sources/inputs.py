@@ -10,22 +10,27 @@ _JSON_TABLES = ("topic_messages", "push_envelopes", "tag_posts", "prediction_req
 
 # Spark gives each task at least 4 MB of a file, but parsing keeps one busy with far less.
 _BYTES_PER_SCAN_TASK = 4 << 20
-_BYTES_PER_PARSING_TASK = 256 << 10
+_BYTES_PER_PARSING_TASK = 128 << 10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, which may be one Parquet file or a folder of them."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read an input table, which may be one Parquet file or a folder of them.
+
+    With `spread`, a file of JSON too small to be split is shared among the cores for parsing.
+    """
     location = Folder(spark, data_dir) / f"{name}.parquet"
-    return _spread(spark.read.schema(INPUTS[name]).parquet(location.path), name, location)
+    rows = spark.read.schema(INPUTS[name]).parquet(location.path).select(*INPUTS[name].names)
+    return _spread(rows, name, location) if spread else rows
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read an input table as a stream. If it is a folder, files added later arrive too."""
     location = Folder(spark, data_dir) / f"{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = Folder(spark, data_dir) / f"{{{name}.parquet}}"
     source = location if location.file_size() is None else pattern
-    return _spread(stream_files(spark, source.path, INPUTS[name]), name, location)
+    rows = stream_files(spark, source.path, INPUTS[name])
+    return _spread(rows, name, location) if spread else rows
 
 
 def stream_files(
@@ -37,9 +42,8 @@ def stream_files(
 
 
 def _spread(rows: DataFrame, name: str, location: Folder) -> DataFrame:
-    """Share a small file of JSON among the cores. Anything large is left as it was scanned."""
     size = location.file_size() if name in _JSON_TABLES else None
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * _BYTES_PER_PARSING_TASK <= size < cores * _BYTES_PER_SCAN_TASK:
+    if size is None:
         return rows
-    return rows.repartition(min(cores, size // _BYTES_PER_PARSING_TASK))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _BYTES_PER_SCAN_TASK + 1) else rows

@@ -121,7 +121,10 @@ class AppendTable(_Table):
         return [(self.folder / name).path for name in self._sort_folders()[1]]
 
     def _write_rows(self, rows: DataFrame, mode: str, label: str | None) -> None:
-        rows = rows.to(self.schema)
+        schema = self.schema
+        # Converting rebuilds every nested value, even where the types already agree.
+        agrees = {(f.name, f.dataType.simpleString()) for f in schema} <= set(rows.dtypes)
+        rows = rows.select(*schema.names) if agrees else rows.to(schema)
         if self.partition_by is None:
             self._write(rows, mode, label)
         else:

@@ -106,6 +106,6 @@ class Warehouse:
             self._tables / f"{detector}_history_scores", schemas.CURRENT_SCORE, ["message_id"]
         )
 
-    def checkpoint(self, consumer: str) -> str:
+    def checkpoint(self, consumer: str) -> Folder:
         """The folder in which a stream consumer keeps its progress and state."""
-        return (self.folder / "checkpoints" / consumer).path
+        return self.folder / "checkpoints" / consumer

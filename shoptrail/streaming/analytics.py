@@ -15,17 +15,18 @@ from shoptrail.operators.events import each_message_once, item_views, purchase_v
 from shoptrail.operators.spend import spend_milestones, spend_per_user
 from shoptrail.operators.wire import drop_accepted_input, parse_events, split_rejects, valid_events
 from shoptrail.schemas import PURCHASE, VIEW
-from shoptrail.session import cached
+from shoptrail.session import cached, concurrently
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import first_deliveries, start_batches
+from shoptrail.streaming.consumer import first_deliveries, require_never_started, start_batches
 
 
 def start_item_views(
     messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append one flat row for each product view to `item_views`."""
-    views = item_views(valid_events(messages, VIEW))
-    return start_batches(views, warehouse.item_views.append, warehouse, "item_views", every)
+    require_never_started(warehouse, "analytics")
+    views, append = item_views(valid_events(messages, VIEW)), warehouse.item_views.append
+    return start_batches(views, append, warehouse, "item_views", every, cache=False)
 
 
 def start_spend_log(
@@ -41,10 +42,9 @@ def start_spend_log(
     is ever too late. With `history`, users start from their totals in those stored events, and
     messages that are stored there are skipped.
     """
-    if history is not None:
-        warehouse.spend_totals.accumulate(
-            spend_per_user(purchase_values(history, "user_id")), label="history"
-        )
+    require_never_started(warehouse, "analytics")
+    if history is not None and not warehouse.spend_totals.writes():
+        warehouse.spend_totals.upsert(spend_per_user(purchase_values(history, "user_id")))
 
     def log(batch: DataFrame, label: str) -> None:
         unseen = batch if history is None else not_stored(batch, history)
@@ -60,14 +60,21 @@ def start_analytics(
     every: timedelta | None = None,
     purchases_per_row: int = 10,
 ) -> StreamingQuery:
-    """Parse the topic once, and feed `item_views`, `spend_log` and `analytics_rejects` from it."""
+    """Parse the topic once, and feed `item_views`, `spend_log` and `analytics_rejects` from it.
+
+    This does the work of `start_item_views` and `start_spend_log`, and cannot run beside them.
+    """
+    require_never_started(warehouse, "item_views", "spend_log")
 
     def fan_out(batch: DataFrame, label: str) -> None:
         events, refused = split_rejects(batch)
-        warehouse.analytics_rejects.append(refused, label)
-        warehouse.item_views.append(item_views(events), label)
         purchases = purchase_values(events, "message_id", "user_id")
-        _log_spend(purchases, warehouse, label, purchases_per_row)
+        concurrently(
+            batch.sparkSession,
+            lambda: warehouse.analytics_rejects.append(refused, label),
+            lambda: warehouse.item_views.append(item_views(events), label),
+            lambda: _log_spend(purchases, warehouse, label, purchases_per_row),
+        )
 
     parsed = drop_accepted_input(parse_events(messages), "data")
     return start_batches(parsed, fan_out, warehouse, "analytics", every)
@@ -99,7 +106,8 @@ def start_current_spend(
         warehouse.current_spend.accumulate(new, label, combine={"last_purchase_at": F.max})
 
     columns = ("message_id", "user_id", "event_datetime")
-    stored = each_message_once(purchase_values(history, *columns))
-    warehouse.current_spend.upsert(totals(stored, streamed=False), label="history")
+    if not warehouse.current_spend.writes():
+        stored = each_message_once(purchase_values(history, *columns))
+        warehouse.current_spend.upsert(totals(stored, streamed=False))
     purchases = first_deliveries(purchase_values(valid_events(messages, PURCHASE), *columns))
     return start_batches(purchases, add, warehouse, "current_spend", every)

@@ -4,8 +4,10 @@ Every `start_*` function of this package takes `every`. Left at None, the consum
 has arrived and ends; given a duration, it keeps running and looks for new rows that often.
 """
 
+import threading
 import zlib
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,10 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MORE_THAN_ANY_PARTITIONS = 10_000_000
+_STARTING = threading.Lock()
 
 
 def start_appending(
@@ -39,24 +44,37 @@ def start_batches(
     warehouse: Warehouse,
     name: str,
     every: timedelta | None,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call `handle` with the new or updated rows of each micro-batch, and a label for its writes.
 
-    The rows are computed once, however many tables `handle` feeds. A replayed batch has the same
-    label, so the tables that it had already reached skip it.
+    A replayed batch has the same label, so the tables that it had already reached skip it. The rows
+    are computed once, however often `handle` reads them; only a stream without state whose handler
+    reads them just once may do without the `cache`.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            # Every partition must be read to commit its state, even if all writes are skipped.
-            batch.write.format("noop").mode("append").save()
+        with ExitStack() as scope:
+            if cache:
+                # Each partition must be read to commit its state, even if all writes are skipped.
+                scope.enter_context(cached(batch)).write.format("noop").mode("append").save()
             # Stateful streams switch off adaptive execution, which the handlers need against skew.
-            with scoped_settings(session, {"spark.sql.adaptive.enabled": "true"}):
-                handle(batch, f"{name}-{query_id[:8]}-{batch_id}")
+            scope.enter_context(scoped_settings(session, {"spark.sql.adaptive.enabled": "true"}))
+            handle(batch, f"{name}-{query_id[:8]}-{batch_id}")
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(run), warehouse, name, every)
+    # A batch that remembers its hash partitioning misses the cache when one query reads it twice.
+    # This step forgets the partitioning and merges nothing.
+    writer = rows.coalesce(_MORE_THAN_ANY_PARTITIONS).writeStream
+    return _start(writer.outputMode("update").foreachBatch(run), warehouse, name, every)
+
+
+def require_never_started(warehouse: Warehouse, *rivals: str) -> None:
+    """Raise if one of the named consumers, which write the same tables, has used the warehouse."""
+    for rival in rivals:
+        if warehouse.checkpoint(rival).exists():
+            raise ValueError(f"the consumer {rival} already fills these tables of the warehouse")
 
 
 def drain(*consumers: StreamingQuery) -> None:
@@ -101,12 +119,14 @@ def _start(
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-    with scoped_settings(spark, unset):
-        return (
-            writer.queryName(f"{name}_{zlib.crc32(warehouse.folder.path.encode()):08x}")
-            .option("checkpointLocation", warehouse.checkpoint(name))
-            .trigger(**trigger)
-            .start()
-        )
+    writer = (
+        writer.queryName(f"{name}_{zlib.crc32(warehouse.folder.path.encode()):08x}")
+        .option("checkpointLocation", warehouse.checkpoint(name).path)
+        .trigger(**trigger)
+    )
+    # A stream copies the session's settings as it starts, so they need only hold for that moment.
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with scoped_settings(spark, unset):
+            return writer.start()

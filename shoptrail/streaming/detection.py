@@ -41,7 +41,7 @@ def start_versioned_scoring(
         warehouse.versioned_scores.append(assigned.withColumn("anomaly", is_anomalous()), label)
 
     purchases = usable_purchases(valid_events(messages, PURCHASE), "message_id", "publish_time")
-    return start_batches(purchases, score, warehouse, "versioned_scoring", every)
+    return start_batches(purchases, score, warehouse, "versioned_scoring", every, cache=False)
 
 
 def start_retrained_scoring(
@@ -56,7 +56,8 @@ def start_retrained_scoring(
     The schedule follows `received_at`, so working off a backlog retrains at the same points as
     running live. Each training sees `history` and the events stored so far, and is recorded in
     `training_runs`. Scoring waits for it; where it must not, run `train_detectors` as a job of its
-    own beside `start_push_ingestion`.
+    own beside `start_push_ingestion`. That consumer and this one share their progress, so either
+    can take over from the other.
     """
     registries = [ModelRegistry(warehouse, name) for name in (CLUSTERS, TREE)]
     runs = warehouse.training_runs
@@ -77,7 +78,7 @@ def start_retrained_scoring(
 
     parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
     scheduled = parsed.withColumn("period", period_number("received_at", retrain_every))
-    return start_batches(scheduled, handle, warehouse, "retrained_scoring", every)
+    return start_batches(scheduled, handle, warehouse, "push_ingestion", every)
 
 
 def start_centroid_following(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import HOUR, shifted, utc_date
+from shoptrail.functions.times import DAY, HOUR, period_number, shifted
 from shoptrail.operators.carts import added_items, bought_items, cart_activity, with_settled
 from shoptrail.operators.sessions import (
     IDLE_GAP,
@@ -53,9 +53,10 @@ def start_abandoned_carts(
     def match(batch: DataFrame, label: str) -> None:
         added, bought = added_items(batch), bought_items(batch)
         warehouse.bought_items.append(bought, label)
-        reach = F.sequence(utc_date("event_datetime"), utc_date(shifted("event_datetime", within)))
-        days = [row.day for row in batch.select(F.explode(reach).alias("day")).distinct().collect()]
-        nearby = warehouse.bought_items.read().where(F.col("bought_on").isin(days))
+        ends = ("event_datetime", shifted("event_datetime", within))
+        reached = batch.select(F.explode(F.sequence(*(period_number(end, DAY) for end in ends))))
+        days = [day for (day,) in reached.distinct().collect()]
+        nearby = warehouse.bought_items.read().where(F.unix_date("bought_on").isin(days))
         still_open = with_settled(added, nearby, within).where("NOT settled")
         settled = with_settled(table.read(), bought, within).where("settled")
         table.upsert(still_open, label, removed=settled)
