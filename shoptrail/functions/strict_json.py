@@ -113,4 +113,5 @@ def _fits_shape_sql(text: str, data_type: DataType, depth: int = 0) -> str:
         inner = _fits_shape_sql(level, data_type.elementType, depth + 1)
     else:
         return rf"({text} RLIKE r'^[{{\[]') IS NOT TRUE" if data_type == STRING else "true"
-    return f"coalesce(startswith({text}, '{opening}') AND forall({entries}, {level} -> {inner}), true)"
+    fits = f"startswith({text}, '{opening}') AND forall({entries}, {level} -> {inner})"
+    return f"coalesce({fits}, true)"

@@ -63,7 +63,7 @@ def candidate_estimators() -> dict[str, Estimator]:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted MLlib classifier. Without a model, as after training on no rows, it flags nothing."""
+    """A fitted MLlib classifier. One that was trained on no rows flags nothing."""
 
     model: classification.ClassificationModel | None
 
@@ -91,7 +91,7 @@ class Classifier:
         return predicted.select(*purchases.columns, flag.alias(output))
 
     def with_leaf(self, purchases: DataFrame) -> DataFrame:
-        """For a single tree, add the `leaf` that each row reaches, as an index into `leaf_paths`."""
+        """For a single tree, add the `leaf` of each row, as an index into `leaf_paths`."""
         if self.model is None:
             return purchases.withColumn("leaf", F.lit(0))
         vectors = purchases.withColumn("_features", _feature_vector())
@@ -99,7 +99,7 @@ class Classifier:
         return placed.select(*purchases.columns, F.col("leaf").cast("int"))
 
     def leaf_paths(self) -> list[str]:
-        """For a single tree, list the turns from the root to each leaf, like 'LRL', left to right."""
+        """For a single tree, list the turns that lead to each leaf, like 'LRL', left to right."""
         if self.model is None:
             return [""]
         paths, turns = [], ""

@@ -92,7 +92,7 @@ def describe_clusters(model: ClusterModel, purchases: DataFrame) -> DataFrame:
     )
     measured = {row.centroid_no: row.asDict() for row in clusters}
     defaults = {"purchases": 0, "cost": 0, "training_rows": sum(row.purchases for row in clusters)}
-    rows = [centroid | defaults | measured.get(centroid["centroid_no"], {}) for centroid in centroids]
+    rows = [row | defaults | measured.get(row["centroid_no"], {}) for row in centroids]
     schema = record(CENTROID, purchases=BIGINT, cost=DOUBLE, training_rows=BIGINT)
     return small_table(purchases.sparkSession, rows, schema)
 
@@ -150,11 +150,14 @@ def cross_validate_depths(
         usable_rows = labeled.count()
         trials = (partial(trial, fold) for fold in range(1, folds + 1))
         rows = [row for rows in concurrently(labeled.sparkSession, *trials) for row in rows]
-    totals = {depth: sum(row["correct"] for row in rows if row["max_depth"] == depth) for depth in depths}
-    chosen = max(sorted(depths), key=totals.get)
+    correct = Counter()
     for row in rows:
-        accuracy = totals[row["max_depth"]] / usable_rows if usable_rows else None
-        row.update(usable_rows=usable_rows, depth_accuracy=accuracy, chosen=row["max_depth"] == chosen)
+        correct[row["max_depth"]] += row["correct"]
+    chosen = max(sorted(depths), key=correct.get)
+    for row in rows:
+        row["usable_rows"] = usable_rows
+        row["depth_accuracy"] = correct[row["max_depth"]] / usable_rows if usable_rows else None
+        row["chosen"] = row["max_depth"] == chosen
     return small_table(labeled.sparkSession, rows, _DEPTH_TRIAL)
 
 

@@ -84,7 +84,9 @@ def lloyd(
             if not models:
                 break
             fits |= measure(purchases, models)
-            models = {key: fit.moved for key, fit in fits.items() if fit.gain > tolerance * fit.cost}
+            models = {
+                key: fit.moved for key, fit in fits.items() if fit.gain > tolerance * fit.cost
+            }
     return fits
 
 
@@ -182,7 +184,8 @@ def _best_start(
         means = centers[[random.integers(len(centers))]]
         while len(means) < k:
             odds = weights * distances(means).min(axis=1)
-            means = np.vstack([means, centers[np.argmax(odds / random.exponential(size=len(odds)))]])
+            drawn = np.argmax(odds / random.exponential(size=len(odds)))
+            means = np.vstack([means, centers[drawn]])
         for _ in range(_MAX_ITERATIONS):
             members = np.eye(k)[distances(means).argmin(axis=1)].T * weights
             totals = members.sum(axis=1, keepdims=True)

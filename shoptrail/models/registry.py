@@ -42,7 +42,7 @@ class ModelRegistry:
         return (self._versions / f"{version:08d}").read_json("notes.json")
 
     def load(self, version: int) -> Detector:
-        """Read a saved version. The one read last is kept, as a stream asks for it in each batch."""
+        """Read a saved version. The last one is kept, as a stream asks for it in each batch."""
         if version not in self._loaded:
             kind = _KINDS[self.notes(version)["kind"]]
             self._loaded = {version: kind.load(self._versions / f"{version:08d}")}

@@ -24,7 +24,8 @@ def request_instances(requests: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name} variant" for name in FEATURES)
     by_name = ", ".join(f"object.{name}" for name in FEATURES)
     values = f"""CASE left(instance, 1)
-        WHEN '{{' THEN transform(array(from_json(instance, '{fields}')), object -> array({by_name}))[0]
+        WHEN '{{' THEN transform(
+            array(from_json(instance, '{fields}')), object -> array({by_name}))[0]
         WHEN '[' THEN from_json(instance, 'array<variant>') END"""
     complete = (
         f"array_size(numbers) = {len(FEATURES)} AND forall(numbers, n -> abs(n) < double('inf'))"
@@ -38,7 +39,7 @@ def request_instances(requests: DataFrame) -> DataFrame:
             "coalesce(offset + 1, 0) AS position",
             """CASE WHEN complete THEN 'ok' WHEN offset IS NULL THEN 'bad_request'
                 ELSE 'bad_instance' END AS status""",
-            *(f"if(complete, get(numbers, {at}), NULL) AS {name}" for at, name in enumerate(FEATURES)),
+            *(f"if(complete, get(numbers, {i}), NULL) {name}" for i, name in enumerate(FEATURES)),
         )
     )
 
@@ -99,6 +100,7 @@ def spend_by_flag(purchases: DataFrame, detector: Detector) -> DataFrame:
     totals = []
     for name in ("normal", "flagged", "unscored"):
         value = F.when(F.col("kind") == name, F.col("value"))
-        totals += [F.count(value).alias(f"{name}_purchases"), sum_or_zero(value).alias(f"{name}_value")]
+        totals.append(F.count(value).alias(f"{name}_purchases"))
+        totals.append(sum_or_zero(value).alias(f"{name}_value"))
     scored = detector.score(purchases).withColumn("kind", kind.otherwise("normal"))
     return scored.groupBy("user_id").agg(*totals)

@@ -2,24 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, period_number, shifted, utc_date
-from shoptrail.operators.events import each_message_once, filter_events
+from shoptrail.operators.events import each_message_once, filter_events, item_fields
 from shoptrail.operators.skew import join_lookup
 from shoptrail.schemas import CART, PURCHASE
 
 
 def cart_activity(events: DataFrame) -> DataFrame:
     """Keep the dated cart additions and purchases, with the ids and quantities of their `lines`."""
-
-    def lines(items: str) -> Column:
-        return F.arrays_zip(*(F.col(f"{items}.{name}").alias(name) for name in ("item_id", "quantity")))
-
-    event = F.col("event")
-    own_lines = F.when(event == CART, lines("ecommerce.items")).otherwise(
-        lines("ecommerce.purchase.items")
+    event, fields = F.col("event"), ("item_id", "quantity")
+    own_lines = F.when(event == CART, item_fields("ecommerce.items", fields)).otherwise(
+        item_fields("ecommerce.purchase.items", fields)
     )
     return events.where(event.isin(CART, PURCHASE) & F.isnotnull("event_datetime")).select(
         "message_id", "event", "user_id", "event_datetime", own_lines.alias("lines")
@@ -38,13 +34,14 @@ def added_items(activity: DataFrame) -> DataFrame:
 
 
 def bought_items(activity: DataFrame) -> DataFrame:
-    """List who bought which product when."""
-    return filter_events(activity, PURCHASE).select(
+    """List who bought which product when, without repeats."""
+    lines = filter_events(activity, PURCHASE).select(
         "user_id",
-        F.explode(F.array_distinct(F.array_compact("lines.item_id"))).alias("item_id"),
+        F.explode("lines.item_id").alias("item_id"),
         F.col("event_datetime").alias("bought_at"),
-        utc_date("event_datetime").alias("bought_on"),
     )
+    bought = lines.where("item_id IS NOT NULL").distinct()
+    return bought.withColumn("bought_on", utc_date("bought_at"))
 
 
 def with_settled(additions: DataFrame, bought: DataFrame, within: timedelta = HOUR) -> DataFrame:

@@ -65,7 +65,8 @@ def field_census(messages: DataFrame, schema: StructType = WIRE_EVENT) -> DataFr
             for shape, times in times_by_shape.items():
                 found = defaultdict(list)
                 for path, kind in shape:
-                    found[path.encode(errors="replace").decode(), names.get(kind, "number")] += [kind]
+                    storable = path.encode(errors="replace").decode()
+                    found[storable, names.get(kind, "number")].append(kind)
                 seen = (len(times), min(times), max(times))
                 for key, kinds in found.items():
                     rows.append((*key, len(kinds) * len(times), *seen, set(kinds) == {int}))

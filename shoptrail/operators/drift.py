@@ -22,14 +22,17 @@ def population_stability(base: DataFrame, new: DataFrame, bins: int = 10) -> Dat
     amounts = checkpointed(
         feature_values(tagged, "is_new")
         .groupBy("feature", "amount")
-        .agg(F.count_if(~F.col("is_new")).alias("base_rows"), F.count_if("is_new").alias("new_rows"))
+        .agg(F.expr("count_if(NOT is_new) AS base_rows"), F.expr("count_if(is_new) AS new_rows"))
     )
     sizes = amounts.groupBy("feature").agg(F.sum("base_rows").alias("size")).where("size > 0")
     ranked = with_totals_before(
         with_slices(amounts, "amount"), ["feature"], "amount", {"below": "base_rows"}
     )
     binned = ranked.join(F.broadcast(sizes), "feature").selectExpr(
-        "feature", f"int(least({bins}, below * {bins} DIV size + 1)) AS bin", "base_rows", "new_rows"
+        "feature",
+        f"int(least({bins}, below * {bins} DIV size + 1)) AS bin",
+        "base_rows",
+        "new_rows",
     )
     empty = sizes.selectExpr(
         "feature", f"explode(sequence(1, {bins})) AS bin", "0L AS base_rows", "0L AS new_rows"

@@ -18,7 +18,9 @@ def load_history(table: AppendTable, events: DataFrame) -> None:
     table.append(with_weekday(events), label="history")
 
 
-def store_parsed(parsed: DataFrame, table: AppendTable, quarantine: AppendTable, label: str) -> None:
+def store_parsed(
+    parsed: DataFrame, table: AppendTable, quarantine: AppendTable, label: str
+) -> None:
     """Append the valid events with their weekday, and quarantine the rest with their reason."""
     accepted, refused = split_rejects(parsed)
     concurrently(
@@ -81,14 +83,16 @@ def compact(table: AppendTable, rows_per_step: int = 2_000_000_000) -> None:
     """Rewrite the days that hold redelivered copies so that each message occurs once.
 
     Days are replaced in steps of about `rows_per_step` rows. Each step is atomic, so a stop loses
-    no message, and a rerun only takes up the days that still hold copies.
+    no message, and a rerun only takes up the days that still hold copies. A stream may keep
+    appending meanwhile.
     """
-    events = table.read()
+    version = table.version()
+    events = table.read(version)
     days = events.groupBy(F.unix_date("event_date").alias("number")).agg(
         F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages")
     )
     for step in _steps(days.where("rows > messages").collect(), rows_per_step):
-        table.replace_partitions(each_message_once(events.where(on_days(step))))
+        table.replace_partitions(each_message_once(events.where(on_days(step))), version)
 
 
 def _steps(days: Sequence[Row], rows_per_step: int) -> Iterator[list[int | None]]:

@@ -44,6 +44,11 @@ def first_item(field: str) -> Column:
     return F.get(F.col(f"ecommerce.items.{field}"), 0).alias(field)
 
 
+def item_fields(items: str, fields: tuple[str, ...]) -> Column:
+    """A list of items cut down to some fields, in a way that lets the scan skip the others."""
+    return F.arrays_zip(*(F.col(f"{items}.{name}").alias(name) for name in fields))
+
+
 def item_views(events: DataFrame) -> DataFrame:
     """Flatten each product view into its header and its first item, with numbers as text."""
     item = {name: first_item(name).cast("string") for name in VIEWED_ITEM_FIELDS}
@@ -118,7 +123,7 @@ def usable_purchases(events: DataFrame, *keep: Column | str) -> DataFrame:
 
 def order_lines(events: DataFrame, fields: tuple[str, ...], *keep: str) -> DataFrame:
     """List some fields of each purchase's lines with their `position`, each message once."""
-    lines = F.arrays_zip(*(F.col(f"ecommerce.purchase.items.{name}").alias(name) for name in fields))
+    lines = item_fields("ecommerce.purchase.items", fields)
     orders = filter_events(events, PURCHASE).select("message_id", *keep, lines.alias("lines"))
     return (
         each_message_once(orders)

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shoptrail.operators.census import field_census
 from shoptrail.operators.event_table import on_days
 from shoptrail.operators.events import each_message_once
 from shoptrail.operators.skew import join_lookup
-from shoptrail.operators.wire import parse_events, split_rejects
+from shoptrail.operators.wire import may_mention, parse_events, split_rejects
 from shoptrail.schemas import BIGINT, BOOLEAN, DOUBLE, REJECTED_MESSAGE, STRING, record
 from shoptrail.session import cached, small_table
 from shoptrail.sources.tables import AppendTable
@@ -104,21 +104,23 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
     if not (gained := _gained_paths(wide, original)):
         return
     has_new_value = " OR ".join(_has_value_sql(path) for path in gained)
-    accepted, _ = split_rejects(parse_events(messages, schema=wide))
+    keys = sorted({path.replace("[]", "").rpartition(".")[2] for path in _outermost(gained)})
+    accepted, _ = split_rejects(parse_events(messages.where(may_mention(*keys)), schema=wide))
     sent = accepted.where(has_new_value).select("message_id", F.struct(*wide.names).alias("_sent"))
-    kept = {field.name: field.dataType for field in original}
-    columns = {
-        f.name: _grafted_sql(f"`{f.name}`", field_sql("_sent", f.name), kept.get(f.name), f.dataType)
-        for f in wide
-        if f.dataType != kept.get(f.name)
+    filled = {
+        field.name: _grafted_sql(f"`{field.name}`", field_sql("_sent", field.name), old, new)
+        for field, old, new in _paired_fields(original, wide)
+        if old != new
     }
-    differs = " OR ".join(f"NOT (`{name}` <=> {sql})" for name, sql in columns.items())
+    differs = " OR ".join(f"NOT (`{name}` <=> {sql})" for name, sql in filled.items())
+    version = table.version()
     with cached(each_message_once(sent)) as sent:
-        events = join_lookup(table.read(), sent, ["message_id"])
+        events = join_lookup(table.read(version), sent, ["message_id"])
         outdated = events.where(f"_sent IS NOT NULL AND ({differs})")
-        if days := [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]:
-            filled = {name: F.expr(sql) for name, sql in columns.items()}
-            table.replace_partitions(events.where(on_days(days)).withColumns(filled))
+        days = [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]
+        if days:
+            columns = {name: F.expr(sql) for name, sql in filled.items()}
+            table.replace_partitions(events.where(on_days(days)).withColumns(columns), version)
 
 
 def filled_rows(table: AppendTable, original: StructType) -> DataFrame:
@@ -139,6 +141,12 @@ def _gained_paths(wide: StructType, original: StructType) -> Mapping[str, DataTy
     return {path: kind for path, kind in typed_paths(wide) if path not in known}
 
 
+def _outermost(paths: Collection[str]) -> list[str]:
+    """The paths that do not lie under another of them."""
+    inside = tuple(path + step for path in paths for step in (".", "[]"))
+    return [path for path in paths if not path.startswith(inside)]
+
+
 def _has_value_sql(path: str, root: str = "", depth: int = 0) -> str:
     """SQL for whether a row holds a non-null value at a path such as `a.b[].c`."""
     head, is_list, rest = path.partition("[]")
@@ -149,7 +157,17 @@ def _has_value_sql(path: str, root: str = "", depth: int = 0) -> str:
     return f"exists({value}, {entry} -> {_has_value_sql(rest, entry, depth + 1)})"
 
 
-def _grafted_sql(stored: str, sent: str, old: DataType | None, new: DataType, depth: int = 0) -> str:
+def _paired_fields(
+    old: StructType, new: StructType
+) -> list[tuple[StructField, DataType | None, DataType]]:
+    """List the fields of `new` with the type that each had in `old`, if any, and has now."""
+    earlier = {field.name: field.dataType for field in old}
+    return [(field, earlier.get(field.name), field.dataType) for field in new]
+
+
+def _grafted_sql(
+    stored: str, sent: str, old: DataType | None, new: DataType, depth: int = 0
+) -> str:
     """SQL for the stored value with the fields that `new` has over `old` taken from `sent`."""
     if old is None:
         return f"coalesce({sent}, {stored})"
@@ -161,12 +179,8 @@ def _grafted_sql(stored: str, sent: str, old: DataType | None, new: DataType, de
             entry, f"get({sent}, {offset})", old.elementType, new.elementType, depth + 1
         )
         return f"transform({stored}, ({entry}, {offset}) -> {element})"
-    kept = {field.name: field.dataType for field in old}
-    fields = ", ".join(
-        f"'{f.name}', "
-        + _grafted_sql(
-            field_sql(stored, f.name), field_sql(sent, f.name), kept.get(f.name), f.dataType, depth
-        )
-        for f in new
-    )
-    return f"if({stored} IS NULL, NULL, named_struct({fields}))"
+    fields = []
+    for field, *types in _paired_fields(old, new):
+        values = field_sql(stored, field.name), field_sql(sent, field.name)
+        fields.append(f"'{field.name}', {_grafted_sql(*values, *types, depth)}")
+    return f"if({stored} IS NULL, NULL, named_struct({', '.join(fields)}))"

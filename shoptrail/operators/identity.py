@@ -44,7 +44,7 @@ def device_groups(events: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links `(high, low)`, with `high > low`, into one from each node to its component's least.
+    """Reduce links `(high, low)` to one from each node to the least node of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains shorten geometrically, the links never grow in number, and

@@ -1,4 +1,4 @@
-"""How products sell: funnels, best sellers, list attribution and shared orders."""
+"""How products sell: funnels, best sellers and list attribution."""
 
 from datetime import timedelta
 
@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import period_number, shifted
-from shoptrail.operators.events import each_message_once, filter_events, first_item, order_lines
+from shoptrail.operators.events import filter_events, first_item, order_lines
 from shoptrail.operators.skew import join_lookup, top_rows
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.session import checkpointed
 
-_TILE_ITEMS = 32
-
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Count per product the users who viewed it, then put it in the cart, then bought it."""
@@ -102,13 +100,14 @@ def attribute_to_lists(events: DataFrame, lookback: timedelta = timedelta(hours=
         period.alias("period"),
     )
     so_far = Window.partitionBy("user_id", "item_id", "period").orderBy("event_datetime")
+    in_reach = F.col("event_datetime") <= shifted("view.event_datetime", lookback)
     credited = (
         views.unionByName(purchases, allowMissingColumns=True)
         .where("item_id IS NOT NULL AND event_datetime IS NOT NULL")
         .groupBy(*moment, "period")
         .agg(F.max("view").alias("view"), F.bool_or(F.col("view").isNull()).alias("bought"))
         .withColumn("view", F.last("view", ignorenulls=True).over(so_far))
-        .where(F.col("bought") & (F.col("event_datetime") <= shifted("view.event_datetime", lookback)))
+        .where(F.col("bought") & in_reach)
         .select(*moment, F.col("view.message_id").alias("view_message_id"), "view.item_list_id")
     )
     return join_lookup(lines, credited, moment).select(
@@ -119,61 +118,3 @@ def attribute_to_lists(events: DataFrame, lookback: timedelta = timedelta(hours=
         "view_message_id",
         "item_list_id",
     )
-
-
-def shared_orders(events: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Find the pairs of products that share at least `min_baskets` orders, with their lift."""
-    items = F.array_sort(F.array_distinct(F.array_compact("ecommerce.purchase.items.item_id")))
-    orders = filter_events(events, PURCHASE).select("message_id", items.alias("items"))
-    baskets = checkpointed(
-        each_message_once(orders)
-        .where(F.array_size("items") > 0)
-        .groupBy("items")
-        .agg(F.min("message_id").alias("basket"), F.count("*").alias("orders"))
-    )
-    lines = baskets.select("basket", "orders", F.explode("items").alias("item_id"))
-    frequent = (
-        lines.groupBy("item_id")
-        .agg(F.sum("orders").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    pairs = _pair_counts(join_lookup(lines, frequent, ["item_id"], "left_semi"))
-    pairs = pairs.where(F.col("together") >= min_baskets)
-    for side in "ab":
-        item = f"item_{side}"
-        pairs = join_lookup(pairs, frequent.toDF(item, f"baskets_{side}"), [item])
-    all_baskets = baskets.agg(F.sum("orders")).scalar()
-    lift = F.col("together") / F.col("baskets_a") * (all_baskets / F.col("baskets_b"))
-    return pairs.withColumn("lift", lift)
-
-
-def _pair_counts(lines: DataFrame) -> DataFrame:
-    """Sum the `orders` of the baskets that hold both of two products.
-
-    A large basket is cut into tiles of a fixed size that different tasks count, and each task
-    adds up its counts before the shuffle.
-    """
-    baskets = (
-        lines.groupBy("basket", "orders")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
-        .where(F.array_size("items") > 1)
-    )
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tiles = (
-        baskets.selectExpr("*", f"explode(sequence(1, size(items), {_TILE_ITEMS})) AS a")
-        .selectExpr("*", f"explode(sequence(a, size(items), {_TILE_ITEMS})) AS b")
-        .selectExpr(
-            "xxhash64(basket, a, b) AS tile",
-            "orders",
-            f"slice(items, a, {_TILE_ITEMS}) AS lower_items",
-            f"slice(items, b, {_TILE_ITEMS}) AS higher_items",
-        )
-        .repartition(cores, "tile")
-    )
-    return (
-        tiles.selectExpr("orders", "higher_items", "explode(lower_items) AS item_a")
-        .selectExpr("orders", "item_a", "explode(higher_items) AS item_b")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("orders").alias("together"))
-    )

@@ -74,7 +74,9 @@ def with_totals_before(
     across = earlier.partitionBy(*keys).orderBy(SLICE)
     within = earlier.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_first(order))
     carried = sums.select(*keys, SLICE, *(F.sum(name).over(across).alias(name) for name in amounts))
-    before = {total: F.coalesce(F.sum(name).over(within), F.lit(0)) for total, name in totals.items()}
+    before = {
+        total: F.coalesce(F.sum(name).over(within), F.lit(0)) for total, name in totals.items()
+    }
     return (
         rows.unionByName(carried.dropna(how="all", subset=amounts), allowMissingColumns=True)
         .withColumns(before)

@@ -12,7 +12,7 @@ from shoptrail.operators.events import each_message_once, purchase_values
 from shoptrail.operators.skew import SLICE, with_slices, with_totals_before
 from shoptrail.session import checkpointed
 
-_MILESTONES_PER_BLOCK = 10_000
+_BLOCK_SIZE = 10_000
 
 
 def spend_per_user(purchases: DataFrame) -> DataFrame:
@@ -50,11 +50,10 @@ def spend_milestones(
     )
     # A flood of copies passes many milestones at once, so they are listed in blocks.
     return (
-        due.selectExpr("*", f"explode(sequence(first_due, last_due, {_MILESTONES_PER_BLOCK})) block")
+        due.selectExpr("*", f"explode(sequence(first_due, last_due, {_BLOCK_SIZE})) AS block")
         .repartition(purchases.sparkSession.sparkContext.defaultParallelism, "user_id", "block")
         .selectExpr(
-            "*",
-            f"explode(sequence(block, least(last_due, block + {_MILESTONES_PER_BLOCK - 1}))) due",
+            "*", f"explode(sequence(block, least(last_due, block + {_BLOCK_SIZE - 1}))) AS due"
         )
         .selectExpr(
             "user_id",
@@ -113,7 +112,8 @@ def value_distribution(purchases: DataFrame, width: float = 100.0) -> DataFrame:
         )
     )
     total = buckets.agg(F.sum("purchases")).scalar()
-    running = with_totals_before(with_slices(buckets, "bucket"), [], "bucket", {"below": "purchases"})
+    sliced = with_slices(buckets, "bucket")
+    running = with_totals_before(sliced, [], "bucket", {"below": "purchases"})
     return running.select(
         *buckets.columns,
         (F.col("purchases") / total).alias("share"),

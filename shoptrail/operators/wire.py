@@ -5,6 +5,9 @@ time like '2024-3-5 7:08:09', `event` and `user_id` are not null, and every othe
 its type. Numbers may be quoted, and unknown keys are ignored. All functions take tables or streams.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -47,12 +50,19 @@ def drop_accepted_input(parsed: DataFrame, column: str) -> DataFrame:
     return parsed.withColumn(column, F.when(F.isnotnull("reject_reason"), F.col(column)))
 
 
+def may_mention(*words: str) -> Column:
+    """Tell without parsing whether `data` can hold one of the words as a key or string.
+
+    JSON can only hide a word behind an escape, so this spares most other messages the parser.
+    """
+    escape = "\\u" if all(word.isidentifier() for word in words) else "\\"
+    return reduce(or_, (F.col("data").contains(word) for word in (*words, escape)))
+
+
 def valid_events(messages: DataFrame, named: str | None = None) -> DataFrame:
     """Keep the messages that hold a valid event, optionally of one name, as typed rows."""
     if named is not None:
-        # JSON can only hide a word behind an escape, so most other events need no parsing.
-        escape = "\\u" if named.isidentifier() else "\\"
-        messages = messages.where(F.col("data").contains(named) | F.col("data").contains(escape))
+        messages = messages.where(may_mention(named))
     events = parse_events(messages).where("reject_reason IS NULL").drop("data", "reject_reason")
     return events if named is None else events.where(F.col("event") == named)
 

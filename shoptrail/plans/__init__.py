@@ -1,7 +1,7 @@
 """Whole jobs, from the input tables to a result.
 
 Each job is a function `(spark, data_dir)` in the `jobs` module of its subject. One that writes
-tables or models also takes `work_dir`, the warehouse to use; run again with the same one, it carries
-on where it stopped. Where SQL can state a job's result, a DuckDB query of the same name lies beside
-it, and the tests compare the two.
+tables or models also takes `work_dir`, the warehouse to use; run again with the same one, it
+carries on where it stopped. Where SQL can state a job's result, a DuckDB query of the same name
+lies beside it, and the tests compare the two.
 """

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -31,13 +32,12 @@ def expected_sql() -> dict[str, str]:
     """Return the DuckDB queries by job name. `${name}` in one stands for `shared_sql/name.sql`."""
     root = resources.files(__package__)
 
-    def expanded(sql: str) -> str:
-        return _INCLUDE.sub(
-            lambda match: expanded((root / "shared_sql" / f"{match[1]}.sql").read_text("utf-8")), sql
-        )
+    def expanded(file: Traversable) -> str:
+        sql = file.read_text("utf-8")
+        return _INCLUDE.sub(lambda match: expanded(root / "shared_sql" / f"{match[1]}.sql"), sql)
 
     return {
-        file.name.removesuffix(".sql"): expanded(file.read_text("utf-8"))
+        file.name.removesuffix(".sql"): expanded(file)
         for subject in SUBJECTS
         for file in sorted((root / subject).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql")

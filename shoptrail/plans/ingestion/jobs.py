@@ -70,7 +70,9 @@ def rejected_deliveries(
     return quarantine.read().drop("received_at")
 
 
-def ingest_push_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_push_events(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Decode and validate pushed events, and append them with their weekday to a table by day.
 
     Refused deliveries are quarantined, and redeliveries are stored again. Returns a flat digest of
@@ -128,7 +130,8 @@ def stream_views_and_spend(
     Returns, for each user in either table, a summary of their views and their last logged total.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(analytics.start_analytics(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    drain(analytics.start_analytics(messages, warehouse))
     views, log = warehouse.item_views.read(), warehouse.spend_log.read()
     viewers = views.groupBy("user_id").agg(
         F.count("*").alias("view_rows"),
@@ -152,12 +155,15 @@ def run_three_consumers(
     the 1,000 rows that make training worthwhile.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(*ingestion.start_consumers(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    drain(*ingestion.start_consumers(messages, warehouse))
     topic = read_table(spark, data_dir, "topic_messages", spread=False)
     return sink_counts(_checked_sinks(topic, warehouse))
 
 
-def collect_and_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def collect_and_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Take the tag's requests all the way: publish them, then run the topic's three consumers.
 
     Returns the row count of the topic, of the refused requests and of each consumer's sinks.

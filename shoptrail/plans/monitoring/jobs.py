@@ -43,7 +43,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's copies, unknown events, missing devices and items, and unusable purchases."""
+    """Count each day's copies, unknown events, missing fields and unusable purchases."""
     return quality.daily_quality(read_table(spark, data_dir, "click_events"))
 
 

@@ -29,7 +29,8 @@ def stream_running_spend(
 ) -> DataFrame:
     """Log each user's cumulative spend after every tenth purchase that the topic delivers."""
     warehouse = Warehouse(spark, work_dir)
-    drain(analytics.start_spend_log(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    drain(analytics.start_spend_log(messages, warehouse))
     return warehouse.spend_log.read().drop("message_id")
 
 
@@ -48,7 +49,7 @@ def resume_running_spend(
 ) -> DataFrame:
     """Continue the spend log from the totals of the stored events, skipping messages they hold."""
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages")
+    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
     history = read_table(spark, data_dir, "click_events")
     drain(analytics.start_spend_log(messages, warehouse, history=history))
     return warehouse.spend_log.read()

@@ -4,12 +4,15 @@ A cluster model flags the purchases nearest to its centroid number 1. The deploy
 in `deployed_centroids` with the latest `deployed_at`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.models import evaluation, scoring
 from shoptrail.models.centroids import Deployments
 from shoptrail.models.classifiers import Classifier, usable_examples
+from shoptrail.models.following import Follower
 from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
 from shoptrail.operators.deliveries import ids_in_range
 from shoptrail.operators.drift import population_stability
@@ -72,14 +75,15 @@ def stream_score_by_model_version(
     """Score each purchase of the topic by the model that was in service when it was published."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    drain(detection.start_versioned_scoring(messages, lambda: _centroids(spark, data_dir), warehouse))
+    read_centroids = partial(_centroids, spark, data_dir)
+    drain(detection.start_versioned_scoring(messages, read_centroids, warehouse))
     return warehouse.versioned_scores.read()
 
 
 def stream_anomaly_rate(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Watch each hour's share of flagged purchases, and its revenue with the anomalies set apart."""
+    """Watch each hour's share of flagged purchases, and its revenue with and without them."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     model = _deployments(spark, data_dir).latest
@@ -90,11 +94,11 @@ def stream_anomaly_rate(
 def stream_centroid_updates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Let the deployed model follow the topic, moving its centroids daily as older purchases fade."""
+    """Let the deployed model follow the topic, moving daily while older purchases fade."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    model = _deployments(spark, data_dir).latest
-    drain(detection.start_centroid_following(messages, model, warehouse))
+    follower = Follower(_deployments(spark, data_dir).latest)
+    drain(detection.start_centroid_following(messages, follower, warehouse))
     return warehouse.daily_centroids.read()
 
 
@@ -117,7 +121,7 @@ def answer_prediction_requests(
 def score_history_with_both_detectors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Score the stored purchases with the deployed clusters and the tree, to see where they differ."""
+    """Score the stored purchases with both detectors, to see where they differ."""
     warehouse = Warehouse(spark, work_dir)
     detectors = {
         CLUSTERS: _deployments(spark, data_dir).latest,
@@ -170,7 +174,7 @@ def profile_deployed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every deployed model against the labeled purchases: accuracy, precision and recall."""
+    """Measure every deployed model against the labels: accuracy, precision and recall."""
     examples = usable_examples(read_table(spark, data_dir, "labeled_purchases"))
     return evaluation.assess_deployments(examples, _centroids(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import audience, identity, products, sketches
+from shoptrail.operators import audience, baskets, identity, products, sketches
 from shoptrail.operators.events import cart_lines
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
@@ -59,11 +59,11 @@ def list_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that share two or more orders, and how much more often than by chance."""
-    return products.shared_orders(read_table(spark, data_dir, "click_events"))
+    return baskets.shared_orders(read_table(spark, data_dir, "click_events"))
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when the shop is busy: views, cart additions, purchases and users by weekday and hour."""
+    """Show when the shop is busy: views, carts, purchases and users by weekday and hour."""
     return audience.weekly_rhythm(read_table(spark, data_dir, "click_events"))
 
 
@@ -78,7 +78,7 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_users_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link accounts that share devices, directly or through others, and total each group's spend."""
+    """Link accounts that share devices, even through others, and total each group's spend."""
     return identity.device_groups(read_table(spark, data_dir, "click_events"))
 
 

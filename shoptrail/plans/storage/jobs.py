@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.operators import event_table, evolution
 from shoptrail.operators.deliveries import new_messages
-from shoptrail.operators.events import each_message_once, first_item, with_item_counts, with_weekday
+from shoptrail.operators.events import first_item, with_item_counts, with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import to_messages, wire_fields
@@ -99,7 +99,7 @@ def compact_event_table(
 def apply_default_cleaning(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Clean each stored message once, so that stray case, spaces and query strings split no figures.
+    """Clean each stored message once, so that stray case and spaces no longer split the figures.
 
     Events left without a name or user are quarantined. Returns the cleaned fields of the others.
     """
@@ -123,7 +123,7 @@ def apply_default_cleaning(
 def recover_rejected_timestamps(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the messages that were refused only for their time format, if their time is unambiguous.
+    """Store the messages refused only for their time format, if their time is unambiguous.
 
     Returns every message whose only fault is its time, and whether it was recovered.
     """

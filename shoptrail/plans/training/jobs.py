@@ -12,7 +12,7 @@ from shoptrail.models.classifiers import candidate_estimators, is_held_out, usab
 from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
 from shoptrail.operators import events, sketches, spend
 from shoptrail.schemas import BIGINT, CENTROID, DOUBLE, INT, TRAINING_RUN, record
-from shoptrail.session import cached, small_table
+from shoptrail.session import checkpointed, small_table
 from shoptrail.sources.inputs import read_table
 from shoptrail.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ _REFINED_CENTROID = record(record(deployed_at=BIGINT), CENTROID, purchases=BIGIN
 
 
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift each stored purchase's features out of the nested record, and tell if they are usable."""
+    """Lift each purchase's features out of the nested record, and tell if they are usable."""
     stored = read_table(spark, data_dir, "click_events")
     features = events.purchase_features(stored, "message_id", "user_id")
     return features.withColumn("usable", events.is_usable())
@@ -78,13 +78,13 @@ def fit_scaled_clusters(
 ) -> DataFrame:
     """Train the cluster detector on standardized features, so that all three weigh the same.
 
-    The scaling is saved with the model. Centroids are in original units, costs in standardized ones.
+    The scaling is saved with the model. Centroids keep their units; costs are standardized.
     """
     return train_cluster_detector(spark, data_dir, work_dir, standardize=True)
 
 
 def refine_centroids(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Refit each deployed model to the stored purchases from its own centroids, keeping their numbers.
+    """Refit each deployed model to the stored purchases from its own, numbered centroids.
 
     Returns the centroids after the last of Lloyd's iterations, with the purchases they had in it.
     """
@@ -121,14 +121,13 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tree_detector(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Train a decision tree on the labeled purchases, test it on a held-out quarter, and publish it.
+    """Train a tree on the labeled purchases, test it on a held-out quarter, and publish it.
 
     Returns each message's label and the prediction of the tree as read back, with the accuracy.
     """
     registry = ModelRegistry(Warehouse(spark, work_dir), TREE)
     examples = _examples(spark, data_dir)
-    with cached(examples):
-        version = training.train_tree(examples, registry)
+    version = training.train_tree(examples, registry)
     accuracy = F.lit(registry.notes(version)["accuracy"]).cast("double").alias("accuracy")
     predicted = registry.load(version).score(examples, "predicted")
     is_test = is_held_out().alias("is_test")
@@ -174,4 +173,4 @@ def _purchases(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_examples(read_table(spark, data_dir, "labeled_purchases"))
+    return checkpointed(usable_examples(read_table(spark, data_dir, "labeled_purchases")))

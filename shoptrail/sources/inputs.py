@@ -7,6 +7,7 @@ from shoptrail.schemas import INPUTS
 from shoptrail.sources.files import Folder
 
 _JSON_TABLES = ("topic_messages", "push_envelopes", "tag_posts", "prediction_requests")
+_BYTES_PER_BATCH = 256 << 30
 
 # Spark gives each task at least 4 MB of a file, but parsing keeps one busy with far less.
 _BYTES_PER_SCAN_TASK = 4 << 20
@@ -23,13 +24,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return _spread(rows, name, location) if spread else rows
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read an input table as a stream. If it is a folder, files added later arrive too."""
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = True, ordered: bool = False
+) -> DataFrame:
+    """Read an input table as a stream. If it is a folder, files added later arrive too.
+
+    A large backlog comes in several batches, so that a failure repeats only one. Its files need not
+    follow `message_id`, so for an `ordered` consumer it comes as one batch, which that sorts.
+    """
     location = Folder(spark, data_dir) / f"{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = Folder(spark, data_dir) / f"{{{name}.parquet}}"
     source = location if location.file_size() is None else pattern
-    rows = stream_files(spark, source.path, INPUTS[name])
+    limit = {} if ordered else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    rows = stream_files(spark, source.path, INPUTS[name], **limit)
     return _spread(rows, name, location) if spread else rows
 
 

@@ -2,7 +2,8 @@
 
 Every write is a new folder, `write=<number>.<mode>.<label>`, which appears whole or not at all.
 A write whose label is already there is skipped, so a replayed micro-batch changes nothing. Nothing
-is overwritten or removed: later writes supersede earlier ones. A table has one writer at a time.
+is overwritten or removed: later writes supersede earlier ones. One job at a time may add to a
+table, and one more may replace partitions beside it.
 """
 
 import uuid
@@ -51,12 +52,19 @@ class _Table:
         """Tell whether the write with this label has completed."""
         return any(write.label == label for write in self.writes())
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None, *partition_by: str) -> None:
+    def version(self) -> int:
+        """Return the number of the last write, 0 if there is none."""
+        return max((write.number for write in self.writes()), default=0)
+
+    def _next_write(self, mode: str, label: str | None) -> Write | None:
+        """Name the next write, or return None if its label has been written."""
         earlier = self.writes()
         if any(write.label == label for write in earlier):
-            return
-        number = earlier[-1].number + 1 if earlier else 1
-        with self.folder.publishing(Write(number, mode, label or uuid.uuid4().hex).name) as pending:
+            return None
+        return Write(earlier[-1].number + 1 if earlier else 1, mode, label or uuid.uuid4().hex)
+
+    def _write(self, rows: DataFrame, write: Write, *partition_by: str) -> None:
+        with self.folder.publishing(write.name) as pending:
             rows.write.partitionBy(*partition_by).parquet(pending.path)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
@@ -98,16 +106,18 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is absent. Under one label they are added once."""
-        self._write_rows(rows, "append", label)
+        if write := self._next_write("append", label):
+            self._write_rows(rows, write)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of every partition in which they lie."""
-        self._write_rows(rows, "replace", None)
+    def replace_partitions(self, rows: DataFrame, version: int) -> None:
+        """Put `rows` in place of what their partitions held at `version`. Later appends stay."""
+        self._write_rows(rows, Write(version, "replace", f"{len(self.writes()):010d}"))
 
-    def read(self) -> DataFrame:
-        """Return the rows as of now. Later writes do not affect the result."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """Return the rows as of now, or as of a version. Later writes do not affect the result."""
         schema = self.schema
-        return self._scan(self._sort_folders()[0], schema).select(*schema.names)
+        writes = [write for write in self.writes() if version is None or write.number <= version]
+        return self._scan(self._sort_folders(writes)[0], schema).select(*schema.names)
 
     def stream(self, **options) -> DataFrame:
         """Stream the appended rows, past and future, without the partition column."""
@@ -118,23 +128,23 @@ class AppendTable(_Table):
 
     def superseded(self) -> list[str]:
         """List the folders that new readers ignore, for the storage's retention policy."""
-        return [(self.folder / name).path for name in self._sort_folders()[1]]
+        return [(self.folder / name).path for name in self._sort_folders(self.writes())[1]]
 
-    def _write_rows(self, rows: DataFrame, mode: str, label: str | None) -> None:
+    def _write_rows(self, rows: DataFrame, write: Write) -> None:
         schema = self.schema
         # Converting rebuilds every nested value, even where the types already agree.
         agrees = {(f.name, f.dataType.simpleString()) for f in schema} <= set(rows.dtypes)
         rows = rows.select(*schema.names) if agrees else rows.to(schema)
         if self.partition_by is None:
-            self._write(rows, mode, label)
+            self._write(rows, write)
         else:
             # Rebalancing gives a quiet partition one file and splits a busy one among tasks.
-            self._write(rows.hint("rebalance", self.partition_by), mode, label, self.partition_by)
+            self._write(rows.hint("rebalance", self.partition_by), write, self.partition_by)
 
-    def _sort_folders(self) -> tuple[list[str], list[str]]:
+    def _sort_folders(self, writes: Sequence[Write]) -> tuple[list[str], list[str]]:
         """Split the folders into those that hold current rows and those replaced since."""
         live, stale, replaced = [], [], set()
-        for write in reversed(self.writes()):
+        for write in reversed(writes):
             if not replaced and write.mode == "append":
                 live.append(write.name)
                 continue
@@ -178,20 +188,18 @@ class KeyedTable(_Table):
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> None:
         """Update or insert `rows`, one per key, and drop the other keys found in `removed`."""
-        changes = rows.to(self._schema).withColumn("_removed", F.lit(False))
         recent = self._recent_writes()
-        if not recent:
-            self._write(changes, "snapshot", label)
+        mode = "upsert" if 0 < len(recent) < self.snapshot_every else "snapshot"
+        if not (write := self._next_write(mode, label)):
             return
-        if removed is not None:
+        changes = rows.to(self._schema).withColumn("_removed", F.lit(False))
+        if recent and removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(recent) < self.snapshot_every:
-            self._write(changes, "upsert", label)
-        else:
-            newest = changes.withColumn("write", F.lit("newer than any number"))
-            table = self._last_per_key(self._changes(recent).unionByName(newest))
-            self._write(table, "snapshot", label)
+        if recent and mode == "snapshot":
+            newest = changes.withColumn("write", F.lit(write.name.removeprefix("write=")))
+            changes = self._last_per_key(self._changes(recent).unionByName(newest))
+        self._write(changes, write)
 
     def accumulate(
         self,

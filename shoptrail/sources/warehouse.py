@@ -55,7 +55,9 @@ class Warehouse:
         self.minute_revenue = KeyedTable(
             tables / "minute_revenue", schemas.MINUTE_REVENUE, ["minute_start"]
         )
-        self.hour_revenue = KeyedTable(tables / "hour_revenue", schemas.HOUR_REVENUE, ["hour_start"])
+        self.hour_revenue = KeyedTable(
+            tables / "hour_revenue", schemas.HOUR_REVENUE, ["hour_start"]
+        )
         self.revenue_corrections = AppendTable(
             tables / "revenue_corrections", schemas.REVENUE_CORRECTION
         )
@@ -70,7 +72,9 @@ class Warehouse:
         )
         self.bought_items = AppendTable(tables / "bought_items", schemas.BOUGHT_ITEM, "bought_on")
         self.abandoned_additions = KeyedTable(
-            tables / "abandoned_additions", schemas.CART_ADDITION, ["message_id", "item_id"]
+            tables / "abandoned_additions",
+            schemas.CART_ADDITION,
+            ["user_id", "item_id", "message_id"],
         )
         self.daily_users = KeyedTable(tables / "daily_users", schemas.DAILY_USERS, ["event_date"])
 

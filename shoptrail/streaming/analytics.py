@@ -4,8 +4,6 @@ Running totals live in warehouse tables and not in per-key stream state, which w
 purchases of a busy account through one task.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,22 +15,28 @@ from shoptrail.operators.wire import drop_accepted_input, parse_events, split_re
 from shoptrail.schemas import PURCHASE, VIEW
 from shoptrail.session import cached, concurrently
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import first_deliveries, require_never_started, start_batches
+from shoptrail.streaming.consumer import (
+    CATCH_UP,
+    StreamOptions,
+    first_deliveries,
+    require_never_started,
+    start_batches,
+)
 
 
 def start_item_views(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append one flat row for each product view to `item_views`."""
     require_never_started(warehouse, "analytics")
     views, append = item_views(valid_events(messages, VIEW)), warehouse.item_views.append
-    return start_batches(views, append, warehouse, "item_views", every, cache=False)
+    return start_batches(views, append, warehouse, "item_views", options, cache=False)
 
 
 def start_spend_log(
     messages: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     history: DataFrame | None = None,
     purchases_per_row: int = 10,
 ) -> StreamingQuery:
@@ -51,13 +55,13 @@ def start_spend_log(
         _log_spend(unseen, warehouse, label, purchases_per_row)
 
     purchases = purchase_values(valid_events(messages, PURCHASE), "message_id", "user_id")
-    return start_batches(purchases, log, warehouse, "spend_log", every)
+    return start_batches(purchases, log, warehouse, "spend_log", options)
 
 
 def start_analytics(
     messages: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     purchases_per_row: int = 10,
 ) -> StreamingQuery:
     """Parse the topic once, and feed `item_views`, `spend_log` and `analytics_rejects` from it.
@@ -77,7 +81,7 @@ def start_analytics(
         )
 
     parsed = drop_accepted_input(parse_events(messages), "data")
-    return start_batches(parsed, fan_out, warehouse, "analytics", every)
+    return start_batches(parsed, fan_out, warehouse, "analytics", options)
 
 
 def _log_spend(purchases: DataFrame, warehouse: Warehouse, label: str, per_row: int) -> None:
@@ -89,7 +93,7 @@ def _log_spend(purchases: DataFrame, warehouse: Warehouse, label: str, per_row:
 
 
 def start_current_spend(
-    messages: DataFrame, history: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, history: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Load `current_spend` from stored events, then add each new purchase of the topic once."""
 
@@ -109,5 +113,6 @@ def start_current_spend(
     if not warehouse.current_spend.writes():
         stored = each_message_once(purchase_values(history, *columns))
         warehouse.current_spend.upsert(totals(stored, streamed=False))
-    purchases = first_deliveries(purchase_values(valid_events(messages, PURCHASE), *columns))
-    return start_batches(purchases, add, warehouse, "current_spend", every)
+    purchases = purchase_values(valid_events(messages, PURCHASE), *columns)
+    unique = first_deliveries(purchases, options)
+    return start_batches(unique, add, warehouse, "current_spend", options)

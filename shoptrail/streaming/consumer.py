@@ -1,16 +1,14 @@
-"""Starting stream consumers so that a stop at any moment neither loses nor repeats a row.
-
-Every `start_*` function of this package takes `every`. Left at None, the consumer works off what
-has arrived and ends; given a duration, it keeps running and looks for new rows that often.
-"""
+"""Starting stream consumers so that a stop at any moment neither loses nor repeats a row."""
 
 import threading
 import zlib
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryException
 
 from shoptrail.functions.times import interval_text
@@ -30,12 +28,28 @@ _MORE_THAN_ANY_PARTITIONS = 10_000_000
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a consumer runs.
+
+    Without `every`, it works off what has arrived and ends; with it, it keeps running and looks for
+    new rows that often. A consumer that counts each message once keeps every id for good, unless
+    `remember_ids` limits for how long; a copy that comes later than that counts again.
+    """
+
+    every: timedelta | None = None
+    remember_ids: timedelta | None = None
+
+
+CATCH_UP = StreamOptions()
+
+
 def start_appending(
-    rows: DataFrame, table: SinkTable, warehouse: Warehouse, name: str, every: timedelta | None
+    rows: DataFrame, table: SinkTable, warehouse: Warehouse, name: str, options: StreamOptions
 ) -> StreamingQuery:
     """Append a stream to one table through Spark's file sink."""
     writer = rows.to(table.schema).writeStream.format("parquet").option("path", table.folder.path)
-    return _start(writer, warehouse, name, every)
+    return _start(writer, warehouse, name, options)
 
 
 def start_batches(
@@ -43,7 +57,7 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     warehouse: Warehouse,
     name: str,
-    every: timedelta | None,
+    options: StreamOptions,
     cache: bool = True,
 ) -> StreamingQuery:
     """Call `handle` with the new or updated rows of each micro-batch, and a label for its writes.
@@ -67,7 +81,7 @@ def start_batches(
     # A batch that remembers its hash partitioning misses the cache when one query reads it twice.
     # This step forgets the partitioning and merges nothing.
     writer = rows.coalesce(_MORE_THAN_ANY_PARTITIONS).writeStream
-    return _start(writer.outputMode("update").foreachBatch(run), warehouse, name, every)
+    return _start(writer.outputMode("update").foreachBatch(run), warehouse, name, options)
 
 
 def require_never_started(warehouse: Warehouse, *rivals: str) -> None:
@@ -89,12 +103,8 @@ def drain(*consumers: StreamingQuery) -> None:
         raise failures[0]
 
 
-def first_deliveries(rows: DataFrame, within: timedelta | None = None) -> DataFrame:
-    """Pass on each `message_id` of a stream once, however much later its copies come.
-
-    The state keeps every id. Where the topic bounds how late anything can be delivered, `within`
-    lets ids expire by `publish_time`; rows later than that are then dropped.
-    """
+def first_deliveries(rows: DataFrame, options: StreamOptions) -> DataFrame:
+    """Pass on the first delivery of each `message_id` of a stream. None is ever dropped as late."""
 
     # Streaming deduplication has no step before its shuffle, so without this one a flood of copies
     # would all reach one task.
@@ -106,19 +116,25 @@ def first_deliveries(rows: DataFrame, within: timedelta | None = None) -> DataFr
             yield batch.take(firsts)
 
     thinned = rows.mapInArrow(drop_nearby_copies, rows.schema)
-    if within is None:
+    if options.remember_ids is None:
         return thinned.dropDuplicates(["message_id"])
-    bounded = thinned.withWatermark("publish_time", interval_text(within))
-    return bounded.dropDuplicatesWithinWatermark(["message_id"])
+    # Ids expire by the time of processing, by which no row can be late.
+    return (
+        thinned.withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", interval_text(options.remember_ids))
+        .dropDuplicatesWithinWatermark(["message_id"])
+        .drop("_seen_at")
+    )
 
 
 def _start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: timedelta | None
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, options: StreamOptions
 ) -> StreamingQuery:
     spark = warehouse.spark
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    every = options.every
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = (
         writer.queryName(f"{name}_{zlib.crc32(warehouse.folder.path.encode()):08x}")

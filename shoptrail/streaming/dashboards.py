@@ -18,11 +18,11 @@ from shoptrail.operators.skew import top_rows
 from shoptrail.operators.wire import valid_events
 from shoptrail.schemas import PURCHASE, VIEW
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import first_deliveries, start_batches
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
 
 
 def start_minute_traffic(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep the deliveries and payload bytes of each publishing minute in `minute_traffic`."""
     size = F.coalesce(F.octet_length("data"), F.lit(0)).cast("long")
@@ -35,23 +35,25 @@ def start_minute_traffic(
         )
         .withColumn("per_second", F.col("deliveries") / MINUTE.total_seconds())
     )
-    return start_batches(traffic, warehouse.minute_traffic.upsert, warehouse, "minute_traffic", every)
+    upsert = warehouse.minute_traffic.upsert
+    return start_batches(traffic, upsert, warehouse, "minute_traffic", options)
 
 
 def start_minute_revenue(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep the number and value of the purchases made in each minute in `minute_revenue`."""
     minute = period_start("event_datetime", MINUTE).alias("minute_start")
     purchases = purchase_values(valid_events(messages, PURCHASE), "message_id", minute)
-    revenue = _revenue_by(first_deliveries(purchases), "minute_start")
-    return start_batches(revenue, warehouse.minute_revenue.upsert, warehouse, "minute_revenue", every)
+    revenue = _revenue_by(first_deliveries(purchases, options), "minute_start")
+    upsert = warehouse.minute_revenue.upsert
+    return start_batches(revenue, upsert, warehouse, "minute_revenue", options)
 
 
 def start_hour_closing(
     messages: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     grace: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
     """Total each hour's purchases in `hour_revenue`, and list late ones in `revenue_corrections`.
@@ -66,13 +68,15 @@ def start_hour_closing(
         warehouse.hour_revenue.accumulate(_revenue_by(batch.where(~late), "hour_start"), label)
 
     hour = period_start("event_datetime", HOUR).alias("hour_start")
-    purchases = purchase_values(valid_events(messages, PURCHASE), "message_id", "publish_time", hour)
-    return start_batches(first_deliveries(purchases), route, warehouse, "hour_closing", every)
+    events = valid_events(messages, PURCHASE)
+    unique = first_deliveries(purchase_values(events, "message_id", "publish_time", hour), options)
+    return start_batches(unique, route, warehouse, "hour_closing", options)
 
 
 def corrected_hours(warehouse: Warehouse) -> DataFrame:
     """Set each hour's on-time totals beside those of its corrections."""
-    on_time = warehouse.hour_revenue.read().toDF("hour_start", "on_time_purchases", "on_time_revenue")
+    on_time = warehouse.hour_revenue.read()
+    on_time = on_time.toDF("hour_start", "on_time_purchases", "on_time_revenue")
     late = _revenue_by(warehouse.revenue_corrections.read(), "hour_start")
     late = late.toDF("hour_start", "late_purchases", "late_revenue")
     return on_time.join(late, "hour_start", "full").fillna(0)
@@ -85,14 +89,14 @@ def _revenue_by(purchases: DataFrame, window: str) -> DataFrame:
 
 
 def start_hour_anomalies(
-    messages: DataFrame, detector: Detector, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, detector: Detector, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each hour's share of flagged purchases, and its revenue by flag, in `hour_anomalies`."""
     hour = period_start("event_datetime", HOUR).alias("hour_start")
     purchases = usable_purchases(valid_events(messages, PURCHASE), "message_id", hour)
     anomaly, value = F.col("anomaly"), F.col("value")
     rates = (
-        detector.score(first_deliveries(purchases))
+        detector.score(first_deliveries(purchases, options))
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("purchases"),
@@ -102,13 +106,14 @@ def start_hour_anomalies(
         )
         .withColumn("anomaly_rate", F.col("anomalies") / F.col("purchases"))
     )
-    return start_batches(rates, warehouse.hour_anomalies.upsert, warehouse, "hour_anomalies", every)
+    upsert = warehouse.hour_anomalies.upsert
+    return start_batches(rates, upsert, warehouse, "hour_anomalies", options)
 
 
 def start_trending_items(
     events: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     places: int = 5,
     length: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
@@ -124,13 +129,16 @@ def start_trending_items(
             .groupBy("window_start", "item_id")
             .agg(F.max("views").alias("views"))
         )
-        table.upsert(top_rows(contenders, "window_start", [F.desc("views"), "item_id"], places), label)
+        order = [F.desc("views"), "item_id"]
+        table.upsert(top_rows(contenders, "window_start", order, places), label)
 
-    views = filter_events(events, VIEW).select("message_id", "event_datetime", first_item("item_id"))
+    views = filter_events(events, VIEW).select(
+        "message_id", "event_datetime", first_item("item_id")
+    )
     counts = (
-        first_deliveries(views.dropna())
+        first_deliveries(views.dropna(), options)
         .groupBy(F.window("event_datetime", interval_text(length), interval_text(slide)), "item_id")
         .count()
         .selectExpr("window.start AS window_start", "item_id", "count AS views")
     )
-    return start_batches(counts, rank, warehouse, "trending_items", every)
+    return start_batches(counts, rank, warehouse, "trending_items", options)

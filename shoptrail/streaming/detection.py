@@ -1,25 +1,24 @@
 """Consumers whose models change while they run: redeployed, retrained or following the stream."""
 
-from collections import defaultdict
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import DAY, period_number, utc_date
-from shoptrail.models.centroids import Centroid, ClusterModel, Deployments, is_anomalous
-from shoptrail.models.kmeans import measure
+from shoptrail.models.centroids import Deployments, is_anomalous
+from shoptrail.models.following import DailyCentroid, Follower, model_of
 from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
 from shoptrail.models.training import train_detectors
 from shoptrail.operators.envelopes import parse_deliveries
 from shoptrail.operators.events import each_message_once, usable_purchases
 from shoptrail.operators.wire import drop_accepted_input, valid_events
-from shoptrail.schemas import CENTROID, DAILY_CENTROID, FEATURES, PURCHASE, TRAINING_RUN
+from shoptrail.schemas import DAILY_CENTROID, PURCHASE, TRAINING_RUN
 from shoptrail.session import cached, small_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import first_deliveries, start_batches
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
 from shoptrail.streaming.ingestion import store_and_score
 
 FOLLOWING_CLUSTERS = "following_cluster"
@@ -29,7 +28,7 @@ def start_versioned_scoring(
     messages: DataFrame,
     read_centroids: Callable[[], DataFrame],
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Append each purchase to `versioned_scores`, scored by the model in service when published.
 
@@ -41,14 +40,14 @@ def start_versioned_scoring(
         warehouse.versioned_scores.append(assigned.withColumn("anomaly", is_anomalous()), label)
 
     purchases = usable_purchases(valid_events(messages, PURCHASE), "message_id", "publish_time")
-    return start_batches(purchases, score, warehouse, "versioned_scoring", every, cache=False)
+    return start_batches(purchases, score, warehouse, "versioned_scoring", options, cache=False)
 
 
 def start_retrained_scoring(
     deliveries: DataFrame,
     history: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     retrain_every: timedelta = 7 * DAY,
 ) -> StreamingQuery:
     """Store and score pushed events with both detectors, retraining them once per period.
@@ -78,22 +77,16 @@ def start_retrained_scoring(
 
     parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
     scheduled = parsed.withColumn("period", period_number("received_at", retrain_every))
-    return start_batches(scheduled, handle, warehouse, "push_ingestion", every)
+    return start_batches(scheduled, handle, warehouse, "push_ingestion", options)
 
 
 def start_centroid_following(
-    messages: DataFrame,
-    initial: ClusterModel,
-    warehouse: Warehouse,
-    every: timedelta | None = None,
-    initial_weight: float = 100.0,
-    decay: float = 0.9,
+    messages: DataFrame, follower: Follower, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Move a model's centroids towards each publishing day's purchases, while older ones fade.
+    """Let a model follow the topic's purchases, taking each message once.
 
-    A day's purchases go to the centroids as of the day's start, whose weights shrink by `decay`
-    before they absorb them. Each day's outcome is kept in `daily_centroids` and saved as a model
-    version. Purchases are also stored, so that one that is days late can redo the days after it.
+    Each publishing day's centroids are kept in `daily_centroids` and saved as a model version.
+    Purchases are also stored, so that one that is days late can redo the days after it.
     """
     registry = ModelRegistry(warehouse, FOLLOWING_CLUSTERS)
     table = warehouse.daily_centroids
@@ -103,50 +96,15 @@ def start_centroid_following(
         if not arrived or table.has_write(label):
             return
         warehouse.published_purchases.append(batch, label)
-        stored = defaultdict(list)
-        for row in sorted(table.read().collect()):
-            stored[row.publish_date].append(row.asDict())
-        first = min(arrived)
-        if settled := [day for day in stored if day < first]:
-            state = stored[max(settled)]
-        else:
-            state = [centroid._asdict() | {"weight": initial_weight} for centroid in initial.centroids]
-
-        purchases, updates = batch, []
-        for day in sorted(day for day in arrived | set(stored) if day >= first):
-            faded = [row | {"weight": decay * row["weight"], "purchases": 0} for row in state]
-            so_far = stored.get(day, faded) if day == first else faded
-            state = _absorb(so_far, _model_of(state), purchases, day)
-            version = registry.save(_model_of(state), publish_date=day.isoformat())
-            updates += state
-            if day == first and any(later > first for later in stored):
-                purchases = warehouse.published_purchases.read()
+        earlier = [DailyCentroid(*row) for row in table.read().collect()]
+        days = follower.revise(earlier, batch, arrived, warehouse.published_purchases.read())
+        for day, centroids in days.items():
+            version = registry.save(model_of(centroids), publish_date=day.isoformat())
         registry.publish(version)
-        table.upsert(small_table(warehouse.spark, updates, DAILY_CENTROID), label)
+        rows = [centroid._asdict() for centroids in days.values() for centroid in centroids]
+        table.upsert(small_table(warehouse.spark, rows, DAILY_CENTROID), label)
 
     day = utc_date("publish_time").alias("publish_date")
     purchases = usable_purchases(valid_events(messages, PURCHASE), "message_id", day)
-    return start_batches(first_deliveries(purchases), follow, warehouse, "centroid_following", every)
-
-
-def _model_of(state: list[dict]) -> ClusterModel:
-    return ClusterModel(tuple(Centroid(*(row[name] for name in CENTROID.names)) for row in state))
-
-
-def _absorb(
-    state: list[dict], day_start: ClusterModel, purchases: DataFrame, day: date
-) -> list[dict]:
-    """Move each weighted centroid to the common mean of itself and the day's purchases near it."""
-    fit = measure(purchases.where(F.col("publish_date") == day), {0: day_start})[0]
-    absorbed = []
-    for row, mean in zip(state, fit.moved.centroids):
-        count = fit.sizes[mean.centroid_no]
-        weight = row["weight"] + count
-        moved = {
-            name: (row["weight"] * row[name] + count * center) / weight
-            for name, center in zip(FEATURES, mean.position)
-            if count
-        }
-        totals = {"publish_date": day, "purchases": row["purchases"] + count, "weight": weight}
-        absorbed.append(row | moved | totals)
-    return absorbed
+    unique = first_deliveries(purchases, options)
+    return start_batches(unique, follow, warehouse, "centroid_following", options)

@@ -1,7 +1,6 @@
 """Consumers that bring events in: from the tag to the topic, and from there into tables."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,17 @@ from shoptrail.operators.posts import compact_bodies
 from shoptrail.operators.wire import drop_accepted_input, parse_events, split_rejects
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.analytics import start_analytics
-from shoptrail.streaming.consumer import first_deliveries, start_appending, start_batches
+from shoptrail.streaming.consumer import (
+    CATCH_UP,
+    StreamOptions,
+    first_deliveries,
+    start_appending,
+    start_batches,
+)
 
 
 def start_publishing(
-    posts: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    posts: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Publish each JSON body of the tag's requests to `topic`, and keep others in `refused_posts`.
 
@@ -31,51 +36,48 @@ def start_publishing(
         warehouse.topic.append(messages.where("data IS NOT NULL"), label)
         warehouse.refused_posts.append(batch.where("data IS NULL"), label)
 
-    return start_batches(compact_bodies(posts), publish, warehouse, "publishing", every)
+    return start_batches(compact_bodies(posts), publish, warehouse, "publishing", options)
 
 
 def start_raw_landing(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append every message, valid or not, untouched to `raw_messages`."""
-    return start_appending(messages, warehouse.raw_messages, warehouse, "raw_landing", every)
+    return start_appending(messages, warehouse.raw_messages, warehouse, "raw_landing", options)
 
 
 def start_deduplication(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    every: timedelta | None = None,
-    within: timedelta | None = None,
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Append the first delivery of each message to `unique_messages`; see `first_deliveries`."""
-    unique = first_deliveries(messages, within)
-    return start_appending(unique, warehouse.unique_messages, warehouse, "deduplication", every)
+    """Append the first delivery of each message to `unique_messages`."""
+    unique = first_deliveries(messages, options)
+    return start_appending(unique, warehouse.unique_messages, warehouse, "deduplication", options)
 
 
 def start_typed_ingestion(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Append the topic's valid events to `events`, and its other messages to `rejected_messages`."""
+    """Append the topic's valid events to `events`, and the rest to `rejected_messages`."""
 
     def store(batch: DataFrame, label: str) -> None:
         store_parsed(batch, warehouse.events, warehouse.rejected_messages, label)
 
     parsed = drop_accepted_input(parse_events(messages), "data")
-    return start_batches(parsed, store, warehouse, "typed_ingestion", every)
+    return start_batches(parsed, store, warehouse, "typed_ingestion", options)
 
 
 def start_consumers(
-    messages: DataFrame, warehouse: Warehouse, every: timedelta | None = None
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> list[StreamingQuery]:
     """Start raw landing, typed ingestion and analytics, each with its own progress in the topic."""
     starters = (start_raw_landing, start_typed_ingestion, start_analytics)
-    return [start(messages, warehouse, every) for start in starters]
+    return [start(messages, warehouse, options) for start in starters]
 
 
 def start_push_ingestion(
     deliveries: DataFrame,
     warehouse: Warehouse,
-    every: timedelta | None = None,
+    options: StreamOptions = CATCH_UP,
     score_with: Sequence[ModelRegistry] = (),
 ) -> StreamingQuery:
     """Store pushed events in `pushed_events` and refused envelopes in `rejected_deliveries`.
@@ -88,7 +90,7 @@ def start_push_ingestion(
         store_and_score(batch, warehouse, score_with, label)
 
     parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
-    return start_batches(parsed, store, warehouse, "push_ingestion", every)
+    return start_batches(parsed, store, warehouse, "push_ingestion", options)
 
 
 def store_and_score(

@@ -21,11 +21,14 @@ from shoptrail.operators.sessions import (
     with_visit_start,
 )
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import first_deliveries, start_batches
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
 
 
 def start_sessions(
-    events: DataFrame, warehouse: Warehouse, every: timedelta | None = None, gap: timedelta = IDLE_GAP
+    events: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = CATCH_UP,
+    gap: timedelta = IDLE_GAP,
 ) -> StreamingQuery:
     """Keep one row per visit in `sessions`. A late event can extend a visit or join two."""
     table = warehouse.sessions
@@ -37,11 +40,15 @@ def start_sessions(
         changed = combine_spans(spans, "visit_start", "is_new").where("is_new > 0")
         table.upsert(changed, label, removed=spans.where("is_new = 0 AND started_at > visit_start"))
 
-    return start_batches(first_deliveries(event_spans(events)), merge, warehouse, "sessions", every)
+    unique = first_deliveries(event_spans(events), options)
+    return start_batches(unique, merge, warehouse, "sessions", options)
 
 
 def start_abandoned_carts(
-    events: DataFrame, warehouse: Warehouse, every: timedelta | None = None, within: timedelta = HOUR
+    events: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = CATCH_UP,
+    within: timedelta = HOUR,
 ) -> StreamingQuery:
     """Keep the cart additions that no purchase has followed in time in `abandoned_additions`.
 
@@ -58,7 +65,8 @@ def start_abandoned_carts(
         days = [day for (day,) in reached.distinct().collect()]
         nearby = warehouse.bought_items.read().where(F.unix_date("bought_on").isin(days))
         still_open = with_settled(added, nearby, within).where("NOT settled")
-        settled = with_settled(table.read(), bought, within).where("settled")
+        waiting = table.matching(bought, on=["user_id", "item_id"])
+        settled = with_settled(waiting, bought, within).where("settled")
         table.upsert(still_open, label, removed=settled)
 
-    return start_batches(cart_activity(events), match, warehouse, "abandoned_carts", every)
+    return start_batches(cart_activity(events), match, warehouse, "abandoned_carts", options)

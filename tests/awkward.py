@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 
 from tests.builders import at, envelope, event, messages, model, purchase, requests, stored, wire
 
-_USERS = ["kiosk"] * 5 + ["ann", "ann", "Ann", "ann ", "", " \t", "é", "é", "ｚ", "😀"]
+_USERS = ["kiosk"] * 5 + ["ann", "ann", "Ann", "ann ", "", " \t", "é", "e\u0301", "ｚ", "😀"]
 _NAMES = ["view_item"] * 5 + ["add_to_cart"] * 4 + ["purchase"] * 6 + ["Purchase", "İ_view ", ""]
 _PAGES = ["/", "/", "/a", "/a?x=1#y", "/b#top?x", " /b ", "?only", "", None]
 _FINITE = [0.0, -0.0, -0.01, -100.0, 4.5, 12.0, 99.99, 100.0, 250.125, 500.0, 505.0, 1e6, None]
@@ -70,13 +70,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         {"message_id": number, "anomaly": draw.random() < 0.2, **_amounts(draw, _ANY_AMOUNT)}
         for number in range(200)
     ]
+    deployed = model(at(hours=1), 1e9, 0.0) + model(at(hours=3), 1e3, 10.0, 1e6, 1e3)
     return {
         "click_events": _with_copies(history, draw),
         "topic_messages": _with_copies(topic, draw),
         "push_envelopes": pushed,
         "tag_posts": requests([_payload(draw) for _ in range(150)]),
         "labeled_purchases": _with_copies(labeled, draw),
-        "deployed_centroids": model(at(hours=1), 1e9, 0.0) + model(at(hours=3), 1e3, 10.0, 1e6, 1e3),
+        "deployed_centroids": deployed,
     }
 
 
@@ -117,7 +118,8 @@ def _items(draw: random.Random, amounts: list, price: str, label: str) -> list |
 
     if draw.random() < 0.01:
         return [item() | {"item_id": number} for number in range(draw.randrange(60, 80))]
-    entries = [item() if draw.random() < 0.95 else None for _ in range(draw.choice([0, 1, 1, 2, 4]))]
+    length = draw.choice([0, 1, 1, 2, 4])
+    entries = [item() if draw.random() < 0.95 else None for _ in range(length)]
     return entries if draw.random() < 0.95 else None
 
 

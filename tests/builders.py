@@ -1,4 +1,4 @@
-"""Builders for input rows and tables. All shoppers, products and orders are made up for the tests."""
+"""Builders for input rows and tables. All their content is made up for the tests."""
 
 import base64
 import json
@@ -26,7 +26,9 @@ def clock(**elapsed: float) -> datetime:
     return at(**elapsed).replace(tzinfo=None)
 
 
-def event(name: str = "page_view", user: str = "ann", time: datetime | None = START, **more) -> dict:
+def event(
+    name: str = "page_view", user: str = "ann", time: datetime | None = START, **more
+) -> dict:
     return {"event_datetime": time, "event": name, "user_id": user, **more}
 
 

@@ -162,7 +162,8 @@ def test_the_gate_keeps_a_model_that_the_tree_only_equals(spark, data, work_dir,
         labeled_purchases=labeled([5.0, 1e6] * 10 + [5.0], lambda value: value > 10),
         deployed_centroids=model(START, 1e6, 5.0),
     )
-    assert training.promotion_gate(spark, data.path, work_dir).collect() == [(15, 6, 1.0, 1.0, False)]
+    decisions = training.promotion_gate(spark, data.path, work_dir).collect()
+    assert decisions == [(15, 6, 1.0, 1.0, False)]
     assert ModelRegistry(warehouse, "champion").versions() == [1]
 
 

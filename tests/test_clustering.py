@@ -28,7 +28,7 @@ def distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centers) ** 2).sum(axis=2)
 
 
-def lloyd(points: np.ndarray, centers: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def lloyd(points: np.ndarray, centers: np.ndarray, iterations: int) -> tuple[np.ndarray, ...]:
     """Return the moved centers and their sizes in the last iteration."""
     for _ in range(iterations):
         nearest = distances(points, centers).argmin(axis=1)
@@ -106,7 +106,8 @@ def test_one_distinct_purchase_gives_no_model_and_equal_sizes_flag_the_higher_va
     assert registry.current() is None
 
     data.add(click_events=stored([purchase(1e6)] * 3, first_id=4))
-    for version, job in enumerate([training.train_cluster_detector, training.fit_scaled_clusters], 1):
+    jobs = [training.train_cluster_detector, training.fit_scaled_clusters]
+    for version, job in enumerate(jobs, 1):
         rows = sorted(job(spark, data.path, work_dir).collect())
         assert centers_of(rows) == pytest.approx(np.array([[1, 2, 1e6], [1, 2, 0.1]]))
         assert registry.current_version() == version

@@ -9,11 +9,12 @@ from shoptrail.models.centroids import Centroid, ClusterModel, Deployments
 from shoptrail.models.registry import CLUSTERS, ModelRegistry
 from shoptrail.plans.scoring import jobs as scoring
 from shoptrail.sources.inputs import read_stream, read_table
+from shoptrail.streaming.consumer import StreamOptions
 from shoptrail.streaming.detection import start_versioned_scoring
 from shoptrail.streaming.ingestion import start_push_ingestion
 from tests.builders import START, at, deliveries, envelope, messages, model, purchase, stored
 
-OFTEN = timedelta(milliseconds=200)
+OFTEN = StreamOptions(every=timedelta(milliseconds=200))
 
 
 def clusters(anomalous: float, normal: float) -> ClusterModel:

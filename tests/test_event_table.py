@@ -114,8 +114,8 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
             ]
         ),
     )
-    report = {row.path: row for row in jobs.evolve_event_schema(spark, data.path, work_dir).collect()}
-    assert {path: row.data_type for path, row in report.items()} == {
+    report = jobs.evolve_event_schema(spark, data.path, work_dir).collect()
+    assert {row.path: row.data_type for row in report} == {
         "build": "bigint",
         "ratio": "double",
         "code": "string",
@@ -125,7 +125,7 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
         "ecommerce.items[].in_stock": "boolean",
         **dict.fromkeys(["User_ID", "data", "two words", "mixed", "mixed[]", "once"]),
     }
-    assert all(row.filled_rows == (3 if row.data_type else 0) for row in report.values())
+    assert all(row.filled_rows == (3 if row.data_type else 0) for row in report)
 
     fields = ["message_id", "page", "build", "code", "consent.topics", "ecommerce.items.in_stock"]
     assert warehouse.events.read().select(*fields).orderBy("message_id").collect() == [

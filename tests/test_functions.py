@@ -15,7 +15,8 @@ from tests.support import records
 
 def test_plain_decimals_are_the_shortest_that_read_back(spark):
     draw = random.Random(3)
-    numbers = [12.0, 4.5, 100.0, 1e7, 12345678.9, 1e-4, -2.5e-7, 2e23, 1e23, 0.1 + 0.2, 5e-324, 1e308]
+    numbers = [12.0, 4.5, 100.0, 1e7, 12345678.9, 1e-4, -2.5e-7]
+    numbers += [2e23, 1e23, 0.1 + 0.2, 5e-324, 1e308]
     numbers += [draw.randrange(-(10**9), 10**9) / 10 ** draw.randrange(15) for _ in range(500)]
     numbers += [float(f"{draw.randrange(10**6)}e{draw.randrange(30)}") for _ in range(500)]
     rows = frame(spark, [{"n": number} for number in [*numbers, -0.0, None]], record(n=DOUBLE))

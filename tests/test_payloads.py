@@ -19,7 +19,7 @@ def test_envelopes_are_decoded_strictly(spark):
         return f'{{"message":{{"data":{data}}}}}'
 
     expected = {
-        envelope(" \n\tnot json  \r\n"): ("ok", "not json  "),
+        envelope(" \n\tnot json \u00a0\r\n"): ("ok", "not json \u00a0"),
         envelope("é" * 100_000): ("ok", "é" * 100_000),
         carrying('""'): ("ok", ""),
         carrying('"Pz8\\/"'): ("ok", "???"),
@@ -95,11 +95,13 @@ def test_a_request_without_a_list_of_instances_is_bad(spark):
 
 def test_responses_keep_the_order_of_the_instances(spark):
     values = [number % 3 for number in range(50)]
-    bodies = [{"instances": [[0, 0, value] for value in values]}, {"instances": [1, [0, 0, 0]]}, "?"]
+    bodies = [{"instances": [[0, 0, value] for value in values]}]
+    bodies += [{"instances": [1, [0, 0, 0]]}, "?"]
     instances = request_instances(frame(spark, requests(bodies), REQUEST)).repartition(4)
     answered = responses(instances.selectExpr("*", "value > 0 AS anomaly"))
     whole, partial, refused = answered.orderBy("request_id").collect()
-    assert (whole.status, json.loads(whole.body)) == ("ok", {"predictions": [v > 0 for v in values]})
+    assert whole.status == "ok"
+    assert json.loads(whole.body) == {"predictions": [value > 0 for value in values]}
     assert (partial.status, partial.body) == ("bad_instance", '{"predictions":[null,false]}')
     assert (refused.status, refused.body) == ("bad_request", None)
 

@@ -5,13 +5,16 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators import baskets
 from shoptrail.operators.identity import connected_components
 from shoptrail.operators.skew import SLICE, join_lookup, top_rows, with_slices
 from shoptrail.operators.spend import spend_milestones
 from shoptrail.operators.wire import valid_events
 from shoptrail.plans.catalog import all_jobs, jobs_of
+from shoptrail.schemas import CLICK_EVENT
 from shoptrail.session import scoped_settings
 from shoptrail.sources.inputs import read_table
+from tests.builders import frame, purchase, stored
 from tests.support import final_plan
 
 REPORTS = {
@@ -67,6 +70,15 @@ def test_a_long_chain_and_a_large_star_become_two_components(spark):
     assert sorted(sizes.collect()) == [(0, 1_999, 1_999), (10_000, 5_000, 5_000)]
 
 
+def test_a_huge_order_counts_in_full_without_being_paired_up(spark):
+    small = [purchase(1.0, item, item + 1) for item in range(0, 20_000, 2)]
+    events = frame(spark, stored([purchase(1.0, *range(20_000)), *small]), CLICK_EVENT)
+    lines = baskets.basket_lines(baskets.distinct_baskets(events))
+    assert baskets.candidate_pairs(lines, baskets.repeated_products(lines)).count() == len(small)
+    pairs = baskets.shared_orders(events).select("item_a", "item_b", "together")
+    assert sorted(pairs.collect()) == [(item, item + 1, 2) for item in range(0, 20_000, 2)]
+
+
 def test_filters_on_events_do_not_repeat_the_parsing(spark, shop_dir):
     events = valid_events(read_table(spark, shop_dir, "topic_messages"))
     filtered = events.where("ecommerce.purchase.value > 5 AND user_id <> 'kiosk'")

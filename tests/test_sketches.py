@@ -57,11 +57,12 @@ def test_active_users_are_within_five_percent(spark, data_dir, events):
 
 def test_sketches_stay_accurate_for_many_users(spark):
     visits = spark.range(600_000).selectExpr(
-        "timestamp_seconds(id DIV 200000 * 86400) AS event_datetime", "string(id % 300000) AS user_id"
+        "timestamp_seconds(id DIV 200000 * 86400) AS event_datetime",
+        "string(id % 300000) AS user_id",
     )
     rows = sorted(active_users(daily_user_sketches(visits), days=2).collect())
-    assert [row.day_users for row in rows] == pytest.approx([200_000] * 3, rel=0.03)
-    assert [row.period_users for row in rows] == pytest.approx([200_000, 300_000, 300_000], rel=0.03)
+    assert [row.day_users for row in rows] == pytest.approx([2e5] * 3, rel=0.03)
+    assert [row.period_users for row in rows] == pytest.approx([2e5, 3e5, 3e5], rel=0.03)
 
 
 def test_feature_percentiles_are_within_a_thousandth_in_rank(spark, data_dir, events):

@@ -10,7 +10,7 @@ from shoptrail.plans.revenue import jobs as revenue
 from shoptrail.plans.shoppers import jobs as shoppers
 from shoptrail.sources.inputs import read_stream
 from shoptrail.streaming import ingestion, journeys
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import StreamOptions, drain
 from tests.builders import at, clock, event, listing, messages, purchase, stored
 from tests.support import records
 
@@ -78,17 +78,19 @@ def test_a_purchase_settles_additions_that_arrive_before_or_after_it(spark, data
     assert abandoned_after(early, first_id=1) == [2, 3, 9]
 
 
-def test_expiring_deduplication_still_knows_recent_messages(spark, data, warehouse):
-    for first_id in (1, 2):
-        data.add(topic_messages=messages(["same"] * 2, first_id))
+def test_expiring_deduplication_drops_recent_copies_but_no_late_message(spark, data, warehouse):
+    options = StreamOptions(remember_ids=timedelta(days=1))
+    for first_id, published in ((1, at()), (2, at(days=-400))):
+        data.add(topic_messages=messages(["same"] * 2, first_id, published))
         topic = read_stream(spark, data.path, "topic_messages")
-        drain(ingestion.start_deduplication(topic, warehouse, within=timedelta(days=1)))
+        drain(ingestion.start_deduplication(topic, warehouse, options))
     assert sorted(row.message_id for row in warehouse.unique_messages.read().collect()) == [1, 2, 3]
 
 
 def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, data, work_dir, warehouse):
     topic = read_stream(spark, data.path, "topic_messages")
-    raw, typed, analytics = ingestion.start_consumers(topic, warehouse, timedelta(milliseconds=200))
+    often = StreamOptions(every=timedelta(milliseconds=200))
+    raw, typed, analytics = ingestion.start_consumers(topic, warehouse, often)
     try:
         analytics.processAllAvailable()
         analytics.stop()

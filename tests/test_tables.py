@@ -55,13 +55,13 @@ def test_create_refuses_an_existing_table(folder, rows):
     assert content(table) == [("a", 1)]
 
 
-def test_replacing_partitions_spares_other_partitions_and_earlier_readers(folder, rows):
+def test_replacing_partitions_spares_others_and_appends_made_meanwhile(folder, rows):
     table = AppendTable(folder, SCHEMA, "key")
     table.append(rows(("a", 1), ("b", 2), (None, 3)))
     table.append(rows(("a", 4)))
-    earlier = table.read()
-    table.replace_partitions(rows(("a", 5), (None, 6)))
+    earlier, version = table.read(), table.version()
     table.append(rows(("a", 7)))
+    table.replace_partitions(rows(("a", 5), (None, 6)), version)
     assert content(table) == [("a", 5), ("a", 7), ("b", 2), (None, 6)]
     assert sorted(row.amount for row in earlier.collect()) == [1, 2, 3, 4]
     stale = folder.spark.read.option("recursiveFileLookup", True).parquet(*table.superseded())
@@ -78,7 +78,8 @@ def test_a_widened_schema_outlives_the_job_that_set_it(folder, rows):
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(folder, rows):
-    table, expected, draw = KeyedTable(folder, SCHEMA, ["key"], snapshot_every=3), {}, random.Random(5)
+    table = KeyedTable(folder, SCHEMA, ["key"], snapshot_every=3)
+    expected, draw = {}, random.Random(5)
     for step in range(8):
         gone, *kept = draw.sample(["a", "b", "c", "d", None], 3)
         changes = {key: draw.choice([step, None]) for key in kept}

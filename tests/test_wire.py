@@ -55,7 +55,7 @@ VERDICTS = {
         f"{{{HEADER}}},{{{HEADER}}}",
         f"{{{HEADER}}}]}}",
         f'{{{HEADER}}}],"other":[{{}}',
-        f"﻿{{{HEADER}}}",
+        f"\ufeff{{{HEADER}}}",
         f"{{{HEADER}}}\x0c",
         f"{{{HEADER}}} // note",
         f"{{{HEADER}}}".replace('"', "'"),
@@ -98,7 +98,8 @@ VERDICTS = {
         having('"ecommerce":{"items":["{}"]}'),
         *(with_item(f'"quantity":{sent}') for sent in ("1.0", "1e2", '"+1"', '" 1"', '""', "true")),
         with_item('"item_id":9223372036854775808'),
-        *(with_item(f'"price":{sent}') for sent in ('"NaN"', '"1,5"', '".5"', '"1d"', "1e999", "[]")),
+        *(with_item(f'"price":{sent}') for sent in ('"NaN"', '"1,5"', '".5"', '"1d"', "1e999")),
+        with_item('"price":[]'),
     ],
 }
 
@@ -136,7 +137,9 @@ def typed(value, kind):
 def judge(payload: str | None) -> tuple[str | None, dict | None]:
     """Return the first rule that a payload breaks, or else its event."""
     try:
-        sent = json.loads(payload or "", parse_int=Number, parse_float=Number, parse_constant=refuse)
+        sent = json.loads(
+            payload or "", parse_int=Number, parse_float=Number, parse_constant=refuse
+        )
     except ValueError:
         return "bad_json", None
     if not isinstance(sent, dict):
@@ -154,7 +157,8 @@ def judge(payload: str | None) -> tuple[str | None, dict | None]:
 
 
 def random_payload(draw: random.Random) -> str:
-    odd = ['"{"', '"[1]"', '"\\"x\\":1.50"', '"\\u007b"', '"a\\u0000{"', '""', '"1.50"', '"-0"', '"é"']
+    odd = ['"{"', '"[1]"', '"\\"x\\":1.50"', '"\\u007b"', '"a\\u0000{"']
+    odd += ['""', '"1.50"', '"-0"', '"é"']
     odd += ["null", "true", "0", "-0", "1.50", "2e0", "12345678901234567890", "{}", "[]", "[1]"]
 
     def value(kind) -> str:
@@ -164,7 +168,8 @@ def random_payload(draw: random.Random) -> str:
             return "{" + ",".join(pairs(draw.choices(kind.fields, k=draw.randrange(4)))) + "}"
         if isinstance(kind, ArrayType):
             return "[" + " , ".join(value(kind.elementType) for _ in range(draw.randrange(3))) + "]"
-        return {TIMESTAMP: '"2024-3-05 7:08:09"', BIGINT: '"12"', DOUBLE: "4.25"}.get(kind, '"text"')
+        fitting = {TIMESTAMP: '"2024-3-05 7:08:09"', BIGINT: '"12"', DOUBLE: "4.25"}
+        return fitting.get(kind, '"text"')
 
     def pairs(fields) -> list[str]:
         colon = draw.choice([":", " :\n"])
@@ -221,7 +226,8 @@ def test_only_unambiguous_times_are_reread(spark):
     }
     payloads = [having(f'"event_datetime":"{time}"') for time in times]
     also_faulty = having('"event_datetime":"2024-03-05T07:08:09","page":[]')
-    reread = reread_times(frame(spark, messages([*payloads, also_faulty, f"{{{HEADER}}}"]), MESSAGE))
+    topic = messages([*payloads, also_faulty, f"{{{HEADER}}}"])
+    reread = reread_times(frame(spark, topic, MESSAGE))
     rows = records(reread.orderBy("message_id"))
     assert [row["event_datetime"] for row in rows] == list(times.values())
 
