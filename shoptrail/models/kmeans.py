@@ -35,15 +35,17 @@ class Fit(NamedTuple):
     cost: float
     moved: ClusterModel
 
-    @property
-    def gain(self) -> float:
-        """How much that move lowers the cost, not counting the noise of floating-point sums."""
-        return sum(
-            self.sizes[old.centroid_no] * ((after - before) * factor) ** 2
+    def is_settled(self, tolerance: float) -> bool:
+        """Tell whether the move would lower the cost by at most `tolerance` of it."""
+        shifts = [
+            (self.sizes[old.centroid_no], (after - before) * factor)
             for old, new in zip(self.model.centroids, self.moved.centroids)
             for before, after, factor in zip(old.position, new.position, self.model.scale)
+            # The same rows summed in another order give a slightly different mean.
             if not math.isclose(before, after, rel_tol=1e-13)
-        )
+        ]
+        gain = sum(size * shift * shift for size, shift in shifts)
+        return gain == 0 or gain <= tolerance * self.cost
 
 
 def measure(purchases: DataFrame, models: dict[int, ClusterModel]) -> dict[int, Fit]:
@@ -84,9 +86,7 @@ def lloyd(
             if not models:
                 break
             fits |= measure(purchases, models)
-            models = {
-                key: fit.moved for key, fit in fits.items() if fit.gain > tolerance * fit.cost
-            }
+            models = {key: fit.moved for key, fit in fits.items() if not fit.is_settled(tolerance)}
     return fits
 
 
@@ -108,6 +108,8 @@ def fit_clusters(
         rows, mean, deviations = points.agg(F.count("*"), *moments).first()
         if rows == 0:
             return {}
+        if not all(math.isfinite(deviation or 0) for deviation in deviations):
+            raise OverflowError("some amounts are too large for their distances to be squared")
         scale = ClusterModel().scale
         if standardize:
             scale = tuple(1 / deviation if deviation else 0.0 for deviation in deviations)

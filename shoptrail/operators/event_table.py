@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.deliveries import new_messages
 from shoptrail.operators.events import each_message_once, with_weekday
-from shoptrail.operators.wire import parse_events, reread_times, split_rejects
+from shoptrail.operators.wire import drop_accepted_input, parse_events, reread_times, split_rejects
 from shoptrail.session import cached, checkpointed, concurrently
 from shoptrail.sources.tables import AppendTable
 
@@ -53,7 +53,7 @@ def merge_messages(messages: DataFrame, table: AppendTable, quarantine: AppendTa
     Only the days that gain events get new files. A rerun finds nothing left to write.
     """
     known = table.read().select("message_id").union(quarantine.read().select("message_id"))
-    with cached(parse_events(new_messages(messages, known))) as parsed:
+    with cached(drop_accepted_input(parse_events(new_messages(messages, known)), "data")) as parsed:
         accepted, refused = split_rejects(parsed)
         _append_if_any(table, with_weekday(accepted))
         _append_if_any(quarantine, refused)
@@ -92,7 +92,8 @@ def compact(table: AppendTable, rows_per_step: int = 2_000_000_000) -> None:
         F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages")
     )
     for step in _steps(days.where("rows > messages").collect(), rows_per_step):
-        table.replace_partitions(each_message_once(events.where(on_days(step))), version)
+        distinct = each_message_once(events.where(on_days(step)))
+        table.replace_partitions(distinct, version, rebalance=len(step) > 1)
 
 
 def _steps(days: Sequence[Row], rows_per_step: int) -> Iterator[list[int | None]]:

@@ -31,10 +31,11 @@ def with_weekday(events: DataFrame) -> DataFrame:
 
 def with_item_counts(events: DataFrame) -> DataFrame:
     """Add the lengths of the listed items and of the order's lines."""
+    # Measuring one field's list lets the scan skip the items' other fields.
     return events.withColumns(
         {
-            "item_count": length_or_zero("ecommerce.items"),
-            "bought_count": length_or_zero("ecommerce.purchase.items"),
+            "item_count": length_or_zero("ecommerce.items.item_id"),
+            "bought_count": length_or_zero("ecommerce.purchase.items.item_id"),
         }
     )
 
@@ -63,9 +64,10 @@ def item_views(events: DataFrame) -> DataFrame:
 
 def cart_lines(events: DataFrame) -> DataFrame:
     """List the items of each add-to-cart event; one without items gives a line at position 0."""
+    items = item_fields("ecommerce.items", ("item_id", "item_name", "price", "quantity"))
     return (
         filter_events(events, CART)
-        .select("*", F.posexplode_outer("ecommerce.items").alias("offset", "item"))
+        .select("*", F.posexplode_outer(items).alias("offset", "item"))
         .select(
             "message_id",
             F.coalesce(F.col("offset") + 1, F.lit(0)).alias("position"),
@@ -134,21 +136,19 @@ def order_lines(events: DataFrame, fields: tuple[str, ...], *keep: str) -> DataF
 
 def line_totals(events: DataFrame) -> DataFrame:
     """Set each purchase's reported value against the sum of its priced lines."""
-    amounts = F.zip_with(
-        "ecommerce.purchase.items.item_price",
-        "ecommerce.purchase.items.quantity",
-        lambda price, quantity: finite(price) * quantity,
-    )
+    amounts = F.zip_with("item_price", "quantity", lambda price, units: finite(price) * units)
     total = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    fields = ("items.item_price", "items.quantity", "value")
     return (
         filter_events(events, PURCHASE)
+        .select("message_id", *(f"ecommerce.purchase.{name}" for name in fields))
         .withColumn("amounts", F.array_compact(amounts))
         .select(
             "message_id",
-            length_or_zero("ecommerce.purchase.items.quantity").alias("line_count"),
+            length_or_zero("quantity").alias("line_count"),
             length_or_zero("amounts").alias("priced_lines"),
             F.when(F.array_size("amounts") > 0, total).alias("line_total"),
-            finite("ecommerce.purchase.value").alias("value"),
+            finite("value").alias("value"),
         )
         .withColumn("value_ratio", F.try_divide("value", "line_total"))
     )

@@ -16,10 +16,10 @@ from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import may_mention, parse_events, split_rejects
 from shoptrail.schemas import BIGINT, BOOLEAN, DOUBLE, REJECTED_MESSAGE, STRING, record
 from shoptrail.session import cached, small_table
-from shoptrail.sources.tables import AppendTable
+from shoptrail.sources.tables import WRITE_COLUMN, AppendTable
 
 _COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_NOT_SENT = ("delivery_id", "weekday", "event_date", *REJECTED_MESSAGE.names)
+_NOT_SENT = ("delivery_id", "weekday", "event_date", WRITE_COLUMN, *REJECTED_MESSAGE.names)
 _FILLED_PATH = record(path=STRING, data_type=STRING, filled_rows=BIGINT)
 
 
@@ -51,8 +51,7 @@ def widened_schema(
 
     A path is held back if it mixes scalars, objects and lists, lies under a field of another kind,
     is no plain column name, or differs from a neighbour only by case, which suggests a typo. One
-    run considers the `max_paths` most common paths, so made-up keys cannot flood the schema; the
-    next run takes up the rest.
+    run considers the `max_paths` most common paths, so made-up keys cannot flood the schema.
     """
     is_new = ~F.col("path").isin([path for path, _ in typed_paths(schema)])
     common = paths.where(is_new & (F.col("messages") >= min_messages))
@@ -147,14 +146,14 @@ def _outermost(paths: Collection[str]) -> list[str]:
     return [path for path in paths if not path.startswith(inside)]
 
 
-def _has_value_sql(path: str, root: str = "", depth: int = 0) -> str:
+def _has_value_sql(path: str) -> str:
     """SQL for whether a row holds a non-null value at a path such as `a.b[].c`."""
-    head, is_list, rest = path.partition("[]")
-    value = root + re.sub(r"\w+", r"`\g<0>`", head)
-    if not is_list:
-        return f"{value} IS NOT NULL"
-    entry = f"entry{depth}"
-    return f"exists({value}, {entry} -> {_has_value_sql(rest, entry, depth + 1)})"
+    value, *within_lists = re.sub(r"\w+", r"`\g<0>`", path).split("[]")
+    opened = ""
+    for depth, fields in enumerate(within_lists):
+        opened += f"exists({value}{fields}, entry{depth} -> "
+        value = f"entry{depth}"
+    return f"{opened}{value} IS NOT NULL{')' * len(within_lists)}"
 
 
 def _paired_fields(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import is_finite
@@ -37,13 +37,18 @@ def active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
         .groupBy(F.date_add("event_date", "age").alias("event_date"))
         .agg(
             F.max(F.when(own_day, F.col("row_count"))).alias("row_count"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("users"))).alias("day_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("period_users"),
+            F.max(F.when(own_day, _estimate(F.col("users")))).alias("day_users"),
+            _estimate(F.hll_union_agg("users")).alias("period_users"),
         )
         .where("row_count IS NOT NULL")
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    # Until a sketch has been merged, its estimate depends on the order in which it was filled.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def feature_values(purchases: DataFrame, *keep: str) -> DataFrame:
     """Turn each purchase into one `feature`, `amount` row for each of its finite features."""
     return purchases.unpivot(list(keep), list(FEATURES), "feature", "amount").where(

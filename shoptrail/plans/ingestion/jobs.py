@@ -155,8 +155,9 @@ def run_three_consumers(
     the 1,000 rows that make training worthwhile.
     """
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
-    drain(*ingestion.start_consumers(messages, warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages")
+    in_order = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    drain(*ingestion.start_consumers(messages, warehouse, in_order=in_order))
     topic = read_table(spark, data_dir, "topic_messages", spread=False)
     return sink_counts(_checked_sinks(topic, warehouse))
 

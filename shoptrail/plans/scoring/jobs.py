@@ -37,7 +37,9 @@ def ingest_and_score_clusters(
     """Store every pushed event, and flag each arriving purchase with the deployed cluster model."""
     warehouse = Warehouse(spark, work_dir)
     registry = ModelRegistry(warehouse, CLUSTERS)
-    registry.deploy(_deployments(spark, data_dir).latest)
+    deployed = _deployments(spark, data_dir).latest
+    if registry.current() != deployed:
+        registry.deploy(deployed)
     return _ingest_and_score(data_dir, warehouse, registry)
 
 

@@ -145,14 +145,16 @@ def evolve_event_schema(
 ) -> DataFrame:
     """Widen the event table with fields that senders began to add, and refill them from the topic.
 
-    The table first takes in the topic under its present schema, as ingestion does. Returns one row
-    per path that the original wire format lacks: how it was seen, the `data_type` with which it was
-    adopted (null if it was held back), and the rows of the table that now have a value there.
+    The table first takes in the topic as ingestion does, which reads only the declared fields, so
+    rerun this job to fill the new ones of later events. Returns one row per undeclared path: how it
+    was seen, the `data_type` with which it was adopted (null if it was held back), and the rows of
+    the table that now have a value there.
     """
     warehouse = _with_history(spark, data_dir, work_dir)
     table, messages = warehouse.events, read_table(spark, data_dir, "topic_messages")
     event_table.merge_messages(messages, table, warehouse.rejected_messages)
-    paths = checkpointed(evolution.undeclared_paths(messages, WIRE_EVENT))
+    accepted = new_messages(messages, warehouse.rejected_messages.read())
+    paths = checkpointed(evolution.undeclared_paths(accepted, WIRE_EVENT))
     table.widen(evolution.widened_schema(table.schema, paths))
     evolution.refill(table, messages, WIRE_EVENT)
     return paths.join(evolution.filled_rows(table, WIRE_EVENT), "path", "left").select(

@@ -15,7 +15,15 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 T = TypeVar("T")
 
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Each batch runs several queries. These let all batches and streams reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
 

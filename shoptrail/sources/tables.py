@@ -19,6 +19,9 @@ from shoptrail.session import small_table
 from shoptrail.sources.files import Folder
 from shoptrail.sources.inputs import stream_files
 
+# The column in which Spark reports the folder that a row was read from.
+WRITE_COLUMN = "write"
+
 
 class Write(NamedTuple):
     """One completed write of a table."""
@@ -93,6 +96,8 @@ class AppendTable(_Table):
 
     def widen(self, schema: StructType) -> None:
         """Adopt a schema with more fields. Rows written earlier have nulls in them."""
+        if WRITE_COLUMN in (name.lower() for name in schema.names):
+            raise ValueError(f"a table cannot have a column named {WRITE_COLUMN}")
         if schema != self.schema:
             history = self.folder / "_schemas"
             with history.publishing(f"{len(history.names()) + 1:06d}") as pending:
@@ -109,9 +114,12 @@ class AppendTable(_Table):
         if write := self._next_write("append", label):
             self._write_rows(rows, write)
 
-    def replace_partitions(self, rows: DataFrame, version: int) -> None:
-        """Put `rows` in place of what their partitions held at `version`. Later appends stay."""
-        self._write_rows(rows, Write(version, "replace", f"{len(self.writes()):010d}"))
+    def replace_partitions(self, rows: DataFrame, version: int, rebalance: bool = True) -> None:
+        """Put `rows` in place of what their partitions held at `version`. Later appends stay.
+
+        Rows that all lie in one partition and come evenly from a shuffle need no `rebalance`.
+        """
+        self._write_rows(rows, Write(version, "replace", f"{len(self.writes()):010d}"), rebalance)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows as of now, or as of a version. Later writes do not affect the result."""
@@ -130,7 +138,7 @@ class AppendTable(_Table):
         """List the folders that new readers ignore, for the storage's retention policy."""
         return [(self.folder / name).path for name in self._sort_folders(self.writes())[1]]
 
-    def _write_rows(self, rows: DataFrame, write: Write) -> None:
+    def _write_rows(self, rows: DataFrame, write: Write, rebalance: bool = True) -> None:
         schema = self.schema
         # Converting rebuilds every nested value, even where the types already agree.
         agrees = {(f.name, f.dataType.simpleString()) for f in schema} <= set(rows.dtypes)
@@ -139,7 +147,8 @@ class AppendTable(_Table):
             self._write(rows, write)
         else:
             # Rebalancing gives a quiet partition one file and splits a busy one among tasks.
-            self._write(rows.hint("rebalance", self.partition_by), write, self.partition_by)
+            balanced = rows.hint("rebalance", self.partition_by) if rebalance else rows
+            self._write(balanced, write, self.partition_by)
 
     def _sort_folders(self, writes: Sequence[Write]) -> tuple[list[str], list[str]]:
         """Split the folders into those that hold current rows and those replaced since."""
@@ -197,7 +206,7 @@ class KeyedTable(_Table):
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         if recent and mode == "snapshot":
-            newest = changes.withColumn("write", F.lit(write.name.removeprefix("write=")))
+            newest = changes.withColumn(WRITE_COLUMN, F.lit(write.name.removeprefix("write=")))
             changes = self._last_per_key(self._changes(recent).unionByName(newest))
         self._write(changes, write)
 
@@ -236,7 +245,7 @@ class KeyedTable(_Table):
         return current.select(*self._schema.names)
 
     def _last_per_key(self, changes: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*self._values, "_removed"), "write").alias("last")
+        last = F.max_by(F.struct(*self._values, "_removed"), WRITE_COLUMN).alias("last")
         rows = changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
         return rows.where("NOT _removed")
 

@@ -110,6 +110,17 @@ class Warehouse:
             self._tables / f"{detector}_history_scores", schemas.CURRENT_SCORE, ["message_id"]
         )
 
+    def create_views(self) -> list[str]:
+        """Offer each of the named tables that exists to SQL, as it is now, and list the views."""
+        tables = {
+            name: table
+            for name, table in vars(self).items()
+            if isinstance(table, AppendTable | KeyedTable | SinkTable) and table.folder.exists()
+        }
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+        return list(tables)
+
     def checkpoint(self, consumer: str) -> Folder:
         """The folder in which a stream consumer keeps its progress and state."""
         return self.folder / "checkpoints" / consumer

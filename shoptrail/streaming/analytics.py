@@ -80,8 +80,17 @@ def start_analytics(
             lambda: _log_spend(purchases, warehouse, label, purchases_per_row),
         )
 
-    parsed = drop_accepted_input(parse_events(messages), "data")
-    return start_batches(parsed, fan_out, warehouse, "analytics", options)
+    # Only what the branches read is cached: a view's first item and a purchase's value.
+    ecommerce = F.struct(
+        F.slice("ecommerce.items", 1, 1).alias("items"),
+        F.struct("ecommerce.purchase.value").alias("purchase"),
+    )
+    needed = (
+        drop_accepted_input(parse_events(messages), "data")
+        .where(F.col("event").isin(VIEW, PURCHASE) | F.isnotnull("reject_reason"))
+        .withColumn("ecommerce", ecommerce)
+    )
+    return start_batches(needed, fan_out, warehouse, "analytics", options)
 
 
 def _log_spend(purchases: DataFrame, warehouse: Warehouse, label: str, per_row: int) -> None:

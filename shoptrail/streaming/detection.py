@@ -1,5 +1,6 @@
 """Consumers whose models change while they run: redeployed, retrained or following the stream."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -23,6 +24,8 @@ from shoptrail.streaming.ingestion import store_and_score
 
 FOLLOWING_CLUSTERS = "following_cluster"
 
+_LOG = logging.getLogger(__name__)
+
 
 def start_versioned_scoring(
     messages: DataFrame,
@@ -64,8 +67,13 @@ def start_retrained_scoring(
     def retrain(period: int) -> None:
         sources = (history, warehouse.pushed_events.read())
         stored, pushed = (usable_purchases(events, "message_id") for events in sources)
-        with cached(each_message_once(stored.union(pushed))) as purchases:
-            figures = train_detectors(purchases, warehouse)
+        try:
+            with cached(each_message_once(stored.union(pushed))) as purchases:
+                figures = train_detectors(purchases, warehouse)
+        except OverflowError as reason:
+            # One absurd purchase must not stop ingestion for good.
+            _LOG.warning("the detectors stay as they are: %s", reason)
+            figures = None
         runs.append(small_table(warehouse.spark, [figures or {}], TRAINING_RUN), str(period))
 
     def handle(batch: DataFrame, label: str) -> None:

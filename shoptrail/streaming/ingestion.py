@@ -67,11 +67,21 @@ def start_typed_ingestion(
 
 
 def start_consumers(
-    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
+    messages: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = CATCH_UP,
+    in_order: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Start raw landing, typed ingestion and analytics, each with its own progress in the topic."""
-    starters = (start_raw_landing, start_typed_ingestion, start_analytics)
-    return [start(messages, warehouse, options) for start in starters]
+    """Start raw landing, typed ingestion and analytics, each with its own progress in the topic.
+
+    Only analytics needs batches that follow `message_id`. If those of `messages` may not, pass the
+    same topic read in that way as `in_order`.
+    """
+    return [
+        start_raw_landing(messages, warehouse, options),
+        start_typed_ingestion(messages, warehouse, options),
+        start_analytics(messages if in_order is None else in_order, warehouse, options),
+    ]
 
 
 def start_push_ingestion(

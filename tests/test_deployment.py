@@ -101,3 +101,13 @@ def test_retraining_learns_from_pushed_events_and_is_not_repeated_after_a_stop(
         (2, False, 2, False),
     ]
     assert sorted(run.purchases for run in warehouse.training_runs.read().collect()) == [100, 131]
+
+
+def test_an_amount_too_large_to_cluster_does_not_stop_the_stream(spark, data, work_dir, warehouse):
+    ModelRegistry(warehouse, CLUSTERS).deploy(clusters(1e3, 10.0))
+    data.add(
+        click_events=stored([purchase(10.0), purchase(1e200)]),
+        push_envelopes=deliveries([envelope(purchase(900.0))]),
+    )
+    scores = scoring.retrain_while_scoring(spark, data.path, work_dir)
+    assert scores.select("cluster_version", "cluster_anomaly").collect() == [(1, True)]

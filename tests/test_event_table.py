@@ -101,7 +101,7 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
     def newer(**fields) -> dict:
         sent = listing("view_item", 7, 8, page="/sent", User_ID="typo", data="taken", **fields)
         sent["ecommerce"]["items"][1]["in_stock"] = True
-        return sent | {"consent": {"topics": ["mail"]}, "two words": 1}
+        return sent | {"consent": {"topics": ["mail"]}, "two words": 1, "write": 1}
 
     old_day = event(time=at(days=-5))
     data.add(
@@ -123,7 +123,7 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
         "consent.topics": "array<string>",
         "consent.topics[]": "string",
         "ecommerce.items[].in_stock": "boolean",
-        **dict.fromkeys(["User_ID", "data", "two words", "mixed", "mixed[]", "once"]),
+        **dict.fromkeys(["User_ID", "data", "write", "two words", "mixed", "mixed[]", "once"]),
     }
     assert all(row.filled_rows == (3 if row.data_type else 0) for row in report)
 

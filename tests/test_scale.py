@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on large, lopsided data."""
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,15 +86,15 @@ def test_filters_on_events_do_not_repeat_the_parsing(spark, shop_dir):
     assert planned(filtered).count("from_json") == planned(events).count("from_json")
 
 
-def test_scans_read_only_the_needed_nested_fields(spark, shop_dir):
-    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = planned(all_jobs()["user_spend"](spark, shop_dir))
-    assert "EqualTo(event,purchase)" in plan
-    assert "ecommerce:struct<purchase:struct<value:double>>>" in plan
+def test_running_totals_scan_the_purchases_once_after_slicing(spark, shop_dir):
+    plan = final_plan(spend_milestones(all_jobs()["purchase_values"](spark, shop_dir)))
+    assert plan.count("FileScan") == 1
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_stay_in_the_jvm_and_join_on_keys(spark, shop_dir, name):
-    plan = planned(REPORTS[name](spark, shop_dir))
+def test_reports_stay_in_the_jvm_join_on_keys_and_skip_unused_fields(spark, shop_dir, name):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = planned(REPORTS[name](spark, shop_dir))
     for operator in ("EvalPython", "MapInArrow", "CartesianProduct", "NestedLoopJoin"):
         assert operator not in plan
+    assert not re.search("ReadSchema: .*item_brand", plan)

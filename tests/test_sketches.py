@@ -55,7 +55,7 @@ def test_active_users_are_within_five_percent(spark, data_dir, events):
         assert row.week_users == pytest.approx(len(set().union(*week)), rel=0.05)
 
 
-def test_sketches_stay_accurate_for_many_users(spark):
+def test_sketches_stay_accurate_for_many_users_whatever_their_order(spark):
     visits = spark.range(600_000).selectExpr(
         "timestamp_seconds(id DIV 200000 * 86400) AS event_datetime",
         "string(id % 300000) AS user_id",
@@ -63,6 +63,8 @@ def test_sketches_stay_accurate_for_many_users(spark):
     rows = sorted(active_users(daily_user_sketches(visits), days=2).collect())
     assert [row.day_users for row in rows] == pytest.approx([2e5] * 3, rel=0.03)
     assert [row.period_users for row in rows] == pytest.approx([2e5, 3e5, 3e5], rel=0.03)
+    doubled = active_users(daily_user_sketches(visits.union(visits).repartition(3)), days=2)
+    assert sorted(doubled.collect()) == [(day, 2 * count, *users) for day, count, *users in rows]
 
 
 def test_feature_percentiles_are_within_a_thousandth_in_rank(spark, data_dir, events):

@@ -93,6 +93,13 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(folder, rows):
     assert len(table.superseded()) == 6
 
 
+def test_existing_tables_are_offered_to_sql_with_their_current_rows(spark, warehouse):
+    for count in (1, 2):
+        warehouse.spend_totals.upsert(spark.sql(f"SELECT 'ann' user_id, {count} purchase_count"))
+    assert warehouse.create_views() == ["spend_totals"]
+    assert spark.sql("SELECT user_id, purchase_count FROM spend_totals").collect() == [("ann", 2)]
+
+
 def test_accumulating_adds_to_known_keys_and_inserts_new_ones(folder, rows):
     table = KeyedTable(folder, SCHEMA, ["key"])
     table.accumulate(rows(("a", 1), ("b", 2)), "first")

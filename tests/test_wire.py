@@ -17,7 +17,7 @@ from shoptrail.plans.ingestion import jobs as ingestion
 from shoptrail.plans.storage import jobs as storage
 from shoptrail.schemas import BIGINT, CLICK_EVENT, DOUBLE, MESSAGE, TIMESTAMP, WIRE_EVENT
 from shoptrail.sources.inputs import read_table
-from tests.builders import frame, listing, messages, purchase, stored
+from tests.builders import frame, listing, messages, purchase, stored, wire
 from tests.support import assert_same_rows, records
 
 HEADER = '"event_datetime":"2024-03-05 07:08:09","event":"e","user_id":"u"'
@@ -208,6 +208,11 @@ def test_random_payloads_are_judged_by_the_rules(spark):
     assert_parsed_as_judged(spark, payloads)
 
 
+def test_very_long_texts_and_lists_are_read_whole(spark):
+    sound = wire(purchase(1.0, *range(30_000), page="/?" + '\\"é' * 500_000))
+    assert_parsed_as_judged(spark, [sound, sound.replace("29999", "{}"), sound[:-1]])
+
+
 def test_an_event_name_is_found_behind_escapes(spark):
     names = ['"purchase"', '"p\\u0075rchase"', '"Purchase"', '"view_item","page":"/purchase"']
     topic = frame(spark, messages(having(f'"event":{name}') for name in names), MESSAGE)
