@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC, independent of the session's and the machine's time zone."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -55,3 +56,9 @@ def weekday_name(day: Column | str) -> Column:
     """Return the English name of a day, such as 'Monday'."""
     names = "array('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday')"
     return F.get(F.expr(names), F.weekday(day))
+
+
+def on_days(column: str, days: Sequence[int | None]) -> Column:
+    """A partition filter for days that are counted from 1970. None stands for a null date."""
+    listed = F.unix_date(column).isin([day for day in days if day is not None])
+    return listed | F.isnull(column) if None in days else listed

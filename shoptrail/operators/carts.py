@@ -30,6 +30,7 @@ def added_items(activity: DataFrame) -> DataFrame:
         .where("item_id IS NOT NULL")
         .groupBy("message_id", "item_id", "user_id", "added_at")
         .agg(F.try_sum("quantity").alias("quantity"))
+        .withColumn("added_on", utc_date("added_at"))
     )
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import on_days
 from shoptrail.operators.deliveries import new_messages
 from shoptrail.operators.events import each_message_once, with_weekday
 from shoptrail.operators.wire import drop_accepted_input, parse_events, reread_times, split_rejects
@@ -41,12 +42,6 @@ def scan_range(table: AppendTable, start: datetime, end: datetime) -> DataFrame:
     return days.where((time >= start) & (time < end))
 
 
-def on_days(days: Sequence[int | None]) -> Column:
-    """A partition filter for event days, counted from 1970. None stands for the undated events."""
-    listed = F.unix_date("event_date").isin([day for day in days if day is not None])
-    return listed | F.isnull("event_date") if None in days else listed
-
-
 def merge_messages(messages: DataFrame, table: AppendTable, quarantine: AppendTable) -> None:
     """Insert each valid message that the table lacks, once, and quarantine each invalid one.
 
@@ -92,7 +87,7 @@ def compact(table: AppendTable, rows_per_step: int = 2_000_000_000) -> None:
         F.count("*").alias("rows"), F.count_distinct("message_id").alias("messages")
     )
     for step in _steps(days.where("rows > messages").collect(), rows_per_step):
-        distinct = each_message_once(events.where(on_days(step)))
+        distinct = each_message_once(events.where(on_days("event_date", step)))
         table.replace_partitions(distinct, version, rebalance=len(step) > 1)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from shoptrail.functions.nested import field_sql, typed_paths
+from shoptrail.functions.times import on_days
 from shoptrail.operators.census import field_census
-from shoptrail.operators.event_table import on_days
 from shoptrail.operators.events import each_message_once
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import may_mention, parse_events, split_rejects
@@ -119,7 +119,8 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
         days = [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]
         if days:
             columns = {name: F.expr(sql) for name, sql in filled.items()}
-            table.replace_partitions(events.where(on_days(days)).withColumns(columns), version)
+            refilled = events.where(on_days("event_date", days)).withColumns(columns)
+            table.replace_partitions(refilled, version)
 
 
 def filled_rows(table: AppendTable, original: StructType) -> DataFrame:

@@ -32,33 +32,27 @@ def event_spans(events: DataFrame) -> DataFrame:
     )
 
 
-def slot_spans(spans: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """Combine the events of a visitor within each time slot as long as the gap.
+def merge_visits(spans: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Merge the spans of each visitor that lie no more than `gap` apart.
 
-    Such events always share a visit. After this, the calendar bounds a visitor's rows, however busy
-    the visitor is: 48 a day for a gap of 30 minutes.
+    Spans that start within one time slot as long as the gap always share a visit, so they are
+    combined first. The calendar then bounds what is sorted for a visitor, however busy that one is:
+    48 rows a day for a gap of 30 minutes.
     """
-    slotted = spans.withColumn("slot", period_number("started_at", gap))
-    return combine_spans(slotted, "slot")
-
-
-def with_visit_start(spans: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """Add the `visit_start` of the visit that each span belongs to. Exactly `gap` continues one."""
-    in_order = Window.partitionBy(*VISITOR).orderBy("started_at", "ended_at")
+    slots = _combined(spans.withColumn("slot", period_number("started_at", gap)), "slot")
+    in_order = Window.partitionBy(*VISITOR).orderBy("started_at")
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started_at") <= shifted(active_until, gap)
-    opened = spans.withColumn("visit_start", F.when(continues, None).otherwise(F.col("started_at")))
-    return opened.withColumn("visit_start", F.max("visit_start").over(in_order))
+    marked = slots.withColumn("after_pause", F.col("started_at") > shifted(active_until, gap))
+    return _combined(marked.withColumn("visit", F.count_if("after_pause").over(in_order)), "visit")
 
 
-def combine_spans(spans: DataFrame, by: str, *more_totals: str) -> DataFrame:
-    """Merge the spans of a visitor that agree in the column `by`."""
+def _combined(spans: DataFrame, by: str) -> DataFrame:
     return (
         spans.groupBy(*VISITOR, by)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in _TOTALS + more_totals),
+            *(F.sum(name).alias(name) for name in _TOTALS),
         )
         .drop(by)
     )

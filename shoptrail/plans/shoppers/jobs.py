@@ -21,7 +21,7 @@ def stream_abandoned_carts(
     """Report the products that a user put in the cart and did not buy within an hour."""
     warehouse = Warehouse(spark, work_dir)
     drain(journeys.start_abandoned_carts(read_stream(spark, data_dir, "click_events"), warehouse))
-    return warehouse.abandoned_additions.read()
+    return warehouse.abandoned_additions.read().drop("added_on")
 
 
 def stream_user_sessions(
@@ -30,7 +30,7 @@ def stream_user_sessions(
     """Group the event stream into visits per user and device, ended by over 30 idle minutes."""
     warehouse = Warehouse(spark, work_dir)
     drain(journeys.start_sessions(read_stream(spark, data_dir, "click_events"), warehouse))
-    return warehouse.sessions.read()
+    return warehouse.sessions.read().drop("filed_under")
 
 
 def stream_trending_items(

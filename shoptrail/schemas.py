@@ -173,9 +173,10 @@ SESSION = record(
     carts=BIGINT,
     purchases=BIGINT,
     revenue=DOUBLE,
+    filed_under=DATE,
 )
 CART_ADDITION = record(
-    _MESSAGE_KEY, item_id=BIGINT, user_id=STRING, added_at=TIMESTAMP, quantity=BIGINT
+    _MESSAGE_KEY, item_id=BIGINT, user_id=STRING, added_at=TIMESTAMP, quantity=BIGINT, added_on=DATE
 )
 BOUGHT_ITEM = record(user_id=STRING, item_id=BIGINT, bought_at=TIMESTAMP, bought_on=DATE)
 DAILY_USERS = record(event_date=DATE, row_count=BIGINT, users=BinaryType())

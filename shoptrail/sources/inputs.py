@@ -30,7 +30,7 @@ def read_stream(
     """Read an input table as a stream. If it is a folder, files added later arrive too.
 
     A large backlog comes in several batches, so that a failure repeats only one. Its files need not
-    follow `message_id`, so for an `ordered` consumer it comes as one batch, which that sorts.
+    be in order, so for an `ordered` consumer it comes as one batch, which that sorts.
     """
     location = Folder(spark, data_dir) / f"{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.

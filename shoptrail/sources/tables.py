@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import BOOLEAN, record
+from shoptrail.schemas import BOOLEAN, STRING, record
 from shoptrail.session import small_table
 from shoptrail.sources.files import Folder
 from shoptrail.sources.inputs import stream_files
@@ -43,8 +43,9 @@ class Write(NamedTuple):
 
 
 class _Table:
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, partition_by: str | None = None):
         self.folder = folder
+        self.partition_by = partition_by
         self._schema = schema
 
     def writes(self) -> list[Write]:
@@ -59,16 +60,41 @@ class _Table:
         """Return the number of the last write, 0 if there is none."""
         return max((write.number for write in self.writes()), default=0)
 
-    def _next_write(self, mode: str, label: str | None) -> Write | None:
-        """Name the next write, or return None if its label has been written."""
+    def _append(self, rows: DataFrame, label: str | None) -> None:
         earlier = self.writes()
-        if any(write.label == label for write in earlier):
-            return None
-        return Write(earlier[-1].number + 1 if earlier else 1, mode, label or uuid.uuid4().hex)
+        if all(write.label != label for write in earlier):
+            number = earlier[-1].number + 1 if earlier else 1
+            self._write(rows, Write(number, "append", label or uuid.uuid4().hex))
+
+    def _replace(self, rows: DataFrame, version: int, rebalance: bool = True) -> None:
+        """Supersede what was written up to `version`. Taking its number spares later appends."""
+        self._write(rows, Write(version, "replace", f"{len(self.writes()):010d}"), rebalance)
 
-    def _write(self, rows: DataFrame, write: Write, *partition_by: str) -> None:
+    def _write(self, rows: DataFrame, write: Write, rebalance: bool = True) -> None:
+        partitioning = [self.partition_by] if self.partition_by else []
+        if partitioning and rebalance:
+            # Rebalancing gives a quiet partition one file and splits a busy one among tasks.
+            rows = rows.hint("rebalance", *partitioning)
         with self.folder.publishing(write.name) as pending:
-            rows.write.partitionBy(*partition_by).parquet(pending.path)
+            rows.write.partitionBy(*partitioning).parquet(pending.path)
+
+    def _partitions(self, write: Write) -> set[str]:
+        """The partition folders of a write. A table without partitions counts as one."""
+        return set((self.folder / write.name).names()) if self.partition_by else {""}
+
+    def _sort_folders(self, writes: Sequence[Write]) -> tuple[list[str], list[str]]:
+        """Split the folders into those that hold current rows and those replaced since."""
+        live, stale, replaced = [], [], set()
+        for write in reversed(writes):
+            partitions = self._partitions(write) if replaced or write.mode == "replace" else set()
+            if partitions & replaced:
+                live += [f"{write.name}/{name}" for name in sorted(partitions - replaced)]
+                stale += [f"{write.name}/{name}" for name in sorted(partitions & replaced)]
+            else:
+                live.append(write.name)
+            if write.mode == "replace":
+                replaced |= partitions
+        return live, stale
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.folder.spark
@@ -81,10 +107,6 @@ class _Table:
 class AppendTable(_Table):
     """A table that grows by appends, and whose partitions can be replaced whole."""
 
-    def __init__(self, folder: Folder, schema: StructType, partition_by: str | None = None):
-        super().__init__(folder, schema)
-        self.partition_by = partition_by
-
     @property
     def schema(self) -> StructType:
         """The declared schema, or the last one that the table was widened to."""
@@ -111,15 +133,14 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is absent. Under one label they are added once."""
-        if write := self._next_write("append", label):
-            self._write_rows(rows, write)
+        self._append(self._conformed(rows), label)
 
     def replace_partitions(self, rows: DataFrame, version: int, rebalance: bool = True) -> None:
         """Put `rows` in place of what their partitions held at `version`. Later appends stay.
 
         Rows that all lie in one partition and come evenly from a shuffle need no `rebalance`.
         """
-        self._write_rows(rows, Write(version, "replace", f"{len(self.writes()):010d}"), rebalance)
+        self._replace(self._conformed(rows), version, rebalance)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows as of now, or as of a version. Later writes do not affect the result."""
@@ -135,52 +156,36 @@ class AppendTable(_Table):
         return stream_files(self.folder.spark, pattern, stored, recursiveFileLookup=True, **options)
 
     def superseded(self) -> list[str]:
-        """List the folders that new readers ignore, for the storage's retention policy."""
+        """List the folders that are no longer needed, for the storage's retention policy."""
         return [(self.folder / name).path for name in self._sort_folders(self.writes())[1]]
 
-    def _write_rows(self, rows: DataFrame, write: Write, rebalance: bool = True) -> None:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
         # Converting rebuilds every nested value, even where the types already agree.
         agrees = {(f.name, f.dataType.simpleString()) for f in schema} <= set(rows.dtypes)
-        rows = rows.select(*schema.names) if agrees else rows.to(schema)
-        if self.partition_by is None:
-            self._write(rows, write)
-        else:
-            # Rebalancing gives a quiet partition one file and splits a busy one among tasks.
-            balanced = rows.hint("rebalance", self.partition_by) if rebalance else rows
-            self._write(balanced, write, self.partition_by)
-
-    def _sort_folders(self, writes: Sequence[Write]) -> tuple[list[str], list[str]]:
-        """Split the folders into those that hold current rows and those replaced since."""
-        live, stale, replaced = [], [], set()
-        for write in reversed(writes):
-            if not replaced and write.mode == "append":
-                live.append(write.name)
-                continue
-            partitions = set((self.folder / write.name).names())
-            if partitions & replaced:
-                live += [f"{write.name}/{name}" for name in sorted(partitions - replaced)]
-                stale += [f"{write.name}/{name}" for name in sorted(partitions & replaced)]
-            else:
-                live.append(write.name)
-            if write.mode == "replace":
-                replaced |= partitions
-        return live, stale
+        return rows.select(*schema.names) if agrees else rows.to(schema)
 
 
 class KeyedTable(_Table):
     """A table with one current row per key.
 
-    An upsert writes only the changed rows, and reading keeps the last row of each key. Every
-    `snapshot_every`-th write holds the whole table, which bounds the folders that a read merges.
+    An upsert appends only the changed rows, and reading keeps the last row of each key. After
+    `fold_every` upserts, the partitions that they touched are rewritten, which bounds what a read
+    has to merge. The partition column, if there is one, must be among the keys.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        fold_every: int = 20,
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, partition_by)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.fold_every = fold_every
+        self._values = [name for name in schema.names if name not in keys]
 
     def read(self) -> DataFrame:
         """Return the current row of every key."""
@@ -196,19 +201,15 @@ class KeyedTable(_Table):
     def upsert(
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> None:
-        """Update or insert `rows`, one per key, and drop the other keys found in `removed`."""
-        recent = self._recent_writes()
-        mode = "upsert" if 0 < len(recent) < self.snapshot_every else "snapshot"
-        if not (write := self._next_write(mode, label)):
-            return
+        """Drop the keys found in `removed`, then update or insert `rows`, one per key."""
         changes = rows.to(self._schema).withColumn("_removed", F.lit(False))
-        if recent and removed is not None:
+        if removed is not None and self.writes():
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if recent and mode == "snapshot":
-            newest = changes.withColumn(WRITE_COLUMN, F.lit(write.name.removeprefix("write=")))
-            changes = self._last_per_key(self._changes(recent).unionByName(newest))
-        self._write(changes, write)
+        self._append(changes, label)
+        writes = self.writes()
+        if len(_unfolded(writes)) >= self.fold_every:
+            self._fold(writes)
 
     def accumulate(
         self,
@@ -222,32 +223,42 @@ class KeyedTable(_Table):
         self.upsert(both.groupBy(*self.keys).agg(*totals), label)
 
     def superseded(self) -> list[str]:
-        """List the folders that new readers ignore, for the storage's retention policy."""
-        recent = self._recent_writes()
-        return [(self.folder / write.name).path for write in self.writes() if write < recent[0]]
-
-    @property
-    def _values(self) -> list[str]:
-        return [name for name in self._schema.names if name not in self.keys]
-
-    def _recent_writes(self) -> list[Write]:
+        """List the folders that are no longer needed, for the storage's retention policy."""
         writes = self.writes()
-        snapshots = [index for index, write in enumerate(writes) if write.mode == "snapshot"]
-        return writes[snapshots[-1] :] if snapshots else []
-
-    def _changes(self, writes: Sequence[Write]) -> DataFrame:
-        return self._scan([write.name for write in writes], record(self._schema, _removed=BOOLEAN))
+        needed = {name.partition("/")[0] for name in self._sort_folders(writes)[0]}
+        # The last upsert may yet be replayed, so the folder that bears its label has to stay.
+        older = (write.name for write in writes if write.number < writes[-1].number)
+        return [(self.folder / name).path for name in older if name not in needed]
+
+    def _fold(self, writes: Sequence[Write]) -> None:
+        recent = _unfolded(writes)
+        touched = {name for write in recent for name in self._partitions(write)}
+        names = {f"{w.name}/{name}" for w in writes for name in self._partitions(w) & touched}
+        changes = self._changes(sorted(names.difference(self._sort_folders(writes)[1])))
+        # Recent removals stay for one more fold, so that a partition they emptied is replaced too.
+        is_recent = F.col(WRITE_COLUMN) >= recent[0].name.removeprefix("write=")
+        folded = self._last_per_key(changes).where(~F.col("_removed") | is_recent)
+        self._replace(folded.drop(WRITE_COLUMN), writes[-1].number)
+
+    def _changes(self, names: Sequence[str]) -> DataFrame:
+        return self._scan(names, record(self._schema, _removed=BOOLEAN, **{WRITE_COLUMN: STRING}))
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        recent = self._recent_writes()
-        changes = narrow(self._changes(recent))
-        current = self._last_per_key(changes) if len(recent) > 1 else changes
-        return current.select(*self._schema.names)
+        writes = self.writes()
+        changes = narrow(self._changes(self._sort_folders(writes)[0]))
+        current = self._last_per_key(changes) if _unfolded(writes) else changes
+        return current.where("NOT _removed").select(*self._schema.names)
 
     def _last_per_key(self, changes: DataFrame) -> DataFrame:
-        last = F.max_by(F.struct(*self._values, "_removed"), WRITE_COLUMN).alias("last")
-        rows = changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
-        return rows.where("NOT _removed")
+        order = F.struct(WRITE_COLUMN, ~F.col("_removed"))
+        last = F.max_by(F.struct(*self._values, "_removed", WRITE_COLUMN), order).alias("last")
+        return changes.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
+
+
+def _unfolded(writes: Sequence[Write]) -> Sequence[Write]:
+    """The appends since the last fold, or since the first write, which has no key twice."""
+    folds = [index for index, write in enumerate(writes) if write.mode == "replace"]
+    return writes[max(folds, default=0) + 1 :]
 
 
 class SinkTable(NamedTuple):

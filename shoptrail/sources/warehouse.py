@@ -68,13 +68,17 @@ class Warehouse:
             tables / "trending_items", schemas.TRENDING_ITEM, ["window_start", "place"]
         )
         self.sessions = KeyedTable(
-            tables / "sessions", schemas.SESSION, ["user_id", "client_id", "started_at"]
+            tables / "sessions",
+            schemas.SESSION,
+            ["user_id", "client_id", "started_at", "filed_under"],
+            partition_by="filed_under",
         )
         self.bought_items = AppendTable(tables / "bought_items", schemas.BOUGHT_ITEM, "bought_on")
         self.abandoned_additions = KeyedTable(
             tables / "abandoned_additions",
             schemas.CART_ADDITION,
-            ["user_id", "item_id", "message_id"],
+            ["user_id", "item_id", "message_id", "added_on"],
+            partition_by="added_on",
         )
         self.daily_users = KeyedTable(tables / "daily_users", schemas.DAILY_USERS, ["event_date"])
 

@@ -2,6 +2,7 @@
 
 Session windows and stream-stream joins need a watermark, which would drop late events. These
 consumers instead revise their tables, so the tables are right for whatever has arrived so far.
+The tables are partitioned by day, and a batch reads only the days around its own events.
 """
 
 from datetime import timedelta
@@ -10,16 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import DAY, HOUR, period_number, shifted
+from shoptrail.functions.times import DAY, HOUR, on_days, period_number, shifted, utc_date
 from shoptrail.operators.carts import added_items, bought_items, cart_activity, with_settled
-from shoptrail.operators.sessions import (
-    IDLE_GAP,
-    VISITOR,
-    combine_spans,
-    event_spans,
-    slot_spans,
-    with_visit_start,
-)
+from shoptrail.operators.sessions import IDLE_GAP, VISITOR, event_spans, merge_visits
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
 
@@ -30,15 +24,19 @@ def start_sessions(
     options: StreamOptions = CATCH_UP,
     gap: timedelta = IDLE_GAP,
 ) -> StreamingQuery:
-    """Keep one row per visit in `sessions`. A late event can extend a visit or join two."""
+    """Keep one row per visit in `sessions`. A late event can extend a visit or join two.
+
+    A visit is filed under its first day. The few that last over a day are filed under none, and
+    every batch looks at those.
+    """
     table = warehouse.sessions
+    filed_under = F.when(F.col("ended_at") <= shifted("started_at", DAY), utc_date("started_at"))
 
     def merge(batch: DataFrame, label: str) -> None:
-        arrived = slot_spans(batch, gap).withColumn("is_new", F.lit(1))
-        stored = table.matching(batch, on=VISITOR).withColumn("is_new", F.lit(0))
-        spans = with_visit_start(stored.unionByName(arrived), gap)
-        changed = combine_spans(spans, "visit_start", "is_new").where("is_new > 0")
-        table.upsert(changed, label, removed=spans.where("is_new = 0 AND started_at > visit_start"))
+        days = _days_around(batch, "started_at", before=DAY + gap, after=gap)
+        nearby = table.matching(batch, on=VISITOR).where(on_days("filed_under", [*days, None]))
+        visits = merge_visits(batch.unionByName(nearby, allowMissingColumns=True), gap)
+        table.upsert(visits.withColumn("filed_under", filed_under), label, removed=nearby)
 
     unique = first_deliveries(event_spans(events), options)
     return start_batches(unique, merge, warehouse, "sessions", options)
@@ -60,13 +58,17 @@ def start_abandoned_carts(
     def match(batch: DataFrame, label: str) -> None:
         added, bought = added_items(batch), bought_items(batch)
         warehouse.bought_items.append(bought, label)
-        ends = ("event_datetime", shifted("event_datetime", within))
-        reached = batch.select(F.explode(F.sequence(*(period_number(end, DAY) for end in ends))))
-        days = [day for (day,) in reached.distinct().collect()]
-        nearby = warehouse.bought_items.read().where(F.unix_date("bought_on").isin(days))
+        days = _days_around(batch, "event_datetime", before=within, after=within)
+        nearby = warehouse.bought_items.read().where(on_days("bought_on", days))
         still_open = with_settled(added, nearby, within).where("NOT settled")
-        waiting = table.matching(bought, on=["user_id", "item_id"])
+        waiting = table.matching(bought, on=["user_id", "item_id"]).where(on_days("added_on", days))
         settled = with_settled(waiting, bought, within).where("settled")
         table.upsert(still_open, label, removed=settled)
 
     return start_batches(cart_activity(events), match, warehouse, "abandoned_carts", options)
+
+
+def _days_around(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> list[int]:
+    """List the days, counted from 1970, that lie within the given reach of some row's time."""
+    ends = (period_number(shifted(time, reach), DAY) for reach in (-before, after))
+    return [day for (day,) in rows.select(F.explode(F.sequence(*ends))).distinct().collect()]

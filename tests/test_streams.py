@@ -55,6 +55,14 @@ def test_a_late_event_joins_two_visits(spark, data, warehouse):
     assert visits_after(30, -30, first_id=4) == [(clock(minutes=-30), clock(minutes=60), 4), apart]
 
 
+def test_a_visit_that_grows_over_days_stays_one_row(spark, data, work_dir):
+    for first, last in ((0, 48), (49, 200), (201, 201)):
+        half_hours = (event(time=at(minutes=30 * step)) for step in range(first, last + 1))
+        data.add(click_events=stored(half_hours, first))
+        visits = shoppers.stream_user_sessions(spark, data.path, work_dir)
+        assert [visit.events for visit in visits.collect()] == [last + 1]
+
+
 def test_a_purchase_settles_additions_that_arrive_before_or_after_it(spark, data, work_dir):
     def abandoned_after(events: list[dict], first_id: int) -> list[int]:
         data.add(click_events=stored(events, first_id))

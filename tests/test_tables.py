@@ -1,12 +1,14 @@
 """Warehouse tables: atomic, repeatable writes and consistent reads."""
 
 import random
+import re
 
 import pytest
 
 from shoptrail.schemas import BIGINT, STRING, record
 from shoptrail.sources.tables import AppendTable, KeyedTable
 from tests.builders import frame
+from tests.support import final_plan
 
 SCHEMA = record(key=STRING, amount=BIGINT)
 
@@ -77,20 +79,43 @@ def test_a_widened_schema_outlives_the_job_that_set_it(folder, rows):
     assert content(table) == [("a", 1, None), ("b", 2, "new"), ("c", 3, None)]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(folder, rows):
-    table = KeyedTable(folder, SCHEMA, ["key"], snapshot_every=3)
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_a_keyed_table_behaves_like_a_dictionary_across_folds(folder, rows, partition_by):
+    table = KeyedTable(folder, SCHEMA, ["key"], partition_by, fold_every=3)
     expected, draw = {}, random.Random(5)
     for step in range(8):
         gone, *kept = draw.sample(["a", "b", "c", "d", None], 3)
         changes = {key: draw.choice([step, None]) for key in kept}
-        table.upsert(rows(*changes.items()), f"step-{step}", removed=rows((gone, 0)))
+        table.upsert(rows(*changes.items()), f"step-{step}", removed=rows((gone, 0), (kept[0], 0)))
         table.upsert(rows(("replayed", 0)), f"step-{step}")
         expected.pop(gone, None)
         expected |= changes
         assert content(table) == sorted(expected.items(), key=repr)
     matched = table.matching(rows(("a", 0), ("a", 0), (None, 0)))
     assert dict(matched.collect()) == {key: expected[key] for key in ("a", None) if key in expected}
-    assert len(table.superseded()) == 6
+    assert [write.number for write in table.writes() if write.mode == "replace"] == [4, 7]
+    in_use = table.read().inputFiles()
+    assert table.superseded()
+    assert not [path for path in table.superseded() for file in in_use if path in file]
+
+
+def test_a_fold_rewrites_only_the_partitions_that_changed(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["key"], "key", fold_every=2)
+    table.upsert(rows(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(rows(("a", 2)))
+    table.upsert(rows(), removed=rows(("b", 0)))
+    assert (folder / table.writes()[-1].name).names() == ["key=a", "key=b"]
+    assert content(table) == [("a", 2), ("c", 1)]
+    table.upsert(rows(("a", 3)))
+    pruned = table.matching(rows(("c", 0))).where("key = 'c'")
+    assert re.search(r"PartitionFilters: \[[^\]]*= c\)", final_plan(pruned))
+
+
+def test_empty_upserts_can_be_read_and_folded(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["key"], "key", fold_every=2)
+    for _ in range(3):
+        table.upsert(rows())
+        assert content(table) == []
 
 
 def test_existing_tables_are_offered_to_sql_with_their_current_rows(spark, warehouse):
