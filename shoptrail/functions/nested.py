@@ -55,40 +55,35 @@ def any_leaf_sql(
     value: str, data_type: DataType, test: Callable[[str, DataType], str | None]
 ) -> str:
     """SQL, never null, for whether `test` holds for some leaf. It returns None to skip a leaf."""
-    tests = _per_leaf(value, data_type, test, "exists({array}, {entry} -> {inner})", " OR ")
-    return f"coalesce({tests or 'false'}, false)"
+
+    def conditions(value: str, data_type: DataType, depth: int) -> Iterator[str]:
+        if isinstance(data_type, StructType):
+            for field in data_type:
+                yield from conditions(field_sql(value, field.name), field.dataType, depth)
+        elif isinstance(data_type, ArrayType):
+            entry = f"entry{depth}"
+            if inner := " OR ".join(conditions(entry, data_type.elementType, depth + 1)):
+                yield f"exists({value}, {entry} -> {inner})"
+        elif condition := test(value, data_type):
+            yield f"({condition})"
+
+    return f"coalesce({' OR '.join(conditions(value, data_type, 0)) or 'false'}, false)"
 
 
-def joined_texts_sql(value: str, data_type: DataType, separator: str) -> str:
+def joined_texts_sql(value: str, data_type: DataType, separator: str, depth: int = 0) -> str:
     """SQL for all non-null string leaves of `value`, joined by `separator`."""
-    joined = f"concat_ws({separator}, {{inner}})"
-    texts = _per_leaf(
-        value,
-        data_type,
-        lambda leaf, leaf_type: leaf if leaf_type == StringType() else None,
-        f"transform({{array}}, {{entry}} -> {joined})",
-        ", ",
-    )
-    return joined.format(inner=texts or "''")
-
-
-def _per_leaf(
-    value: str,
-    data_type: DataType,
-    of_leaf: Callable[[str, DataType], str | None],
-    over_array: str,
-    between: str,
-) -> str:
-    """Join the SQL of all leaves, wrapping that of an array's entries in a template."""
 
-    def walk(value: str, data_type: DataType, depth: int) -> str | None:
+    # A field of a list's entries can be taken from the list as a whole, without a lambda.
+    def texts(value: str, data_type: DataType, in_list: bool) -> Iterator[str]:
         if isinstance(data_type, StructType):
-            parts = (walk(field_sql(value, f.name), f.dataType, depth) for f in data_type)
-            return between.join(filter(None, parts))
-        if isinstance(data_type, ArrayType):
-            entry = f"entry{depth}"
-            inner = walk(entry, data_type.elementType, depth + 1)
-            return inner and over_array.format(array=value, entry=entry, inner=inner)
-        return of_leaf(value, data_type)
-
-    return walk(value, data_type, 0) or ""
+            for field in data_type:
+                yield from texts(field_sql(value, field.name), field.dataType, in_list)
+        elif isinstance(data_type, ArrayType) and in_list:
+            inner = joined_texts_sql(f"entry{depth}", data_type, separator, depth + 1)
+            yield f"transform({value}, entry{depth} -> {inner})"
+        elif isinstance(data_type, ArrayType):
+            yield from texts(value, data_type.elementType, in_list=True)
+        elif data_type == StringType():
+            yield value
+
+    return f"concat_ws({', '.join([separator, *texts(value, data_type, in_list=False)])})"

@@ -2,21 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.arrow_batches import PATH_TALLIES, tally_json_paths
 from shoptrail.functions.nested import typed_paths
 from shoptrail.operators.events import each_message_once
-from shoptrail.schemas import BIGINT, BOOLEAN, STRING, WIRE_EVENT, record
-
-_TALLY = record(
-    path=STRING,
-    json_type=STRING,
-    occurrences=BIGINT,
-    messages=BIGINT,
-    first_seen=BIGINT,
-    last_seen=BIGINT,
-    all_integers=BOOLEAN,
-)
+from shoptrail.schemas import WIRE_EVENT
 
 
 def field_census(messages: DataFrame, schema: StructType = WIRE_EVENT) -> DataFrame:
@@ -26,57 +18,10 @@ def field_census(messages: DataFrame, schema: StructType = WIRE_EVENT) -> DataFr
     `schema` has the path, and `all_integers` whether every value there is a 64-bit integer.
     Payloads have no fixed depth, so tasks walk them in Python and hand on only their tallies.
     """
-
-    def tally_paths(batches):
-        import json
-        from collections import defaultdict
-
-        import pyarrow as pa
-
-        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-
-        def refuse(constant):
-            raise ValueError(constant)
-
-        def integer(digits):
-            return 0 if len(digits) < 21 and -(2**63) <= int(digits) < 2**63 else 0.0
-
-        decode = json.JSONDecoder(parse_constant=refuse, parse_int=integer).decode
-
-        def shape_of(document):
-            values = list(document.items())
-            for path, value in values:
-                if type(value) is dict:
-                    values += [(f"{path}.{key}", child) for key, child in value.items()]
-                elif type(value) is list:
-                    values += [(f"{path}[]", child) for child in value]
-            return tuple([(path, type(value)) for path, value in values])
-
-        for batch in batches:
-            times_by_shape = defaultdict(list)
-            for time, text in zip(batch["time"].to_pylist(), batch["data"].to_pylist()):
-                try:
-                    document = decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if type(document) is dict:
-                    times_by_shape[shape_of(document)].append(time)
-            rows = []
-            for shape, times in times_by_shape.items():
-                found = defaultdict(list)
-                for path, kind in shape:
-                    storable = path.encode(errors="replace").decode()
-                    found[storable, names.get(kind, "number")].append(kind)
-                seen = (len(times), min(times), max(times))
-                for key, kinds in found.items():
-                    rows.append((*key, len(kinds) * len(times), *seen, set(kinds) == {int}))
-            if rows:
-                yield pa.record_batch([list(column) for column in zip(*rows)], names=_TALLY.names)
-
     payloads = each_message_once(messages.where("data IS NOT NULL"))
     return (
         payloads.select(F.unix_micros("publish_time").alias("time"), "data")
-        .mapInArrow(tally_paths, _TALLY)
+        .mapInArrow(tally_json_paths, from_arrow_schema(PATH_TALLIES))
         .groupBy("path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

@@ -1,13 +1,16 @@
 """Estimates from small, mergeable summaries, for questions too costly to answer exactly."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from shoptrail.functions.arrow_batches import VALUE_COUNTS, count_common_values
 from shoptrail.functions.numbers import is_finite
 from shoptrail.functions.times import utc_date
-from shoptrail.schemas import BIGINT, FEATURES, STRING, record
+from shoptrail.schemas import FEATURES
 from shoptrail.session import checkpointed
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -15,8 +18,6 @@ _HLL_PRECISION = 14
 # The task that finishes a percentile merges one summary from each task before it.
 _MAX_SUMMARIES = 8192
 
-_KEY_COUNT = record(dimension=STRING, key_value=STRING, rows=BIGINT)
-
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Summarize each UTC day as its row count and a HyperLogLog sketch of its users."""
@@ -100,24 +101,9 @@ def heavy_hitters(
     One pass of lossy counting: each Arrow batch forgets the values on at most `error` of its rows,
     so the long tail is never shuffled and an estimate falls short by at most `error` of the total.
     """
-
-    def count_common(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            for name in batch.schema.names:
-                values = batch[name].drop_null()
-                counted = pc.value_counts(values)
-                common = counted.filter(pc.greater(counted.field("counts"), error * len(values)))
-                # The null key carries the number of all rows.
-                keys = pa.array([None, *common.field("values").to_pylist()], pa.string())
-                counts = [len(values), *common.field("counts").to_pylist()]
-                yield pa.record_batch([[name] * len(keys), keys, counts], names=_KEY_COUNT.names)
-
     counts = checkpointed(
         rows.select(*dimensions)
-        .mapInArrow(count_common, _KEY_COUNT)
+        .mapInArrow(partial(count_common_values, min_share=error), from_arrow_schema(VALUE_COUNTS))
         .groupBy("dimension", "key_value")
         .agg(F.sum("rows").alias("estimated_rows"))
     )

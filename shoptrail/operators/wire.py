@@ -105,10 +105,7 @@ def wire_fields(payload: Column | str) -> Column:
 
 def _inspect(messages: DataFrame, payload: str, schema: StructType) -> DataFrame:
     """Add the typed columns, the time as it was sent, and one flag per fault."""
-    typed = {
-        field.name: map_leaves_sql(field_sql("_fields", field.name), field.dataType, _typed_sql)
-        for field in schema
-    }
+    typed = {f.name: _typed_sql(field_sql("_fields", f.name), f.dataType) for f in schema}
     faults = f"""struct(
         NOT _is_object AS bad_json,
         {typed["event_datetime"]} IS NULL AS bad_timestamp,
@@ -124,10 +121,10 @@ def _inspect(messages: DataFrame, payload: str, schema: StructType) -> DataFrame
     )
 
 
-def _typed_sql(text: str, leaf_type: DataType) -> str:
-    if leaf_type == TIMESTAMP:
-        return f"if({_is_spelled_sql(text, leaf_type)}, try_cast({text} || 'Z' AS timestamp), NULL)"
-    return text if leaf_type == STRING else f"try_cast({text} AS {leaf_type.simpleString()})"
+def _typed_sql(text: str, data_type: DataType) -> str:
+    if data_type == TIMESTAMP:
+        return f"if({_is_spelled_sql(text, data_type)}, try_cast({text} || 'Z' AS timestamp), NULL)"
+    return f"try_cast({text} AS {data_type.simpleString()})"
 
 
 def _is_spelled_sql(text: str, leaf_type: DataType) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryException
 
+from shoptrail.functions.arrow_batches import drop_copies
 from shoptrail.functions.times import interval_text
 from shoptrail.session import cached, is_local, scoped_settings
 from shoptrail.sources.tables import SinkTable
@@ -105,17 +106,9 @@ def drain(*consumers: StreamingQuery) -> None:
 
 def first_deliveries(rows: DataFrame, options: StreamOptions) -> DataFrame:
     """Pass on the first delivery of each `message_id` of a stream. None is ever dropped as late."""
-
     # Streaming deduplication has no step before its shuffle, so without this one a flood of copies
     # would all reach one task.
-    def drop_nearby_copies(batches):
-        import numpy as np
-
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema)
+    thinned = rows.mapInArrow(drop_copies, rows.schema)
     if options.remember_ids is None:
         return thinned.dropDuplicates(["message_id"])
     # Ids expire by the time of processing, by which no row can be late.

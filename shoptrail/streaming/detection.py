@@ -59,7 +59,7 @@ def start_retrained_scoring(
     running live. Each training sees `history` and the events stored so far, and is recorded in
     `training_runs`. Scoring waits for it; where it must not, run `train_detectors` as a job of its
     own beside `start_push_ingestion`. That consumer and this one share their progress, so either
-    can take over from the other.
+    can take over once the other has finished a batch.
     """
     registries = [ModelRegistry(warehouse, name) for name in (CLUSTERS, TREE)]
     runs = warehouse.training_runs
