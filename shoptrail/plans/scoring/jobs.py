@@ -24,7 +24,7 @@ from shoptrail.operators.events import (
 )
 from shoptrail.operators.wire import valid_events
 from shoptrail.schemas import FEATURES, PURCHASE
-from shoptrail.session import cached, checkpointed
+from shoptrail.session import checkpointed
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import dashboards, detection, ingestion
@@ -129,9 +129,9 @@ def score_history_with_both_detectors(
         CLUSTERS: _deployments(spark, data_dir).latest,
         TREE: _saved_tree(data_dir, warehouse).current(),
     }
-    with cached(_distinct_purchases(spark, data_dir)) as purchases:
-        for name, detector in detectors.items():
-            warehouse.history_scores(name).upsert(detector.score(purchases))
+    purchases = checkpointed(_distinct_purchases(spark, data_dir))
+    for name, detector in detectors.items():
+        warehouse.history_scores(name).upsert(detector.score(purchases))
     clusters, tree = (warehouse.history_scores(name).read() for name in detectors)
     return (
         clusters.selectExpr("message_id", *FEATURES, "anomaly AS cluster_anomaly")
@@ -149,10 +149,10 @@ def rescore_after_deploy(
     """
     scores = Warehouse(spark, work_dir).history_scores(CLUSTERS)
     deployments = _deployments(spark, data_dir)
-    with cached(_distinct_purchases(spark, data_dir, "event_datetime")) as purchases:
-        if not scores.writes():
-            scores.upsert(scoring.score_as_purchased(purchases, deployments))
-        rescored = scoring.rescore(scores, purchases, deployments)
+    purchases = checkpointed(_distinct_purchases(spark, data_dir, "event_datetime"))
+    if not scores.writes():
+        scores.upsert(scoring.score_as_purchased(purchases, deployments))
+    rescored = scoring.rescore(scores, purchases, deployments)
     return rescored.select("message_id", "value", "old_anomaly", "anomaly", "outcome")
 
 

@@ -17,7 +17,7 @@ from shoptrail.operators.envelopes import parse_deliveries
 from shoptrail.operators.events import each_message_once, usable_purchases
 from shoptrail.operators.wire import drop_accepted_input, valid_events
 from shoptrail.schemas import DAILY_CENTROID, PURCHASE, TRAINING_RUN
-from shoptrail.session import cached, small_table
+from shoptrail.session import checkpointed, small_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
 from shoptrail.streaming.ingestion import store_and_score
@@ -67,9 +67,9 @@ def start_retrained_scoring(
     def retrain(period: int) -> None:
         sources = (history, warehouse.pushed_events.read())
         stored, pushed = (usable_purchases(events, "message_id") for events in sources)
+        purchases = checkpointed(each_message_once(stored.union(pushed)))
         try:
-            with cached(each_message_once(stored.union(pushed))) as purchases:
-                figures = train_detectors(purchases, warehouse)
+            figures = train_detectors(purchases, warehouse)
         except OverflowError as reason:
             # One absurd purchase must not stop ingestion for good.
             _LOG.warning("the detectors stay as they are: %s", reason)

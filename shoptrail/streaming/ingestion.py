@@ -93,7 +93,7 @@ def start_push_ingestion(
     """Store pushed events in `pushed_events` and refused envelopes in `rejected_deliveries`.
 
     Each registry in `score_with` also flags the purchases, with the version in service when their
-    batch begins. Publishing another version takes effect without a restart.
+    batch is stored, or with null if there is none. A newly published version needs no restart.
     """
 
     def store(batch: DataFrame, label: str) -> None:

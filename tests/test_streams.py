@@ -1,5 +1,6 @@
 """How consumers treat late rows, restarts and each other."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -95,6 +96,17 @@ def test_expiring_deduplication_drops_recent_copies_but_no_late_message(spark, d
     assert sorted(row.message_id for row in warehouse.unique_messages.read().collect()) == [1, 2, 3]
 
 
+def test_a_batch_that_loses_its_cache_is_recomputed_to_the_same_rows(
+    spark, data, work_dir, monkeypatch
+):
+    monkeypatch.setattr("shoptrail.streaming.consumer.cached", nullcontext)
+    on_time, late = purchase(2.0), purchase(5.0, time=at(days=-1))
+    for count in (1, 2):
+        data.add(topic_messages=messages([on_time, late] * count) * 2)
+        hours = revenue.stream_revenue_late_split(spark, data.path, work_dir).drop("hour_start")
+        assert sorted(hours.collect()) == [(0, 0, count, 5 * count), (count, 2 * count, 0, 0)]
+
+
 def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, data, work_dir, warehouse):
     topic = read_stream(spark, data.path, "topic_messages")
     often = StreamOptions(every=timedelta(milliseconds=200))
