@@ -7,16 +7,19 @@ The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, to
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import mixing, packing, simhash, warc
+from shoptrail.llm import language_model, mixing, packing, pii, quality, simhash, toxicity, warc
+from shoptrail.llm.edit_fingerprints import edit_distance_groups
+from shoptrail.llm.embedding_dedup import embedding_groups
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import word_count
 from shoptrail.session import shared_folder
 
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.7
 
 ARCHIVED_PAGES_SQL = """
 SELECT page_id, payload_bytes, payload_digest,
@@ -40,6 +43,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Fit three grades from the labels: 0 is junk, 1 well written but toxic, and 2 sound."""
+    grade = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN if(toxic <=> 1, 1, 2) END AS grade"
+    return quality.fit_quality(docs, labels.selectExpr("doc_id", grade), grades=3)
+
+
 def pack_sequences(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -49,6 +58,19 @@ def pack_sequences(
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with the labels of a third of them held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = _in_fold(1, 3)
+    model = toxicity.fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix with source weights 1, 2, 3, 1, ..."""
     docs = read_corpus(spark, data_dir, "documents")
@@ -70,7 +92,58 @@ def archive_web_pages(spark: SparkSession, data_dir: str, archive: str | None =
     )
 
 
+def group_by_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that are linked by 16 edits at most, found through their fingerprints."""
+    return edit_distance_groups(read_corpus(spark, data_dir, "documents"))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade all documents and keep those unlikely to be junk, with a third of the labels held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = _in_fold(1, 3)
+    model = quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return quality.grade_documents(docs, model).select(
+        "doc_id", "expected_grade", "tail_probability", "kept", held_out.alias("held_out")
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return pii.find_pii(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def group_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors that are linked by a cosine of at least 0.9, and keep one of each group."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all documents their log10 probability under a bigram model of six sevenths of them."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = _in_fold(2, 7)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scores = language_model.score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def group_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose fingerprints of 4-word shingles are linked within 4 bits."""
     groups = simhash.simhash_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
