@@ -36,14 +36,14 @@ def top_rows(rows: DataFrame, group: str, order: Sequence[Column | str], count:
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_slices(rows: DataFrame, order: str) -> DataFrame:
+def with_slices(rows: DataFrame, order: str, least: int = _MIN_SLICES) -> DataFrame:
     """Cut the range of a numeric column into ascending slices of about equally many rows.
 
     This reads `rows` once for the quantiles. The slice, added as `SLICE`, depends on nothing but
     the value, so a recomputed task slices its rows the same way.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    count = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
+    count = min(max(2 * cores, least), _MAX_SLICES)
     positioned = rows.withColumn("_position", F.col(order).cast("double") + 0.0)
     shares = [index / count for index in range(1, count)]
     cuts = positioned.approxQuantile("_position", shares, 0.25 / count)
