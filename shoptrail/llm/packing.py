@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoptrail.llm.texts import as_bytes, parts, whole_text
+from shoptrail.llm.texts import parts, whole_text
 from shoptrail.llm.tokens import ID_TYPE, TextEncoder, id_bytes
 
 _PIECES = pa.schema(
@@ -29,7 +29,7 @@ _PIECES = pa.schema(
     }
 )
 _SEQUENCES_PER_PARTITION = 1 << 32
-_PART_BYTES = 256 << 10
+_PART_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,7 @@ def _encoded(
 ) -> Iterator[_Encoded]:
     for batch in batches:
         for part in parts(batch["text"], _PART_BYTES):
-            encoded = encoder.encode(as_bytes(batch["text"][part]))
+            encoded = encoder.encode(batch["text"][part])
             for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded, strict=True):
                 yield doc_id, ids + end
 

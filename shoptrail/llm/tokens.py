@@ -1,17 +1,23 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
 import itertools
-import string
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
+from shoptrail.llm.arrays import nested
+from shoptrail.llm.texts import Words, split_words
+
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 200
-_SEPARATOR = b" \x01 "
+_REMEMBERED_FORMS = 600_000
+_FORMS_PER_CALL = 100
+_SEPARATOR = " \x01 "
+_LETTER_AND_CLOSING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
+_PROBE = " The  Quick,\tBROWN\nfox.\r\nIt's\vcafé!?\fnaïve; 42: e.g. "
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -22,38 +28,51 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 class TextEncoder:
     """Gives the ids of a `tokenizers` tokenizer, without adding special tokens.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids everywhere. Its
-    words are therefore encoded once and remembered, which is several times faster.
+    A tokenizer that lowers the case, drops white space and splits off punctuation gives a word the
+    same ids everywhere. If a probe shows that, each form of a word is encoded once and remembered,
+    which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._separator = self._ids(_SEPARATOR)
-        self._by_words = all(
-            self._ids(f"{space}of{space}the{space}{space}".encode())
-            == self._ids(b"of") + self._ids(b"the")
-            for space in string.whitespace
-        )
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """Give the serialized ids of each UTF-8 text."""
-        if not self._by_words:
-            return [self._ids(text) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        self._by_forms = self._encode_by_forms(pa.array([probe])) == [self._ids(probe)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Give the serialized ids of each text."""
+        if self._by_forms:
+            return self._encode_by_forms(texts)
+        return [self._ids(text) for text in texts.to_pylist()]
+
+    def _encode_by_forms(self, texts: pa.Array) -> list[bytes]:
+        words = split_words(texts)
+        apart = pc.replace_substring_regex(words.vocabulary, _LETTER_AND_CLOSING_MARKS, r"\1 \2")
+        pieces = split_words(apart)
+        written = pieces.vocabulary
+        forms = pc.if_else(pc.utf8_is_alpha(written), pc.ascii_lower(written), written)
+        ids = self._ids_of_forms(forms.to_numpy(zero_copy_only=False))
+        return _joined(_joined(ids, pieces), words).to_pylist()
+
+    def _ids_of_forms(self, forms: Sequence[str]) -> pa.Array:
+        if len(self._known) > _REMEMBERED_FORMS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new = set().union(*split).difference(self._known)
-        for words in itertools.batched(new, _WORDS_PER_CALL):
-            self._known.update(zip(words, self._ids_of_each(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _ids(self, text: bytes) -> bytes:
-        return id_bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _ids_of_each(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode words in one call, unless the separator's ids turn up within a word."""
-        found = self._ids(_SEPARATOR.join(words)).split(self._separator) if self._separator else []
-        return found if len(found) == len(words) else [self._ids(word) for word in words]
+        for new in itertools.batched(set(forms).difference(self._known), _FORMS_PER_CALL):
+            self._known.update(zip(new, self._ids_of_each(new), strict=True))
+        return pa.array([self._known[form] for form in forms], pa.binary())
+
+    def _ids_of_each(self, forms: Sequence[str]) -> list[bytes]:
+        """Encode forms in one call, unless the separator's ids turn up within one of them."""
+        found = self._ids(_SEPARATOR.join(forms)).split(self._separator) if self._separator else []
+        return found if len(found) == len(forms) else [self._ids(form) for form in forms]
+
+    def _ids(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+
+def _joined(ids: pa.Array, words: Words) -> pa.Array:
+    return pc.binary_join(nested(ids.take(words.indices), words.counts), b"")
