@@ -96,7 +96,7 @@ class EditEmbedding:
 
         fingerprints = []
         for number, length in enumerate(lengths):
-            departures = stays[:, number, :length].cumsum(axis=1, dtype=np.int64)
-            places = np.array([*map(np.searchsorted, departures, self._steps)]).T
+            last_steps = stays[:, number, :length].cumsum(axis=1, dtype=np.int64) - 1
+            places = np.array([*map(np.searchsorted, last_steps, self._steps)]).T
             fingerprints.append(symbols[number, places[places.min(axis=1) < length]].tobytes())
         return fingerprints

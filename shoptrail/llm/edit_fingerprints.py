@@ -9,20 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shoptrail.llm.arrays import nested
 from shoptrail.llm.components import with_component_ids, with_roots
+from shoptrail.llm.edit_distance import edit_distance
 from shoptrail.llm.edit_embedding import EditEmbedding
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import map_texts, whole_text
 from shoptrail.operators.skew import join_lookup
 
-_COMPARISON = pa.struct(
-    {"fingerprint": pa.binary(), "likeness": pa.float64(), "candidate": pa.bool_()}
-)
+_COMPARISON = pa.struct({"fingerprint": pa.binary(), "likeness": pa.float64(), "edits": pa.int32()})
 _PART_BYTES = 32 << 20
 
 
@@ -44,6 +43,11 @@ class EditSearch:
         """Draw the walks and bands, which are the same wherever this is called."""
         return EditEmbedding(self.walks, self.bands_per_walk, self.band_size, self.seed)
 
+    def verify(self, first: str, second: str) -> int | None:
+        """Give the edit distance of near texts, and None for others."""
+        allowed = int(self.max_share * max(len(first), len(second)))
+        return edit_distance(first, second, min(self.max_edits, allowed))
+
 
 def compare_texts(
     rows: DataFrame, others: Sequence[str] = (), search: EditSearch = EditSearch()
@@ -63,20 +67,21 @@ def compare_texts(
         fingerprints, compared = embedding.fingerprints(texts), []
         for own, *rest in texts.reshape(-1, width):
             first = fingerprints[own]
-            compared.append((first, 1.0, True))
-            for second in map(fingerprints.get, rest):
-                shared = embedding.bands(first) == embedding.bands(second)
-                compared.append((second, embedding.likeness(first, second), shared.any()))
+            compared.append((first, 1.0, 0))
+            for other in rest:
+                second = fingerprints[other]
+                candidate = (embedding.bands(first) == embedding.bands(second)).any()
+                edits = search.verify(own, other) if candidate else None
+                compared.append((second, embedding.likeness(first, second), edits))
         return nested(pa.array(compared, _COMPARISON), np.full(len(lists), width))
 
     texts = [whole_text(name) for name in ("text", *others)]
     found = F.arrow_udf(compare, from_arrow_type(pa.list_(_COMPARISON)))(F.array(*texts))
     columns = {"fingerprint": found[0]["fingerprint"]}
     for place, name in enumerate(others, 1):
-        edits = _edits(texts[0], texts[place], search)
         columns[f"{name}_fingerprint"] = found[place]["fingerprint"]
         columns[f"near_{name}"] = found[place]["likeness"]
-        columns[f"{name}_edits"] = F.when(found[place]["candidate"], edits)
+        columns[f"{name}_edits"] = found[place]["edits"]
     return rows.withColumns(columns)
 
 
@@ -114,19 +119,15 @@ def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=
     return join_lookup(rows.select("doc_id", digest), groups, ["digest"]).drop("digest", "node")
 
 
-def _edits(first: Column, second: Column, search: EditSearch) -> Column:
-    """Give the edit distance of near texts, in time linear in their length, and otherwise null."""
-    edits = F.levenshtein(first, second, search.max_edits)
-    allowed = F.greatest(F.length(first), F.length(second)) * search.max_share
-    return F.get(F.filter(F.array(edits), lambda found: found.between(0, allowed)), 0)
-
-
 def _verified(pairs: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFrame:
+    def verify(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(map(search.verify, first.to_pylist(), second.to_pylist()), pa.int32())
+
     pairs = pairs.where("high > low").distinct()
     for end in ("high", "low"):
         texts = nodes.selectExpr(f"node AS {end}", f"text AS {end}_text")
         pairs = join_lookup(pairs, texts, [end], "inner")
-    near = _edits(F.col("high_text"), F.col("low_text"), search).isNotNull()
+    near = F.arrow_udf(verify, "int")("high_text", "low_text").isNotNull()
     return stored(pairs.where(near).select("high", "low"))
 
 
