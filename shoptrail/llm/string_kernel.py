@@ -28,13 +28,18 @@ class SubsequenceKernel:
     decay: float = 0.8
     max_gaps: int = 2
 
+    @property
+    def shortest_word(self) -> int:
+        """The fewest characters with which a word has subsequences."""
+        return max(1, min(self.lengths) - 2)
+
     def features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield places of words, their subsequences in columns, and the weight of each row."""
         sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         joined = "".join(words.to_numpy(zero_copy_only=False))
         letters, starts = np.frombuffer(joined.encode("utf-32-le"), np.uint32), starts_of(sizes)
         roles = np.arange(1, max(self.lengths) + 1, dtype=np.uint64)[:, None, None] << 32
-        for size in np.unique(sizes[sizes + 2 >= min(self.lengths)]):
+        for size in np.unique(sizes[sizes >= self.shortest_word]):
             patterns, weights = self._patterns(size + 2)
             alike = np.flatnonzero(sizes == size)
             for places in np.array_split(alike, len(alike) // _WORDS_PER_STEP + 1):

@@ -106,7 +106,9 @@ def _fit_machine(
     """
     vocabulary = sentences.vocabulary
     model = ToxicityModel(kernel, np.empty(0, np.int64), np.empty(0, np.float32), -1.0)
-    toxic_uses, clean_uses = _uses(sentences, in_toxic_text), _uses(sentences, ~in_toxic_text)
+    comparable = pc.utf8_length(vocabulary).to_numpy() >= kernel.shortest_word
+    toxic_uses = _uses(sentences, in_toxic_text) * comparable
+    clean_uses = _uses(sentences, ~in_toxic_text) * comparable
     if not toxic_uses.any() or not clean_uses.any():
         return model
     share = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
@@ -141,12 +143,11 @@ def _fit_machine(
 
 
 def _uses(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
-    """Count for each word with letters the texts in whose chosen sentences it stands."""
+    """Count for each word the texts in whose chosen sentences it stands."""
     size = len(sentences.vocabulary)
     pairs = sentences.for_each_word(sentences.texts) * size + sentences.words
     pairs = np.sort(pairs[sentences.for_each_word(chosen)])
-    uses = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
-    return uses * (pc.utf8_length(sentences.vocabulary).to_numpy() > 0)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
 
 
 def _toxic_sentences(
