@@ -1,12 +1,10 @@
-"""The only Python that runs on executors: three steps that shrink Arrow batches before a shuffle.
+"""The click-stream jobs' only Python on executors: two steps that shrink batches before a shuffle.
 
 The module travels with its tasks by value, so executors do not need this package installed. It
 must therefore import nothing else from it.
 """
 
-import json
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,27 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 VALUE_COUNTS = pa.schema({"dimension": pa.string(), "key_value": pa.string(), "rows": pa.int64()})
-PATH_TALLIES = pa.schema(
-    {
-        "path": pa.string(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "messages": pa.int64(),
-        "first_seen": pa.int64(),
-        "last_seen": pa.int64(),
-        "all_integers": pa.bool_(),
-    }
-)
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
 
 
 def drop_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -62,54 +39,4 @@ def count_common_values(batches: Batches, min_share: float) -> Iterator[pa.Recor
             common = counted.filter(pc.greater(counted.field("counts"), min_share * len(values)))
             rows.append((name, None, len(values)))
             rows += [(name, entry["values"], entry["counts"]) for entry in common.to_pylist()]
-        yield _batch_of(rows, VALUE_COUNTS)
-
-
-def tally_json_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Tally the paths of the JSON objects in `data`, seen at `time`, as `PATH_TALLIES`."""
-    decode = json.JSONDecoder(parse_constant=_refuse, parse_int=_integer_or_float).decode
-    for batch in batches:
-        times_by_shape = defaultdict(list)
-        for time, text in zip(batch["time"].to_pylist(), batch["data"].to_pylist()):
-            try:
-                document = decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                times_by_shape[_shape_of(document)].append(time)
-        tallies = [row for shape, times in times_by_shape.items() for row in _tallies(shape, times)]
-        yield _batch_of(tallies, PATH_TALLIES)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _integer_or_float(digits: str) -> int | float:
-    fits_64_bits = len(digits) <= 20 and -(2**63) <= int(digits) < 2**63
-    return int(digits) if fits_64_bits else float(digits)
-
-
-def _shape_of(document: dict) -> tuple[tuple[str, type], ...]:
-    """List the path and type of every value. Most messages share one of a few shapes."""
-    values = list(document.items())
-    for path, value in values:
-        if type(value) is dict:
-            values += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif type(value) is list:
-            values += [(f"{path}[]", child) for child in value]
-    return tuple([(path, type(value)) for path, value in values])
-
-
-def _tallies(shape: Iterable[tuple[str, type]], times: list[int]) -> Iterator[tuple]:
-    found = defaultdict(list)
-    for path, kind in shape:
-        # An escape can spell half a character, which UTF-8 cannot store.
-        found[path.encode(errors="replace").decode(), _JSON_TYPES[kind]].append(kind)
-    seen = len(times), min(times), max(times)
-    for key, kinds in found.items():
-        yield *key, len(kinds) * len(times), *seen, set(kinds) == {int}
-
-
-def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(VALUE_COUNTS)))

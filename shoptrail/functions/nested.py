@@ -6,7 +6,7 @@ one call, where composing `Column` objects would take thousands.
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 
 def field_sql(value: str, name: str) -> str:
@@ -26,12 +26,12 @@ def typed_paths(data_type: DataType, path: str = "") -> Iterator[tuple[str, Data
 
 
 def with_text_leaves(data_type: DataType) -> DataType:
-    """Return the same nesting with a string at every leaf that is not a variant."""
+    """Return the same nesting with a string at every leaf."""
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, with_text_leaves(f.dataType)) for f in data_type])
     if isinstance(data_type, ArrayType):
         return ArrayType(with_text_leaves(data_type.elementType))
-    return data_type if isinstance(data_type, VariantType) else StringType()
+    return StringType()
 
 
 def map_leaves_sql(

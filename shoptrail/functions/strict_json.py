@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shoptrail.functions.nested import field_sql, joined_texts_sql, typed_paths, with_text_leaves
+from shoptrail.functions.nested import field_sql, joined_texts_sql, with_text_leaves
 from shoptrail.schemas import BOOLEAN, STRING, record
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -20,10 +20,15 @@ JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # The seal arrives in second place only if the document was exactly one value.
 _SEAL = f"seal{uuid.uuid4().hex[:12]}"
 _DAMAGE = f"{_SEAL}_damage"
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    f"'columnNameOfCorruptRecord', '{_DAMAGE}')"
-)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+    # By default the parser refuses valid documents for their depth or the length of a value.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), 2**31 - 1),
+}
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_LEVELS_AS_TEXT = 990
 
 # NUL-separated texts, none of which can have been an object, an array or a respelled number.
 _PLAIN_TEXTS = (
@@ -31,19 +36,23 @@ _PLAIN_TEXTS = (
 )
 
 
+def from_json_sql(text: str, schema: str) -> str:
+    """SQL for `from_json` with strict syntax and without limits on depth and size."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    return f"from_json({text}, '{schema}', map({options}))"
+
+
 def is_json_sql(text: str, opening: str) -> str:
     """SQL, never null, for whether `text` is one strict JSON value of a wanted kind.
 
     `opening` lists the characters that it may start with, such as '{[' for objects and arrays.
     """
     first = rf"left(trim(LEADING ' \t\r\n' FROM {text}), 1)"
-    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',"{_SEAL}"]}}')"""
-    parsed = f"from_json({sealed}, '{_SEAL} array<string>, {_DAMAGE} string', {_STRICT})"
-    intact = f"(doc.{_DAMAGE} IS NULL AND get(doc.{_SEAL}, 1) <=> '{_SEAL}')"
-    return (
-        f"coalesce(contains('{opening}', {first}) "
-        f"AND exists(array({parsed}), doc -> {intact}), false)"
-    )
+    as_entry = _is_sealed_sql(f"""'{{"{_SEAL}":[', {text}""")
+    # What can follow a value in a list cannot follow it in an object, so only one value fits both.
+    twice = _is_sealed_sql(f"""'{{"a":', {text}, ',"b":[', {text}, '],"{_SEAL}":[{{}}'""")
+    is_one_value = f"if({first} = '{{', {as_entry}, {twice})"
+    return f"coalesce(contains('{opening}', {first}) AND {is_one_value}, false)"
 
 
 def masked_sql(text: str) -> str:
@@ -51,18 +60,20 @@ def masked_sql(text: str) -> str:
 
     Read as text, a value of the result starts with a bracket only if it is an object or array.
     """
-    return rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '"_')"""
+    return _shallow_sql(rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '"_')""")
 
 
-def string_sql(variant: str) -> str:
-    """SQL for the text of a variant that is a JSON string, else null."""
-    return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
+def tagged_sql(text: str) -> str:
+    """SQL for valid JSON with an underscore put before every key and string.
+
+    Read as text, a value of the result shows its JSON type in its first character.
+    """
+    return _shallow_sql(f"""regexp_replace({text}, r'"({_STRING_REST})', '"_$1')""")
 
 
-def number_sql(variant: str) -> str:
-    """SQL for the value of a variant that is a JSON number, else null."""
-    is_number = f"schema_of_variant({variant}) RLIKE '^(?:BIGINT|DECIMAL|DOUBLE)'"
-    return f"if({is_number}, try_cast({variant} AS double), NULL)"
+def string_sql(tagged: str) -> str:
+    """SQL for the text of a tagged value that is a JSON string, else null."""
+    return f"if(startswith({tagged}, '_'), substring({tagged}, 2), NULL)"
 
 
 def read_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -70,30 +81,70 @@ def read_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     Adds three columns. `_is_object` tells whether the text is exactly one strict JSON object.
     `_fits_shape` tells whether it also has objects, arrays and scalars where the schema has them.
-    `_fields` holds every leaf but variants as text; string leaves spell numbers and booleans as
-    they were sent. Unknown keys are ignored, and of a repeated key the last counts.
+    `_fields` holds every leaf as text; string leaves spell numbers and booleans as they were sent.
+    Unknown keys are ignored, and of a repeated key the last counts.
     """
     entry = record(with_text_leaves(schema), **{_SEAL: BOOLEAN}).simpleString()
     sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
-    parsed = f"from_json({sealed}, '{_SEAL} array<{entry}>, {_DAMAGE} string', {_STRICT})"
+    parsed = from_json_sql(sealed, f"{_SEAL} array<{entry}>, {_DAMAGE} string")
     first, second = f"get(_sealed.{_SEAL}, 0)", f"get(_sealed.{_SEAL}, 1)"
     intact = f"_sealed.{_DAMAGE} IS NULL AND {first} IS NOT NULL AND {second}.{_SEAL} IS TRUE"
     texts = joined_texts_sql("_first", schema, "char(0)")
-    has_text = any(kind == STRING for _, kind in typed_paths(schema))
-    reread = f"from_json({_quoted_numbers_sql(text) if has_text else text}, '{entry}', {_STRICT})"
+    fits = f"exists(array({masked_sql(text)}), masked -> {_fits_shape_sql('masked', schema)})"
+    reread = from_json_sql(_quoted_numbers_sql(text), entry)
     return (
         rows.selectExpr("*", f"{parsed} AS _sealed")
         .selectExpr("* EXCEPT (_sealed)", f"{first} AS _first", f"{intact} AS _intact")
-        .selectExpr("*", f"_intact AND {texts} RLIKE r'{_PLAIN_TEXTS}' AS _ordinary")
         .selectExpr(
-            "* EXCEPT (_first, _intact, _ordinary)",
+            "*",
+            f"_intact AND {texts} RLIKE r'{_PLAIN_TEXTS}' AS _ordinary",
             f"if(_intact, true, {is_json_sql(text, '{')}) AS _is_object",
-            f"if(_ordinary, true, {_fits_shape_sql(masked_sql(text), schema)}) AS _fits_shape",
+        )
+        .selectExpr(
+            "* EXCEPT (_first, _intact, _ordinary)",
+            f"if(_ordinary OR NOT _is_object, _is_object, {fits}) AS _fits_shape",
             f"if(_ordinary, _first, {reread}) AS _fields",
         )
     )
 
 
+def _is_sealed_sql(opening: str) -> str:
+    """SQL for whether the seal, put after these pieces of text, arrives as a list's second entry."""
+    sealed = f"""concat({opening}, ',{{"{_SEAL}":true}}]}}')"""
+    parsed = from_json_sql(sealed, f"{_SEAL} array<struct<{_SEAL} boolean>>, {_DAMAGE} string")
+    return f"exists(array({parsed}), doc -> doc.{_DAMAGE} IS NULL AND get(doc.{_SEAL}, 1).{_SEAL})"
+
+
+def _shallow_sql(text: str) -> str:
+    """SQL for an object whose containers can all be read as text, which fails beyond 1,000 levels.
+
+    In so deep an object, a container at every 990th level is written as a string. Read as text,
+    that gives the container again.
+    """
+
+    def escaped(piece: str, depth: str) -> str:
+        times = f"({depth}) div {_LEVELS_AS_TEXT}"
+        prefix = rf"'\\' || repeat('u005c', {times} - 1)"
+        backslashes = rf"replace({piece}, '\\', {prefix} || 'u005c')"
+        return f"""if({times} < 1, {piece}, replace({backslashes}, '"', {prefix} || 'u0022'))"""
+
+    def quote(depth: str) -> str:
+        return f"if(({depth}) % {_LEVELS_AS_TEXT} = 0, {escaped('char(34)', f'{depth} - 1')}, '')"
+
+    pieces = rf"""regexp_extract_all(translate(json, '\t\r\n', '   '),
+        r'(?:"{_STRING_REST}|[^"{{}}\[\]]++)++|.', 0)"""
+    rewritten = f"""aggregate({pieces}, named_struct('depth', 0, 'text', ''), (out, piece) -> CASE
+        WHEN piece IN ('{{', '[') THEN named_struct(
+            'depth', out.depth + 1, 'text', out.text || {quote("out.depth + 1")} || piece)
+        WHEN piece IN ('}}', ']') THEN named_struct(
+            'depth', out.depth - 1, 'text', out.text || piece || {quote("out.depth")})
+        ELSE named_struct('depth', out.depth, 'text', out.text || {escaped("piece", "out.depth")})
+        END).text"""
+    too_deep = rf"""regexp_count(json, r'[}}\]]') > {_LEVELS_AS_TEXT}
+        AND {from_json_sql("json", "map<string, string>")} IS NULL"""
+    return f"transform(array({text}), json -> if({too_deep}, {rewritten}, json))[0]"
+
+
 def _quoted_numbers_sql(text: str) -> str:
     # A quote between a word character and a colon can only close a key.
     return rf"""regexp_replace({text}, r'(?<=\w)"\s*:\s*({JSON_NUMBER})', '":"$1"')"""
@@ -104,12 +155,12 @@ def _fits_shape_sql(text: str, data_type: DataType, depth: int = 0) -> str:
     level = f"level{depth}"
     if isinstance(data_type, StructType):
         flat = record(**dict.fromkeys(data_type.names, STRING)).simpleString()
-        opening, entries = "{", f"array(from_json({text}, '{flat}'))"
+        opening, entries = "{", f"array({from_json_sql(text, flat)})"
         inner = " AND ".join(
             _fits_shape_sql(field_sql(level, f.name), f.dataType, depth + 1) for f in data_type
         )
     elif isinstance(data_type, ArrayType):
-        opening, entries = "[", f"from_json({text}, 'array<string>')"
+        opening, entries = "[", from_json_sql(text, "array<string>")
         inner = _fits_shape_sql(level, data_type.elementType, depth + 1)
     else:
         return rf"({text} RLIKE r'^[{{\[]') IS NOT TRUE" if data_type == STRING else "true"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.functions.strict_json import is_json_sql, masked_sql, number_sql
+from shoptrail.functions.strict_json import from_json_sql, is_json_sql, tagged_sql
 from shoptrail.models.centroids import Deployments, is_anomalous
 from shoptrail.models.registry import Detector
 from shoptrail.operators.events import is_usable
@@ -19,20 +19,20 @@ def request_instances(requests: DataFrame) -> DataFrame:
     all are JSON numbers, it is a 'bad_instance'. A request without instances is one 'bad_request'
     row at position 0.
     """
-    body = f"if({is_json_sql('body', '{')}, {masked_sql('body')}, NULL)"
-    instances = f"from_json(from_json({body}, 'instances string').instances, 'array<string>')"
-    fields = ", ".join(f"{name} variant" for name in FEATURES)
-    by_name = ", ".join(f"object.{name}" for name in FEATURES)
+    body = f"if({is_json_sql('body', '{')}, {tagged_sql('body')}, NULL)"
+    listed = f"{from_json_sql(body, '_instances string')}._instances"
+    instances = from_json_sql(listed, "array<string>")
+    fields = from_json_sql("instance", ", ".join(f"_{name} string" for name in FEATURES))
+    by_name = ", ".join(f"object._{name}" for name in FEATURES)
     values = f"""CASE left(instance, 1)
-        WHEN '{{' THEN transform(
-            array(from_json(instance, '{fields}')), object -> array({by_name}))[0]
-        WHEN '[' THEN from_json(instance, 'array<variant>') END"""
+        WHEN '{{' THEN transform(array({fields}), object -> array({by_name}))[0]
+        WHEN '[' THEN {from_json_sql("instance", "array<string>")} END"""
     complete = (
         f"array_size(numbers) = {len(FEATURES)} AND forall(numbers, n -> abs(n) < double('inf'))"
     )
     return (
         requests.selectExpr("request_id", f"posexplode_outer({instances}) AS (offset, instance)")
-        .selectExpr("*", f"transform({values}, entry -> {number_sql('entry')}) AS numbers")
+        .selectExpr("*", f"transform({values}, entry -> try_cast(entry AS double)) AS numbers")
         .selectExpr("*", f"{complete} AS complete")
         .selectExpr(
             "request_id",

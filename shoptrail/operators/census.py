@@ -2,33 +2,89 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.arrow_batches import PATH_TALLIES, tally_json_paths
 from shoptrail.functions.nested import typed_paths
+from shoptrail.functions.strict_json import from_json_sql, is_json_sql, tagged_sql
 from shoptrail.operators.events import each_message_once
 from shoptrail.schemas import WIRE_EVENT
 
+_JSON_TYPE = """CASE coalesce(left(node.text, 1), 'n')
+    WHEN '_' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+_DESCRIPTION = f"""named_struct('kind', {_JSON_TYPE} || ' ' || node.path, 'value', 1, 'integer',
+    if(left(node.text, 1) BETWEEN '-' AND '9', try_cast(node.text AS bigint), NULL) IS NOT NULL)"""
+_NO_DESCRIPTIONS = "cast(array() AS array<struct<kind string, value int, integer boolean>>)"
+
 
 def field_census(messages: DataFrame, schema: StructType = WIRE_EVENT) -> DataFrame:
+    """Give the `path_tallies` of the messages, each counted once."""
+    return path_tallies(each_message_once(messages.where("data IS NOT NULL")), schema)
+
+
+def path_tallies(messages: DataFrame, schema: StructType) -> DataFrame:
     """Count the values at every path and depth of the payloads that are JSON objects.
 
-    Gives one row per `path` and `json_type`, each message counted once. `declared` tells whether
-    `schema` has the path, and `all_integers` whether every value there is a 64-bit integer.
-    Payloads have no fixed depth, so tasks walk them in Python and hand on only their tallies.
+    Gives one row per `path` and `json_type`. `declared` tells whether `schema` has the path, and
+    `all_integers` whether every value there is a 64-bit integer.
     """
-    payloads = each_message_once(messages.where("data IS NOT NULL"))
+    # A message brings one row for each of its values, and one more for each distinct kind of them.
+    once = "named_struct('kind', kind, 'value', 0, 'integer', true)"
+    kinds = f"transform(array_distinct(found.kind), kind -> {once})"
     return (
-        payloads.select(F.unix_micros("publish_time").alias("time"), "data")
-        .mapInArrow(tally_json_paths, from_arrow_schema(PATH_TALLIES))
-        .groupBy("path", "json_type")
+        messages.selectExpr("publish_time", f"{_described_values_sql('data')} AS found")
+        .selectExpr("publish_time", f"inline(concat(found, {kinds}))")
+        .groupBy("kind")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("messages").alias("messages"),
-            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
-            F.timestamp_micros(F.max("last_seen")).alias("last_seen"),
-            F.bool_and("all_integers").alias("all_integers"),
+            F.sum("value").alias("occurrences"),
+            F.count_if(F.col("value") == 0).alias("messages"),
+            F.min("publish_time").alias("first_seen"),
+            F.max("publish_time").alias("last_seen"),
+            F.bool_and("integer").alias("all_integers"),
+        )
+        .selectExpr(
+            "substring(kind, instr(kind, ' ') + 2) AS path",
+            "substring_index(kind, ' ', 1) AS json_type",
+            "* EXCEPT (kind)",
         )
         .withColumn("declared", F.col("path").isin([path for path, _ in typed_paths(schema)]))
     )
+
+
+def _described_values_sql(text: str) -> str:
+    """SQL for the type and path, after a dot, of every value within a JSON object.
+
+    Each step opens the containers that the one before found. There are at most as many levels as
+    closing brackets, so no depth is out of reach. Spark copies a fold's findings at every step, so
+    the steps come in runs of 6, 12, 18, ..., each of which starts with no findings.
+    """
+
+    def walk(unopened: str, found: str) -> str:
+        return f"named_struct('unopened', {unopened}, 'found', {found})"
+
+    containers = "filter(level, node -> left(node.text, 1) IN ('{', '['))"
+    described = f"concat(inner_walk.found, transform(level, node -> {_DESCRIPTION}))"
+    level = f"flatten(transform(inner_walk.unopened, parent -> {_children_sql('parent')}))"
+    step = f"transform(array({level}), level -> {walk(containers, described)})[0]"
+    steps = f"""aggregate(sequence(1, 6 * turn), {walk("outer_walk.unopened", _NO_DESCRIPTIONS)},
+        (inner_walk, depth) -> {step},
+        ended -> {walk("ended.unopened", "concat(outer_walk.found, ended.found)")})"""
+    root = f"array(named_struct('path', '', 'text', {tagged_sql(text)}))"
+    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '}}'), ']'))"
+    runs = f"""aggregate(sequence(1, ceil(sqrt(({brackets}) / 3))), {walk(root, _NO_DESCRIPTIONS)},
+        (outer_walk, turn) -> if(size(outer_walk.unopened) = 0, outer_walk, {steps}))"""
+    return f"if({is_json_sql(text, '{')}, {runs}.found, NULL)"
+
+
+def _children_sql(parent: str) -> str:
+    """SQL for the `path` and tagged `text` of a container's values; of equal keys the last counts."""
+    entries = f"map_entries({from_json_sql(f'{parent}.text', 'map<string, string>')})"
+    members = f"""transform(array({entries}), entries ->
+        if(size(array_distinct(entries.key)) = size(entries), entries, filter(entries,
+            (entry, at) -> NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key)
+        )))[0]"""
+    return f"""if(startswith({parent}.text, '{{'),
+        transform({members}, member -> named_struct(
+            'path', {parent}.path || '.' || substring(member.key, 2), 'text', member.value)),
+        transform({from_json_sql(f"{parent}.text", "array<string>")},
+            element -> named_struct('path', {parent}.path || '[]', 'text', element)))"""

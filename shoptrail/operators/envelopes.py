@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from shoptrail.functions.strict_json import read_objects, string_sql
+from shoptrail.functions.strict_json import JSON_NUMBER, from_json_sql, read_objects, tagged_sql
 from shoptrail.functions.text import stripped
 from shoptrail.operators.wire import parse_events
-from shoptrail.schemas import record
+from shoptrail.schemas import STRING, record
 
-_ENVELOPE = record(message=record(data=VariantType()))
+_ENVELOPE = record(message=record(data=STRING))
 _BASE64 = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 
@@ -20,7 +19,11 @@ def decode_envelopes(deliveries: DataFrame) -> DataFrame:
     is a string, and 'bad_encoding' unless that string is padded base64 of valid UTF-8.
     """
     encoded, decoded = F.col("_encoded"), F.col("_decoded")
-    carried = f"if(_is_object AND _fits_shape, {string_sql('_fields.message.data')}, NULL)"
+    # Only data that is spelled like a number or boolean needs a second look at its type.
+    tagged = from_json_sql(tagged_sql("envelope"), "_message struct<_data string>")
+    is_string = rf"""_fields.message.data NOT RLIKE r'^(?:{JSON_NUMBER}|true|false)\z'
+        OR startswith({tagged}._message._data, '_')"""
+    carried = f"if(_is_object AND _fits_shape AND ({is_string}), _fields.message.data, NULL)"
     is_base64 = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(_BASE64)
     text = F.try_validate_utf8(F.unbase64(F.when(is_base64, encoded)).cast("string"))
     status = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import on_days
-from shoptrail.operators.deliveries import new_messages
+from shoptrail.operators.deliveries import ids_in_range, new_messages
 from shoptrail.operators.events import each_message_once, with_weekday
 from shoptrail.operators.wire import drop_accepted_input, parse_events, reread_times, split_rejects
 from shoptrail.session import cached, checkpointed, concurrently
@@ -43,12 +43,13 @@ def scan_range(table: AppendTable, start: datetime, end: datetime) -> DataFrame:
 
 
 def merge_messages(messages: DataFrame, table: AppendTable, quarantine: AppendTable) -> None:
-    """Insert each valid message that the table lacks, once, and quarantine each invalid one.
+    """Of distinct messages, insert the valid ones that the table lacks, and quarantine the others.
 
     Only the days that gain events get new files. A rerun finds nothing left to write.
     """
     known = table.read().select("message_id").union(quarantine.read().select("message_id"))
-    with cached(drop_accepted_input(parse_events(new_messages(messages, known)), "data")) as parsed:
+    unseen = messages.join(ids_in_range(known, messages), "message_id", "left_anti")
+    with cached(drop_accepted_input(parse_events(unseen), "data")) as parsed:
         accepted, refused = split_rejects(parsed)
         _append_if_any(table, with_weekday(accepted))
         _append_if_any(quarantine, refused)

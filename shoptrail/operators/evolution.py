@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,16 +10,18 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from shoptrail.functions.nested import field_sql, typed_paths
 from shoptrail.functions.times import on_days
-from shoptrail.operators.census import field_census
-from shoptrail.operators.events import each_message_once
+from shoptrail.operators.census import path_tallies
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import may_mention, parse_events, split_rejects
 from shoptrail.schemas import BIGINT, BOOLEAN, DOUBLE, REJECTED_MESSAGE, STRING, record
 from shoptrail.session import cached, small_table
 from shoptrail.sources.tables import WRITE_COLUMN, AppendTable
 
-_COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_STEP = r"[A-Za-z][A-Za-z0-9_]*+(?:\[\])*+"
+# Spark and Parquet walk a schema recursively, so a much deeper column would break the whole table.
+_DEEPEST_COLUMN = 32
 _NOT_SENT = ("delivery_id", "weekday", "event_date", WRITE_COLUMN, *REJECTED_MESSAGE.names)
+_HELD_PATH = record(path=STRING, reason=STRING)
 _FILLED_PATH = record(path=STRING, data_type=STRING, filled_rows=BIGINT)
 
 
@@ -29,10 +31,20 @@ def sent_fields(table_schema: StructType) -> StructType:
 
 
 def undeclared_paths(messages: DataFrame, schema: StructType) -> DataFrame:
-    """List the paths that payloads hold and `schema` lacks, with their non-null JSON types."""
+    """List the paths that distinct messages hold and `schema` lacks, with their non-null types.
+
+    `held_back` says why a path can never be a column: 'not_a_name', 'too_deep', or 'mixed_types' if
+    it mixes scalars, objects and lists.
+    """
+    has_container = F.arrays_overlap("json_types", F.lit(["object", "array"]))
+    held_back = (
+        F.when(~F.col("path").rlike(rf"^{_STEP}(?:\.{_STEP})*+\z"), "not_a_name")
+        .when(F.regexp_count("path", F.lit(r"[.\[]")) >= _DEEPEST_COLUMN, "too_deep")
+        .when(has_container & (F.size("json_types") > 1), "mixed_types")
+    )
     numbers = F.col("json_type") == "number"
     return (
-        field_census(messages, schema)
+        path_tallies(messages, schema)
         .where("NOT declared AND json_type <> 'null'")
         .groupBy("path")
         .agg(
@@ -41,29 +53,30 @@ def undeclared_paths(messages: DataFrame, schema: StructType) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.bool_and(~numbers | F.col("all_integers")).alias("all_integers"),
         )
+        .withColumn("held_back", held_back)
     )
 
 
-def widened_schema(
-    schema: StructType, paths: DataFrame, min_messages: int = 2, max_paths: int = 200
-) -> StructType:
-    """Add the undeclared paths that are common enough, and safe to adopt, to an event schema.
+def adopt(table: AppendTable, paths: DataFrame) -> DataFrame:
+    """Widen an event table by every undeclared path that can be a column, however rare.
 
-    A path is held back if it mixes scalars, objects and lists, lies under a field of another kind,
-    is no plain column name, or differs from a neighbour only by case, which suggests a typo. One
-    run considers the `max_paths` most common paths, so made-up keys cannot flood the schema.
+    Returns `paths` with the remaining reasons in `held_back`: 'name_taken' if the table needs the
+    name or a neighbour has it in another case, 'no_content' for a container with nothing to adopt,
+    and 'no_parent' for a path under a field that is held back or of another kind.
     """
-    is_new = ~F.col("path").isin([path for path, _ in typed_paths(schema)])
-    common = paths.where(is_new & (F.col("messages") >= min_messages))
-    found = {row.path: row for row in common.orderBy(F.desc("messages"), "path").take(max_paths)}
-    children = defaultdict(list)
-    for path in sorted(found):
+    known_paths = dict(typed_paths(sent_fields(table.schema)))
+    candidates = paths.where("held_back IS NULL").collect()
+    found = {row.path: row for row in candidates if row.path not in known_paths}
+    reasons, children = dict.fromkeys(found, "no_parent"), defaultdict(list)
+    for path in sorted(found, key=lambda path: (-found[path].messages, path)):
         parent, _, name = path.rpartition(".")
-        if _COLUMN_NAME.fullmatch(name) and not path.startswith("."):
+        if not name.endswith("[]"):
             children[parent].append(name)
 
     def widen(known: DataType | None, path: str) -> DataType | None:
         kind = known if known is not None else _observed_type(found.get(path))
+        if path in reasons:
+            reasons[path] = "no_content"
         if isinstance(kind, ArrayType):
             element = widen(None if known is None else kind.elementType, f"{path}[]")
             return None if element is None else ArrayType(element)
@@ -71,13 +84,20 @@ def widened_schema(
             return kind
         prefix = f"{path}." if path else ""
         fields = {field.name: widen(field.dataType, prefix + field.name) for field in kind}
+        taken = {other.lower() for other in [*fields, *(() if path else _NOT_SENT)]}
         for name in children[path]:
-            taken = {other.lower() for other in [*fields, *(() if path else _NOT_SENT)]}
-            if name.lower() not in taken and (new := widen(None, prefix + name)) is not None:
+            if name.lower() in taken:
+                reasons[prefix + name] = "name_taken"
+            elif (new := widen(None, prefix + name)) is not None:
                 fields[name] = new
+                taken.add(name.lower())
         return StructType([StructField(*field) for field in fields.items()]) if fields else None
 
-    return widen(schema, "")
+    table.widen(widen(table.schema, ""))
+    adopted = dict(typed_paths(sent_fields(table.schema)))
+    held = [{"path": path, "reason": why} for path, why in reasons.items() if path not in adopted]
+    explained = paths.join(small_table(paths.sparkSession, held, _HELD_PATH), "path", "left")
+    return explained.withColumn("held_back", F.coalesce("held_back", "reason")).drop("reason")
 
 
 def _observed_type(observed: Row | None) -> DataType | None:
@@ -95,14 +115,14 @@ def _observed_type(observed: Row | None) -> DataType | None:
 
 
 def refill(table: AppendTable, messages: DataFrame, original: StructType) -> None:
-    """Fill the fields that the table has gained over `original` from the raw messages.
+    """Fill the fields that the table has gained over `original` from distinct raw messages.
 
     Original fields keep their stored values, and only days on which a row changes are rewritten.
     """
     wide = sent_fields(table.schema)
     if not (gained := _gained_paths(wide, original)):
         return
-    has_new_value = " OR ".join(_has_value_sql(path) for path in gained)
+    has_new_value = _any_sql(_has_value_sql(path) for path in gained)
     keys = sorted({path.replace("[]", "").rpartition(".")[2] for path in _outermost(gained)})
     accepted, _ = split_rejects(parse_events(messages.where(may_mention(*keys)), schema=wide))
     sent = accepted.where(has_new_value).select("message_id", F.struct(*wide.names).alias("_sent"))
@@ -111,9 +131,9 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
         for field, old, new in _paired_fields(original, wide)
         if old != new
     }
-    differs = " OR ".join(f"NOT (`{name}` <=> {sql})" for name, sql in filled.items())
+    differs = _any_sql(f"NOT (`{name}` <=> {sql})" for name, sql in filled.items())
     version = table.version()
-    with cached(each_message_once(sent)) as sent:
+    with cached(sent):
         events = join_lookup(table.read(version), sent, ["message_id"])
         outdated = events.where(f"_sent IS NOT NULL AND ({differs})")
         days = [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]
@@ -147,6 +167,11 @@ def _outermost(paths: Collection[str]) -> list[str]:
     return [path for path in paths if not path.startswith(inside)]
 
 
+def _any_sql(conditions: Iterable[str]) -> str:
+    """SQL for whether any condition holds. Unlike a chain of ORs, it stays flat for hundreds."""
+    return f"array_contains(array({', '.join(conditions)}), true)"
+
+
 def _has_value_sql(path: str) -> str:
     """SQL for whether a row holds a non-null value at a path such as `a.b[].c`."""
     value, *within_lists = re.sub(r"\w+", r"`\g<0>`", path).split("[]")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.strict_json import is_json_sql, string_sql
+from shoptrail.functions.strict_json import from_json_sql, is_json_sql, string_sql, tagged_sql
 
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++'
 
@@ -20,11 +20,12 @@ def compact_bodies(posts: DataFrame) -> DataFrame:
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Add the top-level `event` and `user_id` strings of compact messages, and `key_count`."""
-    return messages.selectExpr(
-        "*", "from_json(data, 'event variant, user_id variant') AS _top"
-    ).selectExpr(
-        "* EXCEPT (_top)",
-        f"{string_sql('_top.event')} AS event",
-        f"{string_sql('_top.user_id')} AS user_id",
-        "array_size(array_distinct(json_object_keys(data))) AS key_count",
+    top = from_json_sql("_tagged", "_event string, _user_id string")
+    entries = from_json_sql("_tagged", "map<string, string>")
+    tagged = messages.selectExpr("*", f"{tagged_sql('data')} AS _tagged")
+    return tagged.selectExpr("*", f"{top} AS _top").selectExpr(
+        "* EXCEPT (_tagged, _top)",
+        f"{string_sql('_top._event')} AS event",
+        f"{string_sql('_top._user_id')} AS user_id",
+        f"array_size(array_distinct(map_keys({entries}))) AS key_count",
     )

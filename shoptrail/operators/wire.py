@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shoptrail.functions.nested import any_leaf_sql, field_sql, map_leaves_sql, with_text_leaves
-from shoptrail.functions.strict_json import JSON_NUMBER, read_objects
+from shoptrail.functions.strict_json import JSON_NUMBER, from_json_sql, read_objects
 from shoptrail.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, WIRE_EVENT
 
 WIRE_TEXT = with_text_leaves(WIRE_EVENT)
@@ -98,9 +98,9 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def wire_fields(payload: Column | str) -> Column:
+def wire_fields(payload: str) -> Column:
     """Read a payload that is known to be sound, with every leaf as text."""
-    return F.from_json(payload, WIRE_TEXT)
+    return F.expr(from_json_sql(payload, WIRE_TEXT.simpleString()))
 
 
 def _inspect(messages: DataFrame, payload: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.operators import event_table, evolution
 from shoptrail.operators.deliveries import new_messages
-from shoptrail.operators.events import first_item, with_item_counts, with_weekday
+from shoptrail.operators.events import each_message_once, first_item, with_item_counts, with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import to_messages, wire_fields
@@ -55,7 +55,7 @@ def merge_new_events(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     warehouse = _with_history(spark, data_dir, work_dir)
     before = warehouse.events.read().groupBy("event_date").agg(F.count("*").alias("rows_before"))
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = each_message_once(read_table(spark, data_dir, "topic_messages", spread=False))
     event_table.merge_messages(messages, warehouse.events, warehouse.rejected_messages)
 
     value = F.when(F.col("event") == PURCHASE, finite("ecommerce.purchase.value"))
@@ -147,15 +147,15 @@ def evolve_event_schema(
 
     The table first takes in the topic as ingestion does, which reads only the declared fields, so
     rerun this job to fill the new ones of later events. Returns one row per undeclared path: how it
-    was seen, the `data_type` with which it was adopted (null if it was held back), and the rows of
-    the table that now have a value there.
+    was seen, the `data_type` with which it was adopted or else why it was `held_back`, and the rows
+    of the table that now have a value there.
     """
     warehouse = _with_history(spark, data_dir, work_dir)
-    table, messages = warehouse.events, read_table(spark, data_dir, "topic_messages")
+    topic = read_table(spark, data_dir, "topic_messages", spread=False)
+    table, messages = warehouse.events, checkpointed(each_message_once(topic))
     event_table.merge_messages(messages, table, warehouse.rejected_messages)
-    accepted = new_messages(messages, warehouse.rejected_messages.read())
-    paths = checkpointed(evolution.undeclared_paths(accepted, WIRE_EVENT))
-    table.widen(evolution.widened_schema(table.schema, paths))
+    accepted = messages.join(warehouse.rejected_messages.read(), "message_id", "left_anti")
+    paths = evolution.adopt(table, checkpointed(evolution.undeclared_paths(accepted, WIRE_EVENT)))
     evolution.refill(table, messages, WIRE_EVENT)
     return paths.join(evolution.filled_rows(table, WIRE_EVENT), "path", "left").select(
         "path",
@@ -163,6 +163,7 @@ def evolve_event_schema(
         "messages",
         "first_seen",
         "data_type",
+        "held_back",
         F.coalesce("filled_rows", F.lit(0)).alias("filled_rows"),
     )
 

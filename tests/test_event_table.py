@@ -1,5 +1,6 @@
 """Maintenance of the event table: what it leaves alone, and how it survives stops and reruns."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from shoptrail.operators.quality import clean_events
 from shoptrail.plans.storage import jobs
 from shoptrail.schemas import CLICK_EVENT
 from shoptrail.sources.inputs import read_table
-from tests.builders import at, event, frame, listing, messages, purchase, stored
+from tests.builders import at, event, frame, listing, messages, purchase, stored, wire
 from tests.support import assert_same_rows, final_plan, records
 
 
@@ -123,9 +124,17 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
         "consent.topics": "array<string>",
         "consent.topics[]": "string",
         "ecommerce.items[].in_stock": "boolean",
-        **dict.fromkeys(["User_ID", "data", "write", "two words", "mixed", "mixed[]", "once"]),
+        "once": "bigint",
+        **dict.fromkeys(["User_ID", "data", "write", "two words", "mixed", "mixed[]"]),
     }
-    assert all(row.filled_rows == (3 if row.data_type else 0) for row in report)
+    assert {row.path: row.held_back for row in report if row.held_back} == {
+        **dict.fromkeys(["User_ID", "data", "write"], "name_taken"),
+        "two words": "not_a_name",
+        "mixed": "mixed_types",
+        "mixed[]": "no_parent",
+    }
+    filled = {row.path: 3 if row.data_type else 0 for row in report} | {"once": 2}
+    assert {row.path: row.filled_rows for row in report} == filled
 
     fields = ["message_id", "page", "build", "code", "consent.topics", "ecommerce.items.in_stock"]
     assert warehouse.events.read().select(*fields).orderBy("message_id").collect() == [
@@ -138,3 +147,17 @@ def test_new_fields_are_adopted_and_refilled_unless_they_are_doubtful(
     files = files_of(work_dir)
     jobs.evolve_event_schema(spark, data.path, work_dir)
     assert files_of(work_dir) == files
+
+
+def test_every_sound_field_is_adopted_beside_any_number_of_unsound_ones(spark, data, work_dir):
+    unsound = event(**{f"utm-{number}": 1 for number in range(200)}, hollow={})
+    sound = event(**{f"field_{number}": number for number in range(250)})
+    deep = wire(event())[:-1] + ',"deep":' + "[" * 100 + "1" + "]" * 100 + "}"
+    data.add(topic_messages=messages([unsound] * 3 + [sound, deep]))
+    report = jobs.evolve_event_schema(spark, data.path, work_dir).collect()
+    assert Counter((row.data_type, row.held_back, row.filled_rows) for row in report) == {
+        ("bigint", None, 1): 250,
+        (None, "not_a_name", 0): 200,
+        (None, "no_content", 0): 1 + 32,
+        (None, "too_deep", 0): 101 - 32,
+    }
