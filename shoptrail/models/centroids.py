@@ -19,6 +19,8 @@ from shoptrail.sources.files import Folder
 
 ANOMALOUS_CENTROID = 1
 MAX_DEPLOYED_CENTROIDS = 100_000
+# Squares of amounts up to this can be summed over any table without overflow.
+SQUARABLE = 1e140
 
 _MODEL = record(key=BIGINT, centroids=ArrayType(CENTROID), scale=FEATURE_VALUES)
 
@@ -95,6 +97,12 @@ class Deployments:
             }
         )
 
+    @classmethod
+    def load_latest(cls, centroids: DataFrame) -> "Deployments":
+        """Read only the model now in service, however many came before it."""
+        latest = centroids.agg(F.max("deployed_at")).scalar()
+        return cls.load(centroids.where(F.col("deployed_at") == latest))
+
     @property
     def latest_key(self) -> int | None:
         """When the model now in service took over."""
@@ -133,9 +141,13 @@ def _as_literals(models: dict[int, ClusterModel]) -> Column:
 def _with_nearest(purchases: DataFrame, model: Column, among: Sequence[ClusterModel]) -> DataFrame:
     """Assign each row under its own `model`. Places that a smaller model lacks are null."""
     places = range(max([1, *(len(candidate.centroids) for candidate in among)]))
+    # A row too large to square is measured in a larger unit, so that its distances still differ.
+    extent = ", ".join(f"abs({name} * _model.scale.{name})" for name in FEATURES)
+    unit = f"if(greatest({extent}) > {SQUARABLE}, {2.0**520}, 1d) AS _unit"
     distances = {
         f"_distance{place}": " + ".join(
-            f"pow(({name} - get(_model.centroids, {place}).{name}) * _model.scale.{name}, 2)"
+            f"pow(({name} - get(_model.centroids, {place}).{name}) "
+            f"* _model.scale.{name} / _unit, 2)"
             for name in FEATURES
         )
         for place in places
@@ -146,11 +158,12 @@ def _with_nearest(purchases: DataFrame, model: Column, among: Sequence[ClusterMo
     )
     return (
         purchases.withColumn("_model", model)
+        .selectExpr("*", unit)
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
-        .selectExpr("*", f"{least} AS squared_distance")
         .selectExpr(
-            f"* EXCEPT (_model, {', '.join(distances)})",
+            f"* EXCEPT (_model, _unit, {', '.join(distances)})",
+            f"{least} * _unit * _unit AS squared_distance",
             "_model.key AS model_key",
-            f"CASE squared_distance {nearest} END AS centroid_no",
+            f"CASE {least} {nearest} END AS centroid_no",
         )
     )

@@ -38,12 +38,9 @@ def is_held_out(share: float = 0.25, seed: int = SEED) -> Column:
 
 
 def decision_tree(max_depth: int = DEEPEST_TREE) -> Estimator:
-    """A Gini tree, by default grown as deep as MLlib allows.
-
-    A leaf holds at least a millionth of the rows, which bounds the model at any data size.
-    """
+    """A Gini tree, by default grown as deep as MLlib allows, on features cut into 512 bins."""
     return classification.DecisionTreeClassifier(
-        impurity="gini", maxDepth=max_depth, maxBins=512, minWeightFractionPerNode=1e-6, seed=SEED
+        impurity="gini", maxDepth=max_depth, maxBins=512, seed=SEED
     )
 
 

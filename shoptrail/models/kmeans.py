@@ -6,6 +6,7 @@ clusters, restarts on their weighted centers find good starting points, and Lloy
 all purchases finish from there, for every wanted k in the same passes.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import replace
@@ -17,14 +18,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.models.centroids import Centroid, ClusterModel, assign_to_each
+from shoptrail.models.centroids import SQUARABLE, Centroid, ClusterModel, assign_to_each
 from shoptrail.schemas import FEATURES
 from shoptrail.session import cached
 
 _SMALL_CLUSTERS_PER_CLUSTER = 8
 _MIN_SMALL_CLUSTERS = 32
 _RESTARTS = 40
-_MAX_ITERATIONS = 100
+_SEEDING_ITERATIONS = 100
 
 
 class Fit(NamedTuple):
@@ -74,15 +75,19 @@ def measure(purchases: DataFrame, models: dict[int, ClusterModel]) -> dict[int,
 
 
 def lloyd(
-    purchases: DataFrame, models: dict[int, ClusterModel], iterations: int, tolerance: float = 0.0
+    purchases: DataFrame,
+    models: dict[int, ClusterModel],
+    iterations: int | None = None,
+    tolerance: float = 0.0,
 ) -> dict[int, Fit]:
-    """Run up to `iterations` of Lloyd's steps on each model, and return the last step of each.
+    """Run Lloyd's steps on each model until it settles, and return the last step of each.
 
-    A model drops out once a step gains no more than `tolerance` times its cost.
+    A model has settled once a step gains no more than `tolerance` times its cost. Given a number of
+    `iterations`, it stops after those at the latest.
     """
     fits = {}
     with cached(purchases):
-        for _ in range(iterations):
+        for _ in itertools.islice(itertools.count(), iterations):
             if not models:
                 break
             fits |= measure(purchases, models)
@@ -101,15 +106,20 @@ def fit_clusters(
 
     Centroids are numbered from 1 by ascending size, the higher value first among equals, so number
     1 is always the rarest kind of purchase. With `standardize`, distances are measured in standard
-    deviations of each feature. The cost never rises with k.
+    deviations of each feature. The cost never rises with k; it is infinite if no double holds it.
     """
     with cached(purchases.select(*FEATURES)) as points:
         moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev))
-        rows, mean, deviations = points.agg(F.count("*"), *moments).first()
+        extent = F.max(F.greatest(*map(F.abs, FEATURES)))
+        rows, largest, mean, deviations = points.agg(F.count("*"), extent, *moments).first()
         if rows == 0:
             return {}
-        if not all(math.isfinite(deviation or 0) for deviation in deviations):
-            raise OverflowError("some amounts are too large for their distances to be squared")
+        if largest > SQUARABLE:
+            # Dividing by a power of two changes no digit, and so no cluster.
+            unit = 2.0 ** math.frexp(largest / SQUARABLE)[1]
+            shrunk = points.select(*((F.col(name) / unit).alias(name) for name in FEATURES))
+            fits = fit_clusters(shrunk, counts, standardize, tolerance, seed)
+            return {k: _enlarged(fit, unit, standardize) for k, fit in fits.items()}
         scale = ClusterModel().scale
         if standardize:
             scale = tuple(1 / deviation if deviation else 0.0 for deviation in deviations)
@@ -121,11 +131,11 @@ def fit_clusters(
             for k in sorted(counts)
             if k <= len(centers)
         }
-        fits = lloyd(points, starts, _MAX_ITERATIONS, tolerance)
+        fits = lloyd(points, starts, tolerance=tolerance)
         for fewer, k in zip(starts, list(starts)[1:]):
             if fits[k].cost > fits[fewer].cost:
                 grown = _with_farthest(points, fits[fewer].model, k - fewer)
-                fits |= lloyd(points, {k: grown}, _MAX_ITERATIONS, tolerance)
+                fits |= lloyd(points, {k: grown}, tolerance=tolerance)
     return {k: _renumbered(fit) for k, fit in fits.items()}
 
 
@@ -134,6 +144,16 @@ def _numbered(positions: Sequence[Sequence[float]], scale: tuple[float, ...]) ->
     return ClusterModel(tuple(centroids), scale)
 
 
+def _enlarged(fit: Fit, unit: float, standardized: bool) -> Fit:
+    """Bring a fit of amounts that were divided by `unit` back to the amounts themselves."""
+    scale = tuple(factor / unit if standardized else factor for factor in fit.model.scale)
+    model, moved = (
+        _numbered([np.multiply(centroid.position, unit) for centroid in shrunk.centroids], scale)
+        for shrunk in (fit.model, fit.moved)
+    )
+    return Fit(model, fit.sizes, fit.cost if standardized else fit.cost * unit * unit, moved)
+
+
 def _renumbered(fit: Fit) -> Fit:
     pairs = sorted(
         zip(fit.model.centroids, fit.moved.centroids),
@@ -188,7 +208,7 @@ def _best_start(
             odds = weights * distances(means).min(axis=1)
             drawn = np.argmax(odds / random.exponential(size=len(odds)))
             means = np.vstack([means, centers[drawn]])
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_SEEDING_ITERATIONS):
             members = np.eye(k)[distances(means).argmin(axis=1)].T * weights
             totals = members.sum(axis=1, keepdims=True)
             moved = np.where(totals > 0, members @ centers / np.maximum(totals, 1), means)

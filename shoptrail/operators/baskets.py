@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.events import each_message_once, filter_events
 from shoptrail.operators.skew import join_lookup
 from shoptrail.schemas import PURCHASE
-from shoptrail.session import checkpointed
+from shoptrail.session import checkpointed, task_count
 
 _TILE_ITEMS = 32
 
@@ -99,7 +99,7 @@ def candidate_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
             f"slice(items, a, {_TILE_ITEMS}) AS lower_items",
             f"slice(items, b, {_TILE_ITEMS}) AS higher_items",
         )
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "tile")
+        .repartition(task_count(lines.sparkSession), "tile")
     )
     return (
         tiles.selectExpr("orders", "higher_items", "explode(lower_items) AS item_a")

@@ -55,13 +55,16 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 
 
 def best_sellers(events: DataFrame, count: int = 10) -> DataFrame:
-    """Rank the products of each category by units sold; ties go to the lower item id."""
+    """Rank the products of each category by units sold; ties go to the lower item id.
+
+    A sum of units beyond 64 bits is ranked rightly, and shown as null.
+    """
     sales = (
         order_lines(events, ("item_category", "item_id", "item_price", "quantity"))
         .where("item_id IS NOT NULL")
         .groupBy("message_id", "item_category", "item_id")
         .agg(
-            F.sum("quantity").alias("units"),
+            F.sum(F.col("quantity").cast("decimal(38, 0)")).alias("units"),
             F.sum(finite("item_price") * F.col("quantity")).alias("revenue"),
         )
         .groupBy("item_category", "item_id")
@@ -72,7 +75,8 @@ def best_sellers(events: DataFrame, count: int = 10) -> DataFrame:
         )
     )
     ranked = top_rows(sales, "item_category", [F.desc("units"), "item_id"], count)
-    return ranked.select("item_category", "place", "item_id", "units", "revenue", "purchases")
+    units = F.col("units").try_cast("bigint")
+    return ranked.select("item_category", "place", "item_id", units, "revenue", "purchases")
 
 
 def attribute_to_lists(events: DataFrame, lookback: timedelta = timedelta(hours=168)) -> DataFrame:

@@ -10,7 +10,7 @@ from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.events import each_message_once, purchase_values
 from shoptrail.operators.skew import SLICE, with_slices, with_totals_before
-from shoptrail.session import checkpointed
+from shoptrail.session import checkpointed, task_count
 
 _BLOCK_SIZE = 10_000
 
@@ -51,7 +51,7 @@ def spend_milestones(
     # A flood of copies passes many milestones at once, so they are listed in blocks.
     return (
         due.selectExpr("*", f"explode(sequence(first_due, last_due, {_BLOCK_SIZE})) AS block")
-        .repartition(purchases.sparkSession.sparkContext.defaultParallelism, "user_id", "block")
+        .repartition(task_count(purchases.sparkSession), "user_id", "block")
         .selectExpr(
             "*", f"explode(sequence(block, least(last_due, block + {_BLOCK_SIZE - 1}))) AS due"
         )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.models import evaluation, scoring
-from shoptrail.models.centroids import Deployments
+from shoptrail.models.centroids import ClusterModel, Deployments
 from shoptrail.models.classifiers import Classifier, usable_examples
 from shoptrail.models.following import Follower
 from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
@@ -37,7 +37,7 @@ def ingest_and_score_clusters(
     """Store every pushed event, and flag each arriving purchase with the deployed cluster model."""
     warehouse = Warehouse(spark, work_dir)
     registry = ModelRegistry(warehouse, CLUSTERS)
-    deployed = _deployments(spark, data_dir).latest
+    deployed = _deployed(spark, data_dir)
     if registry.current() != deployed:
         registry.deploy(deployed)
     return _ingest_and_score(data_dir, warehouse, registry)
@@ -88,7 +88,7 @@ def stream_anomaly_rate(
     """Watch each hour's share of flagged purchases, and its revenue with and without them."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    model = _deployments(spark, data_dir).latest
+    model = _deployed(spark, data_dir)
     drain(dashboards.start_hour_anomalies(messages, model, warehouse))
     return warehouse.hour_anomalies.read()
 
@@ -99,7 +99,7 @@ def stream_centroid_updates(
     """Let the deployed model follow the topic, moving daily while older purchases fade."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
-    follower = Follower(_deployments(spark, data_dir).latest)
+    follower = Follower(_deployed(spark, data_dir))
     drain(detection.start_centroid_following(messages, follower, warehouse))
     return warehouse.daily_centroids.read()
 
@@ -126,7 +126,7 @@ def score_history_with_both_detectors(
     """Score the stored purchases with both detectors, to see where they differ."""
     warehouse = Warehouse(spark, work_dir)
     detectors = {
-        CLUSTERS: _deployments(spark, data_dir).latest,
+        CLUSTERS: _deployed(spark, data_dir),
         TREE: _saved_tree(data_dir, warehouse).current(),
     }
     purchases = checkpointed(_distinct_purchases(spark, data_dir))
@@ -148,7 +148,7 @@ def rescore_after_deploy(
     The table starts with the flag of the model that was in service at each purchase's time.
     """
     scores = Warehouse(spark, work_dir).history_scores(CLUSTERS)
-    deployments = _deployments(spark, data_dir)
+    deployments = Deployments.load(_centroids(spark, data_dir))
     purchases = checkpointed(_distinct_purchases(spark, data_dir, "event_datetime"))
     if not scores.writes():
         scores.upsert(scoring.score_as_purchased(purchases, deployments))
@@ -160,13 +160,13 @@ def user_spend_without_anomalies(spark: SparkSession, data_dir: str) -> DataFram
     """Total each user's spend, with the purchases that the deployed model flags set apart."""
     columns = ("message_id", "user_id", "ecommerce.purchase.tax", "ecommerce.purchase.shipping")
     purchases = purchase_values(read_table(spark, data_dir, "click_events"), *columns)
-    return scoring.spend_by_flag(each_message_once(purchases), _deployments(spark, data_dir).latest)
+    return scoring.spend_by_flag(each_message_once(purchases), _deployed(spark, data_dir))
 
 
 def centroid_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue for inspection the 100 purchases that lie farthest out in each deployed cluster."""
     purchases = _distinct_purchases(spark, data_dir, "user_id")
-    return evaluation.worst_fitting(_deployments(spark, data_dir).latest, purchases)
+    return evaluation.worst_fitting(_deployed(spark, data_dir), purchases)
 
 
 def profile_deployed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +197,8 @@ def _centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deployed_centroids")
 
 
-def _deployments(spark: SparkSession, data_dir: str) -> Deployments:
-    return Deployments.load(_centroids(spark, data_dir))
+def _deployed(spark: SparkSession, data_dir: str) -> ClusterModel:
+    return Deployments.load_latest(_centroids(spark, data_dir)).latest
 
 
 def _distinct_purchases(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -106,7 +106,7 @@ def label_purchase_history(
 
     Refuses to run if the table for that deployment exists.
     """
-    deployments = Deployments.load(read_table(spark, data_dir, "deployed_centroids"))
+    deployments = Deployments.load_latest(read_table(spark, data_dir, "deployed_centroids"))
     table = Warehouse(spark, work_dir).labeled_purchases(f"deployment_{deployments.latest_key}")
     table.create(deployments.latest.score(_purchases(spark, data_dir, "message_id")))
     return table.read()
