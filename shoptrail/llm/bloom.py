@@ -21,7 +21,7 @@ from shoptrail.llm.steps import stored
 
 COUNTED_KEYS = "segment int, keys array<long>, counts array<int>"
 
-_KEYS_PER_SEGMENT = 2_000_000
+_KEYS_PER_SEGMENT = 500_000
 _BITS_PER_PROBE = 5
 _KEYS_PER_STEP = 1 << 15
 

@@ -30,7 +30,8 @@ from shoptrail.operators.skew import join_lookup
 
 # No word is empty, so this cannot be mistaken for one.
 _END = ""
-_COUNTING_PART_BYTES = 16 << 20
+_WORD_PART_BYTES = 8 << 20
+_NGRAM_PART_BYTES = 1 << 20
 _SUMS = "n_tokens long, n_known long, log_counts double, rare array<string>, score double"
 
 
@@ -68,7 +69,7 @@ def fit_language_model(
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_parts(batches, _COUNTING_PART_BYTES):
+        for rows in _in_parts(batches, _WORD_PART_BYTES):
             tokens = _tokens(rows["text"])
             yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.indices)})
 
@@ -257,7 +258,9 @@ def _frequent_words(words: DataFrame, limit: int) -> tuple[np.ndarray, pa.Array,
     return word_hashes[order], frequent.take(order), table["count"].to_numpy()[order]
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch], size: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+def _in_parts(
+    batches: Iterator[pa.RecordBatch], size: int = _NGRAM_PART_BYTES
+) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in parts(batch["text"], size))
 
 

@@ -8,11 +8,13 @@ from shoptrail.session import scoped_settings, written
 
 # Otherwise a finished write keeps its shuffle files until its plan is garbage collected.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is held several times over, outside the heap and in Python; Spark's own limit is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, where they outlast executors, and free their shuffles."""
-    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES | _SMALL_BATCHES):
         return written(rows)
 
 
