@@ -3,8 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
-from shoptrail.plans.catalog import SUBJECTS, all_jobs, jobs_of
+from shoptrail.plans.catalog import SUBJECTS, all_jobs, jobs_of, keep_running
 from shoptrail.session import build_session
 
 
@@ -20,14 +22,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = all_jobs()[options.job]
-    if options.work_dir and "work_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} keeps no tables, so it takes no --work-dir")
-    location = {"work_dir": options.work_dir} if options.work_dir else {}
-    result = job(build_session(options.master), options.data_dir, **location)
-    if options.output:
-        result.write.parquet(options.output)
+    names = ("work_dir", "ingested", "trained")
+    given = {name: value for name in names if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
+    if options.every and (options.output or not options.work_dir):
+        parser.error("--every needs --work-dir, and takes no --output")
+
+    run = partial(job, build_session(options.master), options.data_dir, **given)
+    if options.every:
+        for number, _ in enumerate(keep_running(run, timedelta(seconds=options.every)), 1):
+            print(f"{options.job} has caught up (run {number})", flush=True)
+    elif options.output:
+        run().write.parquet(options.output)
     else:
-        result.show(truncate=40)
+        run().show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--work-dir", help="the warehouse folder; reuse it to carry on from last time")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    run.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
+    run.add_argument("--ingested", action="store_true", help="train on the ingested events")
+    run.add_argument("--trained", action="store_true", help="score with the published detectors")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

@@ -6,8 +6,12 @@ from shoptrail.sources.warehouse import Warehouse
 
 Detector = ClusterModel | Classifier
 
+# The detectors that training jobs publish.
 CLUSTERS = "cluster"
 TREE = "tree"
+# The detectors that scoring jobs take from `deployed_centroids` and fit to `labeled_purchases`.
+DEPLOYED_CLUSTERS = "deployed_cluster"
+LABELED_TREE = "labeled_tree"
 
 _KINDS = {kind.__name__: kind for kind in (ClusterModel, Classifier)}
 

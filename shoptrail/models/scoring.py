@@ -72,7 +72,7 @@ def rescore(scores: KeyedTable, purchases: DataFrame, deployments: Deployments)
     """Bring a score table in line with the newest model, writing only the flags that differ.
 
     Returns the table with each purchase's `old_anomaly` and what this deployment did to it as
-    `outcome`. Running it again for the same deployment changes nothing.
+    `outcome`. Running it again for the same deployment only scores purchases that are new.
     """
     deployed_at = F.timestamp_micros(F.lit(deployments.latest_key))
     previous = scores.read().select("message_id", F.col("anomaly").alias("previous_anomaly"))
@@ -82,7 +82,7 @@ def rescore(scores: KeyedTable, purchases: DataFrame, deployments: Deployments)
         .where("NOT anomaly <=> previous_anomaly")
         .withColumn("rescored_for", deployed_at)
     )
-    scores.upsert(changes, label=f"deployment-{deployments.latest_key}")
+    scores.upsert(changes)
 
     changed = F.col("rescored_for") == deployed_at
     outcome = F.when(F.isnull("previous_anomaly"), "inserted").otherwise("updated")

@@ -7,7 +7,7 @@ from shoptrail.models.centroids import ClusterModel
 from shoptrail.models.classifiers import Classifier, is_held_out
 from shoptrail.models.evaluation import assess
 from shoptrail.models.kmeans import fit_clusters
-from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
+from shoptrail.models.registry import CLUSTERS, TREE, Detector, ModelRegistry
 from shoptrail.operators.skew import with_slices, with_totals_before
 from shoptrail.schemas import PROMOTION_DECISION
 from shoptrail.session import cached, small_table
@@ -76,11 +76,12 @@ def train_detectors(
 
 def challenge(
     labeled: DataFrame,
+    in_service: Detector,
     registry: ModelRegistry,
     decisions: AppendTable,
     min_accuracy: float = MIN_ACCURACY,
 ) -> DataFrame:
-    """Train a tree on the older labels, and publish it if it beats the detector in service.
+    """Train a tree on the older labels, and publish it if it beats the detector `in_service`.
 
     Both are tested on the quarter of the distinct messages with the highest ids, and the tree must
     also reach `min_accuracy`. The decision is appended to `decisions` and returned.
@@ -92,7 +93,7 @@ def challenge(
         candidate = Classifier.fit(labeled.where(~is_test))
         current, proposed = (
             assess(detector, labeled.where(is_test)).accuracy
-            for detector in (registry.current() or ClusterModel(), candidate)
+            for detector in (in_service, candidate)
         )
     decision = {
         "train_rows": train_rows,

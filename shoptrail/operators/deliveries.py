@@ -12,15 +12,24 @@ from shoptrail.operators.events import each_message_once
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import parse_events
 
+_ID_RANGES = 8
+
 
 def ids_in_range(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """List the distinct stored ids that lie between the least and greatest id of `messages`.
+    """List the distinct stored ids within a few ranges that cover all ids of `messages`.
 
     Ids tend to rise with time, so Parquet statistics spare most of a long history from the scan.
+    The ranges leave out the widest gaps, so an old redelivery does not drag in all that came after.
     """
-    least, greatest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    in_range = F.col("message_id").between(F.lit(least), F.lit(greatest))
-    return stored.select("message_id").where(in_range).distinct()
+    ids = messages.select("message_id")
+    age = F.lit(ids.agg(F.max("message_id")).first()[0]).cast("decimal(20)") - F.col("message_id")
+    by_age = ids.groupBy(F.floor(F.log2(age + 1))).agg(F.min("message_id"), F.max("message_id"))
+    ranges = sorted(row[1:] for row in by_age.collect())
+    while len(ranges) > _ID_RANGES:
+        at = min(range(len(ranges) - 1), key=lambda at: ranges[at + 1][0] - ranges[at][1])
+        ranges[at : at + 2] = [(ranges[at][0], ranges[at + 1][1])]
+    within = " OR ".join(f"message_id BETWEEN {least}L AND {last}L" for least, last in ranges)
+    return stored.select("message_id").where(within or "false").distinct()
 
 
 def not_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:

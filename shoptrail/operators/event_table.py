@@ -14,11 +14,6 @@ from shoptrail.session import cached, checkpointed, concurrently
 from shoptrail.sources.tables import AppendTable
 
 
-def load_history(table: AppendTable, events: DataFrame) -> None:
-    """Start the table from earlier events, adding their weekday. A rerun adds nothing."""
-    table.append(with_weekday(events), label="history")
-
-
 def store_parsed(
     parsed: DataFrame, table: AppendTable, quarantine: AppendTable, label: str
 ) -> None:

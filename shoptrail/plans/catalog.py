@@ -1,8 +1,10 @@
-"""Finding jobs, and the DuckDB queries that state their results, by name."""
+"""Finding jobs and the DuckDB queries that state their results, and keeping a job running."""
 
 import inspect
 import re
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from datetime import timedelta
 from importlib import import_module, resources
 from importlib.resources.abc import Traversable
 
@@ -28,6 +30,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for subject in SUBJECTS for name, job in jobs_of(subject).items()}
 
 
+def keep_running(job: Callable[[], DataFrame], every: timedelta) -> Iterator[DataFrame]:
+    """Run a job again and again, starting at most so often, and yield each result.
+
+    On the same warehouse each run takes in only what has arrived since the last.
+    """
+    while True:
+        next_start = time.monotonic() + every.total_seconds()
+        yield job()
+        time.sleep(max(0.0, next_start - time.monotonic()))
+
+
 def expected_sql() -> dict[str, str]:
     """Return the DuckDB queries by job name. `${name}` in one stands for `shared_sql/name.sql`."""
     root = resources.files(__package__)

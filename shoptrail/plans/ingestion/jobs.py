@@ -58,9 +58,10 @@ def rejected_deliveries(
 ) -> DataFrame:
     """Quarantine each refused push delivery with its envelope and the first rule that it breaks.
 
-    Fails unless the accepted and the quarantined deliveries together are exactly the input.
+    This audit stores no events and keeps its own table. It fails unless the accepted and the
+    quarantined deliveries together are exactly the input.
     """
-    quarantine = Warehouse(spark, work_dir).rejected_deliveries
+    quarantine = Warehouse(spark, work_dir).delivery_audit
     deliveries = read_table(spark, data_dir, "push_envelopes")
     parsed = drop_accepted_input(envelopes.parse_deliveries(deliveries), "envelope")
     with cached(parsed.to(quarantine.schema)) as verdicts:
@@ -130,9 +131,10 @@ def stream_views_and_spend(
     Returns, for each user in either table, a summary of their views and their last logged total.
     """
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    messages = read_stream(spark, data_dir, "topic_messages")
     drain(analytics.start_analytics(messages, warehouse))
-    views, log = warehouse.item_views.read(), warehouse.spend_log.read()
+    views = warehouse.analytics_views.read()
+    log = analytics.advance_spend_log(warehouse.analytics_spend)
     viewers = views.groupBy("user_id").agg(
         F.count("*").alias("view_rows"),
         F.count_distinct("item_id").alias("viewed_items"),
@@ -156,8 +158,7 @@ def run_three_consumers(
     """
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    in_order = read_stream(spark, data_dir, "topic_messages", ordered=True)
-    drain(*ingestion.start_consumers(messages, warehouse, in_order=in_order))
+    _consume(messages, warehouse)
     topic = read_table(spark, data_dir, "topic_messages", spread=False)
     return sink_counts(_checked_sinks(topic, warehouse))
 
@@ -171,19 +172,28 @@ def collect_and_ingest(
     """
     warehouse = Warehouse(spark, work_dir)
     drain(ingestion.start_publishing(read_stream(spark, data_dir, "tag_posts"), warehouse))
-    drain(*ingestion.start_consumers(warehouse.topic.stream(), warehouse))
+    _consume(warehouse.topic.stream(), warehouse)
     topic = warehouse.topic.read()
     collected = {"topic": topic, "refused_posts": warehouse.refused_posts.read()}
     return sink_counts(collected | _checked_sinks(topic, warehouse))
 
 
+def _consume(messages: DataFrame, warehouse: Warehouse) -> None:
+    raw, typed, analysis = ingestion.start_consumers(messages, warehouse)
+    try:
+        drain(analysis)
+        analytics.advance_spend_log(warehouse.analytics_spend)
+    finally:
+        drain(raw, typed)
+
+
 def _checked_sinks(topic: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     sinks = {
         "raw_messages": warehouse.raw_messages.read(),
-        "typed_events": warehouse.events.read(),
-        "rejects": warehouse.rejected_messages.read(),
-        "item_views": warehouse.item_views.read(),
-        "user_spend": warehouse.spend_log.read(),
+        "typed_events": warehouse.topic_events.read(),
+        "rejects": warehouse.topic_rejects.read(),
+        "item_views": warehouse.analytics_views.read(),
+        "user_spend": warehouse.analytics_spend.log.read(),
     }
     require_accounted(topic, sinks["raw_messages"])
     require_accounted(topic, sinks["typed_events"], sinks["rejects"])

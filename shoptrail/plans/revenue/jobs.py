@@ -29,16 +29,16 @@ def stream_running_spend(
 ) -> DataFrame:
     """Log each user's cumulative spend after every tenth purchase that the topic delivers."""
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    messages = read_stream(spark, data_dir, "topic_messages")
     drain(analytics.start_spend_log(messages, warehouse))
-    return warehouse.spend_log.read().drop("message_id")
+    return analytics.advance_spend_log(warehouse.spend).drop("message_id")
 
 
 def backfill_running_spend(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the log of every tenth purchase from the stored events, adding only missing rows."""
-    log = Warehouse(spark, work_dir).spend_log
+    log = Warehouse(spark, work_dir).history_spend_log
     milestones = spend.spend_milestones(purchase_values(spark, data_dir))
     log.append(milestones.join(log.read(), ["user_id", "purchase_count"], "left_anti"))
     return log.read()
@@ -49,10 +49,10 @@ def resume_running_spend(
 ) -> DataFrame:
     """Continue the spend log from the totals of the stored events, skipping messages they hold."""
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    messages = read_stream(spark, data_dir, "topic_messages")
     history = read_table(spark, data_dir, "click_events")
     drain(analytics.start_spend_log(messages, warehouse, history=history))
-    return warehouse.spend_log.read()
+    return analytics.advance_spend_log(warehouse.resumed_spend)
 
 
 def upsert_user_spend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

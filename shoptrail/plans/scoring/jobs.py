@@ -1,7 +1,9 @@
 """Jobs that apply the anomaly detectors and keep an eye on them.
 
 A cluster model flags the purchases nearest to its centroid number 1. The deployed model is the one
-in `deployed_centroids` with the latest `deployed_at`.
+in `deployed_centroids` with the latest `deployed_at`, and the tree is fitted to all
+`labeled_purchases`. With `trained`, a job instead uses the detectors that the training jobs have
+published in its warehouse.
 """
 
 from functools import partial
@@ -13,7 +15,7 @@ from shoptrail.models import evaluation, scoring
 from shoptrail.models.centroids import ClusterModel, Deployments
 from shoptrail.models.classifiers import Classifier, usable_examples
 from shoptrail.models.following import Follower
-from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
+from shoptrail.models.registry import CLUSTERS, DEPLOYED_CLUSTERS, LABELED_TREE, TREE, ModelRegistry
 from shoptrail.operators.deliveries import ids_in_range
 from shoptrail.operators.drift import population_stability
 from shoptrail.operators.events import (
@@ -27,28 +29,24 @@ from shoptrail.schemas import FEATURES, PURCHASE
 from shoptrail.session import checkpointed
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import dashboards, detection, ingestion
+from shoptrail.streaming import dashboards, detection, ingestion, retraining
 from shoptrail.streaming.consumer import drain
 
 
 def ingest_and_score_clusters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
 ) -> DataFrame:
     """Store every pushed event, and flag each arriving purchase with the deployed cluster model."""
     warehouse = Warehouse(spark, work_dir)
-    registry = ModelRegistry(warehouse, CLUSTERS)
-    deployed = _deployed(spark, data_dir)
-    if registry.current() != deployed:
-        registry.deploy(deployed)
-    return _ingest_and_score(data_dir, warehouse, registry)
+    return _ingest_and_score(data_dir, warehouse, _saved_clusters(data_dir, warehouse, trained))
 
 
 def ingest_and_score_tree(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
 ) -> DataFrame:
     """Store every pushed event, and flag each arriving purchase with the saved decision tree."""
     warehouse = Warehouse(spark, work_dir)
-    return _ingest_and_score(data_dir, warehouse, _saved_tree(data_dir, warehouse))
+    return _ingest_and_score(data_dir, warehouse, _saved_tree(data_dir, warehouse, trained))
 
 
 def retrain_while_scoring(
@@ -56,12 +54,15 @@ def retrain_while_scoring(
 ) -> DataFrame:
     """Score pushed purchases with both detectors, retrained weekly from the growing event table.
 
+    Scoring does not wait for retraining, but the job ends only once the new models are published.
     Returns each scored delivery with both flags and the versions of the models that gave them.
     """
     warehouse = Warehouse(spark, work_dir)
     deliveries = read_stream(spark, data_dir, "push_envelopes")
-    history = read_table(spark, data_dir, "click_events")
-    drain(detection.start_retrained_scoring(deliveries, history, warehouse))
+    with retraining.Retrainer(read_stream(spark, data_dir, "click_events"), warehouse) as retrainer:
+        drain(retraining.start_retrained_scoring(deliveries, retrainer))
+    for registry in retrainer.registries:
+        ingestion.score_missed(warehouse, registry)
     clusters, tree = (
         warehouse.delivery_scores(name)
         .read()
@@ -98,21 +99,22 @@ def stream_centroid_updates(
 ) -> DataFrame:
     """Let the deployed model follow the topic, moving daily while older purchases fade."""
     warehouse = Warehouse(spark, work_dir)
-    messages = read_stream(spark, data_dir, "topic_messages", ordered=True)
+    messages = read_stream(spark, data_dir, "topic_messages")
     follower = Follower(_deployed(spark, data_dir))
     drain(detection.start_centroid_following(messages, follower, warehouse))
+    detection.advance_centroids(follower, warehouse)
     return warehouse.daily_centroids.read()
 
 
 def answer_prediction_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
 ) -> DataFrame:
     """Answer prediction requests in bulk with the saved tree, writing one response per request.
 
     Returns one row per instance, or one per request that has no readable instances.
     """
     warehouse = Warehouse(spark, work_dir)
-    tree = _saved_tree(data_dir, warehouse).current()
+    tree = _saved_tree(data_dir, warehouse, trained).current()
     instances = scoring.request_instances(read_table(spark, data_dir, "prediction_requests"))
     answers = checkpointed(tree.score(instances))
     table = warehouse.prediction_responses
@@ -121,18 +123,15 @@ def answer_prediction_requests(
 
 
 def score_history_with_both_detectors(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
 ) -> DataFrame:
     """Score the stored purchases with both detectors, to see where they differ."""
     warehouse = Warehouse(spark, work_dir)
-    detectors = {
-        CLUSTERS: _deployed(spark, data_dir),
-        TREE: _saved_tree(data_dir, warehouse).current(),
-    }
+    registries = [saved(data_dir, warehouse, trained) for saved in (_saved_clusters, _saved_tree)]
     purchases = checkpointed(_distinct_purchases(spark, data_dir))
-    for name, detector in detectors.items():
-        warehouse.history_scores(name).upsert(detector.score(purchases))
-    clusters, tree = (warehouse.history_scores(name).read() for name in detectors)
+    for registry in registries:
+        warehouse.history_scores(registry.name).upsert(registry.current().score(purchases))
+    clusters, tree = (warehouse.history_scores(registry.name).read() for registry in registries)
     return (
         clusters.selectExpr("message_id", *FEATURES, "anomaly AS cluster_anomaly")
         .join(tree.selectExpr("message_id", "anomaly AS tree_anomaly"), "message_id")
@@ -147,7 +146,7 @@ def rescore_after_deploy(
 
     The table starts with the flag of the model that was in service at each purchase's time.
     """
-    scores = Warehouse(spark, work_dir).history_scores(CLUSTERS)
+    scores = Warehouse(spark, work_dir).history_scores("rescored")
     deployments = Deployments.load(_centroids(spark, data_dir))
     purchases = checkpointed(_distinct_purchases(spark, data_dir, "event_datetime"))
     if not scores.writes():
@@ -206,15 +205,32 @@ def _distinct_purchases(spark: SparkSession, data_dir: str, *keep: str) -> DataF
     return each_message_once(usable_purchases(stored, "message_id", *keep))
 
 
-def _saved_tree(data_dir: str, warehouse: Warehouse) -> ModelRegistry:
-    """Load the tree in service, first training one on all labeled purchases if there is none."""
-    registry = ModelRegistry(warehouse, TREE)
-    if registry.current() is None:
-        registry.deploy(Classifier.fit(read_table(warehouse.spark, data_dir, "labeled_purchases")))
+def _saved_clusters(data_dir: str, warehouse: Warehouse, trained: bool) -> ModelRegistry:
+    if trained:
+        return _published(warehouse, CLUSTERS)
+    registry = ModelRegistry(warehouse, DEPLOYED_CLUSTERS)
+    if registry.current() != (deployed := _deployed(warehouse.spark, data_dir)):
+        registry.deploy(deployed)
+    return registry
+
+
+def _saved_tree(data_dir: str, warehouse: Warehouse, trained: bool) -> ModelRegistry:
+    if trained:
+        return _published(warehouse, TREE)
+    registry = ModelRegistry(warehouse, LABELED_TREE)
+    registry.deploy(Classifier.fit(read_table(warehouse.spark, data_dir, "labeled_purchases")))
+    return registry
+
+
+def _published(warehouse: Warehouse, name: str) -> ModelRegistry:
+    registry = ModelRegistry(warehouse, name)
+    if registry.current_version() is None:
+        raise ValueError(f"no training job has published a {name} detector in this warehouse")
     return registry
 
 
 def _ingest_and_score(data_dir: str, warehouse: Warehouse, registry: ModelRegistry) -> DataFrame:
     deliveries = read_stream(warehouse.spark, data_dir, "push_envelopes")
     drain(ingestion.start_push_ingestion(deliveries, warehouse, score_with=[registry]))
+    ingestion.score_missed(warehouse, registry)
     return warehouse.delivery_scores(registry.name).read().drop("model_version")

@@ -11,11 +11,13 @@ from shoptrail.operators.deliveries import new_messages
 from shoptrail.operators.events import each_message_once, first_item, with_item_counts, with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.operators.skew import join_lookup
-from shoptrail.operators.wire import to_messages, wire_fields
+from shoptrail.operators.wire import wire_fields
 from shoptrail.schemas import PURCHASE, WIRE_EVENT
 from shoptrail.session import checkpointed
-from shoptrail.sources.inputs import read_table
+from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming import ingestion
+from shoptrail.streaming.consumer import drain
 
 DEFAULT_SCAN_START = datetime(2024, 2, 28, 12, tzinfo=timezone.utc)
 DEFAULT_SCAN_END = datetime(2024, 3, 6, 6, tzinfo=timezone.utc)
@@ -82,7 +84,7 @@ def compact_event_table(
     """
     table = _with_history(spark, data_dir, work_dir).events
     keys = ["event_date", "event"]
-    before = (
+    before = checkpointed(
         table.read()
         .groupBy(*keys, "message_id")
         .count()
@@ -90,6 +92,7 @@ def compact_event_table(
         .agg(F.sum("count").alias("rows_before"), F.max("count").alias("most_copies"))
     )
     event_table.compact(table)
+    table.remove_superseded()
     after = table.read().groupBy(*keys).agg(F.count("*").alias("rows_after"))
     return join_lookup(before, after, keys).selectExpr(
         *keys, "rows_before", "rows_after", "rows_before - rows_after AS removed", "most_copies"
@@ -175,9 +178,10 @@ def replay_events_as_messages(
 
     Returns the messages as read back, with a few fields taken from their text.
     """
-    topic = Warehouse(spark, work_dir).replay_topic
-    topic.append(to_messages(read_table(spark, data_dir, "click_events")), label="history")
-    sent = topic.read().select("message_id", "data", F.inline(F.array(wire_fields("data"))))
+    warehouse = Warehouse(spark, work_dir)
+    drain(ingestion.start_replay(read_stream(spark, data_dir, "click_events"), warehouse))
+    fields = F.inline(F.array(wire_fields("data")))
+    sent = warehouse.replay_topic.read().select("message_id", "data", fields)
     return sent.select(
         "message_id",
         "data",
@@ -193,5 +197,5 @@ def replay_events_as_messages(
 
 def _with_history(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, work_dir)
-    event_table.load_history(warehouse.events, read_table(spark, data_dir, "click_events"))
+    drain(ingestion.start_history_loading(read_stream(spark, data_dir, "click_events"), warehouse))
     return warehouse

@@ -1,6 +1,8 @@
 """Jobs that explore purchase features and train the anomaly detectors.
 
 The features are a purchase's tax, shipping and value; it is usable if all three are finite.
+Jobs that take `ingested` learn from `click_events`, or with it from the events that ingestion has
+stored in their warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,27 +62,32 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, most: int = 6) -> D
 
 
 def train_cluster_detector(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, standardize: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    standardize: bool = False,
+    ingested: bool = False,
 ) -> DataFrame:
     """Cluster the stored purchases in two, and publish the model as the anomaly detector.
 
     Returns the centroids of the model as read back, with their purchases and cost. Number 1 is the
     smaller, anomalous cluster.
     """
-    registry = ModelRegistry(Warehouse(spark, work_dir), CLUSTERS)
-    purchases = _purchases(spark, data_dir)
+    warehouse = Warehouse(spark, work_dir)
+    registry = ModelRegistry(warehouse, CLUSTERS)
+    purchases = events.usable_purchases(_events(data_dir, warehouse, ingested))
     model = training.train_clusters(purchases, registry, standardize=standardize)
     return evaluation.describe_clusters(model or ClusterModel(), purchases)
 
 
 def fit_scaled_clusters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, ingested: bool = False
 ) -> DataFrame:
     """Train the cluster detector on standardized features, so that all three weigh the same.
 
     The scaling is saved with the model. Centroids keep their units; costs are standardized.
     """
-    return train_cluster_detector(spark, data_dir, work_dir, standardize=True)
+    return train_cluster_detector(spark, data_dir, work_dir, standardize=True, ingested=ingested)
 
 
 def refine_centroids(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -135,14 +142,15 @@ def train_tree_detector(
 
 
 def train_detectors_end_to_end(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, ingested: bool = False
 ) -> DataFrame:
     """Cluster and label the stored purchases, train a tree on them, and publish it if it is good.
 
     Returns one row with the sizes of the clusters and of the split, and the tree's accuracy.
     """
-    purchases = _purchases(spark, data_dir, "message_id")
-    figures = training.train_detectors(purchases, Warehouse(spark, work_dir))
+    warehouse = Warehouse(spark, work_dir)
+    purchases = events.usable_purchases(_events(data_dir, warehouse, ingested), "message_id")
+    figures = training.train_detectors(purchases, warehouse)
     return small_table(spark, [figures] if figures else [], TRAINING_RUN)
 
 
@@ -157,15 +165,20 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_gate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish a newly trained tree only if it beats the detector in service on the newest labels.
+    """Publish a newly trained tree only if it beats the deployed clusters on the newest labels.
 
-    Until a tree has been promoted, that is the deployed cluster model. Returns the decision.
+    Scoring jobs that are asked for the `trained` tree then use it. Returns the decision.
     """
     warehouse = Warehouse(spark, work_dir)
-    registry = ModelRegistry(warehouse, "champion")
-    if registry.current_version() is None:
-        registry.deploy(Deployments.load(read_table(spark, data_dir, "deployed_centroids")).latest)
-    return training.challenge(_examples(spark, data_dir), registry, warehouse.promotion_decisions)
+    deployed = Deployments.load_latest(read_table(spark, data_dir, "deployed_centroids")).latest
+    registry, decisions = ModelRegistry(warehouse, TREE), warehouse.promotion_decisions
+    return training.challenge(_examples(spark, data_dir), deployed, registry, decisions)
+
+
+def _events(data_dir: str, warehouse: Warehouse, ingested: bool) -> DataFrame:
+    if ingested:
+        return warehouse.ingested_events()
+    return read_table(warehouse.spark, data_dir, "click_events")
 
 
 def _purchases(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -135,6 +135,7 @@ ITEM_VIEW = record(
     **dict.fromkeys(VIEWED_ITEM_FIELDS, STRING),
 )
 
+USER_PURCHASE = record(_MESSAGE_KEY, user_id=STRING, value=DOUBLE)
 USER_SPEND = record(user_id=STRING, purchase_count=BIGINT, summed_value=DOUBLE)
 SPEND_MILESTONE = record(
     user_id=STRING, purchase_count=BIGINT, message_id=BIGINT, summed_value=DOUBLE
@@ -181,7 +182,8 @@ CART_ADDITION = record(
 BOUGHT_ITEM = record(user_id=STRING, item_id=BIGINT, bought_at=TIMESTAMP, bought_on=DATE)
 DAILY_USERS = record(event_date=DATE, row_count=BIGINT, users=BinaryType())
 
-SCORE = record(_MESSAGE_KEY, FEATURE_VALUES, anomaly=BOOLEAN)
+PURCHASE_FEATURES = record(_MESSAGE_KEY, FEATURE_VALUES)
+SCORE = record(PURCHASE_FEATURES, anomaly=BOOLEAN)
 DELIVERY_SCORE = record(_DELIVERY_KEY, SCORE, model_version=INT)
 VERSIONED_SCORE = record(
     _MESSAGE_KEY, FEATURE_VALUES, deployed_at=TIMESTAMP, centroid_no=INT, anomaly=BOOLEAN

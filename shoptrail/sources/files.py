@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A path, with the few file operations that the jobs need. None of them removes anything."""
+    """A path, with the few file operations that the jobs need."""
 
     spark: SparkSession
     path: str
@@ -49,6 +49,10 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. This is only for folders that the running job made."""
+        self._files.delete(self._path, True)
+
     def write_json(self, name: str, content: object) -> None:
         """Write a small new JSON file into the folder."""
         stream = self._files.create((self / name)._path, False)

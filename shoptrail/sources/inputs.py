@@ -24,20 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return _spread(rows, name, location) if spread else rows
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = True, ordered: bool = False
-) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read an input table as a stream. If it is a folder, files added later arrive too.
 
-    A large backlog comes in several batches, so that a failure repeats only one. Its files need not
-    be in order, so for an `ordered` consumer it comes as one batch, which that sorts.
+    A large backlog comes in several batches, so that a failure repeats only one.
     """
     location = Folder(spark, data_dir) / f"{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = Folder(spark, data_dir) / f"{{{name}.parquet}}"
     source = location if location.file_size() is None else pattern
-    limit = {} if ordered else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-    rows = stream_files(spark, source.path, INPUTS[name], **limit)
+    rows = stream_files(spark, source.path, INPUTS[name])
     return _spread(rows, name, location) if spread else rows
 
 
@@ -45,6 +41,7 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
     """Stream the files that appear under `path`; `options` such as `maxBytesPerTrigger` pass on."""
+    options = {"maxBytesPerTrigger": _BYTES_PER_BATCH} | options
     reader = spark.readStream.schema(schema).format(file_format).options(**options)
     return reader.load(path).select(*schema.names)
 

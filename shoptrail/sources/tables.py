@@ -2,8 +2,8 @@
 
 Every write is a new folder, `write=<number>.<mode>.<label>`, which appears whole or not at all.
 A write whose label is already there is skipped, so a replayed micro-batch changes nothing. Nothing
-is overwritten or removed: later writes supersede earlier ones. One job at a time may add to a
-table, and one more may replace partitions beside it.
+is overwritten: later writes supersede earlier ones, and a job removes only superseded folders that
+it wrote itself. One job at a time may add to a table, and one more may replace partitions beside it.
 """
 
 import uuid
@@ -47,6 +47,7 @@ class _Table:
         self.folder = folder
         self.partition_by = partition_by
         self._schema = schema
+        self._own_writes: set[str] = set()
 
     def writes(self) -> list[Write]:
         """List the completed writes, oldest first."""
@@ -60,6 +61,12 @@ class _Table:
         """Return the number of the last write, 0 if there is none."""
         return max((write.number for write in self.writes()), default=0)
 
+    def _remove_own(self, names: Sequence[str]) -> None:
+        """Remove those of the folders that were written through this very object."""
+        for name in names:
+            if name.partition("/")[0] in self._own_writes:
+                (self.folder / name).remove()
+
     def _append(self, rows: DataFrame, label: str | None) -> None:
         earlier = self.writes()
         if all(write.label != label for write in earlier):
@@ -77,6 +84,7 @@ class _Table:
             rows = rows.hint("rebalance", *partitioning)
         with self.folder.publishing(write.name) as pending:
             rows.write.partitionBy(*partitioning).parquet(pending.path)
+        self._own_writes.add(write.name)
 
     def _partitions(self, write: Write) -> set[str]:
         """The partition folders of a write. A table without partitions counts as one."""
@@ -148,6 +156,12 @@ class AppendTable(_Table):
         writes = [write for write in self.writes() if version is None or write.number <= version]
         return self._scan(self._sort_folders(writes)[0], schema).select(*schema.names)
 
+    def appended(self, after: int, until: int) -> DataFrame:
+        """Return the rows that were appended after one version, up to and including another."""
+        schema = self.schema
+        names = [w.name for w in self.writes() if w.mode == "append" and after < w.number <= until]
+        return self._scan(names, schema).select(*schema.names)
+
     def stream(self, **options) -> DataFrame:
         """Stream the appended rows, past and future, without the partition column."""
         self.folder.create()
@@ -159,6 +173,10 @@ class AppendTable(_Table):
         """List the folders that are no longer needed, for the storage's retention policy."""
         return [(self.folder / name).path for name in self._sort_folders(self.writes())[1]]
 
+    def remove_superseded(self) -> None:
+        """Remove the superseded partitions that this object wrote. Labels stay, for replays."""
+        self._remove_own([name for name in self._sort_folders(self.writes())[1] if name[-1] != "/"])
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
         # Converting rebuilds every nested value, even where the types already agree.
@@ -171,7 +189,8 @@ class KeyedTable(_Table):
 
     An upsert appends only the changed rows, and reading keeps the last row of each key. After
     `fold_every` upserts, the partitions that they touched are rewritten, which bounds what a read
-    has to merge. The partition column, if there is one, must be among the keys.
+    has to merge. A fold also removes this object's writes that the fold before it superseded, so a
+    reader has that long to finish. The partition column, if there is one, must be among the keys.
     """
 
     def __init__(
@@ -210,25 +229,32 @@ class KeyedTable(_Table):
         writes = self.writes()
         if len(_unfolded(writes)) >= self.fold_every:
             self._fold(writes)
+            self._remove_own(self._superseded(writes))
 
     def accumulate(
         self,
         rows: DataFrame,
         label: str,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        stored: DataFrame | None = None,
     ) -> None:
-        """Add partial totals to the stored ones. Columns are summed unless `combine` names them."""
+        """Add partial totals to the stored ones. Columns are summed unless `combine` names them.
+
+        A caller that already has the `matching` rows passes them as `stored`, to spare a scan.
+        """
         totals = [(combine or {}).get(name, F.sum)(name).alias(name) for name in self._values]
-        both = self.matching(rows).unionByName(rows.to(self._schema))
+        both = (self.matching(rows) if stored is None else stored).unionByName(rows.to(self._schema))
         self.upsert(both.groupBy(*self.keys).agg(*totals), label)
 
     def superseded(self) -> list[str]:
         """List the folders that are no longer needed, for the storage's retention policy."""
-        writes = self.writes()
+        return [(self.folder / name).path for name in self._superseded(self.writes())]
+
+    def _superseded(self, writes: Sequence[Write]) -> list[str]:
         needed = {name.partition("/")[0] for name in self._sort_folders(writes)[0]}
         # The last upsert may yet be replayed, so the folder that bears its label has to stay.
         older = (write.name for write in writes if write.number < writes[-1].number)
-        return [(self.folder / name).path for name in older if name not in needed]
+        return [name for name in older if name not in needed]
 
     def _fold(self, writes: Sequence[Write]) -> None:
         recent = _unfolded(writes)

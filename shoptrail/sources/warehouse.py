@@ -1,8 +1,9 @@
 """The warehouse: one folder with all tables, stream checkpoints and models of a deployment."""
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.session import shared_folder
@@ -10,9 +11,27 @@ from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import AppendTable, KeyedTable, SinkTable
 
 
+class SpendTables(NamedTuple):
+    """One consumer's spend log, its users' totals, and the purchases on their way into both."""
+
+    purchases: AppendTable
+    log: AppendTable
+    totals: KeyedTable
+
+    @classmethod
+    def within(cls, tables: Folder, name: str) -> "SpendTables":
+        """Name the three tables in a folder."""
+        return cls(
+            AppendTable(tables / f"{name}_purchases", schemas.USER_PURCHASE),
+            AppendTable(tables / f"{name}_log", schemas.SPEND_MILESTONE),
+            KeyedTable(tables / f"{name}_totals", schemas.USER_SPEND, ["user_id"]),
+        )
+
+
 class Warehouse:
     """Names what the jobs write. A table's folder appears with its first write.
 
+    Each consumer has tables of its own, so jobs can share a warehouse and run in any order.
     Jobs that are given the same `root` again carry on where they stopped. Without one, the
     warehouse is a new folder under the cluster's shared checkpoint folder.
     """
@@ -31,12 +50,15 @@ class Warehouse:
 
         self.events = AppendTable(tables / "events", schemas.STORED_EVENT, "event_date")
         self.rejected_messages = AppendTable(tables / "rejected_messages", schemas.REJECTED_MESSAGE)
+        self.topic_events = AppendTable(tables / "topic_events", schemas.STORED_EVENT, "event_date")
+        self.topic_rejects = AppendTable(tables / "topic_rejects", schemas.REJECTED_MESSAGE)
         self.pushed_events = AppendTable(
             tables / "pushed_events", schemas.PUSHED_EVENT, "event_date"
         )
         self.rejected_deliveries = AppendTable(
             tables / "rejected_deliveries", schemas.REJECTED_DELIVERY
         )
+        self.delivery_audit = AppendTable(tables / "delivery_audit", schemas.REJECTED_DELIVERY)
         self.clean_events = AppendTable(
             tables / "clean_events",
             schemas.record(schemas.STORED_EVENT, changed=schemas.BOOLEAN),
@@ -45,9 +67,12 @@ class Warehouse:
         self.unusable_events = AppendTable(tables / "unusable_events", schemas.CLICK_EVENT)
 
         self.item_views = AppendTable(tables / "item_views", schemas.ITEM_VIEW)
+        self.analytics_views = AppendTable(tables / "analytics_views", schemas.ITEM_VIEW)
         self.analytics_rejects = AppendTable(tables / "analytics_rejects", schemas.REJECTED_MESSAGE)
-        self.spend_log = AppendTable(tables / "spend_log", schemas.SPEND_MILESTONE)
-        self.spend_totals = KeyedTable(tables / "spend_totals", schemas.USER_SPEND, ["user_id"])
+        self.analytics_spend = SpendTables.within(tables, "analytics_spend")
+        self.spend = SpendTables.within(tables, "spend")
+        self.resumed_spend = SpendTables.within(tables, "resumed_spend")
+        self.history_spend_log = AppendTable(tables / "history_spend_log", schemas.SPEND_MILESTONE)
         self.current_spend = KeyedTable(
             tables / "current_spend", schemas.CURRENT_SPEND, ["user_id"]
         )
@@ -95,11 +120,18 @@ class Warehouse:
         self.prediction_responses = AppendTable(
             tables / "prediction_responses", schemas.PREDICTION_RESPONSE
         )
+        self.training_purchases = AppendTable(
+            tables / "training_purchases", schemas.PURCHASE_FEATURES
+        )
         self.training_runs = AppendTable(tables / "training_runs", schemas.TRAINING_RUN)
         self.promotion_decisions = AppendTable(
             tables / "promotion_decisions", schemas.PROMOTION_DECISION
         )
 
+    def ingested_events(self) -> DataFrame:
+        """The events that ingestion has stored, from the topic and from push deliveries."""
+        return self.topic_events.read().unionByName(self.pushed_events.read().drop("delivery_id"))
+
     def labeled_purchases(self, labeled_by: str) -> AppendTable:
         """The training table whose labels come from the named cluster model."""
         return AppendTable(self._tables / f"labeled_by_{labeled_by}", schemas.LABELED_PURCHASE)
@@ -116,9 +148,13 @@ class Warehouse:
 
     def create_views(self) -> list[str]:
         """Offer each of the named tables that exists to SQL, as it is now, and list the views."""
+        named = dict(vars(self))
+        for name, group in vars(self).items():
+            if isinstance(group, SpendTables):
+                named |= {f"{name}_{part}": table for part, table in group._asdict().items()}
         tables = {
             name: table
-            for name, table in vars(self).items()
+            for name, table in named.items()
             if isinstance(table, AppendTable | KeyedTable | SinkTable) and table.folder.exists()
         }
         for name, table in tables.items():

@@ -2,6 +2,9 @@
 
 Running totals live in warehouse tables and not in per-key stream state, which would put all
 purchases of a busy account through one task.
+
+The files of a backlog need not be in order. A spend consumer therefore parses them in bounded
+batches and only stages the purchases; `advance_spend_log` then takes all staged ones in order.
 """
 
 from pyspark.sql import DataFrame
@@ -14,12 +17,12 @@ from shoptrail.operators.spend import spend_milestones, spend_per_user
 from shoptrail.operators.wire import drop_accepted_input, parse_events, split_rejects, valid_events
 from shoptrail.schemas import PURCHASE, VIEW
 from shoptrail.session import cached, concurrently
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.sources.warehouse import SpendTables, Warehouse
 from shoptrail.streaming.consumer import (
     CATCH_UP,
     StreamOptions,
     first_deliveries,
-    require_never_started,
+    reached,
     start_batches,
 )
 
@@ -28,7 +31,6 @@ def start_item_views(
     messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append one flat row for each product view to `item_views`."""
-    require_never_started(warehouse, "analytics")
     views, append = item_views(valid_events(messages, VIEW)), warehouse.item_views.append
     return start_batches(views, append, warehouse, "item_views", options, cache=False)
 
@@ -40,22 +42,23 @@ def start_spend_log(
     history: DataFrame | None = None,
     purchases_per_row: int = 10,
 ) -> StreamingQuery:
-    """Append a user's cumulative spend to `spend_log` after every tenth of their purchases.
+    """Feed the log of each user's cumulative spend at every tenth purchase, in `spend`.
 
-    Purchases count in `message_id` order within a batch and in arrival order across batches; none
-    is ever too late. With `history`, users start from their totals in those stored events, and
-    messages that are stored there are skipped.
+    A consumer that keeps running advances the log after each batch. After one that ends, call
+    `advance_spend_log`. With `history`, users start from their totals in those stored events,
+    messages that are stored there are skipped, and the tables are those of `resumed_spend`.
     """
-    require_never_started(warehouse, "analytics")
-    if history is not None and not warehouse.spend_totals.writes():
-        warehouse.spend_totals.upsert(spend_per_user(purchase_values(history, "user_id")))
+    name = "spend" if history is None else "resumed_spend"
+    tables = getattr(warehouse, name)
+    if history is not None and not tables.totals.writes():
+        tables.totals.upsert(spend_per_user(purchase_values(history, "user_id")), label="0")
 
-    def log(batch: DataFrame, label: str) -> None:
+    def stage(batch: DataFrame, label: str) -> None:
         unseen = batch if history is None else not_stored(batch, history)
-        _log_spend(unseen, warehouse, label, purchases_per_row)
+        _stage_purchases(unseen, tables, label, options, purchases_per_row)
 
     purchases = purchase_values(valid_events(messages, PURCHASE), "message_id", "user_id")
-    return start_batches(purchases, log, warehouse, "spend_log", options)
+    return start_batches(purchases, stage, warehouse, name, options, cache=history is not None)
 
 
 def start_analytics(
@@ -64,11 +67,11 @@ def start_analytics(
     options: StreamOptions = CATCH_UP,
     purchases_per_row: int = 10,
 ) -> StreamingQuery:
-    """Parse the topic once, and feed `item_views`, `spend_log` and `analytics_rejects` from it.
+    """Parse the topic once for `analytics_views`, `analytics_spend` and `analytics_rejects`.
 
-    This does the work of `start_item_views` and `start_spend_log`, and cannot run beside them.
+    This does the work of `start_item_views` and `start_spend_log`, and advances its log likewise.
     """
-    require_never_started(warehouse, "item_views", "spend_log")
+    spend = warehouse.analytics_spend
 
     def fan_out(batch: DataFrame, label: str) -> None:
         events, refused = split_rejects(batch)
@@ -76,8 +79,8 @@ def start_analytics(
         concurrently(
             batch.sparkSession,
             lambda: warehouse.analytics_rejects.append(refused, label),
-            lambda: warehouse.item_views.append(item_views(events), label),
-            lambda: _log_spend(purchases, warehouse, label, purchases_per_row),
+            lambda: warehouse.analytics_views.append(item_views(events), label),
+            lambda: _stage_purchases(purchases, spend, label, options, purchases_per_row),
         )
 
     # Only what the branches read is cached: a view's first item and a purchase's value.
@@ -93,12 +96,28 @@ def start_analytics(
     return start_batches(needed, fan_out, warehouse, "analytics", options)
 
 
-def _log_spend(purchases: DataFrame, warehouse: Warehouse, label: str, per_row: int) -> None:
-    """Write the log before the totals: until they move, a replay works out the same log rows."""
-    with cached(purchases):
-        opening = warehouse.spend_totals.matching(purchases)
-        warehouse.spend_log.append(spend_milestones(purchases, per_row, opening), label)
-        warehouse.spend_totals.accumulate(spend_per_user(purchases), label)
+def advance_spend_log(tables: SpendTables, purchases_per_row: int = 10) -> DataFrame:
+    """Count the staged purchases that the totals lack, in `message_id` order; return the log.
+
+    No purchase is ever too late: one staged after this step counts in the next. The log is written
+    before the totals, and a step that was stopped between the two is finished first.
+    """
+    for version in (reached(tables.log), tables.purchases.version()):
+        if version > (counted := reached(tables.totals)):
+            purchases = tables.purchases.appended(counted, version)
+            with cached(tables.totals.matching(purchases)) as opening:
+                milestones = spend_milestones(purchases, purchases_per_row, opening)
+                tables.log.append(milestones, str(version))
+                tables.totals.accumulate(spend_per_user(purchases), str(version), stored=opening)
+    return tables.log.read()
+
+
+def _stage_purchases(
+    purchases: DataFrame, tables: SpendTables, label: str, options: StreamOptions, per_row: int
+) -> None:
+    tables.purchases.append(purchases, label)
+    if options.every is not None:
+        advance_spend_log(tables, per_row)
 
 
 def start_current_spend(

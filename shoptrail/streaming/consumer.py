@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 from shoptrail.functions.arrow_batches import drop_copies
 from shoptrail.functions.times import interval_text
 from shoptrail.session import cached, is_local, scoped_settings
-from shoptrail.sources.tables import SinkTable
+from shoptrail.sources.tables import AppendTable, KeyedTable, SinkTable
 from shoptrail.sources.warehouse import Warehouse
 
 # State that never expires must not live on the heap. A session's own choice takes precedence.
@@ -85,11 +85,9 @@ def start_batches(
     return _start(writer.outputMode("update").foreachBatch(run), warehouse, name, options)
 
 
-def require_never_started(warehouse: Warehouse, *rivals: str) -> None:
-    """Raise if one of the named consumers, which write the same tables, has used the warehouse."""
-    for rival in rivals:
-        if warehouse.checkpoint(rival).exists():
-            raise ValueError(f"the consumer {rival} already fills these tables of the warehouse")
+def reached(table: AppendTable | KeyedTable) -> int:
+    """Tell up to which version of a staging table a table is, whose writes bear that as label."""
+    return max((int(write.label) for write in table.writes() if write.mode == "append"), default=0)
 
 
 def drain(*consumers: StreamingQuery) -> None:

@@ -1,31 +1,30 @@
-"""Consumers whose models change while they run: redeployed, retrained or following the stream."""
+"""Consumers whose models change while they run: redeployed or following the stream."""
 
-import logging
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import DAY, period_number, utc_date
+from shoptrail.functions.times import utc_date
 from shoptrail.models.centroids import Deployments, is_anomalous
 from shoptrail.models.following import DailyCentroid, Follower, model_of
-from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
-from shoptrail.models.training import train_detectors
-from shoptrail.operators.envelopes import parse_deliveries
-from shoptrail.operators.events import each_message_once, usable_purchases
-from shoptrail.operators.wire import drop_accepted_input, valid_events
-from shoptrail.schemas import DAILY_CENTROID, PURCHASE, TRAINING_RUN
-from shoptrail.session import checkpointed, small_table
+from shoptrail.models.registry import ModelRegistry
+from shoptrail.operators.events import usable_purchases
+from shoptrail.operators.wire import valid_events
+from shoptrail.schemas import DAILY_CENTROID, PURCHASE
+from shoptrail.session import small_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, first_deliveries, start_batches
-from shoptrail.streaming.ingestion import store_and_score
+from shoptrail.streaming.consumer import (
+    CATCH_UP,
+    StreamOptions,
+    first_deliveries,
+    reached,
+    start_batches,
+)
 
 FOLLOWING_CLUSTERS = "following_cluster"
 
-_LOG = logging.getLogger(__name__)
-
 
 def start_versioned_scoring(
     messages: DataFrame,
@@ -46,73 +45,46 @@ def start_versioned_scoring(
     return start_batches(purchases, score, warehouse, "versioned_scoring", options, cache=False)
 
 
-def start_retrained_scoring(
-    deliveries: DataFrame,
-    history: DataFrame,
-    warehouse: Warehouse,
-    options: StreamOptions = CATCH_UP,
-    retrain_every: timedelta = 7 * DAY,
-) -> StreamingQuery:
-    """Store and score pushed events with both detectors, retraining them once per period.
-
-    The schedule follows `received_at`, so working off a backlog retrains at the same points as
-    running live. Each training sees `history` and the events stored so far, and is recorded in
-    `training_runs`. Scoring waits for it; where it must not, run `train_detectors` as a job of its
-    own beside `start_push_ingestion`. That consumer and this one share their progress, so either
-    can take over once the other has finished a batch.
-    """
-    registries = [ModelRegistry(warehouse, name) for name in (CLUSTERS, TREE)]
-    runs = warehouse.training_runs
-
-    def retrain(period: int) -> None:
-        sources = (history, warehouse.pushed_events.read())
-        stored, pushed = (usable_purchases(events, "message_id") for events in sources)
-        purchases = checkpointed(each_message_once(stored.union(pushed)))
-        try:
-            figures = train_detectors(purchases, warehouse)
-        except OverflowError as reason:
-            # One absurd purchase must not stop ingestion for good.
-            _LOG.warning("the detectors stay as they are: %s", reason)
-            figures = None
-        runs.append(small_table(warehouse.spark, [figures or {}], TRAINING_RUN), str(period))
-
-    def handle(batch: DataFrame, label: str) -> None:
-        for (period,) in sorted(batch.select("period").distinct().collect()):
-            if all(int(run.label) < period for run in runs.writes()):
-                retrain(period)
-            due = batch.where(F.col("period") == period)
-            store_and_score(due, warehouse, registries, f"{label}-{period}")
-
-    parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
-    scheduled = parsed.withColumn("period", period_number("received_at", retrain_every))
-    return start_batches(scheduled, handle, warehouse, "push_ingestion", options)
-
-
 def start_centroid_following(
     messages: DataFrame, follower: Follower, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Let a model follow the topic's purchases, taking each message once.
+    """Stage the topic's purchases, each message once, for a model that follows them.
 
-    Each publishing day's centroids are kept in `daily_centroids` and saved as a model version.
-    Purchases are also stored, so that one that is days late can redo the days after it.
+    A consumer that keeps running moves the model after each batch. After one that ends, call
+    `advance_centroids`, which takes the days of the whole backlog in order.
     """
-    registry = ModelRegistry(warehouse, FOLLOWING_CLUSTERS)
-    table = warehouse.daily_centroids
 
-    def follow(batch: DataFrame, label: str) -> None:
-        arrived = {row.publish_date for row in batch.select("publish_date").distinct().collect()}
-        if not arrived or table.has_write(label):
-            return
+    def stage(batch: DataFrame, label: str) -> None:
         warehouse.published_purchases.append(batch, label)
-        earlier = [DailyCentroid(*row) for row in table.read().collect()]
-        days = follower.revise(earlier, batch, arrived, warehouse.published_purchases.read())
-        for day, centroids in days.items():
-            version = registry.save(model_of(centroids), publish_date=day.isoformat())
-        registry.publish(version)
-        rows = [centroid._asdict() for centroids in days.values() for centroid in centroids]
-        table.upsert(small_table(warehouse.spark, rows, DAILY_CENTROID), label)
+        if options.every is not None:
+            advance_centroids(follower, warehouse)
 
     day = utc_date("publish_time").alias("publish_date")
     purchases = usable_purchases(valid_events(messages, PURCHASE), "message_id", day)
     unique = first_deliveries(purchases, options)
-    return start_batches(unique, follow, warehouse, "centroid_following", options)
+    return start_batches(unique, stage, warehouse, "centroid_following", options)
+
+
+def advance_centroids(follower: Follower, warehouse: Warehouse) -> None:
+    """Move the model by the staged purchases that it has not seen.
+
+    Each publishing day's centroids are kept in `daily_centroids` and saved as a model version. A
+    purchase that is days late redoes the days after it; the days before are not even read.
+    """
+    staged, table = warehouse.published_purchases, warehouse.daily_centroids
+    until = staged.version()
+    new = staged.appended(reached(table), until)
+    arrived = {row.publish_date for row in new.select("publish_date").distinct().collect()}
+    if not arrived:
+        return
+    day, first, known = F.col("publish_date"), min(arrived), table.read()
+    since = known.where(day < first).agg(F.max(day)).first()[0] or first
+    earlier = [DailyCentroid(*row) for row in known.where(day >= since).collect()]
+    days = follower.revise(earlier, new, arrived, staged.read(until))
+
+    registry = ModelRegistry(warehouse, FOLLOWING_CLUSTERS)
+    for date, centroids in days.items():
+        version = registry.save(model_of(centroids), publish_date=date.isoformat())
+    registry.publish(version)
+    rows = [centroid._asdict() for centroids in days.values() for centroid in centroids]
+    table.upsert(small_table(warehouse.spark, rows, DAILY_CENTROID), str(until))

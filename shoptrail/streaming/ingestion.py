@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.models.registry import ModelRegistry
 from shoptrail.operators.envelopes import parse_deliveries
 from shoptrail.operators.event_table import store_parsed
-from shoptrail.operators.events import usable_purchases
+from shoptrail.operators.events import usable_purchases, with_weekday
 from shoptrail.operators.posts import compact_bodies
-from shoptrail.operators.wire import drop_accepted_input, parse_events, split_rejects
+from shoptrail.operators.wire import drop_accepted_input, parse_events, split_rejects, to_messages
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.analytics import start_analytics
 from shoptrail.streaming.consumer import (
@@ -54,33 +54,42 @@ def start_deduplication(
     return start_appending(unique, warehouse.unique_messages, warehouse, "deduplication", options)
 
 
+def start_history_loading(
+    events: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
+    """Append earlier, typed events to `events`, adding their weekday."""
+    append = warehouse.events.append
+    return start_batches(with_weekday(events), append, warehouse, "history", options, cache=False)
+
+
+def start_replay(
+    events: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
+    """Append one message for each typed event to `replay_topic`."""
+    append = warehouse.replay_topic.append
+    return start_batches(to_messages(events), append, warehouse, "replay", options, cache=False)
+
+
 def start_typed_ingestion(
     messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Append the topic's valid events to `events`, and the rest to `rejected_messages`."""
+    """Append the topic's valid events to `topic_events`, and the rest to `topic_rejects`."""
 
     def store(batch: DataFrame, label: str) -> None:
-        store_parsed(batch, warehouse.events, warehouse.rejected_messages, label)
+        store_parsed(batch, warehouse.topic_events, warehouse.topic_rejects, label)
 
     parsed = drop_accepted_input(parse_events(messages), "data")
     return start_batches(parsed, store, warehouse, "typed_ingestion", options)
 
 
 def start_consumers(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    options: StreamOptions = CATCH_UP,
-    in_order: DataFrame | None = None,
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Start raw landing, typed ingestion and analytics, each with its own progress in the topic.
-
-    Only analytics needs batches that follow `message_id`. If those of `messages` may not, pass the
-    same topic read in that way as `in_order`.
-    """
+    """Start raw landing, typed ingestion and analytics, each with its own progress in the topic."""
     return [
         start_raw_landing(messages, warehouse, options),
         start_typed_ingestion(messages, warehouse, options),
-        start_analytics(messages if in_order is None else in_order, warehouse, options),
+        start_analytics(messages, warehouse, options),
     ]
 
 
@@ -109,9 +118,22 @@ def store_and_score(
     """Store parsed deliveries, then their scores, so that no score ever lacks its event."""
     store_parsed(parsed, warehouse.pushed_events, warehouse.rejected_deliveries, label)
     accepted, _ = split_rejects(parsed)
-    purchases = usable_purchases(accepted, "delivery_id", "message_id")
     for registry in registries:
-        version = registry.current_version()
-        scored = purchases if version is None else registry.load(version).score(purchases)
-        scores = scored.withColumn("model_version", F.lit(version).cast("int"))
-        warehouse.delivery_scores(registry.name).append(scores, label)
+        _score(accepted, warehouse, registry, label)
+
+
+def score_missed(warehouse: Warehouse, registry: ModelRegistry) -> None:
+    """Score the batches of `pushed_events` that were stored while this detector was not scoring."""
+    events = warehouse.pushed_events
+    scored = {write.label for write in warehouse.delivery_scores(registry.name).writes()}
+    for number, mode, label in events.writes():
+        if mode == "append" and label not in scored:
+            _score(events.appended(number - 1, number), warehouse, registry, label)
+
+
+def _score(events: DataFrame, warehouse: Warehouse, registry: ModelRegistry, label: str) -> None:
+    purchases = usable_purchases(events, "delivery_id", "message_id")
+    version = registry.current_version()
+    scored = purchases if version is None else registry.load(version).score(purchases)
+    scores = scored.withColumn("model_version", F.lit(version).cast("int"))
+    warehouse.delivery_scores(registry.name).append(scores, label)

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from shoptrail.models.centroids import Deployments
 from shoptrail.models.classifiers import Classifier, decision_tree, fold_of, usable_examples
 from shoptrail.models.evaluation import assess
 from shoptrail.models.registry import CLUSTERS, TREE, ModelRegistry
@@ -149,11 +150,12 @@ def test_the_gate_promotes_a_better_tree_on_the_newest_quarter(
 ):
     (decision,) = training.promotion_gate(spark, shop_dir, work_dir).collect()
     newest = examples.orderBy("message_id", ascending=False).limit(math.ceil(examples.count() / 4))
-    registry = ModelRegistry(warehouse, "champion")
+    registry = ModelRegistry(warehouse, TREE)
+    deployed = Deployments.load(read_table(spark, shop_dir, "deployed_centroids")).latest
     assert decision.test_rows == newest.count() == examples.count() - decision.train_rows
-    assert decision.current_accuracy == assess(registry.load(1), newest).accuracy
-    assert decision.candidate_accuracy == assess(registry.load(2), newest).accuracy
-    assert decision.promoted and registry.current_version() == 2
+    assert decision.current_accuracy == assess(deployed, newest).accuracy
+    assert decision.candidate_accuracy == assess(registry.load(1), newest).accuracy
+    assert decision.promoted and registry.current_version() == 1
     assert warehouse.promotion_decisions.read().collect() == [decision]
 
 
@@ -164,7 +166,7 @@ def test_the_gate_keeps_a_model_that_the_tree_only_equals(spark, data, work_dir,
     )
     decisions = training.promotion_gate(spark, data.path, work_dir).collect()
     assert decisions == [(15, 6, 1.0, 1.0, False)]
-    assert ModelRegistry(warehouse, "champion").versions() == [1]
+    assert ModelRegistry(warehouse, TREE).versions() == []
 
 
 def test_pushed_purchases_get_the_flags_of_an_exact_tree(spark, shop_dir, served_dir, agreement):
@@ -196,3 +198,14 @@ def test_history_gets_the_flags_of_both_detectors(spark, shop_dir, served_dir, a
     assert all(row.agree == (row.tree_anomaly == row.cluster_anomaly) for row in rows)
     with pytest.raises(FileExistsError):
         training.label_purchase_history(spark, shop_dir, served_dir)
+
+
+def test_one_anomaly_among_millions_of_purchases_is_learned(spark):
+    # Each of its features is common, so the bins tell it apart; only their combination is rare.
+    rows = spark.range(2_500_000).selectExpr(
+        "double(id % 3 = 1 OR id = 0) AS tax",
+        "double(id % 3 = 2 OR id = 0) AS shipping",
+        "10d AS value",
+        "id = 0 AS anomaly",
+    )
+    assert Classifier.fit(rows).score(rows.where("anomaly"), "predicted").first().predicted

@@ -1,5 +1,6 @@
 """Model versions, and how running streams pick them up."""
 
+import threading
 from datetime import timedelta
 
 import pytest
@@ -7,8 +8,11 @@ import pytest
 from shoptrail.models import centroids
 from shoptrail.models.centroids import Centroid, ClusterModel, Deployments
 from shoptrail.models.registry import CLUSTERS, ModelRegistry
+from shoptrail.plans.ingestion import jobs as ingestion
 from shoptrail.plans.scoring import jobs as scoring
+from shoptrail.plans.training import jobs as training
 from shoptrail.sources.inputs import read_stream, read_table
+from shoptrail.streaming import retraining
 from shoptrail.streaming.consumer import StreamOptions
 from shoptrail.streaming.detection import start_versioned_scoring
 from shoptrail.streaming.ingestion import start_push_ingestion
@@ -40,6 +44,9 @@ def test_too_many_centroids_are_refused_and_never_cut_short(spark, data, monkeyp
     with pytest.raises(ValueError, match="over 2 centroids"):
         Deployments.load(read_table(spark, data.path, "deployed_centroids"))
 
+    data.add(deployed_centroids=model(at(days=1), 1e3, 1.0), click_events=stored([purchase(900.0)]))
+    assert scoring.user_spend_without_anomalies(spark, data.path).first().flagged_purchases == 1
+
 
 def test_a_running_stream_scores_with_each_version_as_it_is_published(spark, data, warehouse):
     registry = ModelRegistry(warehouse, CLUSTERS)
@@ -77,22 +84,25 @@ def test_a_running_stream_scores_by_publish_time_across_a_deployment(spark, data
     assert [row.anomaly for row in scores] == [None, False, False, True]
 
 
+def pushed_purchases(values: list[float], first_id: int, days: int = 0) -> list[dict]:
+    return deliveries([envelope(purchase(value)) for value in values], first_id, at(days=days))
+
+
 def test_retraining_learns_from_pushed_events_and_is_not_repeated_after_a_stop(
     spark, data, work_dir, warehouse, crashes
 ):
-    def pushed(values: list[float], first_id: int, days: int) -> list[dict]:
-        return deliveries([envelope(purchase(value)) for value in values], first_id, at(days=days))
-
-    # In the first week 1,000 is the rare, large value. By the second it has become ordinary.
+    # In the history 1,000 is the rare, large value. After the first week it has become ordinary.
     data.add(
         click_events=stored([purchase(10.0)] * 80 + [purchase(1e3)] * 20),
-        push_envelopes=pushed([1e3] + [1e6] * 30, 1000, days=0) + pushed([1e3], 2000, days=7),
+        push_envelopes=pushed_purchases([1e3] + [1e6] * 30, 1000),
     )
 
     def run():
         return scoring.retrain_while_scoring(spark, data.path, work_dir)
 
     assert crashes.run(work_dir, 5, run)
+    run()
+    data.add(push_envelopes=pushed_purchases([1e3], 2000, days=7))
     scores = run()
     flags = ["cluster_version", "cluster_anomaly", "tree_version", "tree_anomaly"]
     assert scores.count() == warehouse.pushed_events.read().count() == 32
@@ -100,14 +110,85 @@ def test_retraining_learns_from_pushed_events_and_is_not_repeated_after_a_stop(
         (1, True, 1, True),
         (2, False, 2, False),
     ]
-    assert sorted(run.purchases for run in warehouse.training_runs.read().collect()) == [100, 131]
+    run()
+    runs = warehouse.training_runs.read().collect()
+    assert sorted(run.purchases for run in runs) == [100, 131, 132]
+
+
+def test_deliveries_are_scored_during_training_and_a_failed_run_is_not_recorded(
+    spark, data, warehouse, monkeypatch
+):
+    began, may_end = threading.Event(), threading.Event()
+
+    def stuck(*arguments):
+        began.set()
+        may_end.wait(120)
+        raise RuntimeError("training broke")
+
+    data.add(click_events=stored([purchase(10.0)] * 80 + [purchase(1e3)] * 20))
+    retrainer = retraining.Retrainer(read_stream(spark, data.path, "click_events"), warehouse)
+    with pytest.raises(RuntimeError, match="training broke"), retrainer:
+        monkeypatch.setattr(retraining, "train_detectors", stuck)
+        pushed = read_stream(spark, data.path, "push_envelopes")
+        query = retraining.start_retrained_scoring(pushed, retrainer, OFTEN)
+        try:
+            for count in (1, 2):
+                data.add(push_envelopes=pushed_purchases([1e3], 1000 + count))
+                query.processAllAvailable()
+                assert began.wait(60)
+                assert warehouse.delivery_scores(CLUSTERS).read().where("anomaly").count() == count
+        finally:
+            query.stop()
+            may_end.set()
+    assert warehouse.training_runs.read().count() == 1
+
+    monkeypatch.undo()
+    scoring.retrain_while_scoring(spark, data.path, warehouse.folder.path)
+    assert sorted(run.purchases for run in warehouse.training_runs.read().collect()) == [100, 102]
+
+
+def test_an_amount_too_large_to_square_still_gives_fresh_models(spark, data, work_dir, warehouse):
+    data.add(
+        click_events=stored([purchase(10.0), purchase(20.0)] * 50 + [purchase(1e200)]),
+        push_envelopes=pushed_purchases([900.0, 4e199, 6e199], 1000),
+    )
+    scores = scoring.retrain_while_scoring(spark, data.path, work_dir).orderBy("value").collect()
+    assert [row.cluster_anomaly for row in scores] == [False, False, True]
+    assert None not in {row.tree_anomaly for row in scores}
+    assert ModelRegistry(warehouse, CLUSTERS).current_version() == 2
+    for job in (training.train_cluster_detector, training.fit_scaled_clusters):
+        centroids = job(spark, data.path).orderBy("centroid_no").select("value", "purchases")
+        assert centroids.collect() == [(1e200, 1), (pytest.approx(15), 100)]
+
 
+def test_what_is_ingested_trains_the_models_that_score_next(spark, data, work_dir, warehouse):
+    def flags(job, **options) -> dict[float, bool]:
+        scores = job(spark, data.path, work_dir, **options).where("delivery_id >= 1000")
+        return dict(scores.select("value", "anomaly").collect())
 
-def test_an_amount_too_large_to_cluster_does_not_stop_the_stream(spark, data, work_dir, warehouse):
-    ModelRegistry(warehouse, CLUSTERS).deploy(clusters(1e3, 10.0))
+    # The deployed model flags millions, the ingested events make 1,000 rare, and the labels say 10.
     data.add(
-        click_events=stored([purchase(10.0), purchase(1e200)]),
-        push_envelopes=deliveries([envelope(purchase(900.0))]),
+        deployed_centroids=model(START, 1e6, 10.0),
+        push_envelopes=pushed_purchases([10.0] * 80 + [1e3] * 20, 1),
+        labeled_purchases=stored(
+            {"tax": 1.0, "shipping": 2.0, "value": value, "anomaly": value < 100}
+            for value in [10.0, 1e3] * 20
+        ),
     )
-    scores = scoring.retrain_while_scoring(spark, data.path, work_dir)
-    assert scores.select("cluster_version", "cluster_anomaly").collect() == [(1, True)]
+    ingestion.ingest_push_events(spark, data.path, work_dir)
+    with pytest.raises(ValueError, match="no training job"):
+        flags(scoring.ingest_and_score_clusters, trained=True)
+    (run,) = training.train_detectors_end_to_end(spark, data.path, work_dir, True).collect()
+    assert (run.purchases, run.anomalies, run.published) == (100, 20, True)
+
+    data.add(push_envelopes=pushed_purchases([10.0, 1e3], 1000))
+    assert flags(scoring.ingest_and_score_clusters) == {10: False, 1e3: False}
+    assert flags(scoring.ingest_and_score_clusters, trained=True) == {10: False, 1e3: True}
+    assert flags(scoring.ingest_and_score_tree) == {10: True, 1e3: False}
+    assert flags(scoring.ingest_and_score_tree, trained=True) == {10: False, 1e3: True}
+
+    assert training.promotion_gate(spark, data.path, work_dir).first().promoted
+    data.add(push_envelopes=pushed_purchases([11.0], 2000))
+    assert flags(scoring.ingest_and_score_tree, trained=True)[11]
+    data.add(deployed_centroids=model(at(days=1), 10.0, 1e3))
+    assert not training.promotion_gate(spark, data.path, work_dir).first().promoted

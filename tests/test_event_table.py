@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail.operators import event_table
 from shoptrail.operators.deliveries import not_stored
+from shoptrail.operators.events import with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.plans.storage import jobs
 from shoptrail.schemas import CLICK_EVENT
@@ -22,7 +23,7 @@ def files_of(work_dir: str, day: str = "*") -> set[Path]:
 
 def test_a_range_scan_prunes_days_and_needs_zoned_times(spark, warehouse):
     events = stored(event(time=at(hours=hours)) for hours in (0, 2, 25, 26, 50))
-    event_table.load_history(warehouse.events, frame(spark, events, CLICK_EVENT))
+    warehouse.events.append(with_weekday(frame(spark, events, CLICK_EVENT)))
     scan = event_table.scan_range(warehouse.events, at(hours=2), at(hours=26)).select("message_id")
     assert sorted(scan.collect()) == [(2,), (3,)]
     partition_filters = final_plan(scan).partition("PartitionFilters: ")[2].partition("]")[0]
@@ -58,7 +59,7 @@ def test_a_stopped_compaction_loses_nothing_and_a_rerun_finishes_it(
 ):
     table, events = warehouse.events, read_table(spark, awkward_dir, "click_events")
     distinct = {row["message_id"]: row for row in records(events)}
-    event_table.load_history(table, events)
+    table.append(with_weekday(events))
 
     assert crashes.run(work_dir, 1, lambda: event_table.compact(table, rows_per_step=1))
     halfway = [row.message_id for row in table.read().select("message_id").collect()]

@@ -9,7 +9,7 @@ from shoptrail import session
 from shoptrail.__main__ import main
 from shoptrail.plans.catalog import all_jobs
 from shoptrail.sources.warehouse import Warehouse
-from tests.builders import START, model, purchase, stored
+from tests.builders import START, messages, model, purchase, stored
 
 
 def test_the_listing_describes_every_job(capsys):
@@ -28,6 +28,23 @@ def test_running_a_job_writes_its_result(spark, data, tmp_path):
         main(["run", "user_spend", data.path, "--work-dir", output])
 
 
+def test_a_job_that_keeps_running_takes_in_what_arrives(spark, data, work_dir, warehouse):
+    arrivals = [messages(["second"], 2), messages(["first"], 1)]
+
+    def wait(seconds: float) -> None:
+        if not arrivals:
+            raise KeyboardInterrupt
+        data.add(topic_messages=arrivals.pop())
+
+    with (
+        mock.patch("shoptrail.__main__.build_session", return_value=spark),
+        mock.patch("shoptrail.plans.catalog.time", sleep=wait, monotonic=float),
+        pytest.raises(KeyboardInterrupt),
+    ):
+        main(["run", "land_raw_messages", data.path, "--work-dir", work_dir, "--every", "60"])
+    assert sorted(row.data for row in warehouse.raw_messages.read().collect()) == ["first", "second"]
+
+
 def test_a_warehouse_without_a_root_is_new_and_lies_in_the_shared_folder(spark):
     first, second = Warehouse(spark).folder.path, Warehouse(spark).folder.path
     assert first != second

@@ -26,7 +26,7 @@ def test_only_full_tens_of_purchases_are_logged(spark, data, work_dir):
     assert sorted(log.collect()) == expected
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3, 4])
 def test_history_counts_once_wherever_the_job_is_stopped(
     spark, data, work_dir, crashes, writes_before_stop
 ):
@@ -120,7 +120,8 @@ def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, data, work_d
     finally:
         for consumer in (raw, typed, analytics):
             consumer.stop()
-    assert (warehouse.events.read().count(), warehouse.item_views.read().count()) == (11, 0)
+    assert warehouse.topic_events.read().count() == 11
+    assert warehouse.analytics_views.read().isEmpty()
 
     counts = ingestion_jobs.run_three_consumers(spark, data.path, work_dir).drop("ready")
     assert dict(counts.collect()) == {
@@ -130,8 +131,7 @@ def test_a_stopped_consumer_holds_up_no_other_and_catches_up(spark, data, work_d
         "item_views": 1,
         "user_spend": 1,
     }
-    with pytest.raises(ValueError, match="analytics already fills"):
-        revenue.stream_running_spend(spark, data.path, work_dir)
+    assert revenue.stream_running_spend(spark, data.path, work_dir).count() == 1
 
 
 def test_accounting_notices_a_lost_message_that_a_doubled_one_hides(spark):

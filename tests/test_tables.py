@@ -118,9 +118,19 @@ def test_empty_upserts_can_be_read_and_folded(folder, rows):
         assert content(table) == []
 
 
+def test_a_long_run_keeps_few_folders_and_removes_none_of_an_earlier_run(folder, rows):
+    KeyedTable(folder, SCHEMA, ["key"]).upsert(rows(("b", 0)), "earlier")
+    table = KeyedTable(folder, SCHEMA, ["key"], fold_every=5)
+    for batch in range(50):
+        table.upsert(rows(("a", batch)), f"batch-{batch}")
+        assert len(table.writes()) <= 12
+    assert table.has_write("earlier") and table.has_write("batch-49")
+    assert content(table) == [("a", 49), ("b", 0)]
+
+
 def test_existing_tables_are_offered_to_sql_with_their_current_rows(spark, warehouse):
     for count in (1, 2):
-        warehouse.spend_totals.upsert(spark.sql(f"SELECT 'ann' user_id, {count} purchase_count"))
+        warehouse.spend.totals.upsert(spark.sql(f"SELECT 'ann' user_id, {count} purchase_count"))
     assert warehouse.create_views() == ["spend_totals"]
     assert spark.sql("SELECT user_id, purchase_count FROM spend_totals").collect() == [("ann", 2)]
 
