@@ -1,6 +1,7 @@
 """Packing documents into training sequences of equal length and about equal attention cost."""
 
 import heapq
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,6 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -81,14 +81,19 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        batches = itertools.chain([first], batches)
         encoded = _encoded(batches, TextEncoder(definition.value), id_bytes([end_id]))
-        first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
+        first_sequence = first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
         for pool in _pools(encoded, packing.pool_sequences * packing.capacity * ID_TYPE.itemsize):
             placements = place([len(ids) // ID_TYPE.itemsize for _, ids in pool], packing)
             yield _pieces(pool, placements, first_sequence, packing)
             first_sequence += 1 + max(placement.sequence for placement in placements)
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    # Unlike the number of the task, this stays distinct if partitions are coalesced afterwards.
+    rows = rows.withColumn("partition", F.spark_partition_id())
     return rows.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 

@@ -25,7 +25,8 @@ def test_pieces_put_together_are_the_tokens_of_every_row(spark, vocabulary):
     texts = [prose(rng, rng.randrange(1, 200)) for _ in range(150)] + [t for _, t in odd_rows()]
     packing = Packing(capacity=256, least_gap=4, pool_sequences=50)
     file = tokenizer_file(vocabulary)
-    pieces = pack_documents(documents(spark, enumerate(texts)), file, 1, packing).collect()
+    packed = pack_documents(documents(spark, enumerate(texts)), file, 1, packing)
+    pieces = packed.coalesce(1).collect()
 
     tokenizer, rebuilt, filled = Tokenizer.from_file(file), defaultdict(bytes), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
