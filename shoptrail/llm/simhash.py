@@ -63,12 +63,13 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     A null id comes last. Of rows equal in id and text, any one stays.
     """
-    digest = F.unhex(F.sha2(whole_text("text"), 256))
-    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", digest.alias("digest"))
-    rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
-    groups = simhash_groups(rows.select("doc_id", "row.text"), settings)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return rows.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select("row.*")
+    digest = F.unhex(F.sha2(F.concat_ws(":", "doc_id", F.lit(""), whole_text("text")), 256))
+    rows = docs.select(digest.alias("digest"), F.struct("*").alias("row"))
+    identity = F.struct(F.isnull("row.doc_id").alias("last"), "row.doc_id", "digest")
+    groups = simhash_groups(rows.select(identity.alias("doc_id"), "row.text"), settings)
+    first = groups.where("doc_id = component_id").select("doc_id.digest").distinct()
+    # Both steps are on the digest, so they share one shuffle of the texts.
+    return rows.dropDuplicates(["digest"]).join(first, "digest", "left_semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int) -> Column:
