@@ -109,7 +109,7 @@ def read_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
 
 
 def _is_sealed_sql(opening: str) -> str:
-    """SQL for whether the seal, put after these pieces of text, arrives as a list's second entry."""
+    """SQL for whether the seal, put after these texts, arrives as a list's second entry."""
     sealed = f"""concat({opening}, ',{{"{_SEAL}":true}}]}}')"""
     parsed = from_json_sql(sealed, f"{_SEAL} array<struct<{_SEAL} boolean>>, {_DAMAGE} string")
     return f"exists(array({parsed}), doc -> doc.{_DAMAGE} IS NULL AND get(doc.{_SEAL}, 1).{_SEAL})"

@@ -77,7 +77,7 @@ def _described_values_sql(text: str) -> str:
 
 
 def _children_sql(parent: str) -> str:
-    """SQL for the `path` and tagged `text` of a container's values; of equal keys the last counts."""
+    """SQL for the `path` and tagged `text` of a container's values, the last of equal keys."""
     entries = f"map_entries({from_json_sql(f'{parent}.text', 'map<string, string>')})"
     members = f"""transform(array({entries}), entries ->
         if(size(array_distinct(entries.key)) = size(entries), entries, filter(entries,

@@ -44,7 +44,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Count the tasks for a step that multiplies its rows, which must not be merged by input size."""
+    """Count the tasks for a step that multiplies its rows, whose input size would mislead."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 

@@ -3,7 +3,8 @@
 Every write is a new folder, `write=<number>.<mode>.<label>`, which appears whole or not at all.
 A write whose label is already there is skipped, so a replayed micro-batch changes nothing. Nothing
 is overwritten: later writes supersede earlier ones, and a job removes only superseded folders that
-it wrote itself. One job at a time may add to a table, and one more may replace partitions beside it.
+it wrote itself. One job at a time may add to a table, and one more may replace partitions beside
+it.
 """
 
 import uuid
@@ -175,7 +176,8 @@ class AppendTable(_Table):
 
     def remove_superseded(self) -> None:
         """Remove the superseded partitions that this object wrote. Labels stay, for replays."""
-        self._remove_own([name for name in self._sort_folders(self.writes())[1] if name[-1] != "/"])
+        if self.partition_by:
+            self._remove_own(self._sort_folders(self.writes())[1])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
@@ -243,7 +245,8 @@ class KeyedTable(_Table):
         A caller that already has the `matching` rows passes them as `stored`, to spare a scan.
         """
         totals = [(combine or {}).get(name, F.sum)(name).alias(name) for name in self._values]
-        both = (self.matching(rows) if stored is None else stored).unionByName(rows.to(self._schema))
+        stored = self.matching(rows) if stored is None else stored
+        both = stored.unionByName(rows.to(self._schema))
         self.upsert(both.groupBy(*self.keys).agg(*totals), label)
 
     def superseded(self) -> list[str]:

@@ -160,8 +160,8 @@ def test_the_rollup_tells_a_null_channel_from_a_subtotal(report):
 
 
 def test_only_further_messages_repeat_a_transaction(report):
-    sent = [("a", math.inf), ("a", 5.0), ("a", 5.0), ("b", 1.0), ("b", 2.0), ("c", 3.0), ("c", None)]
-    sent += [("B", 1.0), ("", 1.0), ("", 1.0)]
+    sent = [("a", math.inf), ("a", 5.0), ("a", 5.0), ("b", 1.0), ("b", 2.0)]
+    sent += [("c", 3.0), ("c", None), ("B", 1.0), ("", 1.0), ("", 1.0)]
     events = [order(purchase(value), transaction_id=name) for name, value in sent]
     assert report("repeated_transactions", click_events=stored(events) * 2) == [
         ("a", 3, 1, "ann", None, 10.0, False),

@@ -42,7 +42,8 @@ def test_a_job_that_keeps_running_takes_in_what_arrives(spark, data, work_dir, w
         pytest.raises(KeyboardInterrupt),
     ):
         main(["run", "land_raw_messages", data.path, "--work-dir", work_dir, "--every", "60"])
-    assert sorted(row.data for row in warehouse.raw_messages.read().collect()) == ["first", "second"]
+    landed = warehouse.raw_messages.read().collect()
+    assert sorted(row.data for row in landed) == ["first", "second"]
 
 
 def test_a_warehouse_without_a_root_is_new_and_lies_in_the_shared_folder(spark):

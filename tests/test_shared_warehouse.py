@@ -57,8 +57,8 @@ def test_a_rerun_takes_in_each_new_row_once(spark, data, work_dir, warehouse, cr
 def test_jobs_leave_each_others_tables_alone(spark, awkward_dir, work_dir, warehouse, order):
     for name in NEIGHBOURS[::order]:
         assert_same_rows(JOBS[name](spark, awkward_dir, work_dir), run_sql(awkward_dir, SQL[name]))
-    accounted = warehouse.pushed_events.read().count() + warehouse.rejected_deliveries.read().count()
-    assert accounted == len(awkward_tables()["push_envelopes"])
+    sinks = (warehouse.pushed_events, warehouse.rejected_deliveries)
+    assert sum(sink.read().count() for sink in sinks) == len(awkward_tables()["push_envelopes"])
 
 
 @pytest.mark.parametrize("name", ["stream_running_spend", "stream_centroid_updates"])
