@@ -34,12 +34,19 @@ class BloomFilter:
     segments: int
     size_bytes: int
 
-    def gathered(self) -> dict[int, bytes]:
-        """Fetch all segments; check `size_bytes` first."""
-        return {segment: bytes(words) for segment, words in self.table.toLocalIterator()}
+    def gathered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Fetch all segments end to end, and where each lies; check `size_bytes` first."""
+        # The first word stays empty, and stands in for the segments that got no key.
+        words, end = np.zeros(1 + self.size_bytes // 8, np.uint64), 1
+        extents = np.tile(np.array([0, 1], np.uint64), (self.segments, 1))
+        for segment, content in self.table.toLocalIterator():
+            start, end = end, end + len(content) // 8
+            words[start:end] = np.frombuffer(content, np.uint64)
+            extents[segment] = start, end - start
+        return words, extents
 
     def answers(self, questions: DataFrame) -> DataFrame:
-        """Answer rows `(asker, segment, keys)` where the segment lies: `(asker, segment, levels)`."""
+        """Replace the `keys` of rows `(asker, segment, keys)` by their `levels`, by shuffle."""
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at_hand: dict[int, bytes] = {}
@@ -49,8 +56,7 @@ class BloomFilter:
                     if words.is_valid:
                         at_hand = {segment.as_py(): words.as_py()}
                     else:
-                        unsigned = keys.values.to_numpy().view(np.uint64)
-                        levels.append(_probe(at_hand.get(segment.as_py()), unsigned).tobytes())
+                        levels.append(_answer(keys, at_hand.get(segment.as_py(), bytes(8))))
                 asked = batch.select(["asker", "segment"]).filter(batch["words"].is_null())
                 yield asked.append_column("levels", pa.array(levels, pa.binary()))
 
@@ -90,11 +96,18 @@ def build_filter(counted: DataFrame, segments: int, bits_per_entry: float) -> Bl
     return BloomFilter(table, segments, table.agg(F.sum(F.length("words"))).first()[0] or 0)
 
 
-def levels_of(keys: np.ndarray, gathered: dict[int, bytes], segments: int) -> np.ndarray:
-    """Probe a gathered filter for sorted keys. Level 0 means never seen."""
-    numbers, sizes = _runs(keys, segments)
-    runs = np.split(keys, np.cumsum(sizes)[:-1])
-    return np.concatenate([*map(_probe, map(gathered.get, numbers), runs)])
+def levels_of(keys: np.ndarray, words: np.ndarray, extents: np.ndarray) -> np.ndarray:
+    """Probe a gathered filter, level after level. Level 0 means never seen."""
+    levels = np.zeros(len(keys), np.uint8)
+    starts, sizes = extents[_segment_of(keys, len(extents))].T
+    for first in range(0, len(keys), _KEYS_PER_STEP):
+        level, present = 0, np.arange(first, min(first + _KEYS_PER_STEP, len(keys)))
+        while len(present) and level < 64:
+            level += 1
+            places, bits = _word_and_bits(keys[present], level, sizes[present])
+            present = present[words[starts[present] + places] & bits == bits]
+            levels[present] = level
+    return levels
 
 
 def counts_of(levels: np.ndarray) -> np.ndarray:
@@ -103,8 +116,12 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(beyond / 2 * (beyond - 1))
 
 
+def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return ((keys >> 32) * segments >> 32).astype(np.int32)
+
+
 def _runs(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    numbers = ((keys >> 32) * segments >> 32).astype(np.int32)
+    numbers = _segment_of(keys, segments)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     return numbers[starts], np.diff(starts, append=len(keys))
 
@@ -125,21 +142,15 @@ def _filled(keys: np.ndarray, levels: np.ndarray, bits_per_entry: float) -> np.n
     return words
 
 
-def _probe(segment: bytes | None, keys: np.ndarray) -> np.ndarray:
-    words, levels = np.frombuffer(segment or bytes(8), np.uint64), np.zeros(len(keys), np.uint8)
-    for start in range(0, len(keys), _KEYS_PER_STEP):
-        level, present = 0, np.arange(start, min(start + _KEYS_PER_STEP, len(keys)))
-        while len(present) and level < 64:
-            level += 1
-            places, bits = _word_and_bits(keys[present], level, len(words))
-            present = present[words[places] & bits == bits]
-            levels[present] = level
-    return levels
+def _answer(keys: pa.ListScalar, segment: bytes) -> bytes:
+    words = np.frombuffer(segment, np.uint64)
+    extents = np.array([[0, len(words)]], np.uint64)
+    return levels_of(keys.values.to_numpy().view(np.uint64), words, extents).tobytes()
 
 
-def _word_and_bits(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_and_bits(keys: np.ndarray, level: int, size: int | np.ndarray) -> tuple[np.ndarray, ...]:
     hashed = scrambled(keys + level)
     bits = np.zeros_like(hashed)
     for number in range(_BITS_PER_PROBE):
         bits |= 1 << (hashed >> 6 * number & 63)
-    return ((hashed >> 32) * size >> 32).view(np.int64), bits
+    return (hashed >> 32) * size >> 32, bits

@@ -200,12 +200,11 @@ class _Scorer:
 def _by_broadcast(
     texts: DataFrame, ngrams: BloomFilter, scorer: _Scorer, schema: str
 ) -> DataFrame:
-    segments = ngrams.segments
     gathered = texts.sparkSession.sparkContext.broadcast(ngrams.gathered())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_parts(batches):
-            yield scorer.sums(rows, lambda keys: levels_of(keys, gathered.value, segments))
+            yield scorer.sums(rows, lambda keys: levels_of(keys, *gathered.value))
 
     return texts.mapInArrow(score, schema)
 

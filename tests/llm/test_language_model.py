@@ -97,7 +97,7 @@ def test_the_filter_never_lowers_a_level_and_seldom_raises_one(spark):
     rows = pa.Table.from_batches([bloom.by_segment(keys[::2], 7, counts=counts)] * 2)
     built = bloom.build_filter(spark.createDataFrame(rows), 7, bits_per_entry=10)
 
-    errors = bloom.levels_of(keys, built.gathered(), 7).astype(int)
+    errors = bloom.levels_of(keys, *built.gathered()).astype(int)
     errors[::2] -= [int(2 * count).bit_length() for count in counts]
     assert errors.min() == 0 and (errors > 0).mean() < 0.025
 
