@@ -83,7 +83,7 @@ def _children_sql(parent: str) -> str:
         if(size(array_distinct(entries.key)) = size(entries), entries, filter(entries,
             (entry, at) -> NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key)
         )))[0]"""
-    return f"""if(startswith({parent}.text, '{{'),
+    return f"""if(NOT startswith({parent}.text, '['),
         transform({members}, member -> named_struct(
             'path', {parent}.path || '.' || substring(member.key, 2), 'text', member.value)),
         transform({from_json_sql(f"{parent}.text", "array<string>")},

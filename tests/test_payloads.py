@@ -109,7 +109,7 @@ def test_responses_keep_the_order_of_the_instances(spark):
 def test_the_census_reaches_every_depth_and_counts_the_last_of_a_repeated_key(spark):
     deep = '{"d":' * 40 + "true" + "}" * 40
     topic = messages(['{"event":1,"event":"1","\\u0061":[[1,2.5],null],"":{"":0}}', deep]) * 2
-    topic += messages(['{"a":[[3]]}', "[1]", '{"a":NaN}', '{"a":1} x', None], 3, at(hours=1))
+    topic += messages(['\n {"a":[[3]]}', "[1]", '{"a":NaN}', '{"a":1} x', None], 3, at(hours=1))
     rows = records(field_census(frame(spark, topic, MESSAGE)))
     found = {(row.pop("path"), row.pop("json_type")): tuple(row.values()) for row in rows}
     assert found["a[][]", "number"] == (3, 2, clock(), clock(hours=1), False, False)
