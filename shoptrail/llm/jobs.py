@@ -98,7 +98,7 @@ def group_by_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade all documents and keep those unlikely to be junk, with a third of the labels held out."""
+    """Grade all documents and mark those to keep, with a third of the labels held out."""
     docs = read_corpus(spark, data_dir, "documents")
     held_out = _in_fold(1, 3)
     model = quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))

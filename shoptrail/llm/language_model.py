@@ -212,7 +212,7 @@ def _by_broadcast(
 def _by_shuffle(
     texts: DataFrame, ngrams: BloomFilter, scorer: _Scorer, schema: str
 ) -> DataFrame:
-    """Let bundles of rows ask the segments for their distinct n-grams, and join the answers back."""
+    """Let bundles of rows ask the segments for their distinct n-grams, and join the answers."""
     segments = ngrams.segments
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

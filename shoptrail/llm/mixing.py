@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import first_words, word_count
 from shoptrail.operators.skew import join_lookup
+from shoptrail.session import task_count
 
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_TASK = 4
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -131,8 +132,7 @@ def _with_tokens_before(lots: DataFrame) -> DataFrame:
 
     The keys are uniform, so their leading bits cut even the largest source into equal ranges.
     """
-    partitions = int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (_RANGES_PER_PARTITION * partitions).bit_length()
+    bits = (_RANGES_PER_TASK * task_count(lots.sparkSession)).bit_length()
     ranged = lots.withColumns(
         {"range": F.shiftright("key", 64 - bits), "tokens": F.col("size") * F.col("copies")}
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shoptrail.llm import bk_trees
 from shoptrail.llm.arrays import flattened, nested, owners_of
 from shoptrail.llm.components import LINKS, link_batch, stars, with_component_ids
-from shoptrail.llm.steps import in_blocks, stored
+from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import as_bytes, map_texts, whole_text
 from shoptrail.operators.skew import join_lookup
+from shoptrail.session import task_count
 
 _SEED = 42
 _SHINGLES_PER_STEP = 60_000
@@ -94,20 +95,22 @@ def near_links(nodes: DataFrame, settings: SimHash) -> DataFrame:
     masks = _masks(nodes.count(), settings)
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
+    needed = F.ceil(F.count("*") / settings.shard_size).alias("shards")
+    crowded = stored(entries.groupBy("bucket").agg(needed).where("shards > 1"))
     trees = stored(
-        in_blocks(entries, "bucket", "node", settings.shard_size)
-        .groupBy("bucket", "block", "blocks")
+        entries.join(crowded, "bucket", "left")
+        .fillna(1, ["shards"])
+        .groupBy("bucket", "shards", F.pmod(F.xxhash64("node"), "shards").alias("shard"))
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        .where("size(nodes) > 1 OR blocks > 1")
+        .where("size(nodes) > 1 OR shards > 1")
         .withColumn("edges", F.arrow_udf(_edges, "array<int>")("nodes"))
     )
-    shards = trees.where("blocks > 1").selectExpr("bucket", "block AS asker", "nodes AS queries")
-    later = _broadcast_if_small(trees.where("block > 0"), settings.broadcast_bytes)
-    across = shards.join(later, "bucket").where("asker < block")
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    searches = trees.selectExpr("nodes", "edges", "nodes AS queries").unionByName(
-        across.repartition(tasks, "bucket", "asker", "block").select("nodes", "edges", "queries")
-    )
+    shards = trees.where("shards > 1").selectExpr("bucket", "shard AS asker", "nodes AS queries")
+    later = _broadcast_if_small(trees.where("shard > 0"), settings.broadcast_bytes)
+    across = shards.join(later, "bucket").where("asker < shard")
+    across = across.repartition(task_count(nodes.sparkSession), "bucket", "asker", "shard")
+    own = trees.selectExpr("nodes", "edges", "nodes AS queries")
+    searches = own.union(across.select(*own.columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_links_found(batch, settings.radius) for batch in batches)

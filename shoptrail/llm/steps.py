@@ -1,9 +1,7 @@
-"""Spark steps that several operators share."""
+"""Intermediate results that the corpus operators keep in the shared folder."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import join_lookup
 from shoptrail.session import scoped_settings, written
 
 # Otherwise a finished write keeps its shuffle files until its plan is garbage collected.
@@ -16,16 +14,3 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, where they outlast executors, and free their shuffles."""
     with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES | _SMALL_BATCHES):
         return written(rows)
-
-
-def in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
-    """Deal each group's distinct members into `blocks` blocks of about `block_size` at most.
-
-    Adds the number of each row's `block`. This reads `rows` once more, to find the crowded groups.
-    """
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return (
-        join_lookup(rows, stored(sizes.where("blocks > 1")), [group])
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
-    )

@@ -38,6 +38,7 @@ class SubsequenceKernel:
         sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         joined = "".join(words.to_numpy(zero_copy_only=False))
         letters, starts = np.frombuffer(joined.encode("utf-32-le"), np.uint32), starts_of(sizes)
+        # A letter is coded apart for each place in a subsequence, whose hash is the sum of codes.
         roles = np.arange(1, max(self.lengths) + 1, dtype=np.uint64)[:, None, None] << 32
         for size in np.unique(sizes[sizes >= self.shortest_word]):
             patterns, weights = self._patterns(size + 2)
@@ -46,7 +47,10 @@ class SubsequenceKernel:
                 marked = np.zeros((size + 2, len(places)), np.uint64)
                 marked[1:-1] = letters[starts[places] + np.arange(size)[:, None]]
                 coded = scrambled(marked + roles).astype(np.uint32)
-                hashed = [sum(map(np.ndarray.__getitem__, coded, picks)) for picks in patterns]
+                hashed = [
+                    sum(coded[role, positions] for role, positions in enumerate(picks))
+                    for picks in patterns
+                ]
                 yield places, np.vstack(hashed) >> (32 - _FEATURE_BITS), weights
 
     def apply(self, words: pa.Array, table: np.ndarray) -> np.ndarray:

@@ -63,7 +63,9 @@ def plain_scores(training: list, texts: list, smoothing: Smoothing) -> list[tupl
 
 
 @pytest.mark.parametrize(
-    ("order", "limits"), [(2, ()), (3, (0, 600)), (1, (0, 0))], ids=["broadcast", "mixed", "shuffle"]
+    ("order", "limits"),
+    [(2, ()), (3, (0, 600)), (1, (0, 0))],
+    ids=["broadcast", "mixed", "shuffle"],
 )
 def test_scores_equal_plain_counting_however_the_counts_travel(spark, monkeypatch, order, limits):
     monkeypatch.setattr(bloom, "_KEYS_PER_SEGMENT", 20_000 if order > 1 else 3)

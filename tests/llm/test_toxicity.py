@@ -31,7 +31,8 @@ def fitted(spark, labelled: list[tuple]):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return [row.score for row in scored.collect()]
 
 
 @pytest.fixture(scope="module")
