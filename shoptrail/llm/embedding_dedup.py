@@ -6,10 +6,13 @@ itself on many sorted lines, and a pair that meets in enough windows is verified
 A window holds a fixed share of all vectors, so over a whole table the counting would be quadratic.
 It therefore runs within cells of bounded size, cut by the signs of further projections. Several
 tables of such cells make up for the pairs that one table separates.
+
+No cut separates a flood of near copies. But vectors within half the threshold's angle of one pivot
+all link with each other, so such a clique is counted and not compared.
 """
 
+import functools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import flattened, nested
 from shoptrail.llm.components import least_reachable, with_component_ids
-from shoptrail.llm.steps import in_blocks, stored
+from shoptrail.llm.steps import stored
 from shoptrail.operators.skew import join_lookup
 
 _USABLE = """
@@ -53,6 +56,16 @@ class CollisionSearch:
         """Half the width of a window."""
         return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
 
+    @property
+    def clique_cosine(self) -> float:
+        """The cosine of half the threshold's angle, with a margin for rounding."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-9
+
+    @property
+    def block_size(self) -> int:
+        """The number of vectors beyond which a cell is crowded, and is cut into blocks."""
+        return 2 * self.cell_size
+
     @property
     def least_collisions(self) -> int:
         """The highest count that loses no more than half the pairs that `recall` allows to lose."""
@@ -91,7 +104,10 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = _linked(nodes, search)
+    route = functools.partial(_in_cells, search.seed, *search.tables_and_signs(nodes.count()))
+    cliques, crowded = _cliques(nodes, route(nodes), search)
+    routed = route(nodes.join(cliques, ["node", "copies"], "left"))
+    found = _search_cells(routed, crowded, search).union(_within(cliques))
     degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
     links = found.where("node > low").selectExpr("node AS high", "low")
     groups = with_component_ids(nodes.select("node", "least_id"), links)
@@ -107,9 +123,8 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
     )
 
 
-def _linked(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Search every cell; a crowded one as tiles, each of one of its blocks against another."""
-    tables, signs = search.tables_and_signs(nodes.count())
+def _in_cells(seed: int, tables: int, signs: int, nodes: DataFrame) -> DataFrame:
+    """Repeat each node for every `table`, with its `cell` there and its `cells` in all of them."""
 
     def cells_of(vectors: pa.Array) -> pa.Array:
         sizes = vectors.value_lengths().to_numpy()
@@ -117,24 +132,85 @@ def _linked(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
         for size in np.unique(sizes):
             points = _matrix(vectors.filter(sizes == size))
             for table in range(tables):
-                above = points @ _directions(search.seed, table + 1, size, signs) > 0
+                above = points @ _directions(seed, table + 1, size, signs) > 0
                 cells[sizes == size, table] = above @ (1 << np.arange(signs))
         return nested(cells.ravel(), np.full(len(vectors), tables))
 
-    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("node"), key[1].as_py(), key[2].as_py(), search)
-
-    routed = (
-        nodes.select("node", "copies", "vector")
+    return (
+        nodes.drop("least_id")
         .withColumn("cells", F.arrow_udf(cells_of, "array<long>")("vector"))
         .select("*", F.posexplode_outer("cells").alias("table", "cell"))
         .withColumn("cell", F.struct("table", "cell", F.size("vector").alias("size")))
     )
+
+
+def _cliques(
+    nodes: DataFrame, routed: DataFrame, search: CollisionSearch
+) -> tuple[DataFrame, DataFrame]:
+    """Give the nodes of crowded cells a `clique`, and such cells their largest one, the `core`.
+
+    A cell's pivot is its node of least hash, and a node joins the close pivot of least hash. A
+    flood that lies across several cells thus still gathers around one pivot.
+    """
+
+    def cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+        sizes, found = first.value_lengths().to_numpy(), np.zeros(len(first))
+        for alike in (sizes == size for size in np.unique(sizes)):
+            found[alike] = _cosines(_matrix(first.filter(alike)), _matrix(second.filter(alike)))
+        return pa.array(found)
+
+    pivots = stored(
+        routed.groupBy("cell")
+        .agg(F.count("*").alias("nodes"), F.min_by("node", F.xxhash64("node")).alias("node"))
+        .where(F.col("nodes") > search.block_size)
+        .join(nodes, "node")
+        .selectExpr("cell", "node AS pivot", "vector AS pivot_vector")
+    )
+    close = F.arrow_udf(cosines, "double")("vector", "pivot_vector") >= search.clique_cosine
+    members = stored(
+        routed.join(pivots, "cell").select("cell", "node", "copies", "pivot", close.alias("close"))
+    )
+    cliques = stored(
+        members.where("close")
+        .groupBy("node", "copies")
+        .agg(F.min_by("pivot", F.xxhash64("pivot")).alias("clique"))
+    )
+    crowded = stored(
+        members.join(cliques, "node", "left")
+        .groupBy("cell", "clique")
+        .agg(F.count("*").alias("nodes"), F.count("clique").alias("linked"))
+        .groupBy("cell")
+        .agg(
+            F.max_by("clique", "linked").alias("core"),
+            F.expr(f"max(linked) div {search.block_size} + 1 AS core_blocks"),
+            F.expr(f"(sum(nodes) - max(linked)) div {search.block_size} + 1 AS blocks"),
+        )
+    )
+    return cliques, crowded
+
+
+def _within(cliques: DataFrame) -> DataFrame:
+    """Give each member of a clique the rows of the others as its degree, and link it to one."""
+    totals = cliques.groupBy("clique").agg(F.expr("sum(copies) rows"), F.expr("min(node) low"))
+    members = join_lookup(cliques, totals, ["clique"])
+    return members.selectExpr("node", "rows - copies AS degree", "low")
+
+
+def _search_cells(routed: DataFrame, crowded: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Search every cell; a crowded one in tiles of two blocks, which are never both of its core."""
+
+    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _search_tile(tile.sort_by("node"), key[1].as_py(), key[2].as_py(), search)
+
+    block = "if(clique = core, blocks + pmod(draw, core_blocks), pmod(draw, blocks))"
+    others = "explode(sequence(0, blocks + if(clique = core, 0, core_blocks) - 1))"
     return stored(
-        in_blocks(routed, "cell", "node", 2 * search.cell_size)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        routed.join(crowded, "cell", "left")
+        .fillna({"blocks": 1, "core_blocks": 0})
+        .withColumns({"draw": F.xxhash64("node"), "clique": F.expr("coalesce(clique, -1 - node)")})
+        .selectExpr("*", f"{block} AS block", f"{others} AS other")
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("core", "core_blocks", "blocks", "draw", "other")
         .groupBy("cell", "first", "second")
         .applyInArrow(search_tile, "node long, degree long, low long")
     )
@@ -152,13 +228,13 @@ def _search_tile(tile: pa.Table, first: int, second: int, search: CollisionSearc
     rows, columns = np.nonzero(np.triu(passed, 1) if first == second else passed)
     pairs = np.stack([queries[rows], others[columns]])
 
-    # A pair belongs to the first table in which it shares a cell, so that it is counted once.
+    # A pair is counted once: in its clique, or else in the first table in which it shares a cell.
     cells = flattened(tile["cells"].combine_chunks())[0].reshape(len(tile), -1)
-    for earlier in cells.T[: tile["table"][0].as_py()]:
-        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    for counted in (tile["clique"].to_numpy(), *cells.T[: tile["table"][0].as_py()]):
+        pairs = pairs[:, counted[pairs[0]] != counted[pairs[1]]]
     steps = np.array_split(pairs, pairs.size * points.shape[1] // _VALUES_PER_STEP + 1, axis=1)
-    cosines = [np.einsum("ij,ij->i", *points[step]) / norms[step].prod(axis=0) for step in steps]
-    pairs = pairs[:, np.concatenate(cosines) >= search.threshold]
+    cosines = np.concatenate([_cosines(*points[step]) for step in steps])
+    pairs = pairs[:, cosines >= search.threshold]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     degrees = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(tile)).astype(np.int64)
@@ -179,6 +255,10 @@ def _collisions(queries: np.ndarray, others: np.ndarray, reach: float) -> np.nda
     return counts
 
 
+def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.vecdot(first, second) / np.sqrt(np.vecdot(first, first) * np.vecdot(second, second))
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Stack equally long vectors, each scaled by a power of two so that squares cannot overflow."""
     points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

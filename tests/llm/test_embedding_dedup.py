@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shoptrail.llm.embedding_dedup import CollisionSearch, embedding_groups
 from tests.llm.corpus import least_ids, with_clashes
@@ -17,18 +18,19 @@ def unit(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def test_links_and_groups_match_all_pairs_with_a_third_in_one_cluster(spark):
+@pytest.mark.parametrize("spread", [0.05, 0.16, 0.3], ids=["clique", "partly", "loose"])
+def test_links_and_groups_match_all_pairs_with_a_third_in_one_cluster(spark, spread):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((150, 32))
     members = np.append(rng.integers(150, size=400), np.zeros(200, int))
-    points = centres[members] + 0.1 * rng.standard_normal((600, 32))
+    points = centres[members] + spread * rng.standard_normal((600, 32))
     points = np.vstack([points, points[::10], 3 * points[::50]])
     ids = rng.permutation(len(points)).tolist()
     linked = unit(points) @ unit(points).T >= 0.9
     least = least_ids(ids, np.argwhere(linked))
 
     rows = vectors(spark, zip(ids, points.tolist()))
-    found = embedding_groups(rows, CollisionSearch(cell_size=40)).collect()
+    found = embedding_groups(rows, CollisionSearch(recall=1 - 1e-7, cell_size=40)).collect()
     expected = zip(ids, linked.sum(axis=1) - 1, least, np.equal(ids, least))
     assert sorted(map(tuple, found)) == sorted(expected)
 
@@ -47,6 +49,12 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert not any(links[800:])
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_billion_pairs(spark):
+    near = "array(1 + sin(id) / 99, 2 + cos(id) / 99, 3 + id / 1e6, 0 + sin(7 * id) / 99)"
+    found = embedding_groups(spark.range(50_000).selectExpr("id AS vec_id", f"{near} AS embedding"))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(49_999, 0, 50_000)]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [
