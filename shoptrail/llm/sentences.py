@@ -78,8 +78,10 @@ def _with_windows(sentences: Sentences) -> Sentences:
         first[place], counts[place] = len(vocabulary) + len(windows), len(offsets)
         windows += [word[offset : offset + _WINDOW_LETTERS] for offset in offsets]
     counts = counts[sentences.words]
+    # Nothing refers to the long words any more, but all of the vocabulary gets scored.
+    shortened = pc.utf8_slice_codeunits(vocabulary, 0, _WINDOW_LETTERS)
     return Sentences(
-        pa.concat_arrays([vocabulary, pa.array(windows, vocabulary.type)]),
+        pa.concat_arrays([shortened, pa.array(windows, vocabulary.type)]),
         spans(first[sentences.words], counts),
         starts_of(counts)[sentences.starts],
         sentences.texts,

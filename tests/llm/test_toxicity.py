@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoptrail.llm.sentences import split_sentences
 from shoptrail.llm.string_kernel import Nystroem, SubsequenceKernel
 from shoptrail.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose
@@ -66,6 +67,14 @@ def test_the_kernel_weighs_shared_subsequences_by_their_gaps():
     np.testing.assert_allclose(folded, points @ direction, atol=1e-5)
 
 
+def test_sentences_hold_plain_words_of_bounded_length():
+    found = split_sentences(pa.array(["Oh, S-O b a d l y! Yes", "", "x" * 24 + "end"]))
+    words = found.vocabulary.take(found.words).to_pylist()
+    assert words == ["oh", "so", "badly", *"adly", "yes", "x" * 24, "x" * 12 + "end"]
+    assert (found.starts.tolist(), found.texts.tolist()) == ([0, 7, 8], [0, 0, 2])
+    assert max(map(len, found.vocabulary.to_pylist())) == 24
+
+
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     rng = random.Random(16)
     disguises = ["IDIOT!", "i.d.i.o.t", "m o r o n", "stuupid", "worthxless", "mor0on", "idiiot"]
