@@ -44,7 +44,8 @@ _RULES = (
     _Rule("account", parsers.iban, ("iban",)),
     _Rule("account", parsers.account, ("account", "acct", "konto", "compte", "cuenta", "ssn")),
     _Rule("account", parsers.unbroken_card, string.digits),
-    _Rule("local_phone", parsers.local_phone, ("tel", "phone", "mobile", "fax")),
+    _Rule("telephone", parsers.leading_phone, "+"),
+    _Rule("telephone", parsers.local_phone, ("tel", "phone", "mobile", "fax")),
     _Rule("secret", parsers.secret, ("password", "passwd", "secret", "token", "api_key", "apikey")),
 )
 

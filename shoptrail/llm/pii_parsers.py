@@ -20,6 +20,7 @@ _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _IPV6_REST = re.compile(r"[A-Za-z0-9:]*")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![0-9]|\.[0-9])")
 _PERSONAL_URL = re.compile(r"[^\s/@]++@[^\s<>\"']*[^\s<>\"'.,;:!?)]")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.,-])[0-9]{1,5}(?: [A-Z][a-z]+){1,3}\Z")
 
@@ -92,6 +93,12 @@ def phone(text: str, start: int, end: int, read: int) -> Reading:
     return Reading(*number.span(), 9 <= len(_digits_of(number[0])) <= 15)
 
 
+def leading_phone(text: str, start: int, end: int, read: int) -> Reading:
+    """Expand a plus sign over whole groups to 9 to 15 digits, though more numbers may follow."""
+    number = _LEADING_PHONE.match(text, start)
+    return Reading(start, number.end() if number else end, bool(number))
+
+
 def personal_url(text: str, start: int, end: int, read: int) -> Reading:
     """Expand a scheme to a URL that names a user before its host."""
     rest = _PERSONAL_URL.match(text, end)

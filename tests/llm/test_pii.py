@@ -52,9 +52,11 @@ MASKS = {
     "İ😀 Write to mailto:ann.lee@mail.example.org.": "İ😀 Write to mailto:[EMAIL].",
     "ann [at] example [dot] org wrote": "[SPELLED_EMAIL] wrote",
     "from 10.0.0.255 and 2001:db8::ff00:42.": "from [IP] and [IPV6].",
-    "call +1 (555) 010-2345 or Tel.: 030 1234567": "call [PHONE] or Tel.: [LOCAL_PHONE]",
+    "call +1 (555) 010-2345 or Tel.: 030 1234567": "call [PHONE] or Tel.: [TELEPHONE]",
     "paid by 4111 1111 1111 1111!": "paid by [CARD]!",
     "4111111111111111 2024 12": "[ACCOUNT] 2024 12",
+    "+1 (555) 010-2345 4111111111111111": "[TELEPHONE] [ACCOUNT]",
+    "+1 (555) 010-2345 10.20.30.40": "[TELEPHONE] [IP]",
     "IBAN: DE89 3704 0044 0532 0130 00 BIC": "IBAN: [ACCOUNT] BIC",
     "account no. 12345678, SSN 078-05-1120": "account no. [ACCOUNT], SSN [ACCOUNT]",
     "see https://ann:pw@example.org/x.": "see [URL].",
