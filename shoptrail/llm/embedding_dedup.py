@@ -110,10 +110,11 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
     found = _search_cells(routed, crowded, search).union(_within(cliques))
     degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
     links = found.where("node > low").selectExpr("node AS high", "low")
-    groups = with_component_ids(nodes.select("node", "least_id"), links)
-    described = nodes.join(groups, "node").join(degrees, "node", "left")
+    digest = F.expr("hex(xxhash64(vector)) || ':' || hex(xxhash64(1, vector)) AS digest")
+    groups = with_component_ids(nodes.select("node", "least_id", "copies", digest), links)
+    described = groups.join(degrees, "node", "left")
     return (
-        join_lookup(rows, described, ["vector"])
+        join_lookup(rows.select("vec_id", digest), described, ["digest"])
         .selectExpr(
             "vec_id",
             "ifnull(copies - 1, 0) + ifnull(degree, 0) AS n_links",
