@@ -1,5 +1,6 @@
 """Retraining both detectors beside the stream that scores with them."""
 
+import logging
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 
@@ -20,6 +21,8 @@ from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain, start_batches
 from shoptrail.streaming.ingestion import store_and_score
 
+_LOG = logging.getLogger(__name__)
+
 
 class Retrainer:
     """Trains on a thread of its own, once per period, and publishes through the registries.
@@ -59,8 +62,13 @@ class Retrainer:
 
     def _train_if_owed(self) -> None:
         period = max(self._requests.names(), key=int, default=None)
-        if period is not None and not self.warehouse.training_runs.has_write(period):
+        if period is None or self.warehouse.training_runs.has_write(period):
+            return
+        try:
             self._train(period)
+        except Exception:
+            _LOG.exception("retraining failed, and is tried again after the next batch")
+            raise
 
     def _train(self, label: str | None) -> None:
         warehouse, table = self.warehouse, self.warehouse.training_purchases
