@@ -4,7 +4,7 @@ Texts that share a band of sampled fingerprint symbols are candidates, and a can
 by its exact edit distance (Zhang and Zhang, "EmbedJoin", 2017).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shoptrail.llm.arrays import nested
-from shoptrail.llm.components import with_component_ids, with_roots
+from shoptrail.llm.arrays import flattened, nested
+from shoptrail.llm.components import LINKS, with_component_ids, with_roots
 from shoptrail.llm.edit_distance import edit_distance
 from shoptrail.llm.edit_embedding import EditEmbedding
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import map_texts, whole_text
+from shoptrail.llm.tiles import in_tiles, tile_plan
 from shoptrail.operators.skew import join_lookup
 
 _COMPARISON = pa.struct({"fingerprint": pa.binary(), "likeness": pa.float64(), "edits": pa.int32()})
 _PART_BYTES = 32 << 20
+_TEXTS_PER_BLOCK = 128
+_LETTER_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -89,8 +92,8 @@ def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=
     """Give each row's `doc_id` the least id that it reaches by verified links, `component_id`.
 
     Equal texts enter the search once. The texts of a band are first verified against one of them,
-    which settles a group of near copies in linear time. Only candidates that are then still in
-    different groups are verified with each other, so none that could join two groups is skipped.
+    which settles a group of near copies in linear time. Candidates that are then still in different
+    groups are verified within tiles, so none that could join two groups is skipped.
 
     A null text is an empty one. Every row gives one row, repeated or not. A null id names no
     component. Other columns are ignored, and an empty table gives no rows.
@@ -112,8 +115,9 @@ def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=
     entries = nodes.select("node", F.explode("bands").alias("band"))
     pivots = entries.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("texts"))
     shared = stored(join_lookup(entries, pivots.where("texts > 1"), ["band"], "inner"))
-    links = _verified(shared.selectExpr("node AS high", "low"), nodes, search)
-    links = links.union(_verified(_unsettled(shared, links), nodes, search))
+    shared = shared.where("node > low")
+    links = _verified(shared.selectExpr("node AS high", "low").distinct(), nodes, search)
+    links = links.union(_search_cells(_unsettled(shared, links), nodes, search))
 
     groups = with_component_ids(nodes.select("node", "least_id", "digest"), links)
     return join_lookup(rows.select("doc_id", digest), groups, ["digest"]).drop("digest", "node")
@@ -123,7 +127,6 @@ def _verified(pairs: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFra
     def verify(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array(map(search.verify, first.to_pylist(), second.to_pylist()), pa.int32())
 
-    pairs = pairs.where("high > low").distinct()
     for end in ("high", "low"):
         texts = nodes.selectExpr(f"node AS {end}", f"text AS {end}_text")
         pairs = join_lookup(pairs, texts, [end], "inner")
@@ -132,14 +135,47 @@ def _verified(pairs: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFra
 
 
 def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair the texts outside a band's largest group with the band's texts in other groups."""
-    members = with_roots(shared.where("node > low").select("node", "band"), links)
-    groups = members.groupBy("band", "root").count()
-    largest = groups.groupBy("band").agg(F.expr("max(struct(count, root)).root AS largest"))
-    outsiders = join_lookup(members, largest, ["band"]).where("root <> largest")
-    return (
-        outsiders.selectExpr("band", "node AS outsider", "root AS own_root")
-        .join(members, "band")
-        .where("root <> own_root")
-        .selectExpr("greatest(node, outsider) AS high", "least(node, outsider) AS low")
+    """List the nodes of bands that hold several groups, each group as a `clique`.
+
+    Groups that such bands connect form a `cell`, so a text travels once and not once per band.
+    """
+    members = with_roots(shared.select("node", "band"), links)
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("last"))
+    contacts = stored(
+        join_lookup(members, mixed.where("low < last"), ["band"], "inner")
+        .selectExpr("node AS member", "root AS high", "low")
+        .distinct()
     )
+    grouped = contacts.selectExpr("member", "high AS node").distinct()
+    cells = with_roots(grouped, contacts.where("high > low"))
+    return stored(cells.selectExpr("member AS node", "node AS clique", "root AS cell"))
+
+
+def _search_cells(members: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFrame:
+    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        links = list(_links_in(tile.sort_by("node"), key[1].as_py(), key[2].as_py(), search))
+        low, high = np.sort(np.array(links, np.int64).reshape(-1, 2)).T
+        return pa.table({"high": high, "low": low})
+
+    texts = members.join(nodes.select("node", "text", "bands"), "node")
+    tiles = in_tiles(texts, tile_plan(members, _TEXTS_PER_BLOCK))
+    return stored(tiles.applyInArrow(search_tile, LINKS))
+
+
+def _links_in(tile: pa.Table, first: int, second: int, search: EditSearch) -> Iterator[np.ndarray]:
+    """Verify the candidates between two blocks, as long as they are in different groups."""
+    texts, nodes, blocks = tile["text"].to_pylist(), np.array(tile["node"]), np.array(tile["block"])
+    bands = flattened(tile["bands"].combine_chunks())[0].reshape(len(tile), -1)
+    binned = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_BINS for text in texts)
+    letters = np.array([np.bincount(bins, minlength=_LETTER_BINS) for bins in binned])
+    groups = tile["clique"].to_numpy().copy()
+    for one in np.flatnonzero(blocks == first):
+        # An edit takes away one letter at most, and adds one at most.
+        surplus = letters - letters[one]
+        least_edits = np.maximum(surplus.clip(min=0).sum(axis=1), -surplus.clip(max=0).sum(axis=1))
+        due = (blocks == second) & ((first != second) | (nodes > nodes[one]))
+        candidates = due & (bands == bands[one]).any(axis=1) & (least_edits <= search.max_edits)
+        for other in np.flatnonzero(candidates):
+            if groups[other] != groups[one] and search.verify(texts[one], texts[other]) is not None:
+                groups[groups == groups[other]] = groups[one]
+                yield nodes[[one, other]]

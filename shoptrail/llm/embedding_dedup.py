@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import flattened, nested
 from shoptrail.llm.components import least_reachable, with_component_ids
 from shoptrail.llm.steps import stored
+from shoptrail.llm.tiles import in_tiles, tile_plan
 from shoptrail.operators.skew import join_lookup
 
 _USABLE = """
@@ -105,9 +106,9 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
         .withColumn("node", F.monotonically_increasing_id())
     )
     route = functools.partial(_in_cells, search.seed, *search.tables_and_signs(nodes.count()))
-    cliques, crowded = _cliques(nodes, route(nodes), search)
+    cliques, plan = _cliques(nodes, route(nodes), search)
     routed = route(nodes.join(cliques, ["node", "copies"], "left"))
-    found = _search_cells(routed, crowded, search).union(_within(cliques))
+    found = _search_cells(routed, plan, search).union(_within(cliques))
     degrees = found.groupBy("node").agg(F.sum("degree").alias("degree"))
     links = found.where("node > low").selectExpr("node AS high", "low")
     digest = F.expr("hex(xxhash64(vector)) || ':' || hex(xxhash64(1, vector)) AS digest")
@@ -148,7 +149,7 @@ def _in_cells(seed: int, tables: int, signs: int, nodes: DataFrame) -> DataFrame
 def _cliques(
     nodes: DataFrame, routed: DataFrame, search: CollisionSearch
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the nodes of crowded cells a `clique`, and such cells their largest one, the `core`.
+    """Give the nodes of crowded cells a `clique`, and plan the tiles of those cells.
 
     A cell's pivot is its node of least hash, and a node joins the close pivot of least hash. A
     flood that lies across several cells thus still gathers around one pivot.
@@ -176,18 +177,7 @@ def _cliques(
         .groupBy("node", "copies")
         .agg(F.min_by("pivot", F.xxhash64("pivot")).alias("clique"))
     )
-    crowded = stored(
-        members.join(cliques, "node", "left")
-        .groupBy("cell", "clique")
-        .agg(F.count("*").alias("nodes"), F.count("clique").alias("linked"))
-        .groupBy("cell")
-        .agg(
-            F.max_by("clique", "linked").alias("core"),
-            F.expr(f"max(linked) div {search.block_size} + 1 AS core_blocks"),
-            F.expr(f"(sum(nodes) - max(linked)) div {search.block_size} + 1 AS blocks"),
-        )
-    )
-    return cliques, crowded
+    return cliques, tile_plan(members.join(cliques, "node", "left"), search.block_size)
 
 
 def _within(cliques: DataFrame) -> DataFrame:
@@ -197,24 +187,12 @@ def _within(cliques: DataFrame) -> DataFrame:
     return members.selectExpr("node", "rows - copies AS degree", "low")
 
 
-def _search_cells(routed: DataFrame, crowded: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Search every cell; a crowded one in tiles of two blocks, which are never both of its core."""
-
+def _search_cells(routed: DataFrame, plan: DataFrame, search: CollisionSearch) -> DataFrame:
     def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _search_tile(tile.sort_by("node"), key[1].as_py(), key[2].as_py(), search)
 
-    block = "if(clique = core, blocks + pmod(draw, core_blocks), pmod(draw, blocks))"
-    others = "explode(sequence(0, blocks + if(clique = core, 0, core_blocks) - 1))"
-    return stored(
-        routed.join(crowded, "cell", "left")
-        .fillna({"blocks": 1, "core_blocks": 0})
-        .withColumns({"draw": F.xxhash64("node"), "clique": F.expr("coalesce(clique, -1 - node)")})
-        .selectExpr("*", f"{block} AS block", f"{others} AS other")
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .drop("core", "core_blocks", "blocks", "draw", "other")
-        .groupBy("cell", "first", "second")
-        .applyInArrow(search_tile, "node long, degree long, low long")
-    )
+    tiles = in_tiles(routed.withColumn("clique", F.expr("coalesce(clique, -1 - node)")), plan)
+    return stored(tiles.applyInArrow(search_tile, "node long, degree long, low long"))
 
 
 def _search_tile(tile: pa.Table, first: int, second: int, search: CollisionSearch) -> pa.Table:

@@ -68,7 +68,8 @@ def test_odd_rows_keep_their_columns_and_equal_texts_agree(spark):
     assert len({bytes(row.fingerprint) for row in found}) == len({row.other for row in found})
 
 
-def test_with_bands_that_all_share_the_groups_are_those_of_all_pairs(spark):
+def test_with_bands_that_all_share_the_groups_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.edit_fingerprints._TEXTS_PER_BLOCK", 8)
     rng = random.Random(13)
     texts = [prose(rng, 20) for _ in range(5)]
     for _ in range(60):
