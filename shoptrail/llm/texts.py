@@ -16,7 +16,7 @@ from shoptrail.llm.arrays import owners_of
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
