@@ -172,7 +172,8 @@ def _small_clusters(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Summarize the points as about `size` centers, in original units, and their row counts."""
     scaled = F.array(*(F.col(name) * factor for name, factor in zip(FEATURES, scale)))
-    estimator = KMeans(k=size, initSteps=3, maxIter=2, seed=seed)
+    # The block solver, which MLlib would choose, fails on a partition of one or two rows.
+    estimator = KMeans(k=size, initSteps=3, maxIter=2, seed=seed, solver="row")
     fitted = estimator.fit(points.select(array_to_vector(scaled).alias("features")))
     centers = np.array(fitted.clusterCenters()) / [factor or 1.0 for factor in scale]
     # A constant feature has no weight, so the centers say nothing about it.

@@ -97,6 +97,13 @@ def test_outliers_of_every_magnitude_are_clustered_as_well_as_possible(spark):
         assert fit.cost == pytest.approx(min(map(cost, itertools.combinations(range(1, 8), k - 1))))
 
 
+@pytest.mark.parametrize("rows, partitions", [(1, 1), (2, 1), (7, 3)])
+def test_partitions_of_one_or_two_purchases_are_clustered(spark, rows, partitions):
+    numbers = spark.range(rows, numPartitions=partitions)
+    fits = fit_clusters(numbers.selectExpr("1d AS tax", "2d AS shipping", "id + 1d AS value"))
+    assert [sum(fit.sizes.values()) for fit in fits.values()] == ([rows] if rows > 1 else [])
+
+
 def test_one_distinct_purchase_gives_no_model_and_equal_sizes_flag_the_higher_value(
     spark, data, work_dir, warehouse
 ):
