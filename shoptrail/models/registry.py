@@ -1,5 +1,7 @@
 """Saved versions of a detector, and which of them is in service."""
 
+from typing import NamedTuple
+
 from shoptrail.models.centroids import ClusterModel
 from shoptrail.models.classifiers import Classifier
 from shoptrail.sources.warehouse import Warehouse
@@ -72,3 +74,47 @@ class ModelRegistry:
         """Return the detector in service, if any."""
         version = self.current_version()
         return None if version is None else self.load(version)
+
+
+class Release(NamedTuple):
+    """The detector that a training run chose, 'tree' or 'clusters', and what the choice rests on.
+
+    `accuracy` is the tree's on held-out rows, whichever was chosen, and `events_version` is the
+    version of the event table that the run learned from.
+    """
+
+    served_by: str
+    model_version: int
+    training_rows: int
+    accuracy: float | None
+    events_version: int
+
+
+class Service:
+    """The log of which one of the two trained detectors answers for both.
+
+    Its last release is in service, so rolling back is publishing an earlier release again.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.registries = {
+            "clusters": ModelRegistry(warehouse, CLUSTERS),
+            "tree": ModelRegistry(warehouse, TREE),
+        }
+        self._releases = warehouse.models / "service" / "releases"
+
+    def publish(self, release: Release) -> None:
+        """Put a saved version of either detector into service."""
+        if release.model_version not in self.registries[release.served_by].versions():
+            raise ValueError(f"{release.served_by} has no version {release.model_version}")
+        with self._releases.publishing(f"{len(self._releases.names()) + 1:08d}") as folder:
+            folder.write_json("release.json", release._asdict())
+
+    def current(self) -> Release | None:
+        """Return the release in service, if any."""
+        names = self._releases.names()
+        return Release(**(self._releases / names[-1]).read_json("release.json")) if names else None
+
+    def load(self, release: Release) -> Detector:
+        """Read the detector of a release from its saved files."""
+        return self.registries[release.served_by].load(release.model_version)

@@ -7,7 +7,8 @@ from shoptrail.models.centroids import ClusterModel
 from shoptrail.models.classifiers import Classifier, is_held_out
 from shoptrail.models.evaluation import assess
 from shoptrail.models.kmeans import fit_clusters
-from shoptrail.models.registry import CLUSTERS, TREE, Detector, ModelRegistry
+from shoptrail.models.registry import CLUSTERS, TREE, Detector, ModelRegistry, Release, Service
+from shoptrail.operators.events import usable_purchases
 from shoptrail.operators.skew import with_slices, with_totals_before
 from shoptrail.schemas import PROMOTION_DECISION
 from shoptrail.session import cached, small_table
@@ -74,6 +75,29 @@ def train_detectors(
     }
 
 
+def train_for_service(
+    events: AppendTable, warehouse: Warehouse, min_accuracy: float = MIN_ACCURACY
+) -> Release | None:
+    """Train both detectors on an event table, and put one into service: the tree, if it passes.
+
+    Returns the release in service. That stays as it was if the table has gained no purchase since,
+    or has too few distinct ones to cluster. It changes in one last step, so a run that is stopped
+    leaves the earlier release serving, and the next run trains again.
+    """
+    service, until = Service(warehouse), events.version()
+    current = service.current()
+    if current and usable_purchases(events.appended(current.events_version, until)).isEmpty():
+        return current
+    with cached(usable_purchases(events.read(until), "message_id")) as purchases:
+        figures = train_detectors(purchases, warehouse, min_accuracy)
+    if figures is None:
+        return current
+    chosen = "tree" if figures["published"] else "clusters"
+    version = service.registries[chosen].current_version()
+    service.publish(Release(chosen, version, figures["purchases"], figures["accuracy"], until))
+    return service.current()
+
+
 def challenge(
     labeled: DataFrame,
     in_service: Detector,

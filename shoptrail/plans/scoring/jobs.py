@@ -15,7 +15,15 @@ from shoptrail.models import evaluation, scoring
 from shoptrail.models.centroids import ClusterModel, Deployments
 from shoptrail.models.classifiers import Classifier, usable_examples
 from shoptrail.models.following import Follower
-from shoptrail.models.registry import CLUSTERS, DEPLOYED_CLUSTERS, LABELED_TREE, TREE, ModelRegistry
+from shoptrail.models.registry import (
+    CLUSTERS,
+    DEPLOYED_CLUSTERS,
+    LABELED_TREE,
+    TREE,
+    ModelRegistry,
+    Service,
+)
+from shoptrail.models.training import train_for_service
 from shoptrail.operators.deliveries import ids_in_range
 from shoptrail.operators.drift import population_stability
 from shoptrail.operators.events import (
@@ -29,7 +37,7 @@ from shoptrail.schemas import FEATURES, PURCHASE
 from shoptrail.session import checkpointed
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import dashboards, detection, ingestion, retraining
+from shoptrail.streaming import dashboards, detection, ingestion, retraining, serving
 from shoptrail.streaming.consumer import drain
 
 
@@ -49,6 +57,23 @@ def ingest_and_score_tree(
     return _ingest_and_score(data_dir, warehouse, _saved_tree(data_dir, warehouse, trained))
 
 
+def ingest_train_and_serve(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Ingest the pushed events, train both detectors on them, and score the topic with one.
+
+    The tree serves if it gets 95% of the held-out cluster labels right, and the clusters if not.
+    Returns each purchase of the topic with its flag and the figures of the model that gave it, but
+    nothing until two distinct purchases are stored. A rerun retrains only after new purchases.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    drain(ingestion.start_push_ingestion(read_stream(spark, data_dir, "push_envelopes"), warehouse))
+    train_for_service(warehouse.pushed_events, warehouse)
+    drain(serving.start_serving(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    serving.score_waiting(warehouse, Service(warehouse))
+    return warehouse.served_scores.read().drop("model_version")
+
+
 def retrain_while_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

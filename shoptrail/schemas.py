@@ -185,6 +185,14 @@ DAILY_USERS = record(event_date=DATE, row_count=BIGINT, users=BinaryType())
 PURCHASE_FEATURES = record(_MESSAGE_KEY, FEATURE_VALUES)
 SCORE = record(PURCHASE_FEATURES, anomaly=BOOLEAN)
 DELIVERY_SCORE = record(_DELIVERY_KEY, SCORE, model_version=INT)
+SERVED_SCORE = record(
+    PURCHASE_FEATURES,
+    training_rows=BIGINT,
+    accuracy=DOUBLE,
+    served_by=STRING,
+    anomaly=BOOLEAN,
+    model_version=INT,
+)
 VERSIONED_SCORE = record(
     _MESSAGE_KEY, FEATURE_VALUES, deployed_at=TIMESTAMP, centroid_no=INT, anomaly=BOOLEAN
 )

@@ -108,6 +108,11 @@ class Warehouse:
         self.daily_users = KeyedTable(tables / "daily_users", schemas.DAILY_USERS, ["event_date"])
 
         self.versioned_scores = AppendTable(tables / "versioned_scores", schemas.VERSIONED_SCORE)
+        self.serving_purchases = AppendTable(
+            tables / "serving_purchases", schemas.PURCHASE_FEATURES
+        )
+        self.serving_rejects = AppendTable(tables / "serving_rejects", schemas.REJECTED_MESSAGE)
+        self.served_scores = AppendTable(tables / "served_scores", schemas.SERVED_SCORE)
         self.hour_anomalies = KeyedTable(
             tables / "hour_anomalies", schemas.HOUR_ANOMALIES, ["hour_start"]
         )
