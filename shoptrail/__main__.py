@@ -8,6 +8,7 @@ from functools import partial
 
 from shoptrail.plans.catalog import SUBJECTS, all_jobs, jobs_of, keep_running
 from shoptrail.session import build_session
+from shoptrail.streaming.consumer import StreamOptions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,10 +25,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = all_jobs()[options.job]
     names = ("work_dir", "ingested", "trained")
     given = {name: value for name in names if (value := getattr(options, name))}
-    for name in given.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    for name in given.keys() - parameters.keys():
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
-    if options.every and (options.output or not options.work_dir):
-        parser.error("--every needs --work-dir, and takes no --output")
+    if (options.every or options.trigger) and (options.output or not options.work_dir):
+        parser.error("--every and --trigger need --work-dir, and take no --output")
+    if options.trigger:
+        if "options" not in parameters:
+            parser.error(f"{options.job} has no stream to keep running; rerun it with --every")
+        given["options"] = StreamOptions(every=timedelta(seconds=options.trigger))
 
     run = partial(job, build_session(options.master), options.data_dir, **given)
     if options.every:
@@ -48,7 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--work-dir", help="the warehouse folder; reuse it to carry on from last time")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
-    run.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this interval")
+    pace = run.add_mutually_exclusive_group()
+    pace.add_argument("--every", type=float, metavar="SECONDS", help="rerun at this interval")
+    pace.add_argument(
+        "--trigger", type=float, metavar="SECONDS", help="keep streams up, with a batch this often"
+    )
     run.add_argument("--ingested", action="store_true", help="train on the ingested events")
     run.add_argument("--trained", action="store_true", help="score with the published detectors")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")

@@ -13,37 +13,51 @@ from shoptrail.session import cached
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import analytics, ingestion
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain, supervise
 
 
-def publish_tag_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def publish_tag_posts(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
     """Publish each JSON body that the shop's tag posted as one compact message on the topic.
 
     Any strict JSON object or array is published, whatever its fields; other bodies are kept apart.
     Returns one row per request, with its message as read back from the topic.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_publishing(read_stream(spark, data_dir, "tag_posts"), warehouse))
+    posts = read_stream(spark, data_dir, "tag_posts")
+    drain(ingestion.start_publishing(posts, warehouse, options))
     published = warehouse.topic.read().selectExpr("message_id request_id", "true published", "data")
     refused = warehouse.refused_posts.read().selectExpr("request_id", "false published")
     return describe_messages(published).unionByName(refused, allowMissingColumns=True)
 
 
-def land_raw_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def land_raw_messages(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
     """Append every topic message, valid or not, untouched to the raw table, and return that."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages", spread=False)
-    drain(ingestion.start_raw_landing(messages, warehouse))
+    drain(ingestion.start_raw_landing(messages, warehouse, options))
     return warehouse.raw_messages.read()
 
 
 def stream_dedupe_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Pass on only the first delivery of each topic message, and return the resulting table."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages", spread=False)
-    drain(ingestion.start_deduplication(messages, warehouse))
+    drain(ingestion.start_deduplication(messages, warehouse, options))
     return warehouse.unique_messages.read()
 
 
@@ -72,7 +86,10 @@ def rejected_deliveries(
 
 
 def ingest_push_events(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Decode and validate pushed events, and append them with their weekday to a table by day.
 
@@ -80,7 +97,8 @@ def ingest_push_events(
     every stored event.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_push_ingestion(read_stream(spark, data_dir, "push_envelopes"), warehouse))
+    deliveries = read_stream(spark, data_dir, "push_envelopes")
+    drain(ingestion.start_push_ingestion(deliveries, warehouse, options))
     return with_item_counts(warehouse.pushed_events.read()).select(
         "delivery_id",
         "message_id",
@@ -116,15 +134,24 @@ def raw_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_lines(valid_events(each_message_once(messages)))
 
 
-def stream_item_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_item_views(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
     """Flatten each arriving product view, with its first item only, into the item-view table."""
     warehouse = Warehouse(spark, work_dir)
-    drain(analytics.start_item_views(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages")
+    drain(analytics.start_item_views(messages, warehouse, options))
     return warehouse.item_views.read()
 
 
 def stream_views_and_spend(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Feed the item-view table and the spend log from one stream of the topic.
 
@@ -132,7 +159,7 @@ def stream_views_and_spend(
     """
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    drain(analytics.start_analytics(messages, warehouse))
+    drain(analytics.start_analytics(messages, warehouse, options))
     views = warehouse.analytics_views.read()
     log = analytics.advance_spend_log(warehouse.analytics_spend)
     viewers = views.groupBy("user_id").agg(
@@ -149,7 +176,10 @@ def stream_views_and_spend(
 
 
 def run_three_consumers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Run raw landing, typed ingestion and analytics as independent consumers of the topic.
 
@@ -158,27 +188,39 @@ def run_three_consumers(
     """
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    _consume(messages, warehouse)
+    if options.every is not None:
+        supervise(*ingestion.start_consumers(messages, warehouse, options))
+    _catch_up(messages, warehouse)
     topic = read_table(spark, data_dir, "topic_messages", spread=False)
     return sink_counts(_checked_sinks(topic, warehouse))
 
 
 def collect_and_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Take the tag's requests all the way: publish them, then run the topic's three consumers.
 
     Returns the row count of the topic, of the refused requests and of each consumer's sinks.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_publishing(read_stream(spark, data_dir, "tag_posts"), warehouse))
-    _consume(warehouse.topic.stream(), warehouse)
+    posts, messages = read_stream(spark, data_dir, "tag_posts"), warehouse.topic.stream()
+    if options.every is not None:
+        supervise(
+            ingestion.start_publishing(posts, warehouse, options),
+            *ingestion.start_consumers(messages, warehouse, options),
+        )
+    drain(ingestion.start_publishing(posts, warehouse))
+    _catch_up(messages, warehouse)
     topic = warehouse.topic.read()
     collected = {"topic": topic, "refused_posts": warehouse.refused_posts.read()}
     return sink_counts(collected | _checked_sinks(topic, warehouse))
 
 
-def _consume(messages: DataFrame, warehouse: Warehouse) -> None:
+def _catch_up(messages: DataFrame, warehouse: Warehouse) -> None:
+    """Bring the three consumers to the end of the topic, where their sinks can be compared."""
     raw, typed, analysis = ingestion.start_consumers(messages, warehouse)
     try:
         drain(analysis)

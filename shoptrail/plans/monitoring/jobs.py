@@ -7,16 +7,19 @@ from shoptrail.operators.wire import valid_events
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import dashboards
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain
 
 
 def stream_message_throughput(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Monitor the topic's traffic: deliveries, bytes and rate in each minute."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages", spread=False)
-    drain(dashboards.start_minute_traffic(messages, warehouse))
+    drain(dashboards.start_minute_traffic(messages, warehouse, options))
     return warehouse.minute_traffic.read()
 
 

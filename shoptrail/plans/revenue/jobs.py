@@ -10,7 +10,7 @@ from shoptrail.operators import events, quality, spend
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import analytics, dashboards
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain
 
 
 def purchase_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,15 @@ def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_spend(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Log each user's cumulative spend after every tenth purchase that the topic delivers."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    drain(analytics.start_spend_log(messages, warehouse))
+    drain(analytics.start_spend_log(messages, warehouse, options))
     return analytics.advance_spend_log(warehouse.spend).drop("message_id")
 
 
@@ -45,17 +48,25 @@ def backfill_running_spend(
 
 
 def resume_running_spend(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Continue the spend log from the totals of the stored events, skipping messages they hold."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     history = read_table(spark, data_dir, "click_events")
-    drain(analytics.start_spend_log(messages, warehouse, history=history))
+    drain(analytics.start_spend_log(messages, warehouse, options, history=history))
     return analytics.advance_spend_log(warehouse.resumed_spend)
 
 
-def upsert_user_spend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def upsert_user_spend(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+) -> DataFrame:
     """Keep one row of current spend per user: loaded from stored events, updated from the topic.
 
     Each message counts once over both. `outcome` tells what the topic did to the user's row.
@@ -63,7 +74,7 @@ def upsert_user_spend(spark: SparkSession, data_dir: str, work_dir: str | None =
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     history = read_table(spark, data_dir, "click_events")
-    drain(analytics.start_current_spend(messages, history, warehouse))
+    drain(analytics.start_current_spend(messages, history, warehouse, options))
     return warehouse.current_spend.read().selectExpr(
         "* EXCEPT (streamed_count)",
         """CASE streamed_count WHEN 0 THEN 'unchanged' WHEN purchase_count THEN 'inserted'
@@ -72,24 +83,31 @@ def upsert_user_spend(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_revenue_per_minute(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep a dashboard table of each minute's purchases, which late ones correct."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
-    drain(dashboards.start_minute_revenue(messages, warehouse))
+    drain(dashboards.start_minute_revenue(messages, warehouse, options))
     return warehouse.minute_revenue.read()
 
 
 def stream_revenue_late_split(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Close each hour's revenue ten minutes after its end, and book later purchases as corrections.
 
     Returns each hour's on-time and late purchases and revenue.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(dashboards.start_hour_closing(read_stream(spark, data_dir, "topic_messages"), warehouse))
+    messages = read_stream(spark, data_dir, "topic_messages")
+    drain(dashboards.start_hour_closing(messages, warehouse, options))
     return dashboards.corrected_hours(warehouse)
 
 

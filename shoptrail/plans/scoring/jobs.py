@@ -38,44 +38,72 @@ from shoptrail.session import checkpointed
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import dashboards, detection, ingestion, retraining, serving
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain, supervise
 
 
 def ingest_and_score_clusters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trained: bool = False,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Store every pushed event, and flag each arriving purchase with the deployed cluster model."""
     warehouse = Warehouse(spark, work_dir)
-    return _ingest_and_score(data_dir, warehouse, _saved_clusters(data_dir, warehouse, trained))
+    registry = _saved_clusters(data_dir, warehouse, trained)
+    return _ingest_and_score(data_dir, warehouse, registry, options)
 
 
 def ingest_and_score_tree(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, trained: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trained: bool = False,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Store every pushed event, and flag each arriving purchase with the saved decision tree."""
     warehouse = Warehouse(spark, work_dir)
-    return _ingest_and_score(data_dir, warehouse, _saved_tree(data_dir, warehouse, trained))
+    registry = _saved_tree(data_dir, warehouse, trained)
+    return _ingest_and_score(data_dir, warehouse, registry, options)
 
 
 def ingest_train_and_serve(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Ingest the pushed events, train both detectors on them, and score the topic with one.
 
     The tree serves if it gets 95% of the held-out cluster labels right, and the clusters if not.
     Returns each purchase of the topic with its flag and the figures of the model that gave it, but
     nothing until two distinct purchases are stored. A rerun retrains only after new purchases.
+    While the streams are kept running, the job trains again only as long as it has no model.
     """
     warehouse = Warehouse(spark, work_dir)
-    drain(ingestion.start_push_ingestion(read_stream(spark, data_dir, "push_envelopes"), warehouse))
-    train_for_service(warehouse.pushed_events, warehouse)
-    drain(serving.start_serving(read_stream(spark, data_dir, "topic_messages"), warehouse))
-    serving.score_waiting(warehouse, Service(warehouse))
+    service = Service(warehouse)
+    deliveries = read_stream(spark, data_dir, "push_envelopes")
+    messages = read_stream(spark, data_dir, "topic_messages")
+    train = partial(train_for_service, warehouse.pushed_events, warehouse)
+    drain(ingestion.start_push_ingestion(deliveries, warehouse))
+    train()
+    if options.every is None:
+        drain(serving.start_serving(messages, warehouse))
+    else:
+        supervise(
+            ingestion.start_push_ingestion(deliveries, warehouse, options),
+            serving.start_serving(messages, warehouse, options),
+            meanwhile=lambda: service.current() or train(),
+        )
+    serving.score_waiting(warehouse, service)
     return warehouse.served_scores.read().drop("model_version")
 
 
 def retrain_while_scoring(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Score pushed purchases with both detectors, retrained weekly from the growing event table.
 
@@ -85,7 +113,7 @@ def retrain_while_scoring(
     warehouse = Warehouse(spark, work_dir)
     deliveries = read_stream(spark, data_dir, "push_envelopes")
     with retraining.Retrainer(read_stream(spark, data_dir, "click_events"), warehouse) as retrainer:
-        drain(retraining.start_retrained_scoring(deliveries, retrainer))
+        drain(retraining.start_retrained_scoring(deliveries, retrainer, options))
     for registry in retrainer.registries:
         ingestion.score_missed(warehouse, registry)
     clusters, tree = (
@@ -98,35 +126,44 @@ def retrain_while_scoring(
 
 
 def stream_score_by_model_version(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Score each purchase of the topic by the model that was in service when it was published."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     read_centroids = partial(_centroids, spark, data_dir)
-    drain(detection.start_versioned_scoring(messages, read_centroids, warehouse))
+    drain(detection.start_versioned_scoring(messages, read_centroids, warehouse, options))
     return warehouse.versioned_scores.read()
 
 
 def stream_anomaly_rate(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Watch each hour's share of flagged purchases, and its revenue with and without them."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     model = _deployed(spark, data_dir)
-    drain(dashboards.start_hour_anomalies(messages, model, warehouse))
+    drain(dashboards.start_hour_anomalies(messages, model, warehouse, options))
     return warehouse.hour_anomalies.read()
 
 
 def stream_centroid_updates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Let the deployed model follow the topic, moving daily while older purchases fade."""
     warehouse = Warehouse(spark, work_dir)
     messages = read_stream(spark, data_dir, "topic_messages")
     follower = Follower(_deployed(spark, data_dir))
-    drain(detection.start_centroid_following(messages, follower, warehouse))
+    drain(detection.start_centroid_following(messages, follower, warehouse, options))
     detection.advance_centroids(follower, warehouse)
     return warehouse.daily_centroids.read()
 
@@ -254,8 +291,10 @@ def _published(warehouse: Warehouse, name: str) -> ModelRegistry:
     return registry
 
 
-def _ingest_and_score(data_dir: str, warehouse: Warehouse, registry: ModelRegistry) -> DataFrame:
+def _ingest_and_score(
+    data_dir: str, warehouse: Warehouse, registry: ModelRegistry, options: StreamOptions
+) -> DataFrame:
     deliveries = read_stream(warehouse.spark, data_dir, "push_envelopes")
-    drain(ingestion.start_push_ingestion(deliveries, warehouse, score_with=[registry]))
+    drain(ingestion.start_push_ingestion(deliveries, warehouse, options, score_with=[registry]))
     ingestion.score_missed(warehouse, registry)
     return warehouse.delivery_scores(registry.name).read().drop("model_version")

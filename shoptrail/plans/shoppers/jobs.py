@@ -7,7 +7,7 @@ from shoptrail.operators.events import cart_lines
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import dashboards, journeys
-from shoptrail.streaming.consumer import drain
+from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain
 
 
 def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,29 +16,41 @@ def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Report the products that a user put in the cart and did not buy within an hour."""
     warehouse = Warehouse(spark, work_dir)
-    drain(journeys.start_abandoned_carts(read_stream(spark, data_dir, "click_events"), warehouse))
+    events = read_stream(spark, data_dir, "click_events")
+    drain(journeys.start_abandoned_carts(events, warehouse, options))
     return warehouse.abandoned_additions.read().drop("added_on")
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Group the event stream into visits per user and device, ended by over 30 idle minutes."""
     warehouse = Warehouse(spark, work_dir)
-    drain(journeys.start_sessions(read_stream(spark, data_dir, "click_events"), warehouse))
+    events = read_stream(spark, data_dir, "click_events")
+    drain(journeys.start_sessions(events, warehouse, options))
     return warehouse.sessions.read().drop("filed_under")
 
 
 def stream_trending_items(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Track the five most viewed products in one-hour windows that start every quarter hour."""
     warehouse = Warehouse(spark, work_dir)
-    drain(dashboards.start_trending_items(read_stream(spark, data_dir, "click_events"), warehouse))
+    events = read_stream(spark, data_dir, "click_events")
+    drain(dashboards.start_trending_items(events, warehouse, options))
     return warehouse.trending_items.read()
 
 

@@ -1,6 +1,7 @@
 """Starting stream consumers so that a stop at any moment neither loses nor repeats a row."""
 
 import threading
+import time
 import zlib
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MORE_THAN_ANY_PARTITIONS = 10_000_000
+_SUPERVISION_SECONDS = 1
 _STARTING = threading.Lock()
 
 
@@ -102,6 +104,23 @@ def drain(*consumers: StreamingQuery) -> None:
         raise failures[0]
 
 
+def supervise(*consumers: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> None:
+    """Let consumers run until one ends, then stop the others and raise its failure, if any.
+
+    So a failed consumer never goes unnoticed beside those that keep running. Until then,
+    `meanwhile` is called about every second.
+    """
+    try:
+        while all(consumer.isActive for consumer in consumers):
+            meanwhile()
+            time.sleep(_SUPERVISION_SECONDS)
+        ended = [consumer for consumer in consumers if not consumer.isActive]
+    finally:
+        for consumer in consumers:
+            consumer.stop()
+    drain(*ended)
+
+
 def first_deliveries(rows: DataFrame, options: StreamOptions) -> DataFrame:
     """Pass on the first delivery of each `message_id` of a stream. None is ever dropped as late."""
     # Streaming deduplication has no step before its shuffle, so without this one a flood of copies
