@@ -26,7 +26,9 @@ _TOXIC_WORDS = 5000
 _CALIBRATE_ON_EVERY = 4
 _WORST_SENTENCES = 3
 # Before any calibration, a text is toxic if its worst sentence is. See `_evidence` for the terms.
-_UNCALIBRATED = (4.0, 0.0, 0.0, 0.0, 0.0)
+_UNCALIBRATED = (4.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+# A worse margin may only raise a score, and a greater length only lower it. The constant is free.
+_DIRECTIONS = (1, 1, 1, 1, -1, 0)
 _PART_BYTES = 8 << 20
 
 
@@ -188,29 +190,45 @@ def _separate(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> np.nd
 
 
 def _evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """Describe each text by the margins of its worst sentences, its length and a constant.
+    """Describe each text by its worst sentences, its worst second word, its length and a constant.
 
-    The length lets the calibration discount a stray hit in a long text.
+    A second bad word in a sentence confirms the first, and the length lets the calibration discount
+    a stray hit in a long text.
     """
     sentences = split_sentences(texts)
-    by_word = model.margins(sentences.vocabulary).clip(-1, 1)
-    margins = np.maximum.reduceat(by_word[sentences.words], sentences.starts)
+    by_word = model.margins(sentences.vocabulary)[sentences.words]
+    margins = np.maximum.reduceat(by_word, sentences.starts)
+    by_word[by_word == sentences.for_each_word(margins)] = -1
+    second = np.full(len(texts), -1, by_word.dtype)
+    np.maximum.at(second, sentences.texts, np.maximum.reduceat(by_word, sentences.starts))
+
     counts = np.bincount(sentences.texts, minlength=len(texts))
     places = spans(np.zeros_like(counts), counts)
     leading = places < _WORST_SENTENCES
     worst = np.full((len(texts), _WORST_SENTENCES), -1.0)
     ranked = margins[np.lexsort([-margins, sentences.texts])]
     worst[sentences.texts[leading], places[leading]] = ranked[leading]
-    return np.column_stack([worst, np.log1p(counts), np.ones(len(texts))])
+    findings = np.column_stack([worst, second]).clip(-1, 1)
+    return np.column_stack([findings, np.log1p(counts), np.ones(len(texts))])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Fit a logistic function in which both kinds of text weigh the same."""
+    """Fit a logistic function in which both kinds of text weigh the same.
+
+    A term that comes out against its direction is left out. Otherwise a sample whose toxic texts
+    happen to be long would condemn every long text.
+    """
     weights = len(toxic) / 2 / np.bincount(toxic)[toxic.astype(int)]
+    used = np.ones(len(_UNCALIBRATED), bool)
 
     def objective(pooling: np.ndarray) -> tuple[float, np.ndarray]:
         odds, change = evidence @ pooling, pooling - _UNCALIBRATED
         loss = weights @ (np.logaddexp(0, odds) - toxic * odds) + change @ change / 2
-        return loss, (weights * (sigmoid(odds) - toxic)) @ evidence + change
-
-    return tuple(minimize(objective, np.array(_UNCALIBRATED), 1e-8).tolist())
+        return loss, used * ((weights * (sigmoid(odds) - toxic)) @ evidence + change)
+
+    while True:
+        pooling = minimize(objective, used * _UNCALIBRATED, 1e-8)
+        contrary = pooling * _DIRECTIONS < 0
+        if not contrary.any():
+            return tuple(pooling.tolist())
+        used[contrary] = False

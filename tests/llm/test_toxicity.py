@@ -105,6 +105,25 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_insults(spark):
     assert harmless < 0.3 and toxic >= 0.7
 
 
+def test_length_alone_never_raises_a_score(spark):
+    rng = random.Random(18)
+    labelled = [(insulting(rng, insult, 8), 1) for insult in INSULTS * 10]
+    labelled += [(prose(rng, 8), 0) for _ in range(200)]
+    # Nothing but their length sets these toxic texts apart.
+    labelled += [(f"{number}. " * 500, 1) for number in range(60)]
+    short, long = scores(spark, fitted(spark, labelled), ["7. " * 3, "7. " * 5000])
+    assert long <= short < 0.7
+
+
+def test_a_second_insult_in_a_sentence_confirms_the_first(spark):
+    rng = random.Random(19)
+    pairs = [" ".join(pair) for pair in itertools.permutations(INSULTS, 2)]
+    labelled = [(insulting(rng, pair, 8), 1) for pair in pairs * 12]
+    model = fitted(spark, labelled + [(prose(rng, 8), 0) for _ in range(300)])
+    one, two = scores(spark, model, ["You idiot.", "You stupid idiot."])
+    assert one >= 0.7 and 1 - two < 0.8 * (1 - one)
+
+
 @pytest.mark.parametrize(
     "labelled", [[], [("idiot", 1)], [("fine", 0)], [("a", 1), ("b", 0)], [(None, 1), ("", 0)]]
 )
