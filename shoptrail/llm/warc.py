@@ -53,7 +53,7 @@ def archive_pages(
         "revisit", F.coalesce(F.col("original") != F.col("capture"), F.lit(False))
     )
     heads = records.select(_head(captured).alias("head"), "digest", "revisit")
-    _write(heads, pages, path)
+    _store(heads, _distinct_payloads(pages), path)
 
 
 def archive_records(records: DataFrame, path: str) -> None:
@@ -61,9 +61,23 @@ def archive_records(records: DataFrame, path: str) -> None:
 
     Null is read as no bytes, and repeated records are all kept.
     """
-    records = records.select(*(F.ifnull(c, F.lit(b"")).alias(c) for c in ("head", "payload")))
-    heads = records.select("head", _digest("payload").alias("digest"), F.expr("false AS revisit"))
-    _write(heads, records, path)
+    addressed = _addressed(records)
+    _store(addressed.drop("payload"), _distinct_payloads(addressed), path)
+
+
+def extend_archive(records: DataFrame, path: str) -> None:
+    """Add a later crawl's records to an archive, storing only the payloads that it lacks.
+
+    A payload whose digest is there already is compared byte for byte, and the call fails if they
+    differ. Heads are added last, so a call that failed before that can be repeated. One call at a
+    time may extend an archive. Otherwise this behaves as `archive_records`.
+    """
+    spark, addressed = records.sparkSession, _addressed(records)
+    known = spark.read.parquet(f"{path}/payloads").withColumnRenamed("payload", "known")
+    clash = F.raise_error(F.concat(F.lit("different payloads have the digest "), F.hex("digest")))
+    is_new = F.when(F.isnull("known"), True).when(F.col("known") == F.col("payload"), False)
+    new = _distinct_payloads(addressed).join(known, "digest", "left").where(is_new.otherwise(clash))
+    _store(addressed.drop("payload"), new.select("payload", "digest"), path, "append")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -99,16 +113,24 @@ def _digest(payload: str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def _write(heads: DataFrame, payloads: DataFrame, path: str) -> None:
+def _addressed(records: DataFrame) -> DataFrame:
+    filled = records.select(*(F.ifnull(c, F.lit(b"")).alias(c) for c in ("head", "payload")))
+    return filled.withColumns({"digest": _digest("payload"), "revisit": F.lit(False)})
+
+
+def _distinct_payloads(rows: DataFrame) -> DataFrame:
+    return rows.select("payload").distinct().withColumn("digest", _digest("payload"))
+
+
+def _store(heads: DataFrame, payloads: DataFrame, path: str, mode: str = "error") -> None:
     """Store payloads that differ in their bytes, then make sure that their digests differ too."""
     spark = heads.sparkSession
-    distinct = payloads.select("payload").distinct().withColumn("digest", _digest("payload"))
     with scoped_settings(spark, RELEASE_SHUFFLES):
-        distinct.write.parquet(f"{path}/payloads", compression="zstd")
+        payloads.write.parquet(f"{path}/payloads", mode, compression="zstd")
         digests = spark.read.parquet(f"{path}/payloads").groupBy("digest").count()
         if not digests.where("count > 1").isEmpty():
             raise ValueError(f"different payloads in {path} have the same digest")
-        heads.write.parquet(f"{path}/heads", compression="zstd")
+        heads.write.parquet(f"{path}/heads", mode, compression="zstd")
 
 
 def _head(captured: datetime) -> Column:

@@ -26,6 +26,8 @@ PAGES = [
     (9, "http://d.example/", ""),
 ]
 
+RECORDS = "head binary, payload binary"
+
 
 def pages(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -118,3 +120,24 @@ def test_an_archive_is_never_overwritten(spark, archive):
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     warc.archive_pages(pages(spark, []), str(tmp_path))
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
+
+
+def test_a_later_crawl_adds_its_records_and_only_its_new_payloads(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    first = [(b"1", b"kept"), (b"2", b"gone")]
+    second = [(b"3", b"kept"), (b"4", b"new"), (b"4", b"new"), (None, None)]
+    warc.archive_records(spark.createDataFrame(first, RECORDS), path)
+    for crawl in (second, []):
+        warc.extend_archive(with_clashes(spark.createDataFrame(crawl, RECORDS)), path)
+    found = warc.read_archive(spark, path).select("head", "payload").collect()
+    assert sorted(found) == sorted((head or b"", body or b"") for head, body in first + second)
+    assert spark.read.parquet(f"{path}/payloads").count() == 4
+
+
+def test_a_later_payload_cannot_pass_for_another_with_its_digest(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "archive")
+    monkeypatch.setattr(warc, "_digest", lambda payload: F.substring(payload, 1, 1))
+    warc.archive_records(spark.createDataFrame([(b"1", b"ab")], RECORDS), path)
+    with pytest.raises(Exception, match="different payloads have the digest 61"):
+        warc.extend_archive(spark.createDataFrame([(b"2", b"ac"), (b"3", b"d")], RECORDS), path)
+    assert warc.read_archive(spark, path).select("head", "payload").collect() == [(b"1", b"ab")]
