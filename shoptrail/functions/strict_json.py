@@ -71,6 +71,16 @@ def tagged_sql(text: str) -> str:
     return _shallow_sql(f"""regexp_replace({text}, r'"({_STRING_REST})', '"_$1')""")
 
 
+def outline_sql(text: str) -> str:
+    """SQL for valid JSON with its keys, nesting and types, but zeros for what its values say.
+
+    Runs of 19 or more digits stay, so an integer fits 64 bits exactly if it did before.
+    """
+    kept = rf"""(?:"{_STRING_REST}[ \t\r\n]*+:|[^"0-9-]++|-?[0-9]{{19,}}+)*+"""
+    value = r"""(")(?:[^"\\]++|\\.)*+"|-?[0-9]++"""
+    return rf"regexp_replace({text}, r'\G({kept})(?:{value})', r'$1$2\0$2')"
+
+
 def string_sql(tagged: str) -> str:
     """SQL for the text of a tagged value that is a JSON string, else null."""
     return f"if(startswith({tagged}, '_'), substring({tagged}, 2), NULL)"

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.nested import typed_paths
-from shoptrail.functions.strict_json import from_json_sql, is_json_sql, tagged_sql
+from shoptrail.functions.strict_json import from_json_sql, is_json_sql, outline_sql, tagged_sql
 from shoptrail.operators.events import each_message_once
 from shoptrail.schemas import WIRE_EVENT
+from shoptrail.session import task_count
 
 _JSON_TYPE = """CASE coalesce(left(node.text, 1), 'n')
     WHEN '_' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
@@ -28,18 +29,19 @@ def path_tallies(messages: DataFrame, schema: StructType) -> DataFrame:
     Gives one row per `path` and `json_type`. `declared` tells whether `schema` has the path, and
     `all_integers` whether every value there is a 64-bit integer.
     """
-    # A message brings one row for each of its values, and one more for each distinct kind of them.
+    # An outline brings one row for each of its values, and one more for each distinct kind of them.
     once = "named_struct('kind', kind, 'value', 0, 'integer', true)"
     kinds = f"transform(array_distinct(found.kind), kind -> {once})"
     return (
-        messages.selectExpr("publish_time", f"{_described_values_sql('data')} AS found")
-        .selectExpr("publish_time", f"inline(concat(found, {kinds}))")
+        _outlines(messages)
+        .selectExpr("* EXCEPT (outline)", f"{_described_values_sql('outline')} AS found")
+        .selectExpr("* EXCEPT (found)", f"inline(concat(found, {kinds}))")
         .groupBy("kind")
         .agg(
-            F.sum("value").alias("occurrences"),
-            F.count_if(F.col("value") == 0).alias("messages"),
-            F.min("publish_time").alias("first_seen"),
-            F.max("publish_time").alias("last_seen"),
+            F.expr("sum(uses * value) AS occurrences"),
+            F.expr("sum(uses * (1 - value)) AS messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
             F.bool_and("integer").alias("all_integers"),
         )
         .selectExpr(
@@ -51,6 +53,20 @@ def path_tallies(messages: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _outlines(messages: DataFrame) -> DataFrame:
+    """Combine the objects that differ only in their values, so that each outline is walked once."""
+    return (
+        messages.where(is_json_sql("data", "{"))
+        .groupBy(F.expr(outline_sql("data")).alias("outline"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("publish_time").alias("first_seen"),
+            F.max("publish_time").alias("last_seen"),
+        )
+        .repartition(task_count(messages.sparkSession))
+    )
+
+
 def _described_values_sql(text: str) -> str:
     """SQL for the type and path, after a dot, of every value within a JSON object.
 
@@ -73,7 +89,7 @@ def _described_values_sql(text: str) -> str:
     brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '}}'), ']'))"
     runs = f"""aggregate(sequence(1, ceil(sqrt(({brackets}) / 3))), {walk(root, _NO_DESCRIPTIONS)},
         (outer_walk, turn) -> if(size(outer_walk.unopened) = 0, outer_walk, {steps}))"""
-    return f"if({is_json_sql(text, '{')}, {runs}.found, NULL)"
+    return f"{runs}.found"
 
 
 def _children_sql(parent: str) -> str:

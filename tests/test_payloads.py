@@ -118,3 +118,24 @@ def test_the_census_reaches_every_depth_and_counts_the_last_of_a_repeated_key(sp
     assert found[".", "number"] == (1, 1, clock(), clock(), True, False)
     assert (".".join("d" * 40), "boolean") in found
     assert len(found) == 7 + 40
+
+
+def test_payloads_that_differ_only_in_values_are_all_counted_with_their_types(spark):
+    template = r'{"a1" : "%s\": 7\\", "k\"2": [%s], "n": %s, "f": %s, "": {"3": null}}'
+    payloads = [
+        template % ("x", -5, 2**63 - 1, "1.5e-3"),
+        template % ("yy 12", 123456, 2**63 - 1, "-20.25e-10"),
+        template % ("", -(2**63), 2**63, "1E+2"),
+        template % ("", "007", 1, "1.0"),
+    ]
+    census = field_census(frame(spark, messages(payloads), MESSAGE))
+    found = census.select("path", "json_type", "occurrences", "messages", "all_integers")
+    assert sorted(found.collect()) == [
+        ("", "object", 3, 3, False),
+        (".3", "null", 3, 3, False),
+        ("a1", "string", 3, 3, False),
+        ("f", "number", 3, 3, False),
+        ('k"2', "array", 3, 3, False),
+        ('k"2[]', "number", 3, 3, True),
+        ("n", "number", 3, 3, False),
+    ]
