@@ -1,21 +1,39 @@
-"""Exact edit distance up to a limit, in time linear in the texts (Landau and Vishkin, 1989)."""
+"""Exact edit distance up to a limit, along a band of diagonals (Landau and Vishkin, 1989)."""
+
+import numpy as np
+
+from shoptrail.llm.grams import least_edits
+
+_GRAM_SIZE = 7
+_FEW_SHIFTS = 4
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
     """Count the code points to insert, delete or replace; None if that takes more than `limit`."""
     goal = len(second) - len(first)
-    if abs(goal) > limit:
+    if abs(goal) > limit or least_edits(first, second, _GRAM_SIZE) > limit:
         return None
+    ours, theirs = (
+        np.append(np.frombuffer(text.encode("utf-32-le"), np.int32), np.int32(end))
+        for text, end in ((first, -1), (second, -2))
+    )
     # For each shift of the second text against the first, how far so many edits get in the first.
-    reached = {0: -1}
+    shifts, zero = np.arange(-limit - 1, limit + 2), limit + 1
+    reached, ends = np.full(len(shifts), -1), np.minimum(len(first), len(second) - shifts)
     for edits in range(limit + 1):
-        before, reached = reached, {}
-        for shift in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
-            place = max(
-                before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0)
-            )
-            reached[shift] = _slide(first, second, place, shift)
-        if reached.get(goal) == len(first):
+        # Only shifts from which the remaining edits can lead to the goal matter.
+        low = zero + max(-edits, -len(first), goal - limit + edits)
+        high = zero + min(edits, len(second), goal + limit - edits) + 1
+        places = np.maximum(reached[low:high], reached[low + 1 : high + 1]) + 1
+        places = np.minimum(np.maximum(places, reached[low - 1 : high - 1]), ends[low:high])
+        reached[low:high] = places
+        moving = low + (ours[places] == theirs[places + shifts[low:high]]).nonzero()[0]
+        while len(moving) > _FEW_SHIFTS:
+            reached[moving] = places = reached[moving] + 1
+            moving = moving[ours[places] == theirs[places + shifts[moving]]]
+        for one in moving.tolist():
+            reached[one] = _slide(first, second, int(reached[one]) + 1, one - zero)
+        if reached[zero + goal] == len(first):
             return edits
     return None
 

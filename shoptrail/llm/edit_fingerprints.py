@@ -30,12 +30,12 @@ _LETTER_BINS = 64
 
 @dataclass(frozen=True)
 class EditSearch:
-    """Near texts differ by `max_edits` edits at most, and by `max_share` of the longer at most.
+    """Near texts differ by edits to `max_share` of the longer at most, and `max_edits` if set.
 
     More walks and bands find more of them, and larger bands give fewer false candidates.
     """
 
-    max_edits: int = 16
+    max_edits: int | None = None
     max_share: float = 0.05
     walks: int = 2
     bands_per_walk: int = 12
@@ -46,10 +46,13 @@ class EditSearch:
         """Draw the walks and bands, which are the same wherever this is called."""
         return EditEmbedding(self.walks, self.bands_per_walk, self.band_size, self.seed)
 
+    def allowed(self, longer: np.ndarray | int) -> np.ndarray:
+        """Give the most edits between near texts, for each length of the longer one."""
+        return np.multiply(self.max_share, longer).astype(np.int64).clip(0, self.max_edits)
+
     def verify(self, first: str, second: str) -> int | None:
         """Give the edit distance of near texts, and None for others."""
-        allowed = int(self.max_share * max(len(first), len(second)))
-        return edit_distance(first, second, min(self.max_edits, allowed))
+        return edit_distance(first, second, int(self.allowed(max(len(first), len(second)))))
 
 
 def compare_texts(
@@ -168,13 +171,14 @@ def _links_in(tile: pa.Table, first: int, second: int, search: EditSearch) -> It
     bands = flattened(tile["bands"].combine_chunks())[0].reshape(len(tile), -1)
     binned = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_BINS for text in texts)
     letters = np.array([np.bincount(bins, minlength=_LETTER_BINS) for bins in binned])
-    groups = tile["clique"].to_numpy().copy()
+    groups, lengths = tile["clique"].to_numpy().copy(), letters.sum(axis=1)
     for one in np.flatnonzero(blocks == first):
         # An edit takes away one letter at most, and adds one at most.
         surplus = letters - letters[one]
         least_edits = np.maximum(surplus.clip(min=0).sum(axis=1), -surplus.clip(max=0).sum(axis=1))
         due = (blocks == second) & ((first != second) | (nodes > nodes[one]))
-        candidates = due & (bands == bands[one]).any(axis=1) & (least_edits <= search.max_edits)
+        allowed = search.allowed(np.maximum(lengths, lengths[one]))
+        candidates = due & (bands == bands[one]).any(axis=1) & (least_edits <= allowed)
         for other in np.flatnonzero(candidates):
             if groups[other] != groups[one] and search.verify(texts[one], texts[other]) is not None:
                 groups[groups == groups[other]] = groups[one]

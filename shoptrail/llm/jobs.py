@@ -93,7 +93,7 @@ def archive_web_pages(spark: SparkSession, data_dir: str, archive: str | None =
 
 
 def group_by_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents that are linked by 16 edits at most, found through their fingerprints."""
+    """Group documents that are linked by edits to 5% of their length at most."""
     return edit_distance_groups(read_corpus(spark, data_dir, "documents"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.edit_distance import edit_distance
 from shoptrail.llm.edit_fingerprints import EditSearch, compare_texts, edit_distance_groups
-from tests.llm.corpus import documents, least_ids, odd_rows, prose
+from tests.llm.corpus import WORDS, documents, least_ids, odd_rows, prose
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -19,6 +19,14 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return text
 
 
+def reworded(rng: random.Random, text: str, share: float) -> str:
+    # The damage to the text is made up for the test.
+    words = text.split(" ")
+    for at in rng.sample(range(len(words)), int(share * len(words))):
+        words[at] = rng.choice(WORDS)
+    return " ".join(words)
+
+
 @settings(max_examples=1000)
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 12))
 def test_the_limited_edit_distance_equals_the_full_table(first, second, limit):
@@ -97,6 +105,20 @@ def test_near_copies_are_grouped_and_other_texts_are_not(spark):
     assert groups[9003] == 9002
 
 
+def test_the_allowed_edits_grow_with_the_length(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 900) for _ in range(6)]
+    copies = [reworded(rng, *one) for one in zip(texts, (0.2, 0.01, 0.02, 0.03, 0.05, 0.1))]
+    pairs = spark.createDataFrame(zip(texts, copies), "text string, copy string")
+    exact = [edits for (edits,) in pairs.select(F.levenshtein("text", "copy")).collect()]
+    assert min(exact) > 30
+    assert list(map(EditSearch().verify, texts, copies)) == [None, *exact[1:5], None]
+
+    docs = documents(spark, enumerate(texts + copies))
+    found = edit_distance_groups(docs, EditSearch(bands_per_walk=1, band_size=0)).sort("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(6), 6, 1, 2, 3, 4, 11]
+
+
 def test_empty_tables(spark):
     assert compare_texts(documents(spark, [])).collect() == []
     assert edit_distance_groups(documents(spark, [])).collect() == []
