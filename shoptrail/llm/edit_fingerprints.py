@@ -1,7 +1,8 @@
 """Fingerprints that follow edit distance, and the near duplicates that their bands lead to.
 
 Texts that share a band of sampled fingerprint symbols are candidates, and a candidate is verified
-by its exact edit distance (Zhang and Zhang, "EmbedJoin", 2017).
+by its exact edit distance (Zhang and Zhang, "EmbedJoin", 2017). Walks fall out of step when edits
+are many, so bands of min-hashed grams give candidates too; their recall holds at any length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,17 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shoptrail.llm.arrays import flattened, nested
-from shoptrail.llm.components import LINKS, with_component_ids, with_roots
+from shoptrail.llm.arrays import flattened, nested, owners_of
+from shoptrail.llm.components import LINKS, least_reachable, with_component_ids, with_roots
 from shoptrail.llm.edit_distance import edit_distance
 from shoptrail.llm.edit_embedding import EditEmbedding
+from shoptrail.llm.grams import GramSketcher
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import map_texts, whole_text
 from shoptrail.llm.tiles import in_tiles, tile_plan
 from shoptrail.operators.skew import join_lookup
 
 _COMPARISON = pa.struct({"fingerprint": pa.binary(), "likeness": pa.float64(), "edits": pa.int32()})
+_SUMMARY = pa.struct({"bands": pa.list_(pa.int64()), "sketch": pa.binary()})
+_SUMMARY_SQL = "struct<bands: array<long>, sketch: binary>"
 _PART_BYTES = 32 << 20
+_SKETCHES_PER_BLOCK = 1024
 _TEXTS_PER_BLOCK = 128
 _LETTER_BINS = 64
 
@@ -32,7 +37,8 @@ _LETTER_BINS = 64
 class EditSearch:
     """Near texts differ by edits to `max_share` of the longer at most, and `max_edits` if set.
 
-    More walks and bands find more of them, and larger bands give fewer false candidates.
+    A search finds each such pair with a chance of `recall` at least, from which the number of gram
+    bands follows. The bands of the walks add to that chance, most where the edits are few.
     """
 
     max_edits: int | None = None
@@ -41,11 +47,16 @@ class EditSearch:
     bands_per_walk: int = 12
     band_size: int = 12
     seed: int = 0
+    recall: float = 0.999
 
     def embedding(self) -> EditEmbedding:
         """Draw the walks and bands, which are the same wherever this is called."""
         return EditEmbedding(self.walks, self.bands_per_walk, self.band_size, self.seed)
 
+    def sketcher(self) -> GramSketcher:
+        """Draw the min-hashes, which are the same wherever this is called."""
+        return GramSketcher(self.max_share, self.recall, self.seed)
+
     def allowed(self, longer: np.ndarray | int) -> np.ndarray:
         """Give the most edits between near texts, for each length of the longer one."""
         return np.multiply(self.max_share, longer).astype(np.int64).clip(0, self.max_edits)
@@ -61,7 +72,7 @@ def compare_texts(
     """Add the `fingerprint` of each whole `text`, and compare it with the texts in other columns.
 
     A column `x` gives `x_fingerprint`, the fingerprints' likeness from 0 to 1 as `near_x`, and
-    `x_edits`: the verified edit distance if the two share a band and are near, or else null.
+    `x_edits`: the edit distance if the two are near, or else null. Every pair is verified.
 
     A null text is an empty one. Equal texts have equal fingerprints and a likeness of 1. Other
     columns pass through, unless the result needs their name, and an empty table gives no rows.
@@ -76,8 +87,7 @@ def compare_texts(
             compared.append((first, 1.0, 0))
             for other in rest:
                 second = fingerprints[other]
-                candidate = (embedding.bands(first) == embedding.bands(second)).any()
-                edits = search.verify(own, other) if candidate else None
+                edits = search.verify(own, other)
                 compared.append((second, embedding.likeness(first, second), edits))
         return nested(pa.array(compared, _COMPARISON), np.full(len(lists), width))
 
@@ -94,33 +104,39 @@ def compare_texts(
 def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=4)) -> DataFrame:
     """Give each row's `doc_id` the least id that it reaches by verified links, `component_id`.
 
-    Equal texts enter the search once. The texts of a band are first verified against one of them,
-    which settles a group of near copies in linear time. Candidates that are then still in different
-    groups are verified within tiles, so none that could join two groups is skipped.
+    Equal texts enter the search once. A text is first verified against those that lead several of
+    its bands, which settles a group of near copies in linear time. Texts of a band that are then
+    still in different groups are compared by length and sketch, and verified within tiles.
 
     A null text is an empty one. Every row gives one row, repeated or not. A null id names no
     component. Other columns are ignored, and an empty table gives no rows.
     """
 
-    def bands_of(texts: pa.Array) -> pa.Array:
-        embedding, texts = search.embedding(), texts.to_pylist()
-        fingerprints = embedding.fingerprints(texts)
-        return pa.array([embedding.bands(fingerprints[text]) for text in texts])
+    def summarize(texts: pa.Array) -> pa.Array:
+        embedding, sketcher, texts = search.embedding(), search.sketcher(), texts.to_pylist()
+        fingerprints, bands, sketches = embedding.fingerprints(texts), [], []
+        for text in texts:
+            gram_bands, sketch = sketcher.sketch(text)
+            bands.append(np.append(embedding.bands(fingerprints[text]), gram_bands))
+            sketches.append(sketch)
+        columns = map(pa.array, (bands, sketches), (field.type for field in _SUMMARY))
+        return pa.StructArray.from_arrays(list(columns), fields=list(_SUMMARY))
 
     rows = docs.select("doc_id", whole_text("text").alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     nodes = stored(
         rows.groupBy("text")
         .agg(F.min("doc_id").alias("least_id"), digest)
-        .withColumn("bands", map_texts("text", bands_of, "array<long>", _PART_BYTES))
+        .withColumn("summary", map_texts("text", summarize, _SUMMARY_SQL, _PART_BYTES))
+        .select("text", "least_id", "digest", "summary.*", F.length("text").alias("length"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = nodes.select("node", F.explode("bands").alias("band"))
     pivots = entries.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("texts"))
-    shared = stored(join_lookup(entries, pivots.where("texts > 1"), ["band"], "inner"))
-    shared = shared.where("node > low")
-    links = _verified(shared.selectExpr("node AS high", "low").distinct(), nodes, search)
-    links = links.union(_search_cells(_unsettled(shared, links), nodes, search))
+    shared = stored(join_lookup(entries, stored(pivots.where("texts > 1")), ["band"], "inner"))
+    led = shared.where("node > low").groupBy(F.col("node").alias("high"), "low").count()
+    links = _verified(led.where("count > 1").drop("count"), nodes, search)
+    links = links.union(_search_cells(_unsettled(shared, links, nodes, search), nodes, search))
 
     groups = with_component_ids(nodes.select("node", "least_id", "digest"), links)
     return join_lookup(rows.select("doc_id", digest), groups, ["digest"]).drop("digest", "node")
@@ -137,16 +153,28 @@ def _verified(pairs: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFra
     return stored(pairs.where(near).select("high", "low"))
 
 
-def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """List the nodes of bands that hold several groups, each group as a `clique`.
+def _unsettled(
+    shared: DataFrame, links: DataFrame, nodes: DataFrame, search: EditSearch
+) -> DataFrame:
+    """List the nodes that resemble one of another group in a band, each group as a `clique`.
 
-    Groups that such bands connect form a `cell`, so a text travels once and not once per band.
+    Groups that such nodes connect form a `cell`, so a text travels once and not once per band.
+    Unrelated texts that share a band by chance stay out, or they would join all cells into one.
     """
-    members = with_roots(shared.select("node", "band"), links)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_contacts_in(tiles, search) for tiles in batches if len(tiles))
+
+    members = stored(with_roots(shared.select("node", "band"), links))
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("last"))
+    members = join_lookup(members, mixed.where("low < last"), ["band"], "inner")
+    members = stored(members.selectExpr("node", "root AS clique", "band AS cell"))
+    sketches = join_lookup(members, nodes.select("node", "length", "sketch"), ["node"], "inner")
+    member = F.struct("length", "node", "clique", "block", "sketch")
     contacts = stored(
-        join_lookup(members, mixed.where("low < last"), ["band"], "inner")
-        .selectExpr("node AS member", "root AS high", "low")
+        in_tiles(sketches, tile_plan(members, _SKETCHES_PER_BLOCK))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .mapInArrow(compare, f"member long, {LINKS}")
         .distinct()
     )
     grouped = contacts.selectExpr("member", "high AS node").distinct()
@@ -154,13 +182,49 @@ def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
     return stored(cells.selectExpr("member AS node", "node AS clique", "root AS cell"))
 
 
+def _contacts_in(tiles: pa.RecordBatch, search: EditSearch) -> pa.RecordBatch:
+    """Give each member that resembles one of another group its group, and the least it reaches.
+
+    A tile's members come shortest first, and each meets the later ones until they are too long.
+    """
+    sketcher, members = search.sketcher(), tiles["members"].flatten()
+    lengths, nodes, cliques, blocks = (
+        members.field(name).to_numpy() for name in ("length", "node", "clique", "block")
+    )
+    sketches, shortest = _sketch_rows(members.field("sketch")), lengths - search.allowed(lengths)
+    owners = owners_of(tiles["members"].value_lengths().to_numpy())
+    one_block = (tiles["first"].to_numpy() == tiles["second"].to_numpy())[owners]
+    names, groups = np.unique(cliques, return_inverse=True)
+    touched, left, offset = np.zeros(len(nodes), bool), np.arange(len(nodes)), 0
+    while len(left):
+        offset += 1
+        left = left[left + offset < len(nodes)]
+        right = left + offset
+        left = left[(owners[left] == owners[right]) & (lengths[left] >= shortest[right])]
+        right = left + offset
+        due = (cliques[left] != cliques[right]) & (
+            one_block[left] | (blocks[left] != blocks[right])
+        )
+        known = (groups[left] == groups[right]) & touched[left] & touched[right]
+        ones = left[due & ~known]
+        ones = ones[sketcher.alike(sketches[ones], sketches[ones + offset])]
+        if len(ones):
+            touched[ones] = touched[ones + offset] = True
+            groups = least_reachable(len(names), groups[ones], groups[ones + offset])[groups]
+    return pa.record_batch({"member": nodes, "high": cliques, "low": names[groups]}).filter(touched)
+
+
+def _sketch_rows(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+
+
 def _search_cells(members: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFrame:
     def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         links = list(_links_in(tile.sort_by("node"), key[1].as_py(), key[2].as_py(), search))
         low, high = np.sort(np.array(links, np.int64).reshape(-1, 2)).T
         return pa.table({"high": high, "low": low})
 
-    texts = members.join(nodes.select("node", "text", "bands"), "node")
+    texts = members.join(nodes.select("node", "text", "bands", "sketch"), "node")
     tiles = in_tiles(texts, tile_plan(members, _TEXTS_PER_BLOCK))
     return stored(tiles.applyInArrow(search_tile, LINKS))
 
@@ -169,6 +233,7 @@ def _links_in(tile: pa.Table, first: int, second: int, search: EditSearch) -> It
     """Verify the candidates between two blocks, as long as they are in different groups."""
     texts, nodes, blocks = tile["text"].to_pylist(), np.array(tile["node"]), np.array(tile["block"])
     bands = flattened(tile["bands"].combine_chunks())[0].reshape(len(tile), -1)
+    sketcher, sketches = search.sketcher(), _sketch_rows(tile["sketch"])
     binned = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_BINS for text in texts)
     letters = np.array([np.bincount(bins, minlength=_LETTER_BINS) for bins in binned])
     groups, lengths = tile["clique"].to_numpy().copy(), letters.sum(axis=1)
@@ -179,7 +244,7 @@ def _links_in(tile: pa.Table, first: int, second: int, search: EditSearch) -> It
         due = (blocks == second) & ((first != second) | (nodes > nodes[one]))
         allowed = search.allowed(np.maximum(lengths, lengths[one]))
         candidates = due & (bands == bands[one]).any(axis=1) & (least_edits <= allowed)
-        for other in np.flatnonzero(candidates):
+        for other in np.flatnonzero(candidates & sketcher.alike(sketches, sketches[one])):
             if groups[other] != groups[one] and search.verify(texts[one], texts[other]) is not None:
                 groups[groups == groups[other]] = groups[one]
                 yield nodes[[one, other]]

@@ -1,10 +1,57 @@
 """The runs of a few characters in a text, its grams. One edit spoils only those that touch it."""
 
+import math
+
 import numpy as np
 
 from shoptrail.llm.arrays import scrambled
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_SPOILED_SHARE = 0.4
+_LONGEST_GRAM = 16
+_BAND_SIZE = 3
+_CELLS_PER_BLOCK = 1 << 19
+
+
+class GramSketcher:
+    """Min-hashes of grams, as many as it takes to find texts `share` apart with that `recall`.
+
+    Wherever the edits lie, and at any length, they spoil `size * share` of the grams at most. That
+    bounds the chance that a min-hash agrees. Half of the tolerated misses are left to the bands,
+    and half to the comparison of whole sketches.
+    """
+
+    def __init__(self, share: float, recall: float, seed: int) -> None:
+        if not (0 <= share < 1 and 0 < recall < 1):
+            raise ValueError("the share of edits and the recall must lie between 0 and 1")
+        share, missed = max(share, _SPOILED_SHARE / _LONGEST_GRAM), (1 - recall) / 2
+        self._size = max(1, round(_SPOILED_SHARE / share))
+        agrees = (1 - self._size * share) / (1 + self._size * share)
+        hashes = _BAND_SIZE * math.ceil(math.log(missed) / math.log1p(-(agrees**_BAND_SIZE)))
+
+        chances = np.ones(1)
+        for _ in range(hashes):
+            chances = np.convolve(chances, [1 - agrees, agrees])
+        self._least_agreeing = np.searchsorted(chances.cumsum(), missed)
+
+        random = np.random.default_rng(seed)
+        self._factors = random.integers(1 << 32, size=(hashes, 1), dtype=np.uint32) | 1
+        self._salts = random.integers(1 << 63, size=hashes, dtype=np.uint64)
+
+    def sketch(self, text: str) -> tuple[np.ndarray, bytes]:
+        """Give the hashes of a text's bands, and its sketch: a byte of each min-hash."""
+        grams = gram_hashes(text, self._size).astype(np.uint32) | 1
+        least = np.full(len(self._salts), (1 << 32) - 1, np.uint32)
+        width = _CELLS_PER_BLOCK // len(least) + 1
+        for start in range(0, len(grams), width):
+            least = np.minimum(least, (self._factors * grams[start : start + width]).min(axis=1))
+        hashes = scrambled(self._salts + least)
+        bands = hashes.reshape(-1, _BAND_SIZE).sum(axis=1).view(np.int64)
+        return bands, hashes.astype(np.uint8).tobytes()
+
+    def alike(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Tell for rows of sketch bytes whether enough of them agree for the texts to be near."""
+        return np.count_nonzero(ours == theirs, axis=-1) >= self._least_agreeing
 
 
 def gram_hashes(text: str, size: int) -> np.ndarray:

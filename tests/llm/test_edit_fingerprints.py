@@ -1,6 +1,7 @@
 """The edit embedding against a walk taken step by step, and its groups against all pairs."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -119,6 +120,39 @@ def test_the_allowed_edits_grow_with_the_length(spark):
     assert [row.component_id for row in found.collect()] == [*range(6), 6, 1, 2, 3, 4, 11]
 
 
+def test_copies_at_the_largest_share_of_edits_are_found_at_every_length(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.edit_fingerprints._SKETCHES_PER_BLOCK", 2)
+    rng = random.Random(16)
+    texts = [prose(rng, words) for words in (4, 15, 80, 500, 3000) for _ in range(12)]
+    texts += ["x" * 2000, "ha " * 700]
+    # The damage is made up for the test: edits at random, or evenly spaced to spoil most grams.
+    copies = [
+        edited(rng, text, len(text) // 20) if number % 2 else re.sub("(.{19}).", r"\1#", text)
+        for number, text in enumerate(texts)
+    ]
+    found = edit_distance_groups(documents(spark, enumerate(texts + copies))).sort("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(len(texts))] * 2
+
+    pairs = spark.createDataFrame(zip(texts, copies), "text string, copy string")
+    assert compare_texts(pairs, ["copy"]).where("copy_edits IS NULL").count() == 0
+
+
+def test_crowded_bands_give_the_groups_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.edit_fingerprints._SKETCHES_PER_BLOCK", 8)
+    rng = random.Random(17)
+    passage = prose(rng, 20)
+    texts = [passage + prose(rng, 20) for _ in range(10)]
+    for _ in range(110):
+        texts.append(edited(rng, rng.choice(texts), rng.randint(8, 18)))
+    docs = documents(spark, enumerate(texts))
+    pairs = docs.selectExpr("doc_id AS a", "text AS own").crossJoin(docs)
+    near = pairs.where("20 * levenshtein(own, text) <= greatest(length(own), length(text))")
+    expected = least_ids(range(len(texts)), near.select("a", "doc_id").collect())
+
+    found = edit_distance_groups(docs).sort("doc_id")
+    assert [row.component_id for row in found.collect()] == expected
+
+
 def test_empty_tables(spark):
     assert compare_texts(documents(spark, [])).collect() == []
     assert edit_distance_groups(documents(spark, [])).collect() == []
