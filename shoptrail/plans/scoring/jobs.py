@@ -107,7 +107,8 @@ def retrain_while_scoring(
 ) -> DataFrame:
     """Score pushed purchases with both detectors, retrained weekly from the growing event table.
 
-    Scoring does not wait for retraining, but the job ends only once the new models are published.
+    In a catch-up, each week is scored by models that learned from the weeks before it, while a
+    running stream never waits for retraining. The job ends once the last models are published.
     Returns each scored delivery with both flags and the versions of the models that gave them.
     """
     warehouse = Warehouse(spark, work_dir)

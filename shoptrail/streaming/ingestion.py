@@ -21,6 +21,7 @@ from shoptrail.streaming.consumer import (
     start_appending,
     start_batches,
 )
+from shoptrail.streaming.periods import labeled_parts
 
 
 def start_publishing(
@@ -106,7 +107,8 @@ def start_push_ingestion(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        store_and_score(batch, warehouse, score_with, label)
+        for part_label, part in labeled_parts(batch, label, warehouse).items():
+            store_and_score(part, warehouse, score_with, part_label)
 
     parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
     return start_batches(parsed, store, warehouse, "push_ingestion", options)

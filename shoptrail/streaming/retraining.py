@@ -1,7 +1,7 @@
 """Retraining both detectors beside the stream that scores with them."""
 
 import logging
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from shoptrail.session import small_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.consumer import CATCH_UP, StreamOptions, drain, start_batches
 from shoptrail.streaming.ingestion import store_and_score
+from shoptrail.streaming.periods import labeled_parts
 
 _LOG = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class Retrainer:
     def __init__(self, history: DataFrame, warehouse: Warehouse, every: timedelta = 7 * DAY):
         self.warehouse = warehouse
         self.registries = [ModelRegistry(warehouse, name) for name in (CLUSTERS, TREE)]
-        self._history, self._every = history, every
+        self._history, self.every = history, every
         self._requests = warehouse.checkpoint("training_periods")
         self._thread = ThreadPoolExecutor(1)
         self._last_run: Future | None = None
@@ -55,11 +56,15 @@ class Retrainer:
 
     def notice(self, deliveries: DataFrame) -> None:
         """Ask for a run if the deliveries reach into a new period, and do not wait for it."""
-        (period,) = deliveries.agg(F.max(period_number("received_at", self._every))).first()
+        (period,) = deliveries.agg(F.max(period_number("received_at", self.every))).first()
         if period is not None:
             (self._requests / str(period)).create()
             self._last_run = self._thread.submit(self._train_if_owed)
 
+    def settle(self) -> None:
+        """Wait until the runs asked for have ended, well or not."""
+        wait([self._last_run])
+
     def _train_if_owed(self) -> None:
         period = max(self._requests.names(), key=int, default=None)
         if period is None or self.warehouse.training_runs.has_write(period):
@@ -88,14 +93,21 @@ def start_retrained_scoring(
 ) -> StreamingQuery:
     """Store pushed events and score them with the detectors in service, while those are retrained.
 
-    The schedule follows `received_at`, and a new model scores from the first batch after it is
-    published. This consumer shares its progress with `start_push_ingestion`, so either can take
-    over from the other.
+    The schedule follows `received_at`: a batch is worked off period by period, with a run asked for
+    after each. A stream that keeps running never waits, and uses a model once it is published. A
+    catch-up would outrun every run, so there a batch's next period waits for the new models.
+
+    This consumer shares its progress with `start_push_ingestion`, so either can take over from the
+    other.
     """
 
     def handle(batch: DataFrame, label: str) -> None:
-        store_and_score(batch, retrainer.warehouse, retrainer.registries, label)
-        retrainer.notice(batch)
+        parts = labeled_parts(batch, label, retrainer.warehouse, retrainer.every)
+        for place, (part_label, part) in enumerate(parts.items()):
+            if place and options.every is None:
+                retrainer.settle()
+            store_and_score(part, retrainer.warehouse, retrainer.registries, part_label)
+            retrainer.notice(part)
 
     parsed = drop_accepted_input(parse_deliveries(deliveries), "envelope")
     return start_batches(parsed, handle, retrainer.warehouse, "push_ingestion", options)

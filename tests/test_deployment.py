@@ -115,6 +115,41 @@ def test_retraining_learns_from_pushed_events_and_is_not_repeated_after_a_stop(
     assert sorted(run.purchases for run in runs) == [100, 131, 132]
 
 
+def test_each_week_of_a_backlog_is_scored_by_the_models_of_the_week_before(
+    spark, data, work_dir, warehouse
+):
+    backlog = pushed_purchases([1e3], 2000, days=7) + pushed_purchases([1e3] + [1e6] * 30, 1000)
+    backlog[-1]["received_at"] = None
+    history = stored([purchase(10.0)] * 80 + [purchase(1e3)] * 20)
+    data.add(click_events=history, push_envelopes=backlog)
+    scores = scoring.retrain_while_scoring(spark, data.path, work_dir)
+    flags = ["delivery_id", "cluster_version", "cluster_anomaly", "tree_version", "tree_anomaly"]
+    assert scores.count() == 32
+    assert sorted(scores.where("value = 1000").select(*flags).collect()) == [
+        (1000, 1, True, 1, True),
+        (2000, 2, False, 2, False),
+    ]
+    runs = warehouse.training_runs.read().collect()
+    assert sorted(run.purchases for run in runs) == [100, 131, 132]
+
+
+def test_plain_ingestion_finishes_a_backlog_that_stopped_between_weeks(
+    spark, data, warehouse, monkeypatch
+):
+    def stop(*arguments):
+        raise RuntimeError("stopped between weeks")
+
+    data.add(push_envelopes=pushed_purchases([1.0], 1) + pushed_purchases([2.0], 2, days=7))
+    pushed = read_stream(spark, data.path, "push_envelopes")
+    retrainer = retraining.Retrainer(read_stream(spark, data.path, "click_events"), warehouse)
+    monkeypatch.setattr(retrainer, "notice", stop)
+    with pytest.raises(Exception, match="stopped between weeks"):
+        retraining.start_retrained_scoring(pushed, retrainer).awaitTermination()
+    assert warehouse.pushed_events.read().count() == 1
+    start_push_ingestion(pushed, warehouse).awaitTermination()
+    assert sorted(row.message_id for row in warehouse.pushed_events.read().collect()) == [1, 2]
+
+
 def test_deliveries_are_scored_during_training_and_a_failed_run_is_not_recorded(
     spark, data, warehouse, monkeypatch
 ):
