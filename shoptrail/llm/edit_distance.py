@@ -6,6 +6,7 @@ from shoptrail.llm.grams import least_edits
 
 _GRAM_SIZE = 7
 _FEW_SHIFTS = 4
+_ANCHOR_SIZE = 8
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
@@ -38,6 +39,30 @@ def edit_distance(first: str, second: str, limit: int) -> int | None:
     return None
 
 
+def most_edits(first: str, second: str, limit: int) -> int | None:
+    """Bound the edit distance from above in one pass; None if that bound is over `limit`.
+
+    At each difference, all is rewritten up to the nearest place where the texts agree again.
+    """
+    place = shift = edits = 0
+    while True:
+        place = _slide(first, second, place, shift)
+        rest, reach = max(len(first), len(second) - shift) - place, limit - edits
+        if rest <= reach:
+            return edits + rest
+        start, skipped, rewritten = place + shift, 0, None
+        while skipped <= reach and place + skipped < len(first):
+            anchor = first[place + skipped : place + skipped + _ANCHOR_SIZE]
+            if (found := second.find(anchor, start, start + reach + len(anchor))) >= 0:
+                rewritten = skipped, found - start
+                reach = max(rewritten) - 1
+            skipped += 1
+        if rewritten is None:
+            return None
+        ours, theirs = rewritten
+        place, shift, edits = place + ours, shift + theirs - ours, edits + max(rewritten)
+
+
 def _slide(first: str, second: str, place: int, shift: int) -> int:
     """Move on while the texts agree, comparing stretches that double as long as they do."""
     end, stride = min(len(first), len(second) - shift), 1

@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shoptrail.llm.arrays import flattened, nested, owners_of
 from shoptrail.llm.components import LINKS, least_reachable, with_component_ids, with_roots
-from shoptrail.llm.edit_distance import edit_distance
+from shoptrail.llm.edit_distance import edit_distance, most_edits
 from shoptrail.llm.edit_embedding import EditEmbedding
+from shoptrail.llm.edit_screen import EditScreen
 from shoptrail.llm.grams import GramSketcher
 from shoptrail.llm.steps import stored
 from shoptrail.llm.texts import map_texts, whole_text
@@ -29,8 +30,12 @@ _SUMMARY = pa.struct({"bands": pa.list_(pa.int64()), "sketch": pa.binary()})
 _SUMMARY_SQL = "struct<bands: array<long>, sketch: binary>"
 _PART_BYTES = 32 << 20
 _SKETCHES_PER_BLOCK = 1024
-_TEXTS_PER_BLOCK = 128
+_TEXTS_PER_BLOCK = 256
+_PAIRS_PER_STEP = 1 << 12
 _LETTER_BINS = 64
+_LENGTH_CLASS_RATIO = 1.3
+# By about this factor the one-pass bound can exceed the distance of reworded texts.
+_OVERCOUNT = 1.25
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,8 @@ def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=
 
     Equal texts enter the search once. A text is first verified against those that lead several of
     its bands, which settles a group of near copies in linear time. Texts of a band that are then
-    still in different groups are compared by length and sketch, and verified within tiles.
+    still in different groups are compared by length and sketch, and screened and verified within
+    tiles. Only there, among look-alikes that stay apart, does the work follow the number of pairs.
 
     A null text is an empty one. Every row gives one row, repeated or not. A null id names no
     component. Other columns are ignored, and an empty table gives no rows.
@@ -132,24 +138,49 @@ def edit_distance_groups(docs: DataFrame, search: EditSearch = EditSearch(walks=
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    pivots = entries.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("texts"))
-    shared = stored(join_lookup(entries, stored(pivots.where("texts > 1")), ["band"], "inner"))
-    led = shared.where("node > low").groupBy(F.col("node").alias("high"), "low").count()
-    links = _verified(led.where("count > 1").drop("count"), nodes, search)
+    sizes = entries.groupBy("band").agg(F.count("*").alias("texts"))
+    # Few bands are shared, so looking them up is cheaper than sorting all entries.
+    sizes = stored(sizes.where("texts > 1")).hint("shuffle_hash")
+    shared = stored(join_lookup(entries, sizes, ["band"], "inner"))
+    links = _verified(_pairs_with_leaders(shared), nodes, search)
     links = links.union(_search_cells(_unsettled(shared, links, nodes, search), nodes, search))
 
     groups = with_component_ids(nodes.select("node", "least_id", "digest"), links)
     return join_lookup(rows.select("doc_id", digest), groups, ["digest"]).drop("digest", "node")
 
 
+def _pairs_with_leaders(shared: DataFrame) -> DataFrame:
+    """Pair each node with those that lead several of its bands.
+
+    A band is led by the text that shares most with others. Among edited copies that is the one
+    nearest to the original, which links many that are too far apart to link each other.
+    """
+    weights = shared.groupBy("node").agg(F.sum("texts").alias("weight"))
+    leaders = (
+        join_lookup(shared, weights, ["node"], "inner")
+        .groupBy("band")
+        .agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
+    )
+    led = join_lookup(shared, leaders, ["band"], "inner").where("node <> leader")
+    pairs = led.groupBy("node", "leader").count().where("count > 1")
+    return stored(pairs.selectExpr("greatest(node, leader) AS high", "least(node, leader) AS low"))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, search: EditSearch) -> DataFrame:
+    """Keep pairs proven near. Those that look far apart are left to the search of the cells."""
+
+    def is_near(first: str, second: str) -> bool:
+        limit = int(search.allowed(max(len(first), len(second))))
+        edits = most_edits(first, second, int(_OVERCOUNT * limit))
+        return edits is not None and (edits <= limit or search.verify(first, second) is not None)
+
     def verify(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(map(search.verify, first.to_pylist(), second.to_pylist()), pa.int32())
+        return pa.array(map(is_near, first.to_pylist(), second.to_pylist()), pa.bool_())
 
     for end in ("high", "low"):
         texts = nodes.selectExpr(f"node AS {end}", f"text AS {end}_text")
         pairs = join_lookup(pairs, texts, [end], "inner")
-    near = F.arrow_udf(verify, "int")("high_text", "low_text").isNotNull()
+    near = F.arrow_udf(verify, "boolean")("high_text", "low_text")
     return stored(pairs.where(near).select("high", "low"))
 
 
@@ -165,10 +196,14 @@ def _unsettled(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_contacts_in(tiles, search) for tiles in batches if len(tiles))
 
-    members = stored(with_roots(shared.select("node", "band"), links))
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("last"))
-    members = join_lookup(members, mixed.where("low < last"), ["band"], "inner")
-    members = stored(members.selectExpr("node", "root AS clique", "band AS cell"))
+    rooted = with_roots(nodes.select("node", "length"), links)
+    members = stored(
+        join_lookup(shared, rooted, ["node"], "inner")
+        .withColumn("length_class", F.explode(_length_classes(search)))
+        .selectExpr("node", "root AS clique", "xxhash64(band, length_class) AS cell")
+    )
+    mixed = members.groupBy("cell").agg(F.expr("min(clique) < max(clique) AS mixed"))
+    members = stored(join_lookup(members, mixed.where("mixed").select("cell"), ["cell"], "inner"))
     sketches = join_lookup(members, nodes.select("node", "length", "sketch"), ["node"], "inner")
     member = F.struct("length", "node", "clique", "block", "sketch")
     contacts = stored(
@@ -182,10 +217,17 @@ def _unsettled(
     return stored(cells.selectExpr("member AS node", "node AS clique", "root AS cell"))
 
 
+def _length_classes(search: EditSearch) -> Column:
+    """The class of a text's `length`, and those of the shorter texts that can be near it."""
+    ends = F.floor(F.col("length") * (1 - search.max_share)), F.col("length")
+    return F.sequence(*(F.floor(F.log(_LENGTH_CLASS_RATIO, end + 1.0)) for end in ends))
+
+
 def _contacts_in(tiles: pa.RecordBatch, search: EditSearch) -> pa.RecordBatch:
     """Give each member that resembles one of another group its group, and the least it reaches.
 
     A tile's members come shortest first, and each meets the later ones until they are too long.
+    It leaps over runs of members that it has reached already, so a flood takes only a few steps.
     """
     sketcher, members = search.sketcher(), tiles["members"].flatten()
     lengths, nodes, cliques, blocks = (
@@ -195,25 +237,32 @@ def _contacts_in(tiles: pa.RecordBatch, search: EditSearch) -> pa.RecordBatch:
     owners = owners_of(tiles["members"].value_lengths().to_numpy())
     one_block = (tiles["first"].to_numpy() == tiles["second"].to_numpy())[owners]
     names, groups = np.unique(cliques, return_inverse=True)
-    touched, left, offset = np.zeros(len(nodes), bool), np.arange(len(nodes)), 0
+    touched, left = np.zeros(len(nodes), bool), np.arange(len(nodes))
+    right = run_ends = left + 1
     while len(left):
-        offset += 1
-        left = left[left + offset < len(nodes)]
-        right = left + offset
-        left = left[(owners[left] == owners[right]) & (lengths[left] >= shortest[right])]
-        right = left + offset
+        left, right = left[right < len(nodes)], right[right < len(nodes)]
+        going = (owners[left] == owners[right]) & (lengths[left] >= shortest[right])
+        left, right = left[going], right[going]
         due = (cliques[left] != cliques[right]) & (
             one_block[left] | (blocks[left] != blocks[right])
         )
         known = (groups[left] == groups[right]) & touched[left] & touched[right]
-        ones = left[due & ~known]
-        ones = ones[sketcher.alike(sketches[ones], sketches[ones + offset])]
-        if len(ones):
-            touched[ones] = touched[ones + offset] = True
-            groups = least_reachable(len(names), groups[ones], groups[ones + offset])[groups]
+        met = np.stack([left, right])[:, due & ~known]
+        met = met[:, sketcher.alike(*sketches[met])]
+        right = np.where(known, run_ends[right], right + 1)
+        if met.size:
+            touched[met] = True
+            groups = least_reachable(len(names), *groups[met])[groups]
+            run_ends = _run_ends(np.where(touched, groups, -1))
     return pa.record_batch({"member": nodes, "high": cliques, "low": names[groups]}).filter(touched)
 
 
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """Give each position the next one that holds another value, or else the end."""
+    ends = np.append(np.flatnonzero(np.diff(values)) + 1, len(values))
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
 def _sketch_rows(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
 
@@ -230,21 +279,45 @@ def _search_cells(members: DataFrame, nodes: DataFrame, search: EditSearch) -> D
 
 
 def _links_in(tile: pa.Table, first: int, second: int, search: EditSearch) -> Iterator[np.ndarray]:
-    """Verify the candidates between two blocks, as long as they are in different groups."""
+    """Verify the candidates between two blocks, as long as they are in different groups.
+
+    They are screened in steps that grow, so that the links of one spare pairs in the next.
+    """
     texts, nodes, blocks = tile["text"].to_pylist(), np.array(tile["node"]), np.array(tile["block"])
+    groups, lengths = tile["clique"].to_numpy().copy(), np.array([len(text) for text in texts])
+    sketches, shortest = _sketch_rows(tile["sketch"]), lengths - search.allowed(lengths)
+    due = np.outer(blocks == first, blocks == second) & (groups[:, None] != groups)
+    due &= (lengths[:, None] >= shortest) & (shortest[:, None] <= lengths)
+    pairs = np.argwhere(np.triu(due) if first == second else due).T
     bands = flattened(tile["bands"].combine_chunks())[0].reshape(len(tile), -1)
-    sketcher, sketches = search.sketcher(), _sketch_rows(tile["sketch"])
-    binned = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_BINS for text in texts)
-    letters = np.array([np.bincount(bins, minlength=_LETTER_BINS) for bins in binned])
-    groups, lengths = tile["clique"].to_numpy().copy(), letters.sum(axis=1)
-    for one in np.flatnonzero(blocks == first):
-        # An edit takes away one letter at most, and adds one at most.
-        surplus = letters - letters[one]
-        least_edits = np.maximum(surplus.clip(min=0).sum(axis=1), -surplus.clip(max=0).sum(axis=1))
-        due = (blocks == second) & ((first != second) | (nodes > nodes[one]))
-        allowed = search.allowed(np.maximum(lengths, lengths[one]))
-        candidates = due & (bands == bands[one]).any(axis=1) & (least_edits <= allowed)
-        for other in np.flatnonzero(candidates & sketcher.alike(sketches, sketches[one])):
+    pairs = _candidates(pairs, texts, bands, sketches, search)
+    if not pairs.size:
+        return
+
+    typical = np.count_nonzero(sketches == np.median(sketches, axis=0), axis=1).argmax()
+    screen, size = EditScreen(texts, typical), _PAIRS_PER_STEP
+    while pairs.size:
+        taken, pairs, size = pairs[:, :size], pairs[:, size:], 8 * size
+        limits = search.allowed(lengths[taken].max(axis=0))
+        for one, other in taken[:, screen.may_be_within(taken, limits)].T:
             if groups[other] != groups[one] and search.verify(texts[one], texts[other]) is not None:
                 groups[groups == groups[other]] = groups[one]
                 yield nodes[[one, other]]
+        pairs = pairs[:, groups[pairs[0]] != groups[pairs[1]]]
+
+
+def _candidates(
+    pairs: np.ndarray, texts: list[str], bands: np.ndarray, sketches: np.ndarray, search: EditSearch
+) -> np.ndarray:
+    """Keep the columns of `pairs` that are alike, share a band and have nearly the same letters."""
+    binned = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _LETTER_BINS for text in texts)
+    letters = np.array([np.bincount(bins, minlength=_LETTER_BINS) for bins in binned])
+    sketcher, lengths, kept = search.sketcher(), letters.sum(axis=1), []
+    for part in np.array_split(pairs, pairs.shape[1] // _PAIRS_PER_STEP + 1, axis=1):
+        one, other = part = part[:, sketcher.alike(*sketches[part])]
+        # An edit takes away one letter at most, and adds one at most.
+        longer = np.maximum(lengths[one], lengths[other])
+        least_edits = longer - np.minimum(letters[one], letters[other]).sum(axis=1)
+        banded = (bands[one] == bands[other]).any(axis=1)
+        kept.append(part[:, banded & (least_edits <= search.allowed(longer))])
+    return np.hstack(kept)

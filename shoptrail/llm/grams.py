@@ -10,7 +10,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPOILED_SHARE = 0.4
 _LONGEST_GRAM = 16
 _BAND_SIZE = 3
-_CELLS_PER_BLOCK = 1 << 19
+_CELLS_PER_BLOCK = 1 << 17
 
 
 class GramSketcher:
@@ -41,10 +41,11 @@ class GramSketcher:
     def sketch(self, text: str) -> tuple[np.ndarray, bytes]:
         """Give the hashes of a text's bands, and its sketch: a byte of each min-hash."""
         grams = gram_hashes(text, self._size).astype(np.uint32) | 1
-        least = np.full(len(self._salts), (1 << 32) - 1, np.uint32)
-        width = _CELLS_PER_BLOCK // len(least) + 1
-        for start in range(0, len(grams), width):
-            least = np.minimum(least, (self._factors * grams[start : start + width]).min(axis=1))
+        least = np.empty(len(self._salts), np.uint32)
+        height = _CELLS_PER_BLOCK // (len(grams) + 1) + 1
+        for start in range(0, len(least), height):
+            block = slice(start, start + height)
+            (self._factors[block] * grams).min(axis=1, initial=(1 << 32) - 1, out=least[block])
         hashes = scrambled(self._salts + least)
         bands = hashes.reshape(-1, _BAND_SIZE).sum(axis=1).view(np.int64)
         return bands, hashes.astype(np.uint8).tobytes()

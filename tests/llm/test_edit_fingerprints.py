@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoptrail.llm.edit_distance import edit_distance
+from shoptrail.llm.edit_distance import edit_distance, most_edits
 from shoptrail.llm.edit_fingerprints import EditSearch, compare_texts, edit_distance_groups
+from shoptrail.llm.edit_screen import EditScreen
 from tests.llm.corpus import WORDS, documents, least_ids, odd_rows, prose
 
 
@@ -39,6 +41,15 @@ def test_the_limited_edit_distance_equals_the_full_table(first, second, limit):
     assert edit_distance(first, second, limit) == (row[-1] if row[-1] <= limit else None)
 
 
+@settings(max_examples=1000)
+@given(*[st.lists(st.sampled_from(["a", "😀", "ab" * 5, "a long piece"]))] * 2, st.integers(0, 40))
+def test_the_one_pass_bound_is_never_below_the_distance(first, second, limit):
+    first, second = "".join(first), "".join(second)
+    bound = most_edits(first, second, limit)
+    assert bound is None or edit_distance(first, second, limit) <= bound <= limit
+    assert most_edits(f"{first}#{second}", first + second, 1) == 1
+
+
 def test_fingerprints_sample_the_plain_walks():
     embedding, rng = EditSearch().embedding(), random.Random(11)
     texts = ["a", "😀é\x00", prose(rng, 5), prose(rng, 700), *(prose(rng, 60) for _ in range(300))]
@@ -153,6 +164,65 @@ def test_crowded_bands_give_the_groups_of_all_pairs(spark, monkeypatch):
     assert [row.component_id for row in found.collect()] == expected
 
 
+def test_a_family_of_loose_copies_is_grouped_without_verifying_every_pair(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.edit_fingerprints._TEXTS_PER_BLOCK", 32)
+    rng, verified = random.Random(18), spark.sparkContext.accumulator(0)
+
+    class CountingSearch(EditSearch):
+        def verify(self, first, second):
+            verified.add(1)
+            return super().verify(first, second)
+
+    original = prose(rng, 100)
+    texts = [reworded(rng, original, rng.uniform(0, 0.12)) for _ in range(120)]
+    pairs = [(one, other) for one in range(len(texts)) for other in range(one)]
+    near = [(a, b) for a, b in pairs if EditSearch().verify(texts[a], texts[b]) is not None]
+    expected = least_ids(range(len(texts)), near)
+    assert 30 < len(set(expected)) < 90
+
+    found = edit_distance_groups(documents(spark, enumerate(texts)), CountingSearch(walks=4))
+    assert [row.component_id for row in found.sort("doc_id").collect()] == expected
+    assert 0 < verified.value < 8 * len(texts)
+
+
+@pytest.mark.parametrize("length", [0, 3, 64, 65, 130, 700])
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdé😀 "])
+def test_the_screen_keeps_pairs_at_their_limit_and_drops_those_beyond(length, letters):
+    rng, sizes = random.Random(length), [0, 0, 1, 5, 70, 140]
+    # The texts and their damage are made up for the test.
+    texts = ["".join(rng.choices(letters, k=length))]
+    for _ in range(12):
+        text, piece = rng.choice(texts), "".join(rng.choices(letters + "#", k=rng.choice(sizes)))
+        at = rng.choice([0, len(text), rng.randint(0, len(text))])
+        texts.append(text[:at] + piece + text[at + rng.choice(sizes) :])
+    pairs = np.array(np.triu_indices(len(texts)))
+    exact = np.array([edit_distance(texts[one], texts[other], 2000) for one, other in pairs.T])
+
+    limits = np.concatenate([exact, exact - 1, exact // 2, exact + 70]).clip(min=0)
+    kept = EditScreen(texts, 0).may_be_within(np.tile(pairs, 4), limits)
+    assert kept.tolist() == (np.tile(exact, 4) <= limits).tolist()
+
+
+def test_letters_that_the_screen_confuses_do_not_link_texts(spark):
+    text = prose(random.Random(19), 100)
+    # The endings are made up for the test: their code points all fold into the same byte.
+    texts = [text + chr(0x4E00 + 254 * 64 * number) * (len(text) // 15) for number in range(3, 11)]
+    found = edit_distance_groups(documents(spark, enumerate(texts))).sort("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(len(texts))]
+
+
+def test_copies_cut_by_the_largest_share_are_found_at_every_length(spark, monkeypatch):
+    monkeypatch.setattr(
+        "shoptrail.llm.edit_fingerprints._pairs_with_leaders",
+        lambda shared: shared.selectExpr("node AS high", "node AS low").limit(0),
+    )
+    rng = random.Random(20)
+    texts = [prose(rng, 200)[:length] for length in range(100, 300)]
+    copies = [text[len(text) // 20 :] for text in texts]
+    found = edit_distance_groups(documents(spark, enumerate(texts + copies))).sort("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(len(texts))] * 2
+
+
 def test_empty_tables(spark):
     assert compare_texts(documents(spark, [])).collect() == []
     assert edit_distance_groups(documents(spark, [])).collect() == []
