@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -14,7 +14,7 @@ from shoptrail.operators.census import path_tallies
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import may_mention, parse_events, split_rejects
 from shoptrail.schemas import BIGINT, BOOLEAN, DOUBLE, REJECTED_MESSAGE, STRING, record
-from shoptrail.session import cached, small_table
+from shoptrail.session import small_table, written
 from shoptrail.sources.tables import WRITE_COLUMN, AppendTable
 
 _STEP = r"[A-Za-z][A-Za-z0-9_]*+(?:\[\])*+"
@@ -23,6 +23,8 @@ _DEEPEST_COLUMN = 32
 _NOT_SENT = ("delivery_id", "weekday", "event_date", WRITE_COLUMN, *REJECTED_MESSAGE.names)
 _HELD_PATH = record(path=STRING, reason=STRING)
 _FILLED_PATH = record(path=STRING, data_type=STRING, filled_rows=BIGINT)
+# The file is part of a row's place, so that a flood of copies never gathers in one task.
+_PLACE = ("event_date", "message_id", "_file")
 
 
 def sent_fields(table_schema: StructType) -> StructType:
@@ -118,6 +120,7 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
     """Fill the fields that the table has gained over `original` from distinct raw messages.
 
     Original fields keep their stored values, and only days on which a row changes are rewritten.
+    The changes are found from the gained fields alone; the rows of those days are shuffled once.
     """
     wide = sent_fields(table.schema)
     if not (gained := _gained_paths(wide, original)):
@@ -125,22 +128,49 @@ def refill(table: AppendTable, messages: DataFrame, original: StructType) -> Non
     has_new_value = _any_sql(_has_value_sql(path) for path in gained)
     keys = sorted({path.replace("[]", "").rpartition(".")[2] for path in _outermost(gained)})
     accepted, _ = split_rejects(parse_events(messages.where(may_mention(*keys)), schema=wide))
-    sent = accepted.where(has_new_value).select("message_id", F.struct(*wide.names).alias("_sent"))
-    filled = {
-        field.name: _grafted_sql(f"`{field.name}`", field_sql("_sent", field.name), old, new)
-        for field, old, new in _paired_fields(original, wide)
-        if old != new
-    }
-    differs = _any_sql(f"NOT (`{name}` <=> {sql})" for name, sql in filled.items())
     version = table.version()
-    with cached(sent):
-        events = join_lookup(table.read(version), sent, ["message_id"])
-        outdated = events.where(f"_sent IS NOT NULL AND ({differs})")
-        days = [day for (day,) in outdated.select(F.unix_date("event_date")).distinct().collect()]
-        if days:
-            columns = {name: F.expr(sql) for name, sql in filled.items()}
-            refilled = events.where(on_days("event_date", days)).withColumns(columns)
-            table.replace_partitions(refilled, version)
+    events = table.read(version)
+    changes = written(_changes(events, accepted.where(has_new_value), original, wide))
+    days = [day for (day,) in changes.select(F.unix_date("event_date")).distinct().collect()]
+    if days:
+        rows = _with_changes(events.where(on_days("event_date", days)), changes)
+        filled = {name: F.expr(sql) for name, sql in _filled_sql(original, wide).items()}
+        table.replace_partitions(rows.withColumns(filled), version, rebalance=False)
+
+
+def _changes(
+    events: DataFrame, sent: DataFrame, original: StructType, wide: StructType
+) -> DataFrame:
+    """List the place of each outdated row, with the gained fields of its message as `_sent`."""
+    gains = _gained_part(original, wide)
+    narrowed = [
+        f"{_grafted_sql(f'`{field.name}`', f'`{field.name}`', old, new)} AS `{field.name}`"
+        for field, old, new in _paired_fields(original, gains)
+    ]
+    stored = _with_file(events.selectExpr("event_date", "message_id", *narrowed))
+    sent = sent.selectExpr("message_id", f"struct({', '.join(narrowed)}) AS _sent")
+    filled = _filled_sql(original, gains)
+    differs = _any_sql(f"NOT (`{name}` <=> {sql})" for name, sql in filled.items())
+    outdated = join_lookup(stored, sent, ["message_id"], "inner").where(differs)
+    return outdated.select(*_PLACE, "_sent")
+
+
+def _with_changes(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give each row the `_sent` of its place, if any, and lay the rows out by day for writing.
+
+    A join would scatter the days over all tasks, and take a second shuffle to gather them.
+    """
+    return (
+        _with_file(events)
+        .unionByName(changes.withColumnRenamed("_sent", "_change"), allowMissingColumns=True)
+        .repartitionByRange(*_PLACE)
+        .withColumn("_sent", F.first("_change", ignorenulls=True).over(Window.partitionBy(*_PLACE)))
+        .where("_change IS NULL")
+    )
+
+
+def _with_file(events: DataFrame) -> DataFrame:
+    return events.withColumn("_file", F.xxhash64(F.input_file_name()))
 
 
 def filled_rows(table: AppendTable, original: StructType) -> DataFrame:
@@ -161,6 +191,21 @@ def _gained_paths(wide: StructType, original: StructType) -> Mapping[str, DataTy
     return {path: kind for path, kind in typed_paths(wide) if path not in known}
 
 
+def _gained_part(old: DataType | None, new: DataType) -> DataType:
+    """The type `new` without the fields that are the same in `old`."""
+    if old is None:
+        return new
+    if isinstance(new, ArrayType):
+        return ArrayType(_gained_part(old.elementType, new.elementType))
+    return StructType(
+        [
+            StructField(field.name, _gained_part(earlier, now))
+            for field, earlier, now in _paired_fields(old, new)
+            if earlier != now
+        ]
+    )
+
+
 def _outermost(paths: Collection[str]) -> list[str]:
     """The paths that do not lie under another of them."""
     inside = tuple(path + step for path in paths for step in (".", "[]"))
@@ -190,6 +235,15 @@ def _paired_fields(
     return [(field, earlier.get(field.name), field.dataType) for field in new]
 
 
+def _filled_sql(original: StructType, wide: StructType) -> Mapping[str, str]:
+    """SQL for each column of `wide` that has gained something, with that taken from `_sent`."""
+    return {
+        field.name: _grafted_sql(f"`{field.name}`", field_sql("_sent", field.name), old, new)
+        for field, old, new in _paired_fields(original, wide)
+        if old != new
+    }
+
+
 def _grafted_sql(
     stored: str, sent: str, old: DataType | None, new: DataType, depth: int = 0
 ) -> str:

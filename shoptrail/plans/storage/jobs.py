@@ -13,7 +13,7 @@ from shoptrail.operators.quality import clean_events
 from shoptrail.operators.skew import join_lookup
 from shoptrail.operators.wire import wire_fields
 from shoptrail.schemas import PURCHASE, WIRE_EVENT
-from shoptrail.session import checkpointed
+from shoptrail.session import checkpointed, checkpointed_by_key
 from shoptrail.sources.inputs import read_stream, read_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import ingestion
@@ -155,7 +155,7 @@ def evolve_event_schema(
     """
     warehouse = _with_history(spark, data_dir, work_dir)
     topic = read_table(spark, data_dir, "topic_messages", spread=False)
-    table, messages = warehouse.events, checkpointed(each_message_once(topic))
+    table, messages = warehouse.events, checkpointed_by_key(each_message_once(topic))
     event_table.merge_messages(messages, table, warehouse.rejected_messages)
     accepted = messages.join(warehouse.rejected_messages.read(), "message_id", "left_anti")
     paths = evolution.adopt(table, checkpointed(evolution.undeclared_paths(accepted, WIRE_EVENT)))

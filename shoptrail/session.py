@@ -88,6 +88,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_by_key(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows just grouped by a key, so that joins on that key need not shuffle them again.
+
+    The checkpoint of an adaptive plan would forget how its rows are partitioned.
+    """
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(rows)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Write `rows` as a table in the shared folder and read that back.
 

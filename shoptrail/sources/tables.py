@@ -147,7 +147,8 @@ class AppendTable(_Table):
     def replace_partitions(self, rows: DataFrame, version: int, rebalance: bool = True) -> None:
         """Put `rows` in place of what their partitions held at `version`. Later appends stay.
 
-        Rows that all lie in one partition and come evenly from a shuffle need no `rebalance`.
+        Rows that come evenly from a shuffle need no `rebalance` if they all lie in one partition,
+        or were dealt by ranges of the partition column.
         """
         self._replace(self._conformed(rows), version, rebalance)
 

@@ -1,6 +1,8 @@
 """Maintenance of the event table: what it leaves alone, and how it survives stops and reruns."""
 
+import random
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from shoptrail.operators.events import with_weekday
 from shoptrail.operators.quality import clean_events
 from shoptrail.plans.storage import jobs
 from shoptrail.schemas import CLICK_EVENT
+from shoptrail.session import scoped_settings
 from shoptrail.sources.inputs import read_table
 from tests.builders import at, event, frame, listing, messages, purchase, stored, wire
 from tests.support import assert_same_rows, final_plan, records
@@ -162,3 +165,50 @@ def test_every_sound_field_is_adopted_beside_any_number_of_unsound_ones(spark, d
         (None, "no_content", 0): 1 + 32,
         (None, "too_deep", 0): 101 - 32,
     }
+
+
+def test_widening_shuffles_the_topic_and_the_refilled_days_only_once(
+    spark, data, work_dir, warehouse
+):
+    rng, rows, name_bytes = random.Random(1), 200, 8000
+
+    def viewed(**fields) -> dict:
+        sent = listing("view_item", 7)
+        sent["ecommerce"]["items"][0] |= fields
+        return sent
+
+    def bulky() -> list[dict]:
+        # The names are made up for the test, so that they outweigh the rest and do not compress.
+        return [viewed(item_name=rng.randbytes(name_bytes // 2).hex()) for _ in range(rows)]
+
+    def shuffle_files() -> dict[str, int]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        sizes = {}
+        for folder in disk.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[path.name] = path.stat().st_size
+        return sizes
+
+    topic = [viewed(in_stock=True)] * rows + bulky()
+    data.add(click_events=stored(bulky()), topic_messages=messages(topic))
+    earlier = shuffle_files()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs.evolve_event_schema(spark, data.path, work_dir)
+    shuffled = sum(size for name, size in shuffle_files().items() if name not in earlier)
+
+    # History is laid out by day and refilled; the topic is deduplicated, laid out and refilled.
+    assert 0 < shuffled / (rows * name_bytes) < 2 + 3 + 0.5
+    items = warehouse.events.read().selectExpr("message_id", "inline(ecommerce.items)")
+    found = items.selectExpr("message_id", "length(item_name)", "in_stock").collect()
+    assert sorted(found) == [(n, name_bytes, n <= rows or None) for n in range(1, 2 * rows + 1)]
+
+
+def test_copies_in_other_files_and_days_are_all_refilled(spark, data, work_dir, warehouse):
+    data.add(click_events=stored([event()]), topic_messages=messages([event(build=7)]))
+    jobs.backfill_weekday(spark, data.path, work_dir)
+    first = warehouse.events.read()
+    for day in ("event_date", "date_add(event_date, 1)", "date(NULL)"):
+        warehouse.events.append(first.selectExpr("* EXCEPT (event_date)", f"{day} AS event_date"))
+    jobs.evolve_event_schema(spark, data.path, work_dir)
+    assert warehouse.events.read().select("message_id", "build").collect() == [(1, 7)] * 4
